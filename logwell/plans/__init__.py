@@ -1,5 +1,5 @@
 """Named queries: each is a function of (spark, tables_dir) returning a DataFrame.
 
-Reference SQL constants (DuckDB dialect, over views named like the tables)
+Result SQL constants (DuckDB dialect, over views named like the tables)
 state independently what several queries return; the tests compare both.
 """

@@ -1,4 +1,4 @@
-"""Shared DuckDB SQL fragments for the reference queries.
+"""Shared DuckDB SQL fragments for the result SQL of the queries.
 
 ``decode_utf8_sql`` repairs invalid UTF-8 the way Spark's ``make_valid_utf8``
 does for the byte patterns that occur in message values (lone 0xFF/0xFE bytes

@@ -43,7 +43,30 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables of events that grow with the data; the others are small lookup lists.
+EVENT_TABLES = frozenset(
+    {"access_messages", "word_messages", "text_lines", "keyed_lines", "agent_events", "counter_cells"}
+)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str, *columns: str) -> DataFrame:
-    """Read table ``name`` from ``tables_dir``, keeping only ``columns`` (all when none)."""
+    """Read table ``name`` from ``tables_dir``, keeping only ``columns`` (all when none).
+
+    Event tables are spread over the cores when the scan yields too few splits
+    (see :func:`spread_over_cores`).
+    """
     df = spark.read.parquet(table_path(tables_dir, name))
-    return df.select(*columns) if columns else df
+    df = df.select(*columns) if columns else df
+    return spread_over_cores(df) if name in EVENT_TABLES else df
+
+
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan has fewer splits than half of them.
+
+    A large table stored as many files already scans in as many tasks as it
+    has splits and is returned unchanged, with no shuffle. Only an input held
+    in one or a few files or row groups, which Parquet cannot split further,
+    pays one small shuffle so the parsing after it runs on every core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < max(2, cores // 2) else df

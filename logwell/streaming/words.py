@@ -252,3 +252,64 @@ def sliding_count_job(
     writer = counts.writeStream.outputMode("update").foreachBatch(run).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=batch)
     return writer.start()
+
+
+def replay_record_count_job(messages: DataFrame, path: str, *, seconds: int = 5) -> tuple[StreamingQuery, str]:
+    """Count messages per interval, reading the whole source again on every run.
+
+    Each run gets a new checkpoint folder under the shared checkpoint root and
+    its own output folder, so no positions carry over between runs and every
+    run reports the same rows. Returns the query and the run's output folder. For a Kafka source pass
+    ``startingOffsets="earliest"`` (see :func:`logwell.sources.streams.kafka_options`).
+    """
+    from logwell.session import fresh_subdir
+
+    spark = messages.sparkSession
+    checkpoint = fresh_subdir(spark, "replay-record-counts")
+    run_path = f"{path.rstrip('/')}/run={checkpoint.rsplit('-', 1)[-1]}"
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        counts = with_batch(batch, "msg_time", seconds).groupBy("batch_start").agg(F.count(F.lit(1)).alias("records"))
+        write_batch(counts, run_path, batch_id)
+
+    return start_batches(messages, run, checkpoint, available_now=True), run_path
+
+
+def _upsert_job(agg: DataFrame, path: str, checkpoint: str, partition: tuple[str, object], keys: list[str],
+                trigger: str, available_now: bool) -> StreamingQuery:
+    from logwell.sinks.tables import upsert_latest
+
+    part_col, part_expr = partition
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        upsert_latest(batch.withColumn(part_col, part_expr), path, part_col, keys)
+
+    writer = agg.writeStream.outputMode("update").foreachBatch(run).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
+    return writer.start()
+
+
+def daily_word_count_job(
+    lines: DataFrame, path: str, checkpoint: str, *, seconds: int = 5, available_now: bool = False
+) -> StreamingQuery:
+    """Word counts per UTC arrival day; each batch replaces the changed (day, word) rows at ``path``."""
+    from logwell.functions.time import utc_date
+
+    counts = count_tokens(explode_tokens(lines.withColumn("day", utc_date("received_at")), ["day"]), ["day"])
+    return _upsert_job(counts, path, checkpoint, ("part", F.col("day")), ["day", "word"], f"{seconds} seconds", available_now)
+
+
+def running_filtered_count_job(
+    messages: DataFrame, stop_words: DataFrame, path: str, checkpoint: str, *, seconds: int = 1,
+    available_now: bool = False, buckets: int = 64,
+) -> StreamingQuery:
+    """Cumulative counts of message words without stop words; changed words are re-written after each batch.
+
+    Totals live in the state store; the table at ``path`` is bucketed by a hash
+    of the word so each batch re-writes only the buckets of the words it
+    changed.
+    """
+    tokens = explode_tokens(decode_values(messages), [])
+    counts = count_tokens(tokens.join(broadcast_if_small(stop_words.select("word").distinct()), "word", "left_anti"), [])
+    bucket = F.pmod(F.xxhash64("word"), F.lit(int(buckets)))
+    return _upsert_job(counts, path, checkpoint, ("bucket", bucket), ["word"], f"{seconds} seconds", available_now)

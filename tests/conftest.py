@@ -4,7 +4,7 @@ import time
 import pytest
 
 # Python-side timestamp conversion follows the process time zone; pin it to UTC
-# so collected timestamps compare with the UTC reference results.
+# so collected timestamps compare with the UTC results computed by DuckDB.
 os.environ["TZ"] = "UTC"
 time.tzset()
 

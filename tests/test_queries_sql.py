@@ -1,4 +1,4 @@
-"""Every query that has reference SQL returns exactly the rows DuckDB computes from the same tables.
+"""Every query that has result SQL returns exactly the rows DuckDB computes from the same tables.
 
 Pairs are found by name: a query function ``f`` in a plans module is
 checked against the module constant ``F_SQL``.
@@ -34,7 +34,7 @@ def test_enough_queries_have_sql():
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", PAIRS)
-def test_query_matches_reference_sql(spark, query, sql, dataset):
+def test_query_matches_result_sql(spark, query, sql, dataset):
     d = tables_dir(dataset)
     rows = query(spark, d).collect()
     expected = duckdb_views(d).execute(sql).fetchall()

@@ -210,3 +210,35 @@ def test_feeds_match_tables(spark, scratch):
         F.sum("total").cast("long").alias("total")
     )
     assert _rows(per_interval) == _rows(agents.agent_body_counts(spark, d))
+
+
+def test_replay_counts_dedup_and_update_jobs_match_tables(spark, scratch):
+    d = tables_dir(SF)
+    src_w, src_t, src_a = f"{scratch}/w", f"{scratch}/t", f"{scratch}/a"
+    stage_files(src_w, split_table(f"{d}/word_messages.parquet", 2, "msg_time"))
+    stage_files(src_t, split_table(f"{d}/text_lines.parquet", 2, "received_at"))
+    stage_files(src_a, split_table(f"{d}/access_messages.parquet", 2, "msg_time"))
+    msgs = lambda: file_stream(spark, src_w, "word_messages", max_files_per_trigger=1)
+
+    runs = []
+    for _ in range(2):
+        q, run_path = swords.replay_record_count_job(msgs(), f"{scratch}/replay")
+        q.awaitTermination()
+        runs.append(_rows(spark.read.parquet(run_path).groupBy("batch_start").agg(F.sum("records").cast("long"))))
+    assert runs[0] == runs[1] == _rows(words.replay_batch_record_counts(spark, d))
+
+    stop = read_table(spark, d, "stop_words")
+    swords.running_filtered_count_job(msgs(), stop, f"{scratch}/rf", f"{scratch}/cp-rf", available_now=True).awaitTermination()
+    assert _rows(spark.read.parquet(f"{scratch}/rf").select("word", "total")) == _rows(words.running_filtered_word_counts(spark, d))
+
+    lines = file_stream(spark, src_t, "text_lines", max_files_per_trigger=1)
+    swords.daily_word_count_job(lines, f"{scratch}/dw", f"{scratch}/cp-dw", available_now=True).awaitTermination()
+    assert _rows(spark.read.parquet(f"{scratch}/dw").select("day", "word", "total")) == _rows(words.daily_word_counts(spark, d))
+
+    sclicks.dedup_click_counter_job(
+        file_stream(spark, src_a, "access_messages", max_files_per_trigger=1), f"{scratch}/dd", f"{scratch}/cp-dd",
+        dedupe_within="3 days", available_now=True,
+    ).awaitTermination()
+    from logwell.sinks.tables import sum_batches
+    got = sum_batches(spark, f"{scratch}/dd/deltas", ["day_course"], ["click_count"])
+    assert _rows(got) == _rows(clicks.deduplicated_daily_course_clicks(spark, d))
