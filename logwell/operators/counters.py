@@ -18,15 +18,31 @@ COUNTER_FAMILY = "info"
 COUNTER_QUALIFIER = "click_count"
 
 
-def latest_cells(cells: DataFrame) -> DataFrame:
-    """Current value of every cell: the write with the greatest version wins; on a
-    version tie the greater value wins, a null ranking below every number.
+def per_version(cells: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key and version: the greatest value written at that version.
+
+    ``max`` skips nulls, so a null survives only when every write of that
+    version is null. Grouping by the version as well spreads a hot cell's
+    writes over many tasks.
+    """
+    return cells.groupBy(*keys, "version").agg(F.max("value").alias("value"))
+
+
+def newest(versions: DataFrame, keys: list[str]) -> DataFrame:
+    """From one row per key and version, the row of the greatest version.
 
-    ``max(struct(version, value))`` is an ordinary mergeable aggregate, so a cell
-    with many writes is reduced map-side before the shuffle.
+    Versions are unique per key here, so ``max_by`` is exact; both aggregates
+    keep primitive buffers and run as hash aggregations with a partial step.
     """
-    top = cells.groupBy(*CELL_KEY).agg(F.max(F.struct("version", "value")).alias("_top"))
-    return top.select(*CELL_KEY, F.col("_top.value").alias("value"), F.col("_top.version").alias("version"))
+    return versions.groupBy(*keys).agg(
+        F.max_by("value", "version").alias("value"), F.max("version").alias("version")
+    )
+
+
+def latest_cells(cells: DataFrame) -> DataFrame:
+    """Current value of every cell: the write with the greatest version wins; on a
+    version tie the greater value wins, a null ranking below every number."""
+    return newest(per_version(cells, CELL_KEY), CELL_KEY).select(*CELL_KEY, "value", "version")
 
 
 def upsert_cells(current: DataFrame, writes: DataFrame) -> DataFrame:
@@ -43,33 +59,32 @@ def counter_writes(cells: DataFrame) -> DataFrame:
 
 def stored_counters(cells: DataFrame, key_col: str = "row_key", out_col: str = "stored") -> DataFrame:
     """Stored click counter per row key (null value read as 0)."""
-    top = counter_writes(cells).groupBy("row_key").agg(F.max(F.struct("version", "value")).alias("_top"))
-    return top.select(F.col("row_key").alias(key_col), F.coalesce(F.col("_top.value"), F.lit(0)).cast("long").alias(out_col))
+    top = newest(per_version(counter_writes(cells), ["row_key"]), ["row_key"])
+    return top.select(F.col("row_key").alias(key_col), F.coalesce(F.col("value"), F.lit(0)).cast("long").alias(out_col))
 
 
 def add_deltas(cells: DataFrame, deltas: DataFrame, key_col: str = "day_course") -> DataFrame:
     """Counter increment: stored counter + delta per key, a missing part being 0.
 
-    ``deltas`` holds ``key_col`` and ``click_count``. Both inputs are unioned and
-    reduced in one aggregation (one shuffle) instead of an outer join of two
-    separately aggregated sides.
+    ``deltas`` holds ``key_col`` and ``click_count``. The stored writes (one row
+    per key and version) and the deltas are unioned and reduced in one
+    aggregation on the key instead of an outer join of two aggregated sides;
+    delta rows carry no version, so ``max_by`` ignores them.
     """
-    stored_side = counter_writes(cells).select(
-        F.col("row_key").alias(key_col),
-        F.struct("version", "value").alias("_vv"),
-        F.lit(0).cast("long").alias("_delta"),
+    stored_side = per_version(counter_writes(cells), ["row_key"]).select(
+        F.col("row_key").alias(key_col), "version", "value", F.lit(0).cast("long").alias("_delta"),
     )
     delta_side = deltas.select(
         key_col,
-        F.lit(None).cast("struct<version:bigint,value:bigint>").alias("_vv"),
+        F.lit(None).cast("long").alias("version"),
+        F.lit(None).cast("long").alias("value"),
         F.col("click_count").cast("long").alias("_delta"),
     )
     merged = stored_side.unionByName(delta_side).groupBy(key_col).agg(
-        F.max("_vv").alias("_top"), F.sum("_delta").alias("_delta")
+        F.max_by("value", "version").alias("_stored"), F.sum("_delta").alias("_delta")
     )
     return merged.select(
-        key_col,
-        (F.coalesce(F.col("_top.value"), F.lit(0)) + F.col("_delta")).cast("long").alias("click_count"),
+        key_col, (F.coalesce(F.col("_stored"), F.lit(0)) + F.col("_delta")).cast("long").alias("click_count")
     )
 
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwell.operators.clicks import count_by_day_course
 from logwell.operators.counters import (
     add_deltas,
     counter_writes,
     latest_cells,
+    per_version,
+    stored_counters,
     lookup_counters,
     recent_versions,
     row_exists,
@@ -80,18 +81,12 @@ r AS (SELECT *, CAST(row_number() OVER (PARTITION BY row_key, family, qualifier
 SELECT row_key, family, qualifier, slot, value, version FROM r WHERE slot <= 3"""
 
 
-def _stored(cells: DataFrame) -> DataFrame:
-    """Stored counter per row key with its write count (null values read as 0)."""
-    top = counter_writes(cells).groupBy("row_key").agg(F.max(F.struct("version", "value")).alias("_top"))
-    return top.select("row_key", F.coalesce(F.col("_top.value"), F.lit(0)).cast("long").alias("stored"))
-
-
 def counter_day_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day of the counter store: counted courses and the sum of their stored clicks."""
     cells = _cells(spark, tables_dir, "row_key", "family", "qualifier", "value", "version").where(
         F.col("row_key").rlike(DAY_COURSE_KEY_PATTERN)
     )
-    stored = _stored(cells).withColumn("day", F.try_to_date(F.substring("row_key", 1, 8), "yyyyMMdd"))
+    stored = stored_counters(cells).withColumn("day", F.try_to_date(F.substring("row_key", 1, 8), "yyyyMMdd"))
     return stored.where(F.col("day").isNotNull()).groupBy("day").agg(
         F.count(F.lit(1)).alias("courses"), F.sum("stored").cast("long").alias("clicks")
     )
@@ -106,7 +101,9 @@ SELECT day, count(*)::BIGINT AS courses, sum(stored)::BIGINT AS clicks FROM d WH
 
 def merge_click_deltas_into_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored counter + the access log's clicks per ``day_course``: the counter increment."""
-    deltas = count_by_day_course(counted_clicks(spark, tables_dir))
+    # Each counted click is a delta of 1; the aggregation inside add_deltas sums
+    # them (partially, before its one shuffle), so no separate count is needed.
+    deltas = counted_clicks(spark, tables_dir).select("day_course", F.lit(1).cast("long").alias("click_count"))
     cells = _cells(spark, tables_dir, "row_key", "family", "qualifier", "value", "version")
     return add_deltas(cells, deltas)
 
@@ -131,19 +128,20 @@ def counter_reconciliation(
         return prefix.rlike("^[0-9]{8}$") & prefix.between(from_day, to_day)
 
     cells = counter_writes(_cells(spark, tables_dir, "row_key", "family", "qualifier", "value", "version"))
-    stored_side = cells.where(in_scope("row_key")).select(
-        F.col("row_key").alias("day_course"), F.struct("version", "value").alias("_vv"), F.lit(0).cast("long").alias("_n")
+    stored_side = per_version(cells.where(in_scope("row_key")), ["row_key"]).select(
+        F.col("row_key").alias("day_course"), "version", "value", F.lit(0).cast("long").alias("_n")
     )
     clicks = counted_clicks(spark, tables_dir).where(in_scope("day_course"))
     click_side = clicks.select(
-        "day_course", F.lit(None).cast("struct<version:bigint,value:bigint>").alias("_vv"), F.lit(1).cast("long").alias("_n")
+        "day_course", F.lit(None).cast("long").alias("version"), F.lit(None).cast("long").alias("value"),
+        F.lit(1).cast("long").alias("_n"),
     )
     both = stored_side.unionByName(click_side).groupBy("day_course").agg(
-        F.max("_vv").alias("_top"), F.sum("_n").alias("log_clicks")
+        F.max_by("value", "version").alias("_stored"), F.sum("_n").alias("log_clicks")
     )
     out = both.select(
         "day_course",
-        F.coalesce(F.col("_top.value"), F.lit(0)).cast("long").alias("stored_clicks"),
+        F.coalesce(F.col("_stored"), F.lit(0)).cast("long").alias("stored_clicks"),
         F.col("log_clicks").cast("long").alias("log_clicks"),
     )
     return out.withColumn("difference", F.col("stored_clicks") - F.col("log_clicks")).where(F.col("difference") != 0)

@@ -13,7 +13,7 @@ from logwell.operators.counters import (
     CELL_KEY,
     COUNTER_FAMILY,
     COUNTER_QUALIFIER,
-    counter_writes,
+    stored_counters,
     upsert_cells,
 )
 from logwell.sinks.tables import merge_partitions
@@ -44,10 +44,8 @@ def increment_writes(cells: DataFrame, deltas: DataFrame, version: int, key_col:
     computing the writes again for the same ``version`` (a replayed batch)
     gives the same values instead of adding the deltas twice.
     """
-    older = counter_writes(cells).where(F.col("version") < F.lit(int(version)))
-    stored = older.groupBy("row_key").agg(F.max(F.struct("version", "value")).alias("_top")).select(
-        F.col("row_key").alias(key_col), F.coalesce(F.col("_top.value"), F.lit(0)).cast("long").alias("_stored")
-    )
+    older = cells.where(F.col("version") < F.lit(int(version)))
+    stored = stored_counters(older, key_col=key_col, out_col="_stored")
     merged = deltas.select(key_col, "click_count").join(stored, key_col, "left")
     return merged.select(
         F.col(key_col).alias("row_key"),
