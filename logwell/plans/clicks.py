@@ -297,3 +297,47 @@ def publish_course_click_lines(spark: SparkSession, tables_dir: str, output_topi
 
 PUBLISH_COURSE_CLICK_LINES_SQL = f"""WITH {PARSED_ACCESS_LOG_CTE}
 SELECT 'course-clicks' AS topic, CAST(NULL AS BLOB) AS key, line AS value FROM counted"""
+
+
+def hourly_reject_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per broker hour: all lines, rejected lines and their share, for data-quality alerts."""
+    parsed = parsed_access_log(spark, tables_dir, "msg_time")
+    agg = parsed.groupBy(floor_time("msg_time", 3600).alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("error").isNotNull()).alias("rejects")
+    )
+    return agg.withColumn("reject_rate", (F.col("rejects") / F.col("lines")).cast("double"))
+
+
+HOURLY_REJECT_RATE_SQL = f"""WITH {PARSED_ACCESS_LOG_CTE}
+SELECT {floor_seconds_sql('msg_time', 3600)} AS hour_start, count(*)::BIGINT AS lines,
+  count(*) FILTER (WHERE error IS NOT NULL)::BIGINT AS rejects,
+  (count(*) FILTER (WHERE error IS NOT NULL) / count(*))::DOUBLE AS reject_rate
+FROM parsed GROUP BY 1"""
+
+
+def course_click_day_over_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per course and log day with clicks: clicks, clicks on the calendar day before (0 if none) and the change.
+
+    Rows are first reduced to one per course and day; the previous day is then
+    found with ``lag`` over each course's days (one row per day, so even the
+    busiest course is a small window partition).
+    """
+    from pyspark.sql import Window
+
+    daily = log_date(counted_clicks(spark, tables_dir)).groupBy("course_id", "day").agg(
+        F.count(F.lit(1)).alias("clicks")
+    )
+    w = Window.partitionBy("course_id").orderBy("day")
+    prev_day, prev_clicks = F.lag("day").over(w), F.lag("clicks").over(w)
+    out = daily.select(
+        "course_id", "day", "clicks",
+        F.when(prev_day == F.date_sub("day", 1), prev_clicks).otherwise(F.lit(0)).cast("long").alias("previous_day_clicks"),
+    )
+    return out.withColumn("change", F.col("clicks") - F.col("previous_day_clicks"))
+
+
+COURSE_CLICK_DAY_OVER_DAY_SQL = f"""WITH {PARSED_ACCESS_LOG_CTE},
+d AS (SELECT f_course AS course_id, CAST(f_ts AS DATE) AS day, count(*)::BIGINT AS clicks FROM counted GROUP BY 1, 2)
+SELECT a.course_id, a.day, a.clicks, coalesce(b.clicks, 0)::BIGINT AS previous_day_clicks,
+  (a.clicks - coalesce(b.clicks, 0))::BIGINT AS change
+FROM d a LEFT JOIN d b ON a.course_id = b.course_id AND b.day = a.day - 1"""

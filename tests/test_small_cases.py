@@ -138,3 +138,12 @@ def test_split_matches_java_semantics(spark, values):
     for r in rows:
         assert r.sp == java_split(r.s, " ")
         assert r.sc == java_split(r.s, ",")
+
+
+def test_batch_preview_is_bounded_and_repeatable(spark):
+    from logwell.operators.preview import batch_preview
+
+    df = spark.range(1000).withColumn("k", F.col("id") % 17)
+    first = batch_preview(df, 10, [F.col("k").desc(), F.col("id")]).collect()
+    assert [(r.k, r.id) for r in first] == [(16, i) for i in range(16, 1000, 17)][:10]
+    assert batch_preview(df, 5).count() == 5
