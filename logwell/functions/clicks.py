@@ -58,8 +58,9 @@ def course_id(path: Column | str) -> Column:
     """
     p = _col(path)
     piece = F.get(F.split(p, "/", -1), 2)
+    # One regex pass: the group is empty exactly when the piece does not match.
     digits = F.regexp_extract(piece, COURSE_PIECE_PATTERN, 1)
-    parsed = F.when(piece.rlike(COURSE_PIECE_PATTERN), digits.try_cast("int"))
+    parsed = F.when(digits != "", digits.try_cast("int"))
     return F.when(p.startswith(COURSE_PATH_PREFIX), parsed).otherwise(F.lit(0))
 
 

@@ -32,14 +32,18 @@ def decode_lines(messages: DataFrame, value_col: str = "value", out_col: str = "
     return messages.withColumn(out_col, decode_utf8(value_col))
 
 
-def parse_click_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def parse_click_log(
+    lines: DataFrame, line_col: str = "line", fields: tuple[str, ...] = PARSED_COLUMNS, keep_line: bool = True
+) -> DataFrame:
     """Parse access-log lines into click fields plus an ``error`` reason.
 
-    Adds ``ip, ts, compact_time, course_id, status_code, referer, error`` and the
-    helper ``log_day`` (``yyyyMMdd`` of the log time). ``error`` is the first
-    failing check among ``fields`` (under five tab-separated fields after
-    dropping trailing empty ones), ``time``, ``status``, ``request`` and
-    ``course``; with an error every parsed field is null.
+    Adds the requested ``fields`` among ``ip, ts, compact_time, course_id,
+    status_code, referer``, always ``error`` and ``log_day`` (``yyyyMMdd`` of
+    the log time). ``error`` is the first failing check among ``fields`` (under
+    five tab-separated fields after dropping trailing empty ones), ``time``,
+    ``status``, ``request`` and ``course``; with an error every parsed field is
+    null. Asking only for the fields a query uses keeps long referers and the
+    line itself out of the rows that flow on; ``keep_line=False`` drops the line.
     """
     staged = lines.withColumn("_f", split_tokens(line_col, "\t"))
     staged = staged.select(
@@ -68,14 +72,21 @@ def parse_click_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
     staged = staged.withColumn("error", error)
     ok = F.col("error").isNull()
     compact = compact_time("_time")
+    outputs = {
+        "ip": F.col("_ip"),
+        "ts": F.col("_ts"),
+        "compact_time": compact,
+        "course_id": F.col("_course"),
+        "status_code": F.col("_status_code"),
+        "referer": F.col("_referer"),
+    }
+    unknown = set(fields) - set(outputs) - {"error"}
+    if unknown:
+        raise ValueError(f"unknown click fields {sorted(unknown)}")
+    passthrough = [c for c in lines.columns if keep_line or c != line_col]
     out = staged.select(
-        *[c for c in lines.columns],
-        F.when(ok, F.col("_ip")).alias("ip"),
-        F.when(ok, F.col("_ts")).alias("ts"),
-        F.when(ok, compact).alias("compact_time"),
-        F.when(ok, F.col("_course")).alias("course_id"),
-        F.when(ok, F.col("_status_code")).alias("status_code"),
-        F.when(ok, F.col("_referer")).alias("referer"),
+        *passthrough,
+        *[F.when(ok, outputs[f]).alias(f) for f in PARSED_COLUMNS if f in fields and f != "error"],
         F.col("error"),
         F.when(ok, F.substring(compact, 1, 8)).alias("log_day"),
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from logwell.functions.clicks import referer_host
 from logwell.functions.time import floor_time, seconds_between, utc_date, whole_seconds_between
 from logwell.operators.clicks import (
+    PARSED_COLUMNS,
     count_by_day_course,
     course_clicks,
     decode_lines,
@@ -27,15 +28,23 @@ from logwell.plans.duckdb_sql import PARSED_ACCESS_LOG_CTE, floor_seconds_sql, u
 from logwell.sources.tables import read_table
 
 
-def parsed_access_log(spark: SparkSession, tables_dir: str, *keep: str) -> DataFrame:
-    """The access-log messages parsed into click fields, keeping message columns ``keep``."""
+# Click fields most queries need: the counter key is built from these.
+KEY_FIELDS = ("course_id",)
+
+
+def parsed_access_log(
+    spark: SparkSession, tables_dir: str, *keep: str, fields: tuple[str, ...] = KEY_FIELDS, keep_line: bool = False
+) -> DataFrame:
+    """The access-log messages parsed into click ``fields``, keeping message columns ``keep``."""
     messages = read_table(spark, tables_dir, "access_messages", *keep, "value")
-    return parse_click_log(decode_lines(messages).drop("value"))
+    return parse_click_log(decode_lines(messages).drop("value"), fields=fields, keep_line=keep_line)
 
 
-def counted_clicks(spark: SparkSession, tables_dir: str, *keep: str) -> DataFrame:
+def counted_clicks(
+    spark: SparkSession, tables_dir: str, *keep: str, fields: tuple[str, ...] = KEY_FIELDS, keep_line: bool = False
+) -> DataFrame:
     """Counted course clicks with their ``day_course`` key."""
-    return course_clicks(parsed_access_log(spark, tables_dir, *keep))
+    return course_clicks(parsed_access_log(spark, tables_dir, *keep, fields=fields, keep_line=keep_line))
 
 
 # --- flagship -------------------------------------------------------------
@@ -51,7 +60,9 @@ SELECT day_course, count(*)::BIGINT AS click_count FROM counted GROUP BY day_cou
 
 def click_log_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message as a typed click row or a reject with its reason."""
-    parsed = parsed_access_log(spark, tables_dir, "topic", "kafka_partition", "kafka_offset")
+    parsed = parsed_access_log(
+        spark, tables_dir, "topic", "kafka_partition", "kafka_offset", fields=PARSED_COLUMNS
+    )
     return parsed.select(
         "topic", "kafka_partition", "kafka_offset", "ip", "ts", "compact_time",
         "course_id", "status_code", "referer", "error",
@@ -116,7 +127,7 @@ GROUP BY day_course"""
 
 def late_click_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ``day_course``, counted clicks that reached the broker on a later UTC day, and the longest delay."""
-    clicks = counted_clicks(spark, tables_dir, "msg_time")
+    clicks = counted_clicks(spark, tables_dir, "msg_time", fields=("course_id", "ts"))
     late = clicks.where(utc_date("msg_time") > F.to_date("log_day", "yyyyMMdd"))
     return late.groupBy("day_course").agg(
         F.count(F.lit(1)).alias("late_clicks"),
@@ -132,7 +143,7 @@ FROM counted WHERE {utc_date_sql('msg_time')} > CAST(f_ts AS DATE) GROUP BY day_
 
 def click_log_reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected lines per broker day and reason, with the smallest offset as a sample."""
-    bad = rejects(parsed_access_log(spark, tables_dir, "kafka_offset", "msg_time"))
+    bad = rejects(parsed_access_log(spark, tables_dir, "kafka_offset", "msg_time", fields=()))
     return bad.groupBy(utc_date("msg_time").alias("day"), F.col("error").alias("reason")).agg(
         F.count(F.lit(1)).alias("rejects"), F.min("kafka_offset").alias("sample_offset")
     )
@@ -146,7 +157,7 @@ FROM parsed WHERE error IS NOT NULL GROUP BY 1, 2"""
 
 def hourly_course_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clicks per course in one-hour tumbling windows of log time."""
-    clicks = counted_clicks(spark, tables_dir)
+    clicks = counted_clicks(spark, tables_dir, fields=("course_id", "ts"))
     return clicks.groupBy(floor_time("ts", 3600).alias("window_start"), "course_id").agg(
         F.count(F.lit(1)).alias("clicks")
     )
@@ -159,7 +170,7 @@ FROM counted GROUP BY 1, 2"""
 
 def sliding_hour_course_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clicks per course over one-hour windows of log time ending every 15 minutes."""
-    clicks = counted_clicks(spark, tables_dir)
+    clicks = counted_clicks(spark, tables_dir, fields=("course_id", "ts"))
     return clicks.groupBy(F.window("ts", "60 minutes", "15 minutes"), "course_id").agg(
         F.count(F.lit(1)).alias("clicks")
     ).select(F.col("window.end").alias("window_end"), "course_id", "clicks")
@@ -173,7 +184,9 @@ FROM e, range(1, 5) r(k) GROUP BY 1, 2"""
 
 def course_clicks_by_referer_host(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clicks per day, course and referring host (null when the referer is not an http(s) URL)."""
-    clicks = counted_clicks(spark, tables_dir).withColumn("referer_host", referer_host("referer"))
+    clicks = counted_clicks(spark, tables_dir, fields=("course_id", "referer")).withColumn(
+        "referer_host", referer_host("referer")
+    )
     return count_by_day_course(clicks, "referer_host").select("day_course", "referer_host", "click_count")
 
 
@@ -187,7 +200,7 @@ FROM counted GROUP BY 1, 2"""
 
 def course_clicks_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clicks per day, course and response status."""
-    clicks = counted_clicks(spark, tables_dir)
+    clicks = counted_clicks(spark, tables_dir, fields=("course_id", "status_code"))
     return count_by_day_course(clicks, "status_code").select("day_course", "status_code", "click_count")
 
 
@@ -212,7 +225,7 @@ SELECT day, rank, course_id, clicks FROM rk WHERE rank <= 10"""
 
 def daily_unique_visitors_per_course(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct client addresses and clicks per ``day_course``."""
-    clicks = counted_clicks(spark, tables_dir)
+    clicks = counted_clicks(spark, tables_dir, fields=("course_id", "ip"))
     return clicks.groupBy("day_course").agg(
         F.count_distinct("ip").alias("visitors"), F.count(F.lit(1)).alias("clicks")
     )
@@ -233,7 +246,7 @@ def approx_unique_visitors_per_course(spark: SparkSession, tables_dir: str) -> D
     error) beyond; sketches per key can be merged across batches or days. The
     address is hashed first so an empty address is still counted.
     """
-    clicks = counted_clicks(spark, tables_dir)
+    clicks = counted_clicks(spark, tables_dir, fields=("course_id", "ip"))
     return clicks.groupBy("day_course").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("ip"), VISITOR_SKETCH_LG_K)).cast("double").alias("visitors_est")
     )
@@ -241,7 +254,7 @@ def approx_unique_visitors_per_course(spark: SparkSession, tables_dir: str) -> D
 
 def ingest_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate 50/95/99% quantiles of broker time minus log time, per broker hour."""
-    valid = valid_clicks(parsed_access_log(spark, tables_dir, "msg_time"))
+    valid = valid_clicks(parsed_access_log(spark, tables_dir, "msg_time", fields=("ts",)))
     lag = valid.select(
         floor_time("msg_time", 3600).alias("hour_start"), seconds_between("msg_time", "ts").alias("delay_s")
     )
@@ -257,7 +270,7 @@ def ingest_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_client_ip_clicks(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` busiest client addresses of each log day by valid requests, with their course hits."""
-    valid = log_date(valid_clicks(parsed_access_log(spark, tables_dir)))
+    valid = log_date(valid_clicks(parsed_access_log(spark, tables_dir, fields=("course_id", "ip"))))
     per_ip = valid.groupBy("day", "ip").agg(
         F.count(F.lit(1)).alias("hits"),
         F.count_if(F.col("course_id") != 0).alias("course_hits"),
@@ -289,7 +302,7 @@ SELECT f_course AS course_id, count(*)::BIGINT AS clicks, min(CAST(f_ts AS DATE)
 
 def publish_course_click_lines(spark: SparkSession, tables_dir: str, output_topic: str = "course-clicks") -> DataFrame:
     """The messages the click publisher sends: one unkeyed message per counted line."""
-    clicks = counted_clicks(spark, tables_dir)
+    clicks = counted_clicks(spark, tables_dir, keep_line=True)
     return clicks.select(
         F.lit(output_topic).alias("topic"), F.lit(None).cast("binary").alias("key"), F.col("line").alias("value")
     )
@@ -301,7 +314,7 @@ SELECT 'course-clicks' AS topic, CAST(NULL AS BLOB) AS key, line AS value FROM c
 
 def hourly_reject_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per broker hour: all lines, rejected lines and their share, for data-quality alerts."""
-    parsed = parsed_access_log(spark, tables_dir, "msg_time")
+    parsed = parsed_access_log(spark, tables_dir, "msg_time", fields=())
     agg = parsed.groupBy(floor_time("msg_time", 3600).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("lines"), F.count_if(F.col("error").isNotNull()).alias("rejects")
     )

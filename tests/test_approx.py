@@ -42,7 +42,7 @@ def test_distinct_word_estimates_within_three_percent(spark):
 
 def test_lag_quantiles_within_one_percent_of_rank(spark):
     d = tables_dir("sf0.01")
-    valid = clicks.valid_clicks(clicks.parsed_access_log(spark, d, "msg_time")).select(
+    valid = clicks.valid_clicks(clicks.parsed_access_log(spark, d, "msg_time", fields=("ts",))).select(
         F.date_trunc("hour", "msg_time").alias("h"),
         ((F.unix_micros("msg_time") - F.unix_micros("ts")) / 1e6).alias("delay"),
     ).collect()
