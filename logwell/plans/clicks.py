@@ -112,10 +112,10 @@ def deduplicated_daily_course_clicks(spark: SparkSession, tables_dir: str) -> Da
 
     Copies of a message are identical, so the parse and the course filter run
     first and only the counted rows (three key columns and the counter key) are
-    shuffled to remove repeats.
+    shuffled; ``distinct`` over them removes repeats as a hash aggregation.
     """
     ids = ["topic", "kafka_partition", "kafka_offset"]
-    clicks = counted_clicks(spark, tables_dir, *ids).select(*ids, "day_course").dropDuplicates(ids)
+    clicks = counted_clicks(spark, tables_dir, *ids).select(*ids, "day_course").distinct()
     return count_by_day_course(clicks)
 
 

@@ -14,8 +14,14 @@ MESSAGE_ID = ["topic", "kafka_partition", "kafka_offset"]
 
 
 def landed_messages(messages: DataFrame) -> DataFrame:
-    """One row per message (repeated deliveries removed) with its date and decoded line; the key is dropped."""
-    return messages.dropDuplicates(MESSAGE_ID).select(
+    """One row per message (repeated deliveries removed) with its date and decoded line; the key is dropped.
+
+    Repeated deliveries of a message are identical rows, so a ``distinct`` over
+    the kept columns removes them; it runs as a hash aggregation with a partial
+    step, and each line is decoded once, after the repeats are gone.
+    """
+    unique = messages.select(*MESSAGE_ID, "msg_time", "value").distinct()
+    return unique.select(
         *MESSAGE_ID, "msg_time", utc_date("msg_time").alias("msg_date"), decode_utf8("value").alias("line")
     )
 
