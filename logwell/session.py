@@ -21,6 +21,8 @@ def build_session(master: str = "local[*]", app_name: str = "logwell", **conf: s
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Checkpoint files of merged batches are removed once nothing references them.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
@@ -43,6 +45,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def use_checkpoint_root(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` write below the session's ``spark.checkpoint.dir``.
+
+    The context takes the setting when it starts; a value set on the session
+    later is applied here. Returns the folder in use.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    root = checkpoint_root(spark)
+    sc.setCheckpointDir(root)
+    return root
+
+
 def fresh_subdir(spark: SparkSession, prefix: str) -> str:
     """A new, unique folder name under the checkpoint root."""
     return f"{checkpoint_root(spark)}/{prefix}-{uuid.uuid4().hex}"

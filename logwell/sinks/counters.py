@@ -16,6 +16,7 @@ from logwell.operators.counters import (
     stored_counters,
     upsert_cells,
 )
+from logwell.session import use_checkpoint_root
 from logwell.sinks.tables import merge_partitions
 
 CELL_COLUMNS = [*CELL_KEY, "value", "version"]
@@ -59,6 +60,7 @@ def increment_writes(cells: DataFrame, deltas: DataFrame, version: int, key_col:
 def increment_counters(cells_path: str, deltas: DataFrame, version: int) -> None:
     """Add ``deltas`` to the counters stored in the cell table at ``cells_path`` as a batch of ``version``."""
     spark = deltas.sparkSession
+    use_checkpoint_root(spark)
     cells = spark.read.parquet(cells_path)
     upsert_cell_table(increment_writes(cells, deltas, version).checkpoint(eager=True), cells_path)
 

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from logwell.session import use_checkpoint_root
+
 BATCH_COL = "batch_id"
 
 
@@ -63,6 +65,7 @@ def merge_partitions(
     prunes), and the result is checkpointed before the dynamic overwrite.
     """
     spark = updates.sparkSession
+    use_checkpoint_root(spark)
     old = None
     if table_exists(spark, path):
         touched = updates.select(partition_col).distinct()
