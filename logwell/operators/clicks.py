@@ -98,7 +98,7 @@ def evaluate_once(df: DataFrame) -> DataFrame:
 
     Catalyst pushes a filter through projections by substituting each column
     with its defining expression; for the parse that copies the whole split and
-    regex chain into the filter and evaluates it again per reference (tens of
+    regex chain into the filter and evaluates it again for every use (tens of
     times per line). Passing the row through a one-element generator keeps the
     parse evaluated exactly once per line, still inside generated code.
     """

@@ -76,7 +76,7 @@ def test_request_path_and_referer_host(spark):
     assert {r.s: r.h for r in rows} == refs
 
 
-def test_parse_click_log_fixture_lines(spark):
+def test_parse_click_log_sample_lines(spark):
     def line(t, req, status):
         return "\t".join(["10.0.0.1", t, req, status, "-"])
 
