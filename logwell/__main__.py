@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from logwell.plans import agents, blocklist, clicks, counters, messages, words
 
 PLAN_MODULES = (clicks, counters, messages, words, blocklist, agents)
-STREAM_JOBS = ("click-counters", "landing", "recoverable-word-count", "blocklist-filter", "agent-bodies")
+STREAM_JOBS = (
+    "click-counters", "landing", "recoverable-word-count", "blocklist-filter", "agent-bodies", "seeded-running",
+)
 
 
 def find_query(name: str):
@@ -67,6 +69,12 @@ def start_stream(spark: SparkSession, job: str, args: argparse.Namespace):
         from logwell.streaming.feeds import agent_body_count_job
 
         return agent_body_count_job(source("agent_events"), args.root, args.checkpoint, available_now=args.available_now)
+    if job == "seeded-running":
+        from logwell.streaming.words import seeded_running_table_job
+
+        seeds = read_table(spark, args.tables, "initial_counts")
+        return seeded_running_table_job(source("text_lines"), seeds, args.root, args.checkpoint,
+                                        available_now=args.available_now)
     raise SystemExit(f"unknown job {job!r}")
 
 

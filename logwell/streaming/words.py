@@ -151,7 +151,12 @@ def seeded_running_stream(tokens: DataFrame, seeds: DataFrame) -> DataFrame:
 def seeded_running_job(
     lines: DataFrame, seeds: DataFrame, path: str, checkpoint: str, *, seconds: int = 5, available_now: bool = False
 ) -> StreamingQuery:
-    """Emit each batch's per-occurrence running totals under its batch id at ``path``."""
+    """Emit each batch's per-occurrence running totals (state store variant) under its batch id at ``path``.
+
+    Low latency for modest batches: all of one word's rows in a micro-batch
+    pass through one Python worker. For inputs with very frequent words use
+    :func:`seeded_running_table_job`, which aggregates before it expands.
+    """
     out = seeded_running_stream(explode_tokens(lines, []), seeds)
 
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -162,6 +167,76 @@ def seeded_running_job(
     return writer.start()
 
 
+STATE_BUCKETS = 64
+
+
+def seeded_running_table_batch(seeds: DataFrame, root: str, buckets: int = STATE_BUCKETS):
+    """Batch function of :func:`seeded_running_table_job` writing under ``root``.
+
+    ``root/state`` holds one row per word seen (``word, total, batch_id`` of its
+    last change), partitioned by a hash bucket of the word; ``root/out`` holds
+    each batch's occurrence rows under its batch id.
+    """
+    from logwell.operators.running import occurrence_totals
+    from logwell.sinks.tables import merge_partitions, table_exists
+
+    root = root.rstrip("/")
+    seed_totals = seeds.groupBy("word").agg(F.sum("total").cast("long").alias("seed"))
+    bucket = F.pmod(F.xxhash64("word"), F.lit(int(buckets))).alias("bucket")
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        counts = count_tokens(explode_tokens(batch, []), [], out_col="n").select("word", "n", bucket)
+        state_path = f"{root}/state"
+        if table_exists(spark, state_path):
+            state = spark.read.parquet(state_path).join(counts.select("bucket").distinct(), "bucket", "left_semi")
+        else:
+            state = spark.createDataFrame([], "word STRING, total BIGINT, batch_id BIGINT, bucket INT")
+        # A replayed batch finds its own earlier update: step back by its count.
+        prev = (
+            counts.join(state.select("word", "total", F.col("batch_id").alias("_last")), "word", "left")
+            .join(broadcast_if_small(seed_totals), "word", "left")
+            .select(
+                "word", "n", "bucket",
+                F.when(F.col("_last") == batch_id, F.col("total") - F.col("n"))
+                .otherwise(F.coalesce(F.col("total"), F.col("seed"), F.lit(0))).cast("long").alias("prev"),
+            )
+        ).checkpoint(eager=True)
+        write_batch(occurrence_totals(prev, "word", "n", "prev", "running_total"), f"{root}/out", batch_id)
+        updates = prev.select(
+            "word", (F.col("prev") + F.col("n")).alias("total"), F.lit(int(batch_id)).cast("long").alias("batch_id"), "bucket"
+        )
+
+        def merge(old: DataFrame | None, new: DataFrame) -> DataFrame:
+            if old is None:
+                return new
+            return old.join(new.select("word"), "word", "left_anti").unionByName(new.select(*old.columns))
+
+        merge_partitions(updates, state_path, "bucket", merge)
+
+    return run
+
+
+def seeded_running_table_job(
+    lines: DataFrame, seeds: DataFrame, root: str, checkpoint: str, *, seconds: int = 5, available_now: bool = False
+) -> StreamingQuery:
+    """Per-occurrence running totals from seed totals, with the state kept in a table.
+
+    Each batch counts its words first (one row per word, however frequent),
+    reads the state of only the touched buckets, expands the running totals in
+    chunks spread over tasks, and writes the new totals back. Restarts resume
+    from the checkpoint and the state table; a replayed batch rewrites the same
+    rows.
+    """
+    from logwell.session import use_checkpoint_root
+
+    use_checkpoint_root(lines.sparkSession)
+    return start_batches(
+        lines, seeded_running_table_batch(seeds, root), checkpoint,
+        processing_time=f"{seconds} seconds", available_now=available_now,
+    )
+
+
 def recoverable_word_count_job(
     messages: DataFrame, stop_words: DataFrame, root: str, checkpoint: str, *, seconds: int = 1,
     available_now: bool = False,

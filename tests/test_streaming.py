@@ -242,3 +242,35 @@ def test_replay_counts_dedup_and_update_jobs_match_tables(spark, scratch):
     from logwell.sinks.tables import sum_batches
     got = sum_batches(spark, f"{scratch}/dd/deltas", ["day_course"], ["click_count"])
     assert _rows(got) == _rows(clicks.deduplicated_daily_course_clicks(spark, d))
+
+
+def test_seeded_running_table_job_replays_and_restarts(spark, scratch):
+    src, root, cp = f"{scratch}/src", f"{scratch}/out", f"{scratch}/cp"
+    stage_files(src, [_lines_table(["hello a hello"]), _lines_table(["world a"], start=100)])
+    seeds = spark.createDataFrame([("hello", 1), ("world", 1), ("hello", 0)], "word string, total long")
+    stream = lambda: file_stream(spark, src, "text_lines", max_files_per_trigger=1)
+    swords.seeded_running_table_job(stream(), seeds, root, cp, available_now=True).awaitTermination()
+    read = lambda: sorted((r.batch_id, r.word, r.running_total) for r in spark.read.parquet(f"{root}/out").collect())
+    assert read() == [(0, "a", 1), (0, "hello", 2), (0, "hello", 3), (1, "a", 2), (1, "world", 2)]
+
+    # Re-running batch 1 (as after a failure before its commit) gives the same rows and state.
+    batch1 = spark.read.parquet(f"{src}/batch-0001.parquet")
+    swords.seeded_running_table_batch(seeds, root)(batch1, 1)
+    assert read() == [(0, "a", 1), (0, "hello", 2), (0, "hello", 3), (1, "a", 2), (1, "world", 2)]
+
+    stage_files(src, [_lines_table(["hello a"], start=200)], start_index=2)
+    swords.seeded_running_table_job(stream(), seeds, root, cp, available_now=True).awaitTermination()
+    assert [r for r in read() if r[0] == 2] == [(2, "a", 3), (2, "hello", 4)]
+    state = {r.word: r.total for r in spark.read.parquet(f"{root}/state").collect()}
+    assert state == {"hello": 4, "a": 3, "world": 2}
+
+
+def test_seeded_running_table_job_matches_table_query(spark, scratch):
+    d = tables_dir(SF)
+    src = f"{scratch}/src"
+    stage_files(src, split_table(f"{d}/text_lines.parquet", 3, "received_at"))
+    seeds = read_table(spark, d, "initial_counts")
+    stream = file_stream(spark, src, "text_lines", max_files_per_trigger=1)
+    swords.seeded_running_table_job(stream, seeds, f"{scratch}/job", f"{scratch}/cp", available_now=True).awaitTermination()
+    got = spark.read.parquet(f"{scratch}/job/out").select("word", "running_total")
+    assert _rows(got) == _rows(words.seeded_running_word_counts(spark, d))
