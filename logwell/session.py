@@ -10,14 +10,21 @@ CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", app_name: str = "logwell", **conf: str) -> SparkSession:
-    """A session with the settings the jobs assume: UTC, AQE on, no UI.
+    """A session with the settings the jobs assume: UTC, adaptive execution, no UI.
 
-    Extra ``conf`` entries override the defaults.
+    Shuffles start at 2,000 partitions, merged at run time towards 256 MB each;
+    a full-history run over a very large table should raise
+    ``spark.sql.shuffle.partitions`` to about its shuffled bytes / 256 MB. Extra
+    ``conf`` entries override the defaults.
     """
     settings = {
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
+        # Start shuffles wide and let adaptive execution merge small partitions
+        # towards the advisory size; it cannot split a partition that is too big.
+        "spark.sql.shuffle.partitions": "2000",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
