@@ -8,7 +8,7 @@ count each time unless a query says otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logwell.functions.clicks import referer_host
@@ -335,8 +335,6 @@ def course_click_day_over_day(spark: SparkSession, tables_dir: str) -> DataFrame
     found with ``lag`` over each course's days (one row per day, so even the
     busiest course is a small window partition).
     """
-    from pyspark.sql import Window
-
     daily = log_date(counted_clicks(spark, tables_dir)).groupBy("course_id", "day").agg(
         F.count(F.lit(1)).alias("clicks")
     )

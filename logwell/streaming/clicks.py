@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from logwell.functions.text import decode_utf8
 from logwell.functions.time import floor_time, utc_date
 from logwell.operators.clicks import (
     count_by_day_course,
@@ -124,7 +125,7 @@ def click_counter_job(
     """
     return start_batches(
         messages, click_counter_batch(root, strict), checkpoint,
-        processing_time=processing_time, available_now=available_now, name=None,
+        processing_time=processing_time, available_now=available_now,
     )
 
 
@@ -145,9 +146,6 @@ def landed_stream(messages: DataFrame, dedupe_within: str = "2 days") -> DataFra
     message ids for ``dedupe_within`` of broker time drops every copy that
     arrives within that span; older ids leave the state.
     """
-    from logwell.functions.text import decode_utf8
-    from logwell.functions.time import utc_date
-
     return (
         messages.withWatermark("msg_time", dedupe_within)
         .dropDuplicatesWithinWatermark(MESSAGE_ID)
@@ -199,19 +197,17 @@ def windowed_click_job(
         agg = clicks.groupBy(floor_time("ts", 3600).alias("window_start"), "course_id").agg(
             F.count(F.lit(1)).alias("clicks")
         )
-        keys, part = ["window_start", "course_id"], "day"
-        with_part = lambda df: df.withColumn("day", utc_date("window_start"))
+        keys, part, part_value = ["window_start", "course_id"], "day", utc_date("window_start")
     elif window == "all":
         agg = log_date(clicks).groupBy("course_id").agg(
             F.count(F.lit(1)).alias("clicks"), F.min("day").alias("first_day"), F.max("day").alias("last_day")
         )
-        keys, part = ["course_id"], "bucket"
-        with_part = lambda df: df.withColumn("bucket", F.pmod(F.col("course_id"), F.lit(64)))
+        keys, part, part_value = ["course_id"], "bucket", F.pmod(F.col("course_id"), F.lit(64))
     else:
         raise ValueError(f"unknown window {window!r}")
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(with_part(batch), path, part, keys)
+        upsert_latest(batch.withColumn(part, part_value), path, part, keys)
 
     writer = agg.writeStream.outputMode("update").foreachBatch(run).option("checkpointLocation", checkpoint)
     if available_now:

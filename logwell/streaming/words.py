@@ -28,11 +28,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from logwell.functions.text import split_tokens
+from logwell.functions.time import utc_date
 from logwell.operators.joins import broadcast_if_small
-from logwell.operators.tokens import count_tokens, decode_values, explode_tokens, flag_words, with_batch
+from logwell.operators.running import occurrence_totals, running_sum
+from logwell.operators.tokens import (
+    count_tokens,
+    decode_values,
+    explode_tokens,
+    flag_words,
+    sliding_windows,
+    with_batch,
+)
 from logwell.plans.words import BATCH_WORD_COUNT_SQL, WORDS_VIEW, report_line
+from logwell.session import fresh_subdir, use_checkpoint_root
 from logwell.sinks.external import jdbc_append, write_text_batch
-from logwell.sinks.tables import read_batches, sum_batches, write_batch
+from logwell.sinks.tables import (
+    merge_partitions,
+    read_batches,
+    sum_batches,
+    table_exists,
+    upsert_latest,
+    write_batch,
+)
 from logwell.streaming.runs import current_run, start_batches
 
 
@@ -177,9 +195,6 @@ def seeded_running_table_batch(seeds: DataFrame, root: str, buckets: int = STATE
     last change), partitioned by a hash bucket of the word; ``root/out`` holds
     each batch's occurrence rows under its batch id.
     """
-    from logwell.operators.running import occurrence_totals
-    from logwell.sinks.tables import merge_partitions, table_exists
-
     root = root.rstrip("/")
     seed_totals = seeds.groupBy("word").agg(F.sum("total").cast("long").alias("seed"))
     bucket = F.pmod(F.xxhash64("word"), F.lit(int(buckets))).alias("bucket")
@@ -228,8 +243,6 @@ def seeded_running_table_job(
     from the checkpoint and the state table; a replayed batch rewrites the same
     rows.
     """
-    from logwell.session import use_checkpoint_root
-
     use_checkpoint_root(lines.sparkSession)
     return start_batches(
         lines, seeded_running_table_batch(seeds, root), checkpoint,
@@ -253,8 +266,6 @@ def recoverable_word_count_job(
     stop = stop_words.select("word")
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        from logwell.functions.text import split_tokens
-
         lines = with_batch(decode_values(batch), "msg_time", seconds)
         tokens = lines.select("batch_start", F.explode_outer(split_tokens("value", " ")).alias("word"))
         flagged = flag_words(tokens, stop).persist()
@@ -278,9 +289,6 @@ def current_run_dir(spark: SparkSession, root: str) -> str:
 
 def dropped_tally(spark: SparkSession, root: str) -> DataFrame:
     """``batch_start, dropped, dropped_total`` of the current run."""
-    from logwell.functions.time import utc_date
-    from logwell.operators.running import running_sum
-
     tally = read_batches(spark, f"{current_run_dir(spark, root)}/tally")
     per = tally.groupBy("batch_start").agg(F.sum("dropped").cast("long").alias("dropped")).withColumn(
         "_day", utc_date("batch_start")
@@ -303,8 +311,6 @@ def sliding_counts_stream(
     (``offset`` shifts the starts so the ends align). The watermark bounds the
     state: windows older than it are final and dropped from the state.
     """
-    from logwell.operators.tokens import sliding_windows
-
     windows = sliding_windows(lines.withWatermark(time_col, watermark), time_col, length, slide, offset)
     tokens = explode_tokens(windows, ["window"])
     return tokens.groupBy("window", "word").agg(F.count(F.lit(1)).alias("total")).select(
@@ -316,9 +322,6 @@ def sliding_count_job(
     lines: DataFrame, path: str, checkpoint: str, *, batch: str = "2 seconds", available_now: bool = False, **window
 ) -> StreamingQuery:
     """Sliding-window word counts on 2-second batches; changed windows replace their rows at ``path``."""
-    from logwell.functions.time import utc_date
-    from logwell.sinks.tables import upsert_latest
-
     counts = sliding_counts_stream(lines, **window)
 
     def run(b: DataFrame, batch_id: int) -> None:
@@ -337,8 +340,6 @@ def replay_record_count_job(messages: DataFrame, path: str, *, seconds: int = 5)
     run reports the same rows. Returns the query and the run's output folder. For a Kafka source pass
     ``startingOffsets="earliest"`` (see :func:`logwell.sources.streams.kafka_options`).
     """
-    from logwell.session import fresh_subdir
-
     spark = messages.sparkSession
     checkpoint = fresh_subdir(spark, "replay-record-counts")
     run_path = f"{path.rstrip('/')}/run={checkpoint.rsplit('-', 1)[-1]}"
@@ -352,8 +353,6 @@ def replay_record_count_job(messages: DataFrame, path: str, *, seconds: int = 5)
 
 def _upsert_job(agg: DataFrame, path: str, checkpoint: str, partition: tuple[str, object], keys: list[str],
                 trigger: str, available_now: bool) -> StreamingQuery:
-    from logwell.sinks.tables import upsert_latest
-
     part_col, part_expr = partition
 
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -368,8 +367,6 @@ def daily_word_count_job(
     lines: DataFrame, path: str, checkpoint: str, *, seconds: int = 5, available_now: bool = False
 ) -> StreamingQuery:
     """Word counts per UTC arrival day; each batch replaces the changed (day, word) rows at ``path``."""
-    from logwell.functions.time import utc_date
-
     counts = count_tokens(explode_tokens(lines.withColumn("day", utc_date("received_at")), ["day"]), ["day"])
     return _upsert_job(counts, path, checkpoint, ("part", F.col("day")), ["day", "word"], f"{seconds} seconds", available_now)
 
