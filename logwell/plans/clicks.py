@@ -24,6 +24,7 @@ from logwell.operators.clicks import (
     valid_clicks,
 )
 from logwell.operators.ranking import top_k_per_group
+from logwell.operators.windows import sliding_counts
 from logwell.plans.duckdb_sql import PARSED_ACCESS_LOG_CTE, floor_seconds_sql, utc_date_sql
 from logwell.sources.tables import read_table
 
@@ -171,9 +172,7 @@ FROM counted GROUP BY 1, 2"""
 def sliding_hour_course_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clicks per course over one-hour windows of log time ending every 15 minutes."""
     clicks = counted_clicks(spark, tables_dir, fields=("course_id", "ts"))
-    return clicks.groupBy(F.window("ts", "60 minutes", "15 minutes"), "course_id").agg(
-        F.count(F.lit(1)).alias("clicks")
-    ).select(F.col("window.end").alias("window_end"), "course_id", "clicks")
+    return sliding_counts(clicks, "ts", ["course_id"], 3600, 900, out_col="clicks")
 
 
 SLIDING_HOUR_COURSE_CLICKS_SQL = f"""WITH {PARSED_ACCESS_LOG_CTE},

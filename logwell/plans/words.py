@@ -14,13 +14,13 @@ from logwell.functions.text import split_tokens
 from logwell.functions.time import utc_date
 from logwell.operators.ranking import top_k_per_group
 from logwell.operators.running import occurrence_totals, running_sum
+from logwell.operators.windows import sliding_counts
 from logwell.operators.tokens import (
     count_tokens,
     decode_values,
     drop_words,
     explode_tokens,
     flag_words,
-    sliding_windows,
     with_batch,
 )
 from logwell.plans.duckdb_sql import decode_utf8_sql, floor_seconds_sql, java_split_sql, utc_date_sql
@@ -207,10 +207,9 @@ FROM c FULL OUTER JOIN s USING (word)"""
 
 
 def _sliding_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = socket_lines(spark, tables_dir, "received_at", "value")
-    windows = sliding_windows(lines, "received_at", "10 seconds", "4 seconds", "2 seconds")
-    tokens = explode_tokens(windows.withColumn("window_end", F.col("window.end")), ["window_end"])
-    return count_tokens(tokens, ["window_end"])
+    """Word counts per 10-second window of arrival time, ends on multiples of 4 seconds (pane-based)."""
+    tokens = explode_tokens(socket_lines(spark, tables_dir, "received_at", "value"), ["received_at"])
+    return sliding_counts(tokens, "received_at", ["word"], 10, 4, offset_s=2)
 
 
 def sliding_window_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -57,3 +57,24 @@ def test_word_count_views_agree(spark):
     state = {r.word: (r.occurrences, r.total - r.seed) for r in words.seeded_word_state(spark, d).collect()}
     assert {w: n for w, n in b} == {w: occ for w, (occ, _) in state.items() if occ > 0}
     assert all(occ == diff for occ, diff in state.values())
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    st.lists(st.tuples(st.integers(min_value=-50, max_value=200), st.sampled_from(["x", "y"])), min_size=1, max_size=25),
+    st.sampled_from([(10, 4, 2), (10, 4, 0), (60, 15, 0), (6, 6, 0), (9, 3, 6)]),
+)
+def test_pane_sliding_counts_equal_brute_force(spark, rows, shape):
+    from logwell.operators.windows import sliding_counts
+
+    length, slide, offset = shape
+    df = spark.createDataFrame(rows, "s long, word string").select(F.timestamp_seconds("s").alias("t"), "word")
+    got = {(int(r.window_end.timestamp()), r.word, r.total)
+           for r in sliding_counts(df, "t", ["word"], length, slide, offset).collect()}
+    want = {}
+    for s, w in rows:
+        start = s - ((s - offset) % slide)
+        while start + length > s:
+            want[(start + length, w)] = want.get((start + length, w), 0) + 1
+            start -= slide
+    assert got == {(e, w, n) for (e, w), n in want.items()}
