@@ -36,7 +36,8 @@ def sliding_counts(
     pane = math.gcd(int(length_s), int(slide_s))
     if offset_s % pane:
         raise ValueError("the window offset must be a multiple of gcd(length, slide)")
-    secs = F.floor(F.unix_micros(F.col(time_col)) / F.lit(MICROS_PER_SECOND)).cast("long")
+    us = F.unix_micros(F.col(time_col))
+    secs = ((us - F.pmod(us, F.lit(MICROS_PER_SECOND))) / F.lit(MICROS_PER_SECOND)).cast("long")
     pane_start = secs - F.pmod(secs - F.lit(offset_s), F.lit(pane))
     panes = df.groupBy(pane_start.alias("_pane"), *keys).agg(F.count(F.lit(1)).alias("_n"))
     # Window starts s on the slide grid with s <= pane and pane + pane_len <= s + length.
