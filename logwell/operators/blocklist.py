@@ -38,15 +38,25 @@ def listed_keys(blocked: DataFrame) -> DataFrame:
 
 def flag_listed(keyed: DataFrame, blocked: DataFrame, out_col: str = "listed") -> DataFrame:
     """Add ``listed``: true when the key equals (exactly) a listed blocklist key, else false."""
-    keys = listed_keys(blocked).withColumn("_hit", F.lit(True))
-    return keyed.join(keys, "key", "left").withColumn(out_col, F.coalesce(F.col("_hit"), F.lit(False))).drop("_hit")
+    return flag_keys(keyed, listed_keys(blocked), out_col)
 
 
 def drop_listed(keyed: DataFrame, blocked: DataFrame) -> DataFrame:
     """Parsed lines whose key is not listed: a broadcast anti join."""
-    return keyed.where(F.col("parsed")).join(listed_keys(blocked), "key", "left_anti")
+    return drop_keys(keyed, listed_keys(blocked))
 
 
 def only_listed(keyed: DataFrame, blocked: DataFrame) -> DataFrame:
     """Parsed lines whose key is listed: a broadcast semi join."""
     return keyed.where(F.col("parsed")).join(listed_keys(blocked), "key", "left_semi")
+
+
+def flag_keys(keyed: DataFrame, keys: DataFrame, out_col: str = "listed") -> DataFrame:
+    """:func:`flag_listed` against keys already prepared by :func:`listed_keys`."""
+    hits = keys.withColumn("_hit", F.lit(True))
+    return keyed.join(hits, "key", "left").withColumn(out_col, F.coalesce(F.col("_hit"), F.lit(False))).drop("_hit")
+
+
+def drop_keys(keyed: DataFrame, keys: DataFrame) -> DataFrame:
+    """:func:`drop_listed` against keys already prepared by :func:`listed_keys` (one size check per job)."""
+    return keyed.where(F.col("parsed")).join(keys, "key", "left_anti")

@@ -51,20 +51,33 @@ def count_tokens(tokens: DataFrame, keys: list[str], token_col: str = "word", ou
 
 
 def distinct_words(words: DataFrame, word_col: str = "word") -> DataFrame:
-    """The distinct values of ``word_col`` of a small list, ready for a broadcast join."""
+    """The distinct values of ``word_col`` of a small list, ready for a broadcast join.
+
+    The size check runs once here; streaming jobs prepare the list once and
+    reuse it in every batch.
+    """
     return broadcast_if_small(words.select(word_col).where(F.col(word_col).isNotNull()).distinct())
 
 
+def drop_listed_words(tokens: DataFrame, listed: DataFrame, token_col: str = "word") -> DataFrame:
+    """Tokens not in the prepared list ``listed`` (from :func:`distinct_words`): an anti join."""
+    return tokens.join(listed.withColumnRenamed(listed.columns[0], token_col), token_col, "left_anti")
+
+
+def flag_listed_words(tokens: DataFrame, listed: DataFrame, token_col: str = "word", out_col: str = "is_stop") -> DataFrame:
+    """Add ``out_col``: whether the token is in the prepared list ``listed`` (false for null tokens)."""
+    hits = listed.withColumnRenamed(listed.columns[0], token_col).withColumn("_hit", F.lit(True))
+    return tokens.join(hits, token_col, "left").withColumn(out_col, F.coalesce(F.col("_hit"), F.lit(False))).drop("_hit")
+
+
 def drop_words(tokens: DataFrame, stop_words: DataFrame, token_col: str = "word") -> DataFrame:
     """Tokens not equal (exactly) to any stop word: a broadcast anti join, no shuffle."""
-    stop = distinct_words(stop_words.withColumnRenamed("word", token_col), token_col)
-    return tokens.join(stop, token_col, "left_anti")
+    return drop_listed_words(tokens, distinct_words(stop_words), token_col)
 
 
 def flag_words(tokens: DataFrame, stop_words: DataFrame, token_col: str = "word", out_col: str = "is_stop") -> DataFrame:
     """Add ``out_col``: whether the token equals a stop word (false for null tokens)."""
-    stop = distinct_words(stop_words.withColumnRenamed("word", token_col), token_col).withColumn("_hit", F.lit(True))
-    return tokens.join(stop, token_col, "left").withColumn(out_col, F.coalesce(F.col("_hit"), F.lit(False))).drop("_hit")
+    return flag_listed_words(tokens, distinct_words(stop_words), token_col, out_col)
 
 
 def sliding_windows(df: DataFrame, time_col: str, length: str, slide: str, offset: str | None = None) -> DataFrame:

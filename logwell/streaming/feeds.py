@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logwell.operators.blocklist import drop_listed, parse_keyed_lines
+from logwell.operators.blocklist import drop_keys, listed_keys, parse_keyed_lines
 from logwell.operators.tokens import with_batch
 from logwell.plans.agents import event_lines
 from logwell.sinks.tables import write_batch
@@ -21,10 +21,10 @@ def blocklist_filter_job(
     The static blocklist is joined to each batch by broadcast; kept rows are
     written under the batch id.
     """
-    listed = blocked.select("key", "listed")
+    keys = listed_keys(blocked)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        kept = drop_listed(parse_keyed_lines(batch), listed)
+        kept = drop_keys(parse_keyed_lines(batch), keys)
         write_batch(kept.select("line_id", "key", "payload"), path, batch_id)
 
     return start_batches(lines, run, checkpoint, processing_time=f"{seconds} seconds", available_now=available_now)

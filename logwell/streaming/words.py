@@ -35,8 +35,10 @@ from logwell.operators.running import occurrence_totals, running_sum
 from logwell.operators.tokens import (
     count_tokens,
     decode_values,
+    distinct_words,
+    drop_listed_words,
     explode_tokens,
-    flag_words,
+    flag_listed_words,
     sliding_windows,
     with_batch,
 )
@@ -196,7 +198,7 @@ def seeded_running_table_batch(seeds: DataFrame, root: str, buckets: int = STATE
     each batch's occurrence rows under its batch id.
     """
     root = root.rstrip("/")
-    seed_totals = seeds.groupBy("word").agg(F.sum("total").cast("long").alias("seed"))
+    seed_totals = broadcast_if_small(seeds.groupBy("word").agg(F.sum("total").cast("long").alias("seed")))
     bucket = F.pmod(F.xxhash64("word"), F.lit(int(buckets))).alias("bucket")
 
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -210,7 +212,7 @@ def seeded_running_table_batch(seeds: DataFrame, root: str, buckets: int = STATE
         # A replayed batch finds its own earlier update: step back by its count.
         prev = (
             counts.join(state.select("word", "total", F.col("batch_id").alias("_last")), "word", "left")
-            .join(broadcast_if_small(seed_totals), "word", "left")
+            .join(seed_totals, "word", "left")
             .select(
                 "word", "n", "bucket",
                 F.when(F.col("_last") == batch_id, F.col("total") - F.col("n"))
@@ -263,12 +265,12 @@ def recoverable_word_count_job(
     """
     spark = messages.sparkSession
     run_dir = f"{root.rstrip('/')}/run={current_run(spark, root, checkpoint)}"
-    stop = stop_words.select("word")
+    stop = distinct_words(stop_words)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         lines = with_batch(decode_values(batch), "msg_time", seconds)
         tokens = lines.select("batch_start", F.explode_outer(split_tokens("value", " ")).alias("word"))
-        flagged = flag_words(tokens, stop).persist()
+        flagged = flag_listed_words(tokens, stop).persist()
         try:
             counts = count_tokens(flagged.where(~F.col("is_stop") & F.col("word").isNotNull()), ["batch_start"])
             write_batch(counts, f"{run_dir}/counts", batch_id)
@@ -382,6 +384,6 @@ def running_filtered_count_job(
     changed.
     """
     tokens = explode_tokens(decode_values(messages), [])
-    counts = count_tokens(tokens.join(broadcast_if_small(stop_words.select("word").distinct()), "word", "left_anti"), [])
+    counts = count_tokens(drop_listed_words(tokens, distinct_words(stop_words)), [])
     bucket = F.pmod(F.xxhash64("word"), F.lit(int(buckets)))
     return _upsert_job(counts, path, checkpoint, ("bucket", bucket), ["word"], f"{seconds} seconds", available_now)
