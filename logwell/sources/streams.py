@@ -49,8 +49,9 @@ def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     where restarts must not lose lines.
     """
     return (
-        spark.readStream.format("socket").option("host", host).option("port", int(port)).load()
-        .select(F.col("value"), F.current_timestamp().alias("received_at"))
+        spark.readStream.format("socket").option("host", host).option("port", int(port))
+        .option("includeTimestamp", "true").load()
+        .select(F.col("value"), F.col("timestamp").alias("received_at"))
     )
 
 
