@@ -17,6 +17,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from logwell.session import use_checkpoint_root
@@ -51,6 +52,20 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def read_partitioned(spark: SparkSession, path: str, partition_col: str, partition_type: DataType) -> DataFrame:
+    """Read a partitioned Parquet table with the partition column of ``partition_type``.
+
+    Without a schema Spark infers partition values, turning ``day=20260305``
+    into a number and ``01234567`` into ``1234567``; the declared type keeps the
+    values as written.
+    """
+    found = spark.read.parquet(path).schema
+    schema = StructType(
+        [StructField(f.name, partition_type if f.name == partition_col else f.dataType, True) for f in found]
+    )
+    return spark.read.schema(schema).parquet(path)
+
+
 def merge_partitions(
     updates: DataFrame,
     path: str,
@@ -69,7 +84,8 @@ def merge_partitions(
     old = None
     if table_exists(spark, path):
         touched = updates.select(partition_col).distinct()
-        old = spark.read.parquet(path).join(touched, partition_col, "left_semi")
+        old = read_partitioned(spark, path, partition_col, updates.schema[partition_col].dataType)
+        old = old.join(touched, partition_col, "left_semi")
     merged = merge(old, updates).checkpoint(eager=True)
     (
         merged.write.mode("overwrite")

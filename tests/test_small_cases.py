@@ -147,3 +147,14 @@ def test_batch_preview_is_bounded_and_repeatable(spark):
     first = batch_preview(df, 10, [F.col("k").desc(), F.col("id")]).collect()
     assert [(r.k, r.id) for r in first] == [(16, i) for i in range(16, 1000, 17)][:10]
     assert batch_preview(df, 5).count() == 5
+
+
+def test_cell_table_keeps_leading_zero_prefixes(spark, scratch):
+    path = f"{scratch}/cells"
+    # Made-up row keys whose eight-character prefixes look numeric, one with a leading zero.
+    first = spark.createDataFrame([("01234567_1", "info", "click_count", 1, 1), ("20260305_1", "info", "click_count", 5, 1)], CELL)
+    upsert_cell_table(first, path)
+    upsert_cell_table(spark.createDataFrame([("01234567_1", "info", "click_count", 2, 2)], CELL), path)
+    got = {r.row_key: (r.value, r.version) for r in latest_cells(spark.read.parquet(path)).collect()}
+    assert got == {"01234567_1": (2, 2), "20260305_1": (5, 1)}
+    assert spark.read.parquet(path).count() == 2
