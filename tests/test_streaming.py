@@ -274,3 +274,17 @@ def test_seeded_running_table_job_matches_table_query(spark, scratch):
     swords.seeded_running_table_job(stream, seeds, f"{scratch}/job", f"{scratch}/cp", available_now=True).awaitTermination()
     got = spark.read.parquet(f"{scratch}/job/out").select("word", "running_total")
     assert _rows(got) == _rows(words.seeded_running_word_counts(spark, d))
+
+
+def test_topic_word_and_field_counts_match_tables(spark, scratch):
+    d = tables_dir(SF)
+    src = f"{scratch}/src"
+    stage_files(src, split_table(f"{d}/word_messages.parquet", 3, "msg_time"))
+    msgs = lambda: file_stream(spark, src, "word_messages", max_files_per_trigger=1)
+    swords.batch_count_job(msgs(), f"{scratch}/w", f"{scratch}/cp-w", time_col="msg_time", decode=True,
+                           available_now=True).awaitTermination()
+    swords.batch_count_job(msgs(), f"{scratch}/f", f"{scratch}/cp-f", time_col="msg_time", decode=True, sep=",",
+                           token_col="field", available_now=True).awaitTermination()
+    assert _rows(swords.interval_totals(spark, f"{scratch}/w")) == _rows(words.kafka_batch_word_counts(spark, d))
+    fields = swords.interval_totals(spark, f"{scratch}/f", token_col="field")
+    assert _rows(fields) == _rows(words.kafka_field_counts(spark, d))
