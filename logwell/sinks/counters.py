@@ -65,13 +65,23 @@ def increment_counters(cells_path: str, deltas: DataFrame, version: int) -> None
     upsert_cell_table(increment_writes(cells, deltas, version).checkpoint(eager=True), cells_path)
 
 
-def replace_days(totals: DataFrame, path: str, from_day: str, to_day: str, key_col: str = "day_course") -> None:
+def replace_days(
+    totals: DataFrame, path: str, from_day: str, to_day: str, key_col: str = "day_course", through_batch: int = -1
+) -> None:
     """Replace days ``from_day``..``to_day`` of a day-partitioned totals table with ``totals``.
 
     Only the partitions of those days are re-written; other days keep their
-    rows. Rows of ``totals`` outside the range are not written.
+    rows. Rows of ``totals`` outside the range are not written. The rows carry
+    the same columns as the click job's totals table; ``through_batch`` marks
+    the last stream batch already contained in the recomputed counts (-1 for
+    none), so the stream keeps adding only later batches to those days.
     """
-    rows = totals.withColumn("day", F.substring(key_col, 1, 8)).where(F.col("day").between(from_day, to_day))
+    rows = totals.select(
+        key_col,
+        F.col("click_count").cast("long").alias("click_count"),
+        F.lit(int(through_batch)).cast("long").alias("through_batch"),
+        F.substring(key_col, 1, 8).alias("day"),
+    ).where(F.col("day").between(from_day, to_day))
     (
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
     )

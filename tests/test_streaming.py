@@ -288,3 +288,19 @@ def test_topic_word_and_field_counts_match_tables(spark, scratch):
     assert _rows(swords.interval_totals(spark, f"{scratch}/w")) == _rows(words.kafka_batch_word_counts(spark, d))
     fields = swords.interval_totals(spark, f"{scratch}/f", token_col="field")
     assert _rows(fields) == _rows(words.kafka_field_counts(spark, d))
+
+
+def test_backfill_replaces_days_of_the_click_job_totals(spark, scratch):
+    from logwell.sinks.counters import replace_days
+
+    d = tables_dir(SF)
+    src, root, cp = f"{scratch}/src", f"{scratch}/out", f"{scratch}/cp"
+    stage_files(src, split_table(f"{d}/access_messages.parquet", 2, "msg_time"))
+    sclicks.click_counter_job(file_stream(spark, src, "access_messages", max_files_per_trigger=1), root, cp,
+                              available_now=True).awaitTermination()
+    before = {r.day_course: r.click_count for r in sclicks.click_totals(spark, root).collect()}
+    backfill = clicks.course_click_counters_backfill(spark, d).withColumn("click_count", F.col("click_count") * 10)
+    replace_days(backfill, f"{root}/totals", "20260305", "20260307", through_batch=1)
+    after = {r.day_course: r.click_count for r in sclicks.click_totals(spark, root).collect()}
+    for k, v in before.items():
+        assert after[k] == (v * 10 if "20260305" <= k[:8] <= "20260307" else v)
