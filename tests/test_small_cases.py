@@ -158,3 +158,16 @@ def test_cell_table_keeps_leading_zero_prefixes(spark, scratch):
     got = {r.row_key: (r.value, r.version) for r in latest_cells(spark.read.parquet(path)).collect()}
     assert got == {"01234567_1": (2, 2), "20260305_1": (5, 1)}
     assert spark.read.parquet(path).count() == 2
+
+
+def test_broadcast_only_below_row_and_byte_limits(spark):
+    from logwell.operators.joins import broadcast_if_small
+
+    words = spark.createDataFrame([("a" * 100,), ("b",), (None,)], "word string")
+
+    def hinted(df):
+        return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
+
+    assert hinted(broadcast_if_small(words))
+    assert not hinted(broadcast_if_small(words, max_rows=2))
+    assert not hinted(broadcast_if_small(words, max_bytes=50))
