@@ -351,3 +351,22 @@ d AS (SELECT f_course AS course_id, CAST(f_ts AS DATE) AS day, count(*)::BIGINT
 SELECT a.course_id, a.day, a.clicks, coalesce(b.clicks, 0)::BIGINT AS previous_day_clicks,
   (a.clicks - coalesce(b.clicks, 0))::BIGINT AS change
 FROM d a LEFT JOIN d b ON a.course_id = b.course_id AND b.day = a.day - 1"""
+
+
+def daily_search_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Course clicks per log day and referring host, keyed ``yyyyMMdd_<host>`` like the course counters.
+
+    Only clicks with an http(s) referer count; this fills the search-click
+    counter column of the counter store (``day_search, click_count``).
+    """
+    clicks = counted_clicks(spark, tables_dir, fields=("course_id", "referer"))
+    hosts = clicks.select(F.concat("log_day", F.lit("_"), referer_host("referer")).alias("day_search"))
+    return hosts.where(F.col("day_search").isNotNull()).groupBy("day_search").agg(
+        F.count(F.lit(1)).alias("click_count")
+    )
+
+
+DAILY_SEARCH_CLICKS_SQL = f"""WITH {PARSED_ACCESS_LOG_CTE}
+SELECT log_day || '_' || lower(regexp_extract(f_ref, '^(?i)https?://([^/?#:]*)', 1)) AS day_search,
+  count(*)::BIGINT AS click_count
+FROM counted WHERE regexp_matches(f_ref, '^(?i)https?://') GROUP BY 1"""
