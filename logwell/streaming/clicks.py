@@ -213,3 +213,11 @@ def windowed_click_job(
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected lines kept by the click job, per broker day and reason, with the smallest offset."""
+    bad = read_batches(spark, f"{root.rstrip('/')}/rejects")
+    return bad.groupBy(utc_date("msg_time").alias("day"), F.col("error").alias("reason")).agg(
+        F.count(F.lit(1)).alias("rejects"), F.min("kafka_offset").alias("sample_offset")
+    )

@@ -58,8 +58,7 @@ def test_click_counter_job_matches_table_and_survives_replay_and_restart(spark,
     expected = clicks.daily_course_click_counters(spark, tables_dir(SF))
     assert _rows(sclicks.click_totals(spark, root)) == _rows(expected)
     assert sclicks.click_deltas(spark, root).select("batch_id").distinct().count() == 3
-    rejected = spark.read.parquet(f"{root}/rejects").count()
-    assert rejected == clicks.click_log_reject_counts(spark, tables_dir(SF)).agg(F.sum("rejects")).first()[0]
+    assert _rows(sclicks.quarantine_summary(spark, root)) == _rows(clicks.click_log_reject_counts(spark, tables_dir(SF)))
 
 
 def test_strict_mode_fails_on_first_reject(spark, scratch):
