@@ -61,12 +61,15 @@ def kafka_options(
     *,
     starting_offsets: str = "latest",
     group_id: str | None = None,
+    max_offsets_per_trigger: int | None = None,
 ) -> dict[str, str]:
     """Reader options for the Kafka source.
 
     ``starting_offsets="earliest"`` with a fresh checkpoint replays the whole
     topic on every start; ``group_id`` names the consumer group. Consumed
-    positions live in the query checkpoint.
+    positions live in the query checkpoint. ``max_offsets_per_trigger`` bounds
+    the size of one micro-batch, so catching up after downtime runs as many
+    bounded batches instead of one huge one.
     """
     opts = {
         "kafka.bootstrap.servers": bootstrap_servers,
@@ -76,6 +79,8 @@ def kafka_options(
     }
     if group_id:
         opts["kafka.group.id"] = group_id
+    if max_offsets_per_trigger:
+        opts["maxOffsetsPerTrigger"] = str(int(max_offsets_per_trigger))
     return opts
 
 

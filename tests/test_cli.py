@@ -34,6 +34,8 @@ def test_topic_options_and_message_shape(spark):
     opts = kafka_options("b1:9092,b2:9092", ["web-access", "web-access-m"], starting_offsets="earliest", group_id="clicks")
     assert opts["subscribe"] == "web-access,web-access-m"
     assert opts["startingOffsets"] == "earliest" and opts["kafka.group.id"] == "clicks"
+    assert "maxOffsetsPerTrigger" not in opts
+    assert kafka_options("b:9092", "t", max_offsets_per_trigger=50_000)["maxOffsetsPerTrigger"] == "50000"
     assert kafka_writer_options("b:9092", "course-clicks") == {
         "kafka.bootstrap.servers": "b:9092", "topic": "course-clicks", "kafka.acks": "1"
     }
