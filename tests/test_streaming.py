@@ -303,3 +303,44 @@ def test_backfill_replaces_days_of_the_click_job_totals(spark, scratch):
     after = {r.day_course: r.click_count for r in sclicks.click_totals(spark, root).collect()}
     for k, v in before.items():
         assert after[k] == (v * 10 if "20260305" <= k[:8] <= "20260307" else v)
+
+
+def test_click_job_crash_between_write_and_commit(spark, scratch):
+    src, root, cp = f"{scratch}/src", f"{scratch}/out", f"{scratch}/cp"
+    parts = split_table(f"{tables_dir(SF)}/access_messages.parquet", 2, "msg_time")
+    stage_files(src, parts)
+    job = lambda: sclicks.click_counter_job(
+        file_stream(spark, src, "access_messages", max_files_per_trigger=1), root, cp, available_now=True
+    )
+    job().awaitTermination()
+    totals = _rows(sclicks.click_totals(spark, root))
+    # Simulate a crash after batch 1 wrote its outputs but before its commit was recorded.
+    commit = os.path.join(cp, "commits", "1")
+    assert os.path.exists(commit)
+    os.remove(commit)
+    checksum = os.path.join(cp, "commits", ".1.crc")
+    if os.path.exists(checksum):
+        os.remove(checksum)
+    job().awaitTermination()
+    assert os.path.exists(commit)
+    assert _rows(sclicks.click_totals(spark, root)) == totals == _rows(clicks.daily_course_click_counters(spark, tables_dir(SF)))
+
+
+def test_recoverable_count_crash_between_write_and_commit(spark, scratch):
+    src, root, cp = f"{scratch}/src", f"{scratch}/out", f"{scratch}/cp"
+    stage_files(src, split_table(f"{tables_dir(SF)}/word_messages.parquet", 2, "msg_time"))
+    stop = read_table(spark, tables_dir(SF), "stop_words")
+    job = lambda: swords.recoverable_word_count_job(
+        file_stream(spark, src, "word_messages", max_files_per_trigger=1), stop, root, cp, available_now=True
+    )
+    job().awaitTermination()
+    tally = _rows(swords.dropped_tally(spark, root))
+    reports = swords.report_lines(spark, root).count()
+    # Simulate a crash after batch 1 wrote its outputs but before its commit was recorded.
+    for name in ("1", ".1.crc"):
+        path = os.path.join(cp, "commits", name)
+        if os.path.exists(path):
+            os.remove(path)
+    job().awaitTermination()
+    assert _rows(swords.dropped_tally(spark, root)) == tally == _rows(words.dropped_stopword_tally(spark, tables_dir(SF)))
+    assert swords.report_lines(spark, root).count() == reports
