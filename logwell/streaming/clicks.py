@@ -189,8 +189,10 @@ def windowed_click_job(
 
     ``window="hour"`` keeps clicks per course and one-hour window of log time;
     ``window="all"`` keeps all-time clicks per course with first and last day.
-    There is no watermark: late lines update their window whenever they come.
-    Each batch's changed rows replace the old ones in the table at ``path``.
+    There is no watermark: late lines update their window whenever they come,
+    so the state keeps one row per course and hour (or per course) for good;
+    it grows with time, not with traffic. Each batch's changed rows replace the
+    old ones in the table at ``path``.
     """
     clicks = course_clicks(parse_messages(messages))
     if window == "hour":

@@ -122,15 +122,17 @@ def jdbc_word_count_job(
 
 def running_count_job(
     lines: DataFrame, query_name: str, checkpoint: str, *, seconds: int = 5, sep: str = " ",
-    available_now: bool = False, sink: str = "memory",
+    available_now: bool = False, sink: str = "memory", output_mode: str = "complete",
 ) -> StreamingQuery:
     """Cumulative count per word; after each batch every word seen so far is emitted.
 
     Totals live in the state store and survive restarts through the checkpoint.
+    ``output_mode="update"`` emits only the words a batch changed, which keeps
+    each batch's output small when the vocabulary is large.
     """
     counts = count_tokens(explode_tokens(lines, [], sep=sep), [])
     writer = (
-        counts.writeStream.outputMode("complete").format(sink).queryName(query_name)
+        counts.writeStream.outputMode(output_mode).format(sink).queryName(query_name)
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{seconds} seconds")
