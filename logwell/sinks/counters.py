@@ -6,6 +6,8 @@ row key), so a write touches only the days of the keys it carries.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,14 +76,33 @@ def replace_days(
     rows. Rows of ``totals`` outside the range are not written. The rows carry
     the same columns as the click job's totals table; ``through_batch`` marks
     the last stream batch already contained in the recomputed counts (-1 for
-    none), so the stream keeps adding only later batches to those days.
+    none), so the stream keeps adding only later batches to those days. A
+    day of the range without any row in ``totals`` is emptied.
     """
+    days = _days_between(from_day, to_day)
     rows = totals.select(
         key_col,
         F.col("click_count").cast("long").alias("click_count"),
         F.lit(int(through_batch)).cast("long").alias("through_batch"),
         F.substring(key_col, 1, 8).alias("day"),
-    ).where(F.col("day").between(from_day, to_day))
+    ).where(F.col("day").between(from_day, to_day)).checkpoint(eager=True)
     (
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
     )
+    # Days of the range that have no rows any more are emptied too (at most one
+    # small write per day of the requested range).
+    present = {r.day for r in rows.select("day").distinct().collect()}
+    empty = rows.drop("day").limit(0)
+    for day in days:
+        if day not in present:
+            empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/day={day}")
+
+
+def _days_between(from_day: str, to_day: str) -> list[str]:
+    """The ``yyyyMMdd`` days from ``from_day`` to ``to_day`` inclusive."""
+    try:
+        start = dt.datetime.strptime(from_day, "%Y%m%d").date()
+        end = dt.datetime.strptime(to_day, "%Y%m%d").date()
+    except ValueError as exc:
+        raise ValueError(f"days must be yyyyMMdd dates, got {from_day!r}..{to_day!r}") from exc
+    return [(start + dt.timedelta(days=i)).strftime("%Y%m%d") for i in range((end - start).days + 1)]

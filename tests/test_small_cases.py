@@ -77,11 +77,16 @@ def test_counter_increment_is_replay_safe(spark, scratch):
 def test_replace_days_leaves_other_days(spark, scratch):
     path = f"{scratch}/totals"
     old = spark.createDataFrame([("20260304_1", 5), ("20260305_1", 7), ("20260308_2", 9)], "day_course string, click_count long")
-    replace_days(old, path, "00000000", "99999999")
+    replace_days(old, path, "20260301", "20260331")
     new = spark.createDataFrame([("20260305_1", 1), ("20260305_3", 2), ("20260309_9", 100)], "day_course string, click_count long")
     replace_days(new, path, "20260305", "20260307")
     got = {r.day_course: r.click_count for r in spark.read.parquet(path).collect()}
     assert got == {"20260304_1": 5, "20260305_1": 1, "20260305_3": 2, "20260308_2": 9}
+    # A day of the range whose clicks are all gone is emptied.
+    replace_days(new.where("day_course LIKE '20260305%' AND day_course != '20260305_1'"), path, "20260305", "20260305")
+    replace_days(new.limit(0), path, "20260304", "20260304")
+    got = {r.day_course: r.click_count for r in spark.read.parquet(path).collect()}
+    assert got == {"20260305_3": 2, "20260308_2": 9}
 
 
 def test_event_bodies_strip_cr_and_keep_newlines(spark):
