@@ -22,7 +22,13 @@ def spark(tmp_path_factory):
     from logwell.session import build_session
 
     active = SparkSession.getActiveSession()
-    conf = {"spark.sql.shuffle.partitions": "8", "spark.default.parallelism": "8"}
+    logs = tmp_path_factory.mktemp("logs")
+    conf = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "8",
+        # Keep the embedded JDBC database's log out of the working folder.
+        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={logs}/derby.log",
+    }
     if active is None or not active.conf.get("spark.checkpoint.dir", None):
         conf["spark.checkpoint.dir"] = str(tmp_path_factory.mktemp("checkpoints"))
     session = build_session("local[*]", "logwell-tests", **conf)
