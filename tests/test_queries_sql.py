@@ -40,3 +40,23 @@ def test_query_matches_result_sql(spark, query, sql, dataset):
     expected = duckdb_views(d).execute(sql).fetchall()
     problem = diff(rows, expected)
     assert not problem, problem
+
+
+ZONE_SENSITIVE = {
+    "hourly_course_clicks", "click_log_reject_counts", "daily_word_counts", "dropped_stopword_tally",
+    "top_courses_per_day", "sliding_window_word_counts", "course_click_deltas_per_batch", "late_click_counts",
+    "land_access_messages", "blocklist_drop_counts", "top_agent_lines_daily", "counter_day_totals",
+}
+
+
+@pytest.mark.parametrize("query,sql", [p for p in PAIRS if p.id in ZONE_SENSITIVE])
+def test_results_do_not_depend_on_session_time_zone(spark, query, sql):
+    d = tables_dir("sf0.01")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        rows = query(spark, d).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    problem = diff(rows, duckdb_views(d).execute(sql).fetchall())
+    assert not problem, problem
