@@ -344,3 +344,31 @@ def test_recoverable_count_crash_between_write_and_commit(spark, scratch):
     job().awaitTermination()
     assert _rows(swords.dropped_tally(spark, root)) == tally == _rows(words.dropped_stopword_tally(spark, tables_dir(SF)))
     assert swords.report_lines(spark, root).count() == reports
+
+
+def _messages_table(values, second):
+    """Made-up text messages landed at one broker second."""
+    at = dt.datetime(2026, 3, 2, 0, 0, second, tzinfo=dt.timezone.utc)
+    n = len(values)
+    return pa.table({
+        "topic": pa.array(["chatter-in"] * n),
+        "kafka_partition": pa.array([0] * n, pa.int32()),
+        "kafka_offset": pa.array(range(second * 10, second * 10 + n), pa.int64()),
+        "msg_time": pa.array([at] * n, pa.timestamp("us", tz="UTC")),
+        "msg_key": pa.array([None] * n, pa.binary()),
+        "value": pa.array([v.encode() for v in values], pa.binary()),
+    })
+
+
+def test_recoverable_report_lines_and_tally_for_two_batches(spark, scratch):
+    src, root, cp = f"{scratch}/src", f"{scratch}/out", f"{scratch}/cp"
+    stage_files(src, [_messages_table(["hello a hello"], 1), _messages_table(["world a"], 2)])
+    stop = spark.createDataFrame([("a",), ("b",), ("c",)], "word string")
+    swords.recoverable_word_count_job(
+        file_stream(spark, src, "word_messages", max_files_per_trigger=1), stop, root, cp, available_now=True
+    ).awaitTermination()
+    ms = int(dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc).timestamp() * 1000)
+    lines = sorted(r.value for r in swords.report_lines(spark, root).collect())
+    assert lines == [f"Counts at time {ms + 1000} ms (hello,2)", f"Counts at time {ms + 2000} ms (world,1)"]
+    tally = sorted((r.dropped, r.dropped_total) for r in swords.dropped_tally(spark, root).collect())
+    assert tally == [(1, 1), (1, 2)]
