@@ -28,7 +28,7 @@ from logwell.operators.clicks import (
 )
 from logwell.plans.messages import MESSAGE_ID
 from logwell.sinks.tables import merge_partitions, read_batches, upsert_latest, write_batch
-from logwell.streaming.runs import start_batches
+from logwell.streaming.runs import current_run_dir, run_dir, start_batches
 
 REJECT_COLUMNS = ["topic", "kafka_partition", "kafka_offset", "msg_time", "line", "error"]
 
@@ -123,20 +123,26 @@ def click_counter_job(
     Restarting from ``checkpoint`` resumes after the last committed batch; a
     batch interrupted after its writes is re-run and replaces its own outputs.
     """
+    target = run_dir(messages.sparkSession, root, checkpoint)
     return start_batches(
-        messages, click_counter_batch(root, strict), checkpoint,
+        messages, click_counter_batch(target, strict), checkpoint,
         processing_time=processing_time, available_now=available_now,
     )
 
 
 def click_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Current counters: ``day_course, click_count`` from the totals table."""
-    return spark.read.parquet(f"{root.rstrip('/')}/totals").select("day_course", "click_count")
+    """Current counters: ``day_course, click_count`` from the totals table of the current run."""
+    return spark.read.parquet(totals_path(spark, root)).select("day_course", "click_count")
+
+
+def totals_path(spark: SparkSession, root: str) -> str:
+    """Path of the day-partitioned totals table of the current run (for backfills)."""
+    return f"{current_run_dir(spark, root)}/totals"
 
 
 def click_deltas(spark: SparkSession, root: str) -> DataFrame:
-    """Counter deltas of every committed batch: ``day_course, click_count, batch_id``."""
-    return read_batches(spark, f"{root.rstrip('/')}/deltas")
+    """Counter deltas of every committed batch of the current run: ``day_course, click_count, batch_id``."""
+    return read_batches(spark, f"{current_run_dir(spark, root)}/deltas")
 
 
 def landed_stream(messages: DataFrame, dedupe_within: str = "2 days") -> DataFrame:
@@ -159,11 +165,13 @@ def landing_job(
     """Land messages into a Parquet table partitioned by ``msg_date``.
 
     The file sink commits each batch's files in its log, so a restart from the
-    checkpoint neither loses nor repeats rows.
+    checkpoint neither loses nor repeats rows. The table is the run folder of
+    the checkpoint under ``path`` (see :func:`landed_table`).
     """
+    target = run_dir(messages.sparkSession, path, checkpoint)
     writer = (
         landed_stream(messages, dedupe_within).writeStream.format("parquet")
-        .option("path", path).option("checkpointLocation", checkpoint).partitionBy("msg_date")
+        .option("path", target).option("checkpointLocation", checkpoint).partitionBy("msg_date")
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -175,9 +183,10 @@ def dedup_click_counter_job(
 ) -> StreamingQuery:
     """Click counter deltas counting each message id once, written per batch under ``root/deltas``."""
     unique = messages.withWatermark("msg_time", dedupe_within).dropDuplicatesWithinWatermark(MESSAGE_ID)
+    target = run_dir(messages.sparkSession, root, checkpoint)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        write_batch(count_by_day_course(course_clicks(parse_messages(batch))), f"{root.rstrip('/')}/deltas", batch_id)
+        write_batch(count_by_day_course(course_clicks(parse_messages(batch))), f"{target}/deltas", batch_id)
 
     return start_batches(unique, run, checkpoint, available_now=available_now)
 
@@ -208,8 +217,10 @@ def windowed_click_job(
     else:
         raise ValueError(f"unknown window {window!r}")
 
+    target = run_dir(messages.sparkSession, path, checkpoint)
+
     def run(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(batch.withColumn(part, part_value), path, part, keys)
+        upsert_latest(batch.withColumn(part, part_value), target, part, keys)
 
     writer = agg.writeStream.outputMode("update").foreachBatch(run).option("checkpointLocation", checkpoint)
     if available_now:
@@ -219,7 +230,12 @@ def windowed_click_job(
 
 def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
     """Rejected lines kept by the click job, per broker day and reason, with the smallest offset."""
-    bad = read_batches(spark, f"{root.rstrip('/')}/rejects")
+    bad = read_batches(spark, f"{current_run_dir(spark, root)}/rejects")
     return bad.groupBy(utc_date("msg_time").alias("day"), F.col("error").alias("reason")).agg(
         F.count(F.lit(1)).alias("rejects"), F.min("kafka_offset").alias("sample_offset")
     )
+
+
+def landed_table(spark: SparkSession, path: str) -> DataFrame:
+    """The landed messages of the current run under ``path``."""
+    return spark.read.parquet(current_run_dir(spark, path))

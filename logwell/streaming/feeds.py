@@ -10,7 +10,7 @@ from logwell.operators.blocklist import drop_keys, listed_keys, parse_keyed_line
 from logwell.operators.tokens import with_batch
 from logwell.plans.agents import event_lines
 from logwell.sinks.tables import write_batch
-from logwell.streaming.runs import start_batches
+from logwell.streaming.runs import run_dir, start_batches
 
 
 def blocklist_filter_job(
@@ -22,10 +22,11 @@ def blocklist_filter_job(
     written under the batch id.
     """
     keys = listed_keys(blocked)
+    target = run_dir(lines.sparkSession, path, checkpoint)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         kept = drop_keys(parse_keyed_lines(batch), keys)
-        write_batch(kept.select("line_id", "key", "payload"), path, batch_id)
+        write_batch(kept.select("line_id", "key", "payload"), target, batch_id)
 
     return start_batches(lines, run, checkpoint, processing_time=f"{seconds} seconds", available_now=available_now)
 
@@ -47,8 +48,10 @@ def agent_body_count_job(
     events: DataFrame, path: str, checkpoint: str, *, seconds: int = 5, available_now: bool = False
 ) -> StreamingQuery:
     """Count identical event lines per arrival interval, one output folder per batch id."""
+    target = run_dir(events.sparkSession, path, checkpoint)
+
     def run(batch: DataFrame, batch_id: int) -> None:
         lines = with_batch(event_lines(batch), "received_at", seconds)
-        write_batch(lines.groupBy("batch_start", "line").agg(F.count(F.lit(1)).alias("total")), path, batch_id)
+        write_batch(lines.groupBy("batch_start", "line").agg(F.count(F.lit(1)).alias("total")), target, batch_id)
 
     return start_batches(events, run, checkpoint, processing_time=f"{seconds} seconds", available_now=available_now)

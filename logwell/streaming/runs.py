@@ -39,6 +39,27 @@ def current_run(spark: SparkSession, root: str, checkpoint: str) -> str:
     return run
 
 
+def run_dir(spark: SparkSession, root: str, checkpoint: str) -> str:
+    """The output folder of the run that ``checkpoint`` belongs to, under ``root``.
+
+    Batch ids start again at 0 with a new checkpoint, so every checkpoint gets
+    its own run folder: outputs keyed by batch id never overwrite those of an
+    earlier run, and a restart from the checkpoint keeps writing where it was.
+    """
+    return f"{root.rstrip('/')}/run={current_run(spark, root, checkpoint)}"
+
+
+def current_run_dir(spark: SparkSession, root: str) -> str:
+    """The output folder of the current run under ``root`` (for readers)."""
+    marker = f"{root.rstrip('/')}/current_run"
+    return f"{root.rstrip('/')}/run={spark.read.text(marker).first()[0]}"
+
+
+def query_run_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id of the streaming query kept in ``checkpoint``: the same across restarts, new for a new checkpoint."""
+    return spark.read.json(f"{checkpoint.rstrip('/')}/metadata").first()["id"]
+
+
 def start_batches(
     stream: DataFrame,
     batch_fn: Callable[[DataFrame, int], None],

@@ -53,7 +53,7 @@ from logwell.sinks.tables import (
     upsert_latest,
     write_batch,
 )
-from logwell.streaming.runs import current_run, start_batches
+from logwell.streaming.runs import current_run_dir, query_run_id, run_dir, start_batches
 
 
 def interval_tokens(lines: DataFrame, time_col: str, seconds: int, sep: str = " ", decode: bool = False) -> DataFrame:
@@ -63,9 +63,15 @@ def interval_tokens(lines: DataFrame, time_col: str, seconds: int, sep: str = "
     return explode_tokens(with_batch(lines, time_col, seconds), ["batch_start"], sep=sep)
 
 
-def interval_totals(spark: SparkSession, path: str, token_col: str = "word", value_col: str = "total") -> DataFrame:
-    """Per-interval counts from the micro-batch rows written under ``path``."""
-    return sum_batches(spark, path, ["batch_start", token_col], [value_col])
+def interval_totals(spark: SparkSession, root: str, token_col: str = "word", value_col: str = "total") -> DataFrame:
+    """Per-interval counts from the micro-batch rows a per-batch count job wrote under ``root`` (current run)."""
+    return sum_batches(spark, current_run_dir(spark, root), ["batch_start", token_col], [value_col])
+
+
+def batch_rows(spark: SparkSession, root: str, sub: str = "") -> DataFrame:
+    """All batch rows a job wrote under ``root`` in its current run (``sub`` names a sub-folder)."""
+    path = current_run_dir(spark, root) + (f"/{sub}" if sub else "")
+    return read_batches(spark, path)
 
 
 def batch_count_job(
@@ -74,11 +80,14 @@ def batch_count_job(
 ) -> StreamingQuery:
     """Count tokens per interval and token, writing each micro-batch's counts under its batch id.
 
-    Keeps no state between batches.
+    Keeps no state between batches. Outputs go to the run folder of
+    ``checkpoint`` under ``path``; :func:`interval_totals` reads them.
     """
+    out = run_dir(lines.sparkSession, path, checkpoint)
+
     def run(batch: DataFrame, batch_id: int) -> None:
         tokens = interval_tokens(batch, time_col, seconds, sep, decode).withColumnRenamed("word", token_col)
-        write_batch(count_tokens(tokens, ["batch_start"], token_col=token_col), path, batch_id)
+        write_batch(count_tokens(tokens, ["batch_start"], token_col=token_col), out, batch_id)
 
     return start_batches(lines, run, checkpoint, processing_time=f"{seconds} seconds", available_now=available_now)
 
@@ -92,9 +101,11 @@ def batch_sql_job(
     The view lives in the batch's own session, so concurrent queries do not see
     each other's batches.
     """
+    out = run_dir(lines.sparkSession, path, checkpoint)
+
     def run(batch: DataFrame, batch_id: int) -> None:
         interval_tokens(batch, time_col, seconds).createOrReplaceTempView(WORDS_VIEW)
-        write_batch(batch.sparkSession.sql(BATCH_WORD_COUNT_SQL), path, batch_id)
+        write_batch(batch.sparkSession.sql(BATCH_WORD_COUNT_SQL), out, batch_id)
 
     return start_batches(lines, run, checkpoint, processing_time=f"{seconds} seconds", available_now=available_now)
 
@@ -105,16 +116,21 @@ def jdbc_word_count_job(
 ) -> StreamingQuery:
     """Append each micro-batch's word counts to the relational table ``word_count``.
 
-    Rows carry ``batch_id`` (and ``batch_start``): the append is at least once,
-    and readers drop the rows of a replayed batch id by keeping one copy per
-    ``batch_id``.
+    Rows carry ``run_id`` (the streaming query id kept in the checkpoint),
+    ``batch_id`` and ``batch_start``: the append is at least once, and readers
+    drop the rows of a replayed batch by keeping one copy per
+    ``(run_id, batch_id)``.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
+        run_id = query_run_id(batch.sparkSession, checkpoint)
         counts = count_tokens(interval_tokens(batch, time_col, seconds), ["batch_start"], out_col="count")
-        rows = counts.select("word", "count", F.lit(int(batch_id)).cast("long").alias("batch_id"), "batch_start")
+        rows = counts.select(
+            "word", "count", F.lit(run_id).alias("run_id"), F.lit(int(batch_id)).cast("long").alias("batch_id"),
+            "batch_start",
+        )
         jdbc_append(
             rows, url, table, properties,
-            column_types="word VARCHAR(32000), count BIGINT, batch_id BIGINT, batch_start TIMESTAMP",
+            column_types="word VARCHAR(32000), count BIGINT, run_id VARCHAR(64), batch_id BIGINT, batch_start TIMESTAMP",
         )
 
     return start_batches(lines, run, checkpoint, processing_time=f"{seconds} seconds", available_now=available_now)
@@ -180,9 +196,10 @@ def seeded_running_job(
     :func:`seeded_running_table_job`, which aggregates before it expands.
     """
     out = seeded_running_stream(explode_tokens(lines, []), seeds)
+    target = run_dir(lines.sparkSession, path, checkpoint)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, path, batch_id)
+        write_batch(batch, target, batch_id)
 
     writer = out.writeStream.outputMode("append").foreachBatch(run).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{seconds} seconds")
@@ -248,8 +265,9 @@ def seeded_running_table_job(
     rows.
     """
     use_checkpoint_root(lines.sparkSession)
+    target = run_dir(lines.sparkSession, root, checkpoint)
     return start_batches(
-        lines, seeded_running_table_batch(seeds, root), checkpoint,
+        lines, seeded_running_table_batch(seeds, target), checkpoint,
         processing_time=f"{seconds} seconds", available_now=available_now,
     )
 
@@ -266,7 +284,7 @@ def recoverable_word_count_job(
     without a checkpoint begins a new run whose report replaces the old one.
     """
     spark = messages.sparkSession
-    run_dir = f"{root.rstrip('/')}/run={current_run(spark, root, checkpoint)}"
+    out = run_dir(spark, root, checkpoint)
     stop = distinct_words(stop_words)
 
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -275,20 +293,20 @@ def recoverable_word_count_job(
         flagged = flag_listed_words(tokens, stop).persist()
         try:
             counts = count_tokens(flagged.where(~F.col("is_stop") & F.col("word").isNotNull()), ["batch_start"])
-            write_batch(counts, f"{run_dir}/counts", batch_id)
+            write_batch(counts, f"{out}/counts", batch_id)
             tally = flagged.groupBy("batch_start").agg(F.count_if("is_stop").alias("dropped"))
-            write_batch(tally, f"{run_dir}/tally", batch_id)
+            write_batch(tally, f"{out}/tally", batch_id)
         finally:
             flagged.unpersist()
-        written = batch.sparkSession.read.parquet(f"{run_dir}/counts/batch_id={int(batch_id)}")
-        write_text_batch(written.select(report_line("batch_start", "word", "total").alias("line")), f"{run_dir}/report", batch_id)
+        written = batch.sparkSession.read.parquet(f"{out}/counts/batch_id={int(batch_id)}")
+        write_text_batch(written.select(report_line("batch_start", "word", "total").alias("line")), f"{out}/report", batch_id)
 
     return start_batches(messages, run, checkpoint, processing_time=f"{seconds} seconds", available_now=available_now)
 
 
-def current_run_dir(spark: SparkSession, root: str) -> str:
-    marker = f"{root.rstrip('/')}/current_run"
-    return f"{root.rstrip('/')}/run={spark.read.text(marker).first()[0]}"
+def recoverable_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Word counts per interval of the recoverable count's current run (micro-batch rows summed)."""
+    return sum_batches(spark, f"{current_run_dir(spark, root)}/counts", ["batch_start", "word"], ["total"])
 
 
 def dropped_tally(spark: SparkSession, root: str) -> DataFrame:
@@ -328,8 +346,10 @@ def sliding_count_job(
     """Sliding-window word counts on 2-second batches; changed windows replace their rows at ``path``."""
     counts = sliding_counts_stream(lines, **window)
 
+    target = run_dir(lines.sparkSession, path, checkpoint)
+
     def run(b: DataFrame, batch_id: int) -> None:
-        upsert_latest(b.withColumn("day", utc_date("window_end")), path, "day", ["window_end", "word"])
+        upsert_latest(b.withColumn("day", utc_date("window_end")), target, "day", ["window_end", "word"])
 
     writer = counts.writeStream.outputMode("update").foreachBatch(run).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=batch)
@@ -358,9 +378,10 @@ def replay_record_count_job(messages: DataFrame, path: str, *, seconds: int = 5)
 def _upsert_job(agg: DataFrame, path: str, checkpoint: str, partition: tuple[str, object], keys: list[str],
                 trigger: str, available_now: bool) -> StreamingQuery:
     part_col, part_expr = partition
+    target = run_dir(agg.sparkSession, path, checkpoint)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(batch.withColumn(part_col, part_expr), path, part_col, keys)
+        upsert_latest(batch.withColumn(part_col, part_expr), target, part_col, keys)
 
     writer = agg.writeStream.outputMode("update").foreachBatch(run).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
@@ -389,3 +410,8 @@ def running_filtered_count_job(
     counts = count_tokens(drop_listed_words(tokens, distinct_words(stop_words)), [])
     bucket = F.pmod(F.xxhash64("word"), F.lit(int(buckets)))
     return _upsert_job(counts, path, checkpoint, ("bucket", bucket), ["word"], f"{seconds} seconds", available_now)
+
+
+def current_table(spark: SparkSession, root: str) -> DataFrame:
+    """The table an update-mode job keeps under ``root``, in its current run."""
+    return spark.read.parquet(current_run_dir(spark, root))

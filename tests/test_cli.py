@@ -25,7 +25,9 @@ def test_stream_command_runs_a_job_to_the_end(spark, scratch):
     stage_files(src, split_table(f"{tables_dir('sf0.001')}/access_messages.parquet", 2, "msg_time"))
     main(["stream", "click-counters", "--source", src, "--root", f"{scratch}/out", "--checkpoint", f"{scratch}/cp",
           "--max-files", "1", "--available-now"])
-    got = spark.read.parquet(f"{scratch}/out/totals").select("day_course", "click_count")
+    from logwell.streaming.clicks import click_totals
+
+    got = click_totals(spark, f"{scratch}/out")
     expected = clicks.daily_course_click_counters(spark, tables_dir("sf0.001"))
     assert normalize(got.collect()) == normalize(expected.collect())
 

@@ -15,6 +15,7 @@ from logwell.sources.tables import read_table
 from logwell.streaming import clicks as sclicks
 from logwell.streaming import feeds
 from logwell.streaming import words as swords
+from logwell.streaming.runs import current_run_dir
 from staging import split_table, stage_files
 
 SF = "sf0.01"
@@ -48,7 +49,7 @@ def test_click_counter_job_matches_table_and_survives_replay_and_restart(spark,
     # Re-running a committed batch (as after a failure before its commit) adds nothing.
     before = _rows(first_two)
     batch1 = spark.read.parquet(f"{src}/batch-0001.parquet")
-    sclicks.click_counter_batch(root)(batch1, 1)
+    sclicks.click_counter_batch(current_run_dir(spark, root))(batch1, 1)
     assert _rows(sclicks.click_totals(spark, root)) == before
 
     # Restart from the checkpoint after a new file lands: only the new batch runs.
@@ -81,7 +82,7 @@ def test_landing_keeps_one_row_per_message_across_restart(spark, scratch):
     # The second file also repeats the first one's messages (a replayed delivery).
     stage_files(src, [pa.concat_tables([parts[1], parts[0]])], start_index=1)
     job().awaitTermination()
-    landed = spark.read.parquet(out)
+    landed = sclicks.landed_table(spark, out)
     expected = read_table(spark, tables_dir(SF), "access_messages")
     from logwell.plans.messages import landed_messages
     assert _rows(landed.select("topic", "kafka_partition", "kafka_offset", "msg_time", "msg_date", "line")) == _rows(
@@ -99,7 +100,8 @@ def test_windowed_click_jobs_match_tables(spark, scratch):
         out, cp = f"{scratch}/{window}", f"{scratch}/cp-{window}"
         stream = file_stream(spark, src, "access_messages", max_files_per_trigger=1)
         sclicks.windowed_click_job(stream, out, cp, window=window, available_now=True).awaitTermination()
-        assert _rows(spark.read.parquet(out).select(*cols)) == _rows(table_query(spark, tables_dir(SF)).select(*cols))
+        got = spark.read.parquet(current_run_dir(spark, out)).select(*cols)
+        assert _rows(got) == _rows(table_query(spark, tables_dir(SF)).select(*cols))
 
 
 def test_per_batch_counts_running_counts_and_seeded_counts(spark, scratch):
@@ -111,12 +113,12 @@ def test_per_batch_counts_running_counts_and_seeded_counts(spark, scratch):
     swords.batch_count_job(stream(), f"{scratch}/a1", f"{scratch}/cp-a1", available_now=True).awaitTermination()
     swords.batch_sql_job(stream(), f"{scratch}/a4", f"{scratch}/cp-a4", available_now=True).awaitTermination()
     for out in ("a1", "a4"):
-        per = spark.read.parquet(f"{scratch}/{out}")
+        per = swords.batch_rows(spark, f"{scratch}/{out}")
         got = {(r.batch_id, r.word, r.total) for r in per.collect()}
         assert got == {(0, "hello", 2), (0, "a", 1), (1, "world", 1), (1, "a", 1)}
 
     swords.seeded_running_job(stream(), seeds, f"{scratch}/t4", f"{scratch}/cp-t4", available_now=True).awaitTermination()
-    t4 = spark.read.parquet(f"{scratch}/t4")
+    t4 = swords.batch_rows(spark, f"{scratch}/t4")
     got = sorted((r.batch_id, r.word, r.running_total) for r in t4.collect())
     assert got == [(0, "a", 1), (0, "hello", 2), (0, "hello", 3), (1, "a", 2), (1, "world", 2)]
 
@@ -145,7 +147,7 @@ def test_sliding_window_gives_true_window_counts(spark, scratch):
     stream = file_stream(spark, src, "text_lines", max_files_per_trigger=1)
     swords.sliding_count_job(stream, f"{scratch}/t2", f"{scratch}/cp", available_now=True).awaitTermination()
     got = {(int(r.window_end.replace(tzinfo=dt.timezone.utc).timestamp()), r.word, r.total)
-           for r in spark.read.parquet(f"{scratch}/t2").collect()}
+           for r in spark.read.parquet(current_run_dir(spark, f"{scratch}/t2")).collect()}
     assert got == {(4, "x", 1), (8, "x", 2), (8, "y", 1), (12, "x", 1), (12, "y", 1), (16, "x", 1), (20, "x", 1)}
 
 
@@ -165,7 +167,7 @@ def test_recoverable_word_count_keeps_tally_across_restart(spark, scratch):
 
     expected_tally = words.dropped_stopword_tally(spark, tables_dir(SF))
     assert _rows(swords.dropped_tally(spark, root).select("batch_start", "dropped", "dropped_total")) == _rows(expected_tally)
-    counts = swords.interval_totals(spark, f"{run_before}/counts")
+    counts = swords.recoverable_counts(spark, root)
     assert _rows(counts) == _rows(words.stopword_word_counts_recoverable(spark, tables_dir(SF)))
     assert swords.report_lines(spark, root).count() >= counts.count()
 
@@ -195,7 +197,7 @@ def test_feeds_match_tables(spark, scratch):
         file_stream(spark, src_k, "keyed_lines", max_files_per_trigger=1), blocked, f"{scratch}/kept", f"{scratch}/cp-k",
         available_now=True,
     ).awaitTermination()
-    kept = spark.read.parquet(f"{scratch}/kept").drop("batch_id")
+    kept = swords.batch_rows(spark, f"{scratch}/kept").drop("batch_id")
     assert _rows(kept) == _rows(blocklist.blocklist_filter_stream(spark, d))
 
     halves = split_table(f"{d}/agent_events.parquet", 2, "received_at")
@@ -205,7 +207,7 @@ def test_feeds_match_tables(spark, scratch):
         file_stream(spark, f"{src_e}/pushed", "agent_events"), file_stream(spark, f"{src_e}/polled", "agent_events")
     )
     feeds.agent_body_count_job(events, f"{scratch}/bodies", f"{scratch}/cp-e", available_now=True).awaitTermination()
-    per_interval = spark.read.parquet(f"{scratch}/bodies").groupBy("batch_start", "line").agg(
+    per_interval = swords.batch_rows(spark, f"{scratch}/bodies").groupBy("batch_start", "line").agg(
         F.sum("total").cast("long").alias("total")
     )
     assert _rows(per_interval) == _rows(agents.agent_body_counts(spark, d))
@@ -228,18 +230,20 @@ def test_replay_counts_dedup_and_update_jobs_match_tables(spark, scratch):
 
     stop = read_table(spark, d, "stop_words")
     swords.running_filtered_count_job(msgs(), stop, f"{scratch}/rf", f"{scratch}/cp-rf", available_now=True).awaitTermination()
-    assert _rows(spark.read.parquet(f"{scratch}/rf").select("word", "total")) == _rows(words.running_filtered_word_counts(spark, d))
+    got_rf = swords.current_table(spark, f"{scratch}/rf").select("word", "total")
+    assert _rows(got_rf) == _rows(words.running_filtered_word_counts(spark, d))
 
     lines = file_stream(spark, src_t, "text_lines", max_files_per_trigger=1)
     swords.daily_word_count_job(lines, f"{scratch}/dw", f"{scratch}/cp-dw", available_now=True).awaitTermination()
-    assert _rows(spark.read.parquet(f"{scratch}/dw").select("day", "word", "total")) == _rows(words.daily_word_counts(spark, d))
+    got_dw = swords.current_table(spark, f"{scratch}/dw").select("day", "word", "total")
+    assert _rows(got_dw) == _rows(words.daily_word_counts(spark, d))
 
     sclicks.dedup_click_counter_job(
         file_stream(spark, src_a, "access_messages", max_files_per_trigger=1), f"{scratch}/dd", f"{scratch}/cp-dd",
         dedupe_within="3 days", available_now=True,
     ).awaitTermination()
     from logwell.sinks.tables import sum_batches
-    got = sum_batches(spark, f"{scratch}/dd/deltas", ["day_course"], ["click_count"])
+    got = sum_batches(spark, current_run_dir(spark, f"{scratch}/dd") + "/deltas", ["day_course"], ["click_count"])
     assert _rows(got) == _rows(clicks.deduplicated_daily_course_clicks(spark, d))
 
 
@@ -249,18 +253,18 @@ def test_seeded_running_table_job_replays_and_restarts(spark, scratch):
     seeds = spark.createDataFrame([("hello", 1), ("world", 1), ("hello", 0)], "word string, total long")
     stream = lambda: file_stream(spark, src, "text_lines", max_files_per_trigger=1)
     swords.seeded_running_table_job(stream(), seeds, root, cp, available_now=True).awaitTermination()
-    read = lambda: sorted((r.batch_id, r.word, r.running_total) for r in spark.read.parquet(f"{root}/out").collect())
+    read = lambda: sorted((r.batch_id, r.word, r.running_total) for r in swords.batch_rows(spark, root, "out").collect())
     assert read() == [(0, "a", 1), (0, "hello", 2), (0, "hello", 3), (1, "a", 2), (1, "world", 2)]
 
     # Re-running batch 1 (as after a failure before its commit) gives the same rows and state.
     batch1 = spark.read.parquet(f"{src}/batch-0001.parquet")
-    swords.seeded_running_table_batch(seeds, root)(batch1, 1)
+    swords.seeded_running_table_batch(seeds, current_run_dir(spark, root))(batch1, 1)
     assert read() == [(0, "a", 1), (0, "hello", 2), (0, "hello", 3), (1, "a", 2), (1, "world", 2)]
 
     stage_files(src, [_lines_table(["hello a"], start=200)], start_index=2)
     swords.seeded_running_table_job(stream(), seeds, root, cp, available_now=True).awaitTermination()
     assert [r for r in read() if r[0] == 2] == [(2, "a", 3), (2, "hello", 4)]
-    state = {r.word: r.total for r in spark.read.parquet(f"{root}/state").collect()}
+    state = {r.word: r.total for r in spark.read.parquet(current_run_dir(spark, root) + "/state").collect()}
     assert state == {"hello": 4, "a": 3, "world": 2}
 
 
@@ -271,7 +275,7 @@ def test_seeded_running_table_job_matches_table_query(spark, scratch):
     seeds = read_table(spark, d, "initial_counts")
     stream = file_stream(spark, src, "text_lines", max_files_per_trigger=1)
     swords.seeded_running_table_job(stream, seeds, f"{scratch}/job", f"{scratch}/cp", available_now=True).awaitTermination()
-    got = spark.read.parquet(f"{scratch}/job/out").select("word", "running_total")
+    got = swords.batch_rows(spark, f"{scratch}/job", "out").select("word", "running_total")
     assert _rows(got) == _rows(words.seeded_running_word_counts(spark, d))
 
 
@@ -299,7 +303,7 @@ def test_backfill_replaces_days_of_the_click_job_totals(spark, scratch):
                               available_now=True).awaitTermination()
     before = {r.day_course: r.click_count for r in sclicks.click_totals(spark, root).collect()}
     backfill = clicks.course_click_counters_backfill(spark, d).withColumn("click_count", F.col("click_count") * 10)
-    replace_days(backfill, f"{root}/totals", "20260305", "20260307", through_batch=1)
+    replace_days(backfill, sclicks.totals_path(spark, root), "20260305", "20260307", through_batch=1)
     after = {r.day_course: r.click_count for r in sclicks.click_totals(spark, root).collect()}
     for k, v in before.items():
         assert after[k] == (v * 10 if "20260305" <= k[:8] <= "20260307" else v)
@@ -372,3 +376,26 @@ def test_recoverable_report_lines_and_tally_for_two_batches(spark, scratch):
     assert lines == [f"Counts at time {ms + 1000} ms (hello,2)", f"Counts at time {ms + 2000} ms (world,1)"]
     tally = sorted((r.dropped, r.dropped_total) for r in swords.dropped_tally(spark, root).collect())
     assert tally == [(1, 1), (1, 2)]
+
+
+def test_fresh_checkpoint_starts_a_new_run_without_touching_the_old_one(spark, scratch):
+    src1, src2, root = f"{scratch}/src1", f"{scratch}/src2", f"{scratch}/out"
+    parts = split_table(f"{tables_dir(SF)}/access_messages.parquet", 2, "msg_time")
+    stage_files(src1, parts)
+    stage_files(src2, parts[:1])
+    sclicks.click_counter_job(file_stream(spark, src1, "access_messages", max_files_per_trigger=1), root,
+                              f"{scratch}/cp1", available_now=True).awaitTermination()
+    first_run = current_run_dir(spark, root)
+    full = _rows(sclicks.click_totals(spark, root))
+    assert full == _rows(clicks.daily_course_click_counters(spark, tables_dir(SF)))
+    # Same root, new checkpoint: batch ids start again at 0 in a new run folder.
+    sclicks.click_counter_job(file_stream(spark, src2, "access_messages", max_files_per_trigger=1), root,
+                              f"{scratch}/cp2", available_now=True).awaitTermination()
+    assert current_run_dir(spark, root) != first_run
+    expected = spark.createDataFrame(parts[0].to_pandas())
+    from logwell.operators.clicks import count_by_day_course, course_clicks
+
+    assert _rows(sclicks.click_totals(spark, root)) == _rows(
+        count_by_day_course(course_clicks(sclicks.parse_messages(expected)))
+    )
+    assert _rows(spark.read.parquet(f"{first_run}/totals").select("day_course", "click_count")) == full
