@@ -12,7 +12,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -92,7 +92,8 @@ def click_counter_batch(root: str, strict: bool = False):
     """The batch function of the click counter job writing under ``root``.
 
     Layout: ``rejects/batch_id=N`` (quarantine), ``deltas/batch_id=N`` (the
-    counter increments of batch N) and ``totals`` (partitioned by ``day``).
+    counter increments of batch N), ``metrics/batch_id=N`` (lines, rejects and
+    counted clicks of the batch) and ``totals`` (partitioned by ``day``).
     """
     root = root.rstrip("/")
 
@@ -101,12 +102,25 @@ def click_counter_batch(root: str, strict: bool = False):
         parsed = parse_messages(batch)
         if strict:
             parsed = fail_on_reject(parsed)
-        parsed = parsed.persist()
+        # Batch metrics are gathered while the parse is cached, by the first action only.
+        metrics = Observation(f"click_batch_{int(batch_id)}")
+        parsed = parsed.observe(
+            metrics,
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if(F.col("error").isNotNull()).alias("rejects"),
+            F.count_if(F.col("error").isNull() & (F.col("course_id") != 0)).alias("clicks"),
+        ).persist()
         try:
             write_batch(rejects(parsed).select(*REJECT_COLUMNS), f"{root}/rejects", batch_id)
             write_batch(count_by_day_course(course_clicks(parsed)), f"{root}/deltas", batch_id)
         finally:
             parsed.unpersist()
+        m = metrics.get
+        row = [(int(batch_id), int(m["lines"]), int(m["rejects"]), int(m["clicks"]))]
+        write_batch(
+            spark.createDataFrame(row, "batch BIGINT, lines BIGINT, rejects BIGINT, clicks BIGINT").drop("batch"),
+            f"{root}/metrics", batch_id,
+        )
         written = spark.read.parquet(f"{root}/deltas/batch_id={int(batch_id)}")
         fold_into_totals(written, f"{root}/totals", batch_id)
 
@@ -239,3 +253,8 @@ def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
 def landed_table(spark: SparkSession, path: str) -> DataFrame:
     """The landed messages of the current run under ``path``."""
     return spark.read.parquet(current_run_dir(spark, path))
+
+
+def batch_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Per batch of the current run: lines read, lines rejected and course clicks counted."""
+    return read_batches(spark, f"{current_run_dir(spark, root)}/metrics")

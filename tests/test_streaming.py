@@ -60,6 +60,11 @@ def test_click_counter_job_matches_table_and_survives_replay_and_restart(spark,
     assert _rows(sclicks.click_totals(spark, root)) == _rows(expected)
     assert sclicks.click_deltas(spark, root).select("batch_id").distinct().count() == 3
     assert _rows(sclicks.quarantine_summary(spark, root)) == _rows(clicks.click_log_reject_counts(spark, tables_dir(SF)))
+    m = sclicks.batch_metrics(spark, root).agg(F.sum("lines"), F.sum("rejects"), F.sum("clicks")).first()
+    assert m[0] == read_table(spark, tables_dir(SF), "access_messages").count()
+    assert m[1] == clicks.click_log_reject_counts(spark, tables_dir(SF)).agg(F.sum("rejects")).first()[0]
+    assert m[2] == expected.agg(F.sum("click_count")).first()[0]
+    assert sclicks.batch_metrics(spark, root).count() == 3
 
 
 def test_strict_mode_fails_on_first_reject(spark, scratch):
