@@ -78,3 +78,32 @@ def test_pane_sliding_counts_equal_brute_force(spark, rows, shape):
             want[(start + length, w)] = want.get((start + length, w), 0) + 1
             start -= slide
     assert got == {(e, w, n) for (e, w), n in want.items()}
+
+
+WRITES = st.lists(
+    st.tuples(
+        st.sampled_from(["20260305_1", "20260305_2", "x"]), st.sampled_from(["info", "meta"]),
+        st.sampled_from(["click_count", "last_batch"]), st.one_of(st.none(), st.integers(-3, 3)), st.integers(0, 4),
+    ),
+    min_size=1, max_size=40,
+)
+
+
+@settings(max_examples=15, deadline=None)
+@given(WRITES)
+def test_cell_rules_match_a_plain_statement(spark, writes):
+    from logwell.operators.counters import latest_cells, recent_versions
+
+    df = spark.createDataFrame(writes, "row_key string, family string, qualifier string, value long, version long")
+    rank = lambda w: (w[4], -1 if w[3] is None else 1, w[3] if w[3] is not None else 0)
+    cells = {}
+    for w in writes:
+        cells.setdefault(w[:3], set()).add(w)
+    want_latest = {k: max(ws, key=rank) for k, ws in cells.items()}
+    got_latest = {(r.row_key, r.family, r.qualifier): (r.value, r.version) for r in latest_cells(df).collect()}
+    assert got_latest == {k: (w[3], w[4]) for k, w in want_latest.items()}
+    want_recent = {
+        (*k, slot + 1): (w[3], w[4]) for k, ws in cells.items() for slot, w in enumerate(sorted(ws, key=rank, reverse=True)[:3])
+    }
+    got_recent = {(r.row_key, r.family, r.qualifier, r.slot): (r.value, r.version) for r in recent_versions(df).collect()}
+    assert got_recent == want_recent
