@@ -27,6 +27,7 @@ from logwell.operators.clicks import (
     rejects,
 )
 from logwell.plans.messages import MESSAGE_ID
+from logwell.sinks.external import kafka_writer_options
 from logwell.sinks.tables import merge_partitions, read_batches, upsert_latest, write_batch
 from logwell.streaming.runs import current_run_dir, run_dir, start_batches
 
@@ -258,3 +259,26 @@ def landed_table(spark: SparkSession, path: str) -> DataFrame:
 def batch_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Per batch of the current run: lines read, lines rejected and course clicks counted."""
     return read_batches(spark, f"{current_run_dir(spark, root)}/metrics")
+
+
+def click_line_messages(messages: DataFrame) -> DataFrame:
+    """Unkeyed messages, one per counted click line, the line exactly as decoded (``key, value``)."""
+    lines = course_clicks(parse_messages(messages))
+    return lines.select(F.lit(None).cast("binary").alias("key"), F.col("line").alias("value"))
+
+
+def publish_click_lines_job(
+    messages: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str, *, available_now: bool = False
+) -> StreamingQuery:
+    """Publish every counted click line of a message stream to ``topic`` (acknowledged by the partition leader).
+
+    Delivery is at least once: a batch re-run after a failure may send its
+    messages again. Needs the Kafka connector on the classpath.
+    """
+    writer = (
+        click_line_messages(messages).writeStream.format("kafka")
+        .options(**kafka_writer_options(bootstrap_servers, topic)).option("checkpointLocation", checkpoint)
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()

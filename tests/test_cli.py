@@ -44,3 +44,13 @@ def test_topic_options_and_message_shape(spark):
     msgs = as_messages(spark.createDataFrame([("line\r",)], "line string"), "line")
     row = msgs.first()
     assert msgs.columns == ["key", "value"] and row.key is None and row.value == "line\r"
+
+
+def test_click_line_messages_are_the_counted_lines(spark):
+    from logwell.streaming.clicks import click_line_messages
+
+    d = tables_dir("sf0.01")
+    msgs = click_line_messages(spark.read.parquet(f"{d}/access_messages.parquet"))
+    assert msgs.columns == ["key", "value"]
+    expected = clicks.publish_course_click_lines(spark, d).select("key", "value")
+    assert normalize(msgs.collect()) == normalize(expected.collect())
