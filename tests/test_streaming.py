@@ -404,3 +404,19 @@ def test_fresh_checkpoint_starts_a_new_run_without_touching_the_old_one(spark, s
         count_by_day_course(course_clicks(sclicks.parse_messages(expected)))
     )
     assert _rows(spark.read.parquet(f"{first_run}/totals").select("day_course", "click_count")) == full
+
+
+def test_streaming_jobs_on_odd_rows(spark, scratch):
+    d = tables_dir("odd")
+    stage_files(f"{scratch}/a", split_table(f"{d}/access_messages.parquet", 3, "msg_time"))
+    sclicks.click_counter_job(file_stream(spark, f"{scratch}/a", "access_messages", max_files_per_trigger=1),
+                              f"{scratch}/out", f"{scratch}/cp", available_now=True).awaitTermination()
+    assert _rows(sclicks.click_totals(spark, f"{scratch}/out")) == _rows(clicks.daily_course_click_counters(spark, d))
+    assert _rows(sclicks.quarantine_summary(spark, f"{scratch}/out")) == _rows(clicks.click_log_reject_counts(spark, d))
+    stage_files(f"{scratch}/w", split_table(f"{d}/word_messages.parquet", 3, "msg_time"))
+    swords.recoverable_word_count_job(
+        file_stream(spark, f"{scratch}/w", "word_messages", max_files_per_trigger=1), read_table(spark, d, "stop_words"),
+        f"{scratch}/rw", f"{scratch}/cp2", available_now=True,
+    ).awaitTermination()
+    assert _rows(swords.dropped_tally(spark, f"{scratch}/rw")) == _rows(words.dropped_stopword_tally(spark, d))
+    assert _rows(swords.recoverable_counts(spark, f"{scratch}/rw")) == _rows(words.stopword_word_counts_recoverable(spark, d))
