@@ -52,14 +52,19 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def read_partitioned(spark: SparkSession, path: str, partition_col: str, partition_type: DataType) -> DataFrame:
-    """Read a partitioned Parquet table with the partition column of ``partition_type``.
+def read_partitioned(
+    spark: SparkSession, path: str, partition_col: str, partition_type: DataType
+) -> DataFrame | None:
+    """Read a partitioned Parquet table with the partition column of ``partition_type``; None if absent.
 
     Without a schema Spark infers partition values, turning ``day=20260305``
     into a number and ``01234567`` into ``1234567``; the declared type keeps the
     values as written.
     """
-    found = spark.read.parquet(path).schema
+    try:
+        found = spark.read.parquet(path).schema
+    except AnalysisException:
+        return None
     schema = StructType(
         [StructField(f.name, partition_type if f.name == partition_col else f.dataType, True) for f in found]
     )
@@ -81,11 +86,9 @@ def merge_partitions(
     """
     spark = updates.sparkSession
     use_checkpoint_root(spark)
-    old = None
-    if table_exists(spark, path):
-        touched = updates.select(partition_col).distinct()
-        old = read_partitioned(spark, path, partition_col, updates.schema[partition_col].dataType)
-        old = old.join(touched, partition_col, "left_semi")
+    old = read_partitioned(spark, path, partition_col, updates.schema[partition_col].dataType)
+    if old is not None:
+        old = old.join(updates.select(partition_col).distinct(), partition_col, "left_semi")
     merged = merge(old, updates).checkpoint(eager=True)
     (
         merged.write.mode("overwrite")
