@@ -1,6 +1,5 @@
 """Operators on small made-up inputs, including odd rows, checked against hand-worked results."""
 
-import datetime as dt
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
