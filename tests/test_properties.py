@@ -107,3 +107,33 @@ def test_cell_rules_match_a_plain_statement(spark, writes):
     }
     got_recent = {(r.row_key, r.family, r.qualifier, r.slot): (r.value, r.version) for r in recent_versions(df).collect()}
     assert got_recent == want_recent
+
+
+@settings(max_examples=12, deadline=None)
+@given(
+    st.lists(st.tuples(st.integers(0, 400), st.integers(0, 50)), min_size=1, max_size=8),
+    st.integers(1, 60),
+)
+def test_chunked_occurrence_totals_equal_direct_ranges(spark, counts, chunk):
+    from logwell.operators.running import occurrence_totals
+
+    rows = [(f"w{i}", n, seed) for i, (n, seed) in enumerate(counts)]
+    df = spark.createDataFrame(rows, "word string, n long, seed long")
+    got = sorted((r.word, r.running_total) for r in occurrence_totals(df, "word", "n", "seed", "t", chunk=chunk)
+                 .withColumnRenamed("t", "running_total").collect())
+    want = sorted((w, v) for w, n, seed in rows for v in range(seed + 1, seed + n + 1))
+    assert got == want
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 10_000), st.integers(-5, 20)), min_size=1, max_size=60, unique_by=lambda x: x[0]))
+def test_bucketed_running_sum_equals_ordered_prefix_sum(spark, rows):
+    from logwell.operators.running import running_sum
+
+    df = spark.createDataFrame([(t, v, t // 700) for t, v in rows], "t long, v long, bucket long")
+    got = {r.t: r.total for r in running_sum(df, "t", "v", "total", "bucket").collect()}
+    acc, want = 0, {}
+    for t, v in sorted(rows):
+        acc += v
+        want[t] = acc
+    assert got == want
