@@ -251,6 +251,10 @@ def approx_unique_visitors_per_course(spark: SparkSession, tables_dir: str) -> D
     )
 
 
+# Rank error of the quantile summaries is 1 / accuracy: 0.001, ten times inside the 0.01 the report needs.
+LAG_QUANTILE_ACCURACY = 1000
+
+
 def ingest_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate 50/95/99% quantiles of broker time minus log time, per broker hour."""
     valid = valid_clicks(parsed_access_log(spark, tables_dir, "msg_time", fields=("ts",)))
@@ -259,7 +263,7 @@ def ingest_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     agg = lag.groupBy("hour_start").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.percentile_approx("delay_s", [0.5, 0.95, 0.99], 10000).alias("_q"),
+        F.percentile_approx("delay_s", [0.5, 0.95, 0.99], LAG_QUANTILE_ACCURACY).alias("_q"),
     )
     return agg.select(
         "hour_start", "lines",
