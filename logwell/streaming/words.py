@@ -309,6 +309,16 @@ def recoverable_counts(spark: SparkSession, root: str) -> DataFrame:
     return sum_batches(spark, f"{current_run_dir(spark, root)}/counts", ["batch_start", "word"], ["total"])
 
 
+def interval_report(spark: SparkSession, root: str) -> DataFrame:
+    """Report lines per one-second interval and kept word of the current run, exact per interval.
+
+    The written report has one line per micro-batch and word; an interval whose
+    messages were split over two micro-batches gets its counts added up here.
+    """
+    counts = recoverable_counts(spark, root)
+    return counts.select("batch_start", "word", report_line("batch_start", "word", "total").alias("line"))
+
+
 def dropped_tally(spark: SparkSession, root: str) -> DataFrame:
     """``batch_start, dropped, dropped_total`` of the current run."""
     tally = read_batches(spark, f"{current_run_dir(spark, root)}/tally")

@@ -175,6 +175,7 @@ def test_recoverable_word_count_keeps_tally_across_restart(spark, scratch):
     counts = swords.recoverable_counts(spark, root)
     assert _rows(counts) == _rows(words.stopword_word_counts_recoverable(spark, tables_dir(SF)))
     assert swords.report_lines(spark, root).count() >= counts.count()
+    assert _rows(swords.interval_report(spark, root)) == _rows(words.stopword_batch_report(spark, tables_dir(SF)))
 
     # A start without a checkpoint begins a new run; the old report is no longer current.
     job(f"{scratch}/cp-fresh").awaitTermination()
