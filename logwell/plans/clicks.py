@@ -209,8 +209,8 @@ SELECT day_course, f_code AS status_code, count(*)::BIGINT AS click_count FROM c
 
 def top_courses_per_day(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most clicked courses of each log day (ties: smaller course id first)."""
-    per_course = log_date(counted_clicks(spark, tables_dir)).groupBy("day", "course_id").agg(
-        F.count(F.lit(1)).alias("clicks")
+    per_course = log_date(
+        counted_clicks(spark, tables_dir).groupBy("log_day", "course_id").agg(F.count(F.lit(1)).alias("clicks"))
     )
     ranked = top_k_per_group(per_course, ["day"], [F.col("clicks").desc(), F.col("course_id").asc()], k)
     return ranked.select("day", "rank", "course_id", "clicks")
@@ -273,11 +273,11 @@ def ingest_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_client_ip_clicks(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` busiest client addresses of each log day by valid requests, with their course hits."""
-    valid = log_date(valid_clicks(parsed_access_log(spark, tables_dir, fields=("course_id", "ip"))))
-    per_ip = valid.groupBy("day", "ip").agg(
+    valid = valid_clicks(parsed_access_log(spark, tables_dir, fields=("course_id", "ip")))
+    per_ip = log_date(valid.groupBy("log_day", "ip").agg(
         F.count(F.lit(1)).alias("hits"),
         F.count_if(F.col("course_id") != 0).alias("course_hits"),
-    )
+    ))
     ranked = top_k_per_group(per_ip, ["day"], [F.col("hits").desc(), F.col("ip").asc()], k)
     return ranked.select("day", "rank", "ip", "hits", "course_hits")
 
@@ -292,9 +292,13 @@ SELECT day, rank, ip, hits, course_hits FROM rk WHERE rank <= 20"""
 
 def course_click_totals_all_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-time clicks per course with the first and last log day."""
-    clicks = log_date(counted_clicks(spark, tables_dir))
-    return clicks.groupBy("course_id").agg(
-        F.count(F.lit(1)).alias("clicks"), F.min("day").alias("first_day"), F.max("day").alias("last_day")
+    # yyyyMMdd strings order like the dates they name; convert once per course.
+    per_course = counted_clicks(spark, tables_dir).groupBy("course_id").agg(
+        F.count(F.lit(1)).alias("clicks"), F.min("log_day").alias("_first"), F.max("log_day").alias("_last")
+    )
+    return per_course.select(
+        "course_id", "clicks",
+        F.to_date("_first", "yyyyMMdd").alias("first_day"), F.to_date("_last", "yyyyMMdd").alias("last_day"),
     )
 
 
@@ -338,8 +342,8 @@ def course_click_day_over_day(spark: SparkSession, tables_dir: str) -> DataFrame
     found with ``lag`` over each course's days (one row per day, so even the
     busiest course is a small window partition).
     """
-    daily = log_date(counted_clicks(spark, tables_dir)).groupBy("course_id", "day").agg(
-        F.count(F.lit(1)).alias("clicks")
+    daily = log_date(
+        counted_clicks(spark, tables_dir).groupBy("course_id", "log_day").agg(F.count(F.lit(1)).alias("clicks"))
     )
     w = Window.partitionBy("course_id").orderBy("day")
     prev_day, prev_clicks = F.lag("day").over(w), F.lag("clicks").over(w)
