@@ -22,7 +22,6 @@ from logwell.operators.clicks import (
     count_by_day_course,
     course_clicks,
     decode_lines,
-    log_date,
     parse_click_log,
     rejects,
 )
@@ -225,8 +224,11 @@ def windowed_click_job(
         )
         keys, part, part_value = ["window_start", "course_id"], "day", utc_date("window_start")
     elif window == "all":
-        agg = log_date(clicks).groupBy("course_id").agg(
-            F.count(F.lit(1)).alias("clicks"), F.min("day").alias("first_day"), F.max("day").alias("last_day")
+        agg = clicks.groupBy("course_id").agg(
+            F.count(F.lit(1)).alias("clicks"), F.min("log_day").alias("_first"), F.max("log_day").alias("_last")
+        ).select(
+            "course_id", "clicks",
+            F.to_date("_first", "yyyyMMdd").alias("first_day"), F.to_date("_last", "yyyyMMdd").alias("last_day"),
         )
         keys, part, part_value = ["course_id"], "bucket", F.pmod(F.col("course_id"), F.lit(64))
     else:
