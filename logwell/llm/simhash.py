@@ -151,13 +151,12 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_
     All columns are kept as they are. Rows that share a group and its smallest
     doc_id are copies of one document, and one of them stays.
     """
-    mark, group, first = (free_name(docs, n) for n in ("fingerprint", "group_print", "component_id"))
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    keep = groups.where("doc_id <=> component_id").select(
+    own, mark, first, group = (free_name(docs, n) for n in ("own_print", "first_print", "first_id", "group_print"))
+    keep = near_duplicate_groups(docs, shingle_words, max_bits).where("doc_id <=> component_id").select(
         F.col("doc_id").alias(first), F.col("fingerprint").alias(mark), F.col("group_print").alias(group)).distinct()
-    marked = docs.withColumn(mark, fingerprint_column("text", shingle_words))
-    same = marked["doc_id"].eqNullSafe(keep[first]) & (marked[mark] == keep[mark])
-    return marked.join(keep.withColumnRenamed(mark, mark), same).dropDuplicates([group]).select(*[docs[c] for c in docs.columns])
+    marked = docs.withColumn(own, fingerprint_column("text", shingle_words))
+    same = F.col("doc_id").eqNullSafe(F.col(first)) & (F.col(own) == F.col(mark))
+    return marked.join(keep, same).dropDuplicates([group]).select(docs.columns)
 
 
 def simhash_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
