@@ -19,38 +19,70 @@ SEQUENCE_TOKENS = 2048
 OPEN_WINDOWS = 64
 END_ID = 1
 PIECES = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "window", "offset", "ids", "left_open"]
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 ENCODED_AT_ONCE = 4_000_000
 
-_tokenizers: dict[str, tuple] = {}
+_tokenizers: dict[str, WordEncoder] = {}
 
 
-def _tokenizer(path: str) -> tuple:
-    """The tokenizer of a file and its cache of encoded words, once per worker process."""
-    if path not in _tokenizers:
+class WordEncoder:
+    """Token ids of words, each encoded once, for a tokenizer that drops white space and marks word ends."""
+
+    def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        _tokenizers[path] = (Tokenizer.from_file(path), {})
-    return _tokenizers[path]
+        self.tokenizer = Tokenizer.from_file(path)
+        self.known: dict[str, bytes] = {}
+        suffix = self.tokenizer.model.end_of_word_suffix or "\0"
+        self.is_end = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.is_end[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+
+    def _encode_each(self, words: list[str]) -> None:
+        for word, coded in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+            self.known[word] = np.array(coded.ids, "<u4").tobytes()
+
+    def learn(self, words: set[str]) -> None:
+        """Encode new words. Letters alone are one unit with one word end, so many go in one string."""
+        stems = {w: w[:-1] for w in words if w[-1:] in (".", ",") and w[:-1].isalpha()}
+        letters = [w for w in {*words, *stems.values()} if w.isalpha() and w not in self.known]
+        self._encode_each([w for w in {*words, ".", ","} if not w.isalpha() and w not in stems and w not in self.known])
+        for k in range(0, len(letters), 10_000):
+            part = letters[k:k + 10_000]
+            ids = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, "<u4")
+            ends = np.flatnonzero(self.is_end[ids]) + 1
+            if len(ends) != len(part):
+                self._encode_each(part)
+                continue
+            data, start = ids.tobytes(), 0
+            for word, end in zip(part, (4 * ends).tolist()):
+                self.known[word] = data[start:end]
+                start = end
+        for word, stem in stems.items():
+            self.known[word] = self.known[stem] + self.known[word[-1]]
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
+        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
+        new: set[str] = set()
+        for words in split:
+            new.update(words)
+        new -= self.known.keys()
+        self.learn(new)
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
 def encode_words(texts: list[str | None], path: str) -> list[bytes]:
     """Token ids of each text as little-endian unsigned 32-bit values.
 
     Only for tokenizers that drop white space and never join across it: each word
-    between blanks then has ids of its own, and repeated words are encoded once.
+    between blanks then has ids of its own, and repeated words are encoded once per
+    worker process.
     """
-    tokenizer, known = _tokenizer(path)
-    if len(known) > CACHED_WORDS:
-        known.clear()
-    split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-    new = list({w for words in split for w in words if w not in known})
-    for k in range(0, len(new), 10_000):
-        part = new[k:k + 10_000]
-        for word, coded in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-            known[word] = np.array(coded.ids, "<u4").tobytes()
-    return [b"".join(map(known.__getitem__, words)) for words in split]
+    if path not in _tokenizers:
+        _tokenizers[path] = WordEncoder(path)
+    return _tokenizers[path].encode(texts)
 
 
 class OpenWindows:

@@ -28,6 +28,7 @@ BLOCK_BYTES = 8 << 20
 RANGE_BYTES = 16 << 20
 SLICE = 1 << 17
 SORTED_AT_ONCE = 1 << 20
+NO_RUNS = bytes(4)
 RUN_BYTES = 2 * REPEAT_BYTES - ANCHOR_BYTES
 
 
@@ -183,7 +184,7 @@ def _first_copies(rows: np.ndarray, length: np.ndarray, owner: np.ndarray) -> np
 
 
 def _send(ranges: int):
-    """Runs whose anchor other documents share, to the range of the anchor; range -1 has spans already known."""
+    """Runs whose anchor other documents share, to the range of the anchor, and spans already known, marked by no runs."""
     def send(batches):
         for row in _rows(batches):
             text, ends, ids, (start, last, key, doc), distinct, several = _block_anchors(row, ranges)
@@ -202,16 +203,17 @@ def _send(ranges: int):
             length = last + REPEAT_BYTES - start
             runs = _run_texts(text, start, last)
             copied = _first_copies(runs, length, owner)
-            out = [(-1, _pack(start[copied], start[copied] + length[copied]))]
+            out = [(row["block"].as_py() % ranges, NO_RUNS + _pack(start[copied], start[copied] + length[copied]))]
             order = np.flatnonzero(~copied)
-            order = order[np.argsort(key[order], kind="stable")]
+            order = order[np.argsort(key[order] >> np.uint64(32), kind="stable")]  # in text order within a range
             cut = np.searchsorted(key[order] >> np.uint64(32), np.arange(ranges + 1, dtype=np.uint64))
             inside = np.arange(runs.shape[1]) < length[:, None]
             for r, (a, b) in enumerate(zip(cut, cut[1:])):
                 if b > a:
                     own = order[a:b]
                     out.append((r, np.uint32(b - a).tobytes() + _pack(
-                        owner[own], start[own], key[own].astype("<u4"), length[own].astype("u1"), runs[own][inside[own]])))
+                        np.diff(owner[own], prepend=0), np.diff(start[own], prepend=0), key[own].astype("<u4"),
+                        length[own].astype("u1"), runs[own][inside[own]])))
             numbers, data = zip(*out)
             yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int64()), pa.array([row["block"].as_py()] * len(out)),
                                               pa.array(data, pa.binary())], ["range", "block", "data"])
@@ -257,21 +259,31 @@ def suffix_ranks(s: np.ndarray, symbols: int, depth: int) -> np.ndarray:
     top = int(rank.max()) + 1
     # Merge: a suffix compares with one a place further by its symbol and the sampled rank behind it, or by two symbols.
     short = s[:n] * top + rank[1:n + 1]
-    zero_short, one_short = np.sort(short[zero]), np.sort(short[one])
     pair = s[:n] * symbols + s[1:n + 1]
     if symbols * symbols * top >= 1 << 62:
         pair = np.unique(pair, return_inverse=True)[1]
     long = pair * top + rank[2:n + 2]
-    zero_long, two_long = np.sort(long[zero]), np.sort(long[two])
-    place = np.empty(n, np.int64)
-    ordered = np.sort(sampled)
-    place[one] = np.searchsorted(ordered, rank[one]) + np.searchsorted(zero_short, short[one])
-    place[two] = np.searchsorted(ordered, rank[two]) + np.searchsorted(zero_long, long[two])
-    place[zero] = (np.searchsorted(zero_short, short[zero]) + np.searchsorted(one_short, short[zero])
-                   + np.searchsorted(two_long, long[zero]))
+    place = np.zeros(n, np.int64)
+    count = np.bincount(rank[:n], minlength=top)
+    count[0] = 0
+    smaller = np.cumsum(count) - count
+    place[one], place[two] = smaller[rank[one]], smaller[rank[two]]
+    _count_smaller(place, zero, short[zero], one, short[one], True)
+    _count_smaller(place, zero, long[zero], two, long[two], False)
     return place
 
 
+def _count_smaller(place: np.ndarray, zero: np.ndarray, zero_key: np.ndarray, other: np.ndarray, other_key: np.ndarray,
+                   own: bool) -> None:
+    """Add to each suffix how many of the other kind come before it, and with ``own`` of its own kind for ``zero``."""
+    a, b = np.argsort(zero_key), np.argsort(other_key)
+    zero_key, other_key = zero_key[a], other_key[b]
+    place[zero[a]] += np.searchsorted(other_key, zero_key)
+    place[other[b]] += np.searchsorted(zero_key, other_key)
+    if own:
+        place[zero[a]] += np.searchsorted(zero_key, zero_key)
+
+
 def repeated_strings(text: np.ndarray, length: np.ndarray, owner: np.ndarray) -> np.ndarray:
     """Starts in ``text`` of 50-byte strings that a run of a smaller document has too.
 
@@ -300,20 +312,30 @@ def repeated_strings(text: np.ndarray, length: np.ndarray, owner: np.ndarray) ->
 
 def _sort_range(sent: pa.Table) -> pa.Table:
     """Spans to remove in each block, from all runs of one range."""
-    parts = []
+    parts, rows = [], []
     for k, data in enumerate(sent["data"].to_pylist()):
+        if data[:4] == NO_RUNS:
+            rows.append((sent["block"][k].as_py(), data[4:]))
+            continue
         n, raw = int(np.frombuffer(data[:4], np.uint32)[0]), zstandard.decompress(data[4:])
-        parts.append((np.frombuffer(raw, "<i8", n), np.frombuffer(raw, "<i8", n, 8 * n), np.frombuffer(raw, "<u4", n, 16 * n),
-                      np.frombuffer(raw, "u1", n, 20 * n).astype(np.int64), np.frombuffer(raw, "u1", -1, 21 * n), np.full(n, k)))
+        parts.append((np.cumsum(np.frombuffer(raw, "<i8", n)), np.cumsum(np.frombuffer(raw, "<i8", n, 8 * n)),
+                      np.frombuffer(raw, "<u4", n, 16 * n), np.frombuffer(raw, "u1", n, 20 * n).astype(np.int64), np.frombuffer(raw, "u1", -1, 21 * n), np.full(n, k)))
+    for k, first, upto in _sorted_spans(parts) if parts else ():
+        rows.append((sent["block"][k].as_py(), _pack(first, upto)))
+    blocks, data = zip(*rows) if rows else ((), ())
+    return pa.table({"block": pa.array(blocks, pa.int64()), "data": pa.array(data, pa.binary())})
+
+
+def _sorted_spans(parts: list[tuple[np.ndarray, ...]]):
+    """(part, first, upto) of the spans that repeat a smaller document, sorting whole anchors at a time."""
     owner, start, key, length, text, block = (np.concatenate(c) for c in zip(*parts))
     begin = np.cumsum(length) - length
     order = np.argsort(key, kind="stable")
     new = np.flatnonzero(np.r_[True, key[order][1:] != key[order][:-1]])
-    # Whole anchors at a time, about SORTED_AT_ONCE bytes.
     size = np.cumsum(length[order])
     batch = np.repeat((size - length[order])[new] // SORTED_AT_ONCE, np.diff(np.r_[new, len(order)]))
     cuts = np.r_[np.flatnonzero(np.r_[True, batch[1:] != batch[:-1]]), len(order)]
-    spans = []
+    spans = [(np.zeros(0, np.int64),) * 3]
     for a, b in zip(cuts, cuts[1:]):
         own = order[a:b]
         lengths = length[own]
@@ -326,11 +348,9 @@ def _sort_range(sent: pa.Table) -> pa.Table:
             stop = np.r_[edge[1:], len(found)] - 1
             at = start[own][run] + found - offset[run]
             spans.append((block[own][run[edge]], at[edge], at[stop] + REPEAT_BYTES))
-    if not spans:
-        return pa.table({"block": pa.array([], pa.int64()), "data": pa.array([], pa.binary())})
     block, first, upto = (np.concatenate(c) for c in zip(*spans))
-    rows = [(sent["block"][int(k)].as_py(), _pack(first[block == k], upto[block == k])) for k in np.unique(block)]
-    return pa.table({"block": pa.array([r[0] for r in rows], pa.int64()), "data": pa.array([r[1] for r in rows], pa.binary())})
+    for k in np.unique(block).tolist():
+        yield k, first[block == k], upto[block == k]
 
 
 def _cut(batches):
@@ -375,10 +395,9 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     asked = blocks.select("block", "ids", "ends", "data").mapInArrow(_ask(ranges), "range long, block long, data binary")
     replies = asked.groupBy("range").applyInArrow(_answer, "block long, range long, data binary")
     replies = replies.groupBy("block").agg(F.collect_list(F.struct("range", "data")).alias("replies"))
-    sent = stored(blocks.select("block", "ids", "ends", "data").join(replies, "block", "left").mapInArrow(
-        _send(ranges), "range long, block long, data binary"), "shared-runs")
-    sorted_spans = sent.where("range >= 0").groupBy("range").applyInArrow(_sort_range, "block long, data binary")
-    spans = sorted_spans.union(sent.where("range < 0").select("block", "data")).groupBy("block").agg(
+    sent = blocks.select("block", "ids", "ends", "data").join(replies, "block", "left").mapInArrow(
+        _send(ranges), "range long, block long, data binary")
+    spans = sent.groupBy("range").applyInArrow(_sort_range, "block long, data binary").groupBy("block").agg(
         F.collect_list("data").alias("spans"))
     return blocks.join(spans, "block", "left").mapInArrow(
         _cut, "doc_id long, text_mark long, n_bytes long, n_removed long, n_spans long, kept binary")
