@@ -27,7 +27,7 @@ ANCHOR_BYTES = 16
 BLOCK_BYTES = 8 << 20
 RANGE_BYTES = 16 << 20
 SLICE = 1 << 17
-SORTED_AT_ONCE = 1 << 20
+SORTED_AT_ONCE = 1 << 21
 NO_RUNS = bytes(4)
 RUN_BYTES = 2 * REPEAT_BYTES - ANCHOR_BYTES
 
@@ -327,7 +327,10 @@ def _sort_range(sent: pa.Table) -> pa.Table:
 
 
 def _sorted_spans(parts: list[tuple[np.ndarray, ...]]):
-    """(part, first, upto) of the spans that repeat a smaller document, sorting whole anchors at a time."""
+    """(part, first, upto) of the spans that repeat a smaller document, sorting whole anchors at a time.
+
+    A run that equals one of a smaller document is a repeat throughout; only different runs need sorting.
+    """
     owner, start, key, length, text, block = (np.concatenate(c) for c in zip(*parts))
     begin = np.cumsum(length) - length
     order = np.argsort(key, kind="stable")
@@ -338,6 +341,10 @@ def _sorted_spans(parts: list[tuple[np.ndarray, ...]]):
     spans = [(np.zeros(0, np.int64),) * 3]
     for a, b in zip(cuts, cuts[1:]):
         own = order[a:b]
+        runs = _run_texts(text, begin[own], begin[own] + length[own] - REPEAT_BYTES)
+        copied = _first_copies(runs, length[own], owner[own])
+        spans.append((block[own[copied]], start[own[copied]], start[own[copied]] + length[own[copied]]))
+        own = own[~copied]
         lengths = length[own]
         offset = np.cumsum(lengths) - lengths
         joined = text[np.repeat(begin[own] - offset, lengths) + np.arange(lengths.sum())]
@@ -357,10 +364,9 @@ def _cut(batches):
     """Each document of a block without the bytes that any span covers."""
     for row in _rows(batches):
         text, ends, ids = _open(row)
-        covered = np.zeros(len(text) + 1, np.int64)
-        for data in row["spans"].as_py() or ():
-            spans = np.frombuffer(zstandard.decompress(data), "<i8").reshape(2, -1)
-            covered += np.bincount(spans[0], minlength=len(covered)) - np.bincount(spans[1], minlength=len(covered))
+        spans = [np.frombuffer(zstandard.decompress(d), "<i8").reshape(2, -1) for d in row["spans"].as_py() or ()]
+        first, upto = np.concatenate(spans, axis=1) if spans else np.zeros((2, 0), np.int64)
+        covered = np.bincount(first, minlength=len(text) + 1) - np.bincount(upto, minlength=len(text) + 1)
         gone = np.cumsum(covered[:-1]) > 0
         out = []
         for begin, end in zip(np.r_[0, ends[:-1]].tolist(), ends.tolist()):
