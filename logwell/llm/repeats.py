@@ -235,11 +235,12 @@ def _names(s: np.ndarray, at: np.ndarray, symbols: int) -> tuple[np.ndarray, int
     return names + 1, len(values)
 
 
-def suffix_ranks(s: np.ndarray, symbols: int, depth: int) -> np.ndarray:
+def suffix_ranks(s: np.ndarray, symbols: int, depth: int, wanted: np.ndarray | None = None) -> np.ndarray:
     """A number per suffix of ``s`` that orders suffixes by their first ``depth`` symbols at least.
 
     ``s`` holds numbers below ``symbols``; 0 stands behind its end. Suffixes with
-    equal first symbols come next to each other, in any order.
+    equal first symbols come next to each other, in any order. With ``wanted``, a
+    mask, only those suffixes are merged and have a number.
     """
     n = len(s)
     s = np.r_[s, np.zeros(3, np.int64)]
@@ -264,8 +265,9 @@ def suffix_ranks(s: np.ndarray, symbols: int, depth: int) -> np.ndarray:
         pair = np.unique(pair, return_inverse=True)[1]
     long = pair * top + rank[2:n + 2]
     place = np.zeros(n, np.int64)
-    count = np.bincount(rank[:n], minlength=top)
-    count[0] = 0
+    if wanted is not None:
+        zero, one, two = (kind[wanted[kind]] for kind in (zero, one, two))
+    count = np.bincount(rank[np.r_[one, two]], minlength=top)
     smaller = np.cumsum(count) - count
     place[one], place[two] = smaller[rank[one]], smaller[rank[two]]
     _count_smaller(place, zero, short[zero], one, short[one], True)
@@ -297,7 +299,10 @@ def repeated_strings(text: np.ndarray, length: np.ndarray, owner: np.ndarray) ->
     spread[place] = np.cumsum(used)[text]
     strings = length - REPEAT_BYTES + 1
     start = np.repeat(begin, strings) + np.arange(strings.sum()) - np.repeat(np.cumsum(strings) - strings, strings)
-    order = start[np.argsort(suffix_ranks(spread, int(used.sum()) + 1, REPEAT_BYTES)[place[start]], kind="stable")]
+    wanted = np.zeros(len(spread), bool)
+    wanted[place[start]] = True
+    ranks = suffix_ranks(spread, int(used.sum()) + 1, REPEAT_BYTES, wanted)
+    order = start[np.argsort(ranks[place[start]], kind="stable")]
     padded = np.r_[text, np.zeros(8, np.uint8)]
     eight = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(padded, 8)).view("<u8")[:, 0]
     same = np.ones(len(order) - 1, bool)
