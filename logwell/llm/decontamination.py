@@ -16,10 +16,10 @@ from logwell.llm.licenses import words_of
 
 ITEMS_AT_ONCE = 2000
 HALF_PASSAGE = 16
-DIMENSIONS = 48
+DIMENSIONS = 64
 EXTRA_DIMENSIONS = 8
 COMMON_SHARE = 0.05
-MIN_COSINE = 0.55
+MIN_COSINE = 0.3
 SURE_SHARE = 0.8
 ANSWERED_SHARE = 0.6
 PARTS = 16
@@ -86,12 +86,13 @@ def _ids(value: pa.Scalar, kind: np.dtype) -> np.ndarray:
     return np.frombuffer(value.as_buffer(), kind)
 
 
-def latent_space(texts: DataFrame, kind: np.dtype, words: int, seed: int = 5) -> np.ndarray:
+def latent_space(texts: DataFrame, kind: np.dtype, words: int, seed: int = 5) -> tuple[np.ndarray, float]:
     """Word vectors in the leading singular directions of the TF-IDF passages of all texts.
 
     Three passes over the word numbers: passages per word, the product of the
     passage matrix with random directions and back, and the exact singular values
     within the space found. Words in over a twentieth of all passages weigh nothing.
+    Also returns the weight of a word that no item has.
     """
     def count(total, value):
         ids = _ids(value, kind)
@@ -128,7 +129,8 @@ def latent_space(texts: DataFrame, kind: np.dtype, words: int, seed: int = 5) ->
         total += sums.T @ sums
 
     _, turn = np.linalg.eigh(_sum_over_tasks(texts, (basis.shape[1],) * 2, spread))
-    return (weighted_basis @ turn[:, ::-1][:, :DIMENSIONS]).astype(np.float32)
+    vectors = (weighted_basis @ turn[:, ::-1][:, :DIMENSIONS]).astype(np.float32)
+    return vectors, float(weight[weight > 0].mean()) if weight.any() else 0.0
 
 
 def _query_vectors(items: list[Item], vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -144,16 +146,22 @@ def _query_vectors(items: list[Item], vectors: np.ndarray) -> tuple[np.ndarray,
     return np.array(rows, np.float32).reshape(-1, vectors.shape[1]), np.array(owner, int)
 
 
-def leaks_in_text(ids: np.ndarray, vectors: np.ndarray, items: list[Item], queries: np.ndarray,
+def leaks_in_text(ids: np.ndarray, vectors: np.ndarray, unknown_weight: float, items: list[Item], queries: np.ndarray,
                   owner: np.ndarray) -> dict[int, tuple[float, bool]]:
-    """Items found in one text: share of the item's words in order, and whether its answer is there."""
+    """Items found in one text: share of the item's words in order, and whether its answer is there.
+
+    A passage's length counts the words that no item has, so sharing one rare word
+    with an item is not enough.
+    """
     weighted = vectors.any(axis=1)
     at, half = _half_passages(ids, weighted)
     if not len(at) or not len(queries):
         return {}
     busy = np.unique(np.r_[half, np.maximum(half - 1, 0)])
     sums = _passage_sums(half, vectors[ids[at]], len(ids) // HALF_PASSAGE + 1)[busy]
-    length = np.linalg.norm(sums, axis=1, keepdims=True)
+    unknown = np.r_[np.add.reduceat(ids == 0, np.arange(0, len(ids), HALF_PASSAGE), dtype=np.int64), 0, 0]
+    unknown = (unknown[busy] + unknown[busy + 1])[:, None]
+    length = np.sqrt((sums ** 2).sum(axis=1, keepdims=True) + unknown * unknown_weight ** 2)
     near = (sums / np.maximum(length, 1e-9)).astype(np.float32) @ queries.T >= MIN_COSINE
     found: dict[int, tuple[float, bool]] = {}
     for passage, query in zip(*np.nonzero(near)):
@@ -163,6 +171,9 @@ def leaks_in_text(ids: np.ndarray, vectors: np.ndarray, items: list[Item], queri
             continue
         middle, reach = (busy[passage] + 1) * HALF_PASSAGE, len(item.words) + HALF_PASSAGE
         part = ids[max(0, middle - reach):middle + reach].tolist()
+        there = set(part)
+        if sum(w in there for w in item.words) < ANSWERED_SHARE * len(item.words):
+            continue
         share = common_subsequence(item.words, part) / len(item.words)
         answered = common_subsequence(item.answer, part) == len(item.answer)
         if share >= SURE_SHARE or answered and share >= ANSWERED_SHARE:
@@ -203,13 +214,14 @@ def _find_block(docs: DataFrame, rows: list) -> DataFrame:
 
     marked = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("mark"))
     texts = stored(marked.mapInArrow(number, "doc_id long, text_mark long, ids binary"), "word-numbers")
-    vectors = latent_space(texts, kind, len(vocabulary))
+    vectors, unknown_weight = latent_space(texts, kind, len(vocabulary))
     queries, owner = _query_vectors(items, vectors)
 
     def search(batches):
         for batch in batches:
             found = [(k, items[i].item_id, *hit) for k, ids in enumerate(batch["ids"])
-                     for i, hit in leaks_in_text(_ids(ids, kind), vectors, items, queries, owner).items()]
+                     for i, hit in leaks_in_text(
+                         _ids(ids, kind), vectors, unknown_weight, items, queries, owner).items()]
             if found:
                 k, item, share, answered = zip(*found)
                 yield pa.RecordBatch.from_arrays(
