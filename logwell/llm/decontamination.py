@@ -19,10 +19,11 @@ HALF_PASSAGE = 16
 DIMENSIONS = 64
 EXTRA_DIMENSIONS = 8
 COMMON_SHARE = 0.05
-MIN_COSINE = 0.3
+MIN_COSINE = 0.35
 SURE_SHARE = 0.8
 ANSWERED_SHARE = 0.6
 PARTS = 16
+SLICE_WORDS = HALF_PASSAGE << 13
 
 
 class Item:
@@ -48,27 +49,30 @@ def common_subsequence(a: list[int], b: list[int]) -> int:
     return len(a) - row.bit_count()
 
 
-def _half_passages(ids: np.ndarray, weighted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the weighted words of a text, and the half passage of each."""
-    at = np.flatnonzero(weighted[ids])
-    return at, at // HALF_PASSAGE
+def _slices(batch: pa.RecordBatch, kind: np.dtype):
+    """(word numbers, place of the first) of a batch in slices; neighbours share half a passage, so none is lost."""
+    ids = np.concatenate([np.frombuffer(i.as_buffer(), kind) for i in batch["ids"]] or [np.zeros(0, kind)])
+    for at in range(0, len(ids), SLICE_WORDS):
+        yield ids[at:at + SLICE_WORDS + HALF_PASSAGE], at
 
 
-def _passage_sums(half: np.ndarray, rows: np.ndarray, halves: int) -> np.ndarray:
-    """Sum of word vectors per passage of two neighbouring halves; ``half`` is in order."""
-    out = np.zeros((halves + 1, rows.shape[1]))
-    if len(half):
+def _passages(ids: np.ndarray, vectors: np.ndarray, weighted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of the weighted words, the half passage of each, and the sum of word vectors per passage of two halves."""
+    at = np.flatnonzero(weighted[ids])
+    half = at // HALF_PASSAGE
+    sums = np.zeros((len(ids) // HALF_PASSAGE + 2, vectors.shape[1]), np.float32)
+    if len(at):
         first = np.flatnonzero(np.r_[True, half[1:] != half[:-1]])
-        out[half[first]] = np.add.reduceat(rows, first, axis=0)
-    return out[:-1] + out[1:]
+        sums[half[first]] = np.add.reduceat(vectors[ids[at]], first, axis=0)
+    return at, half, sums[:-1] + sums[1:]
 
 
-def _sum_over_tasks(texts: DataFrame, shape: tuple[int, int], add) -> np.ndarray:
+def _sum_over_tasks(texts: DataFrame, kind: np.dtype, shape: tuple[int, int], add) -> np.ndarray:
     """Sum of one matrix per task; a fixed number of partial sums reaches the driver."""
     def partial(batches):
         total = np.zeros(shape)
         for batch in batches:
-            for ids in batch["ids"]:
+            for ids, _ in _slices(batch, kind):
                 add(total, ids)
         yield pa.RecordBatch.from_arrays(
             [pa.array([TaskContext.get().partitionId() % PARTS]), pa.array([total.tobytes()], pa.binary())], ["part", "data"])
@@ -77,60 +81,51 @@ def _sum_over_tasks(texts: DataFrame, shape: tuple[int, int], add) -> np.ndarray
         total = sum(np.frombuffer(d.as_buffer()) for d in table["data"])
         return pa.table({"data": pa.array([total.tobytes()], pa.binary())})
 
-    sums = texts.select("ids").mapInArrow(partial, "part int, data binary".replace("int,", "long,")).groupBy("part").applyInArrow(
-        merge, "data binary")
+    sums = texts.select("ids").mapInArrow(partial, "part long, data binary").groupBy("part").applyInArrow(merge, "data binary")
     return sum((np.frombuffer(r["data"]) for r in sums.toLocalIterator()), np.zeros(shape[0] * shape[1])).reshape(shape)
 
 
-def _ids(value: pa.Scalar, kind: np.dtype) -> np.ndarray:
-    return np.frombuffer(value.as_buffer(), kind)
-
-
-def latent_space(texts: DataFrame, kind: np.dtype, words: int, seed: int = 5) -> tuple[np.ndarray, float]:
+def latent_space(texts: DataFrame, kind: np.dtype, words: int, seed: int = 5) -> np.ndarray:
     """Word vectors in the leading singular directions of the TF-IDF passages of all texts.
 
     Three passes over the word numbers: passages per word, the product of the
     passage matrix with random directions and back, and the exact singular values
-    within the space found. Words in over a twentieth of all passages weigh nothing.
-    Also returns the weight of a word that no item has.
+    within the space found. Words in over a twentieth of all passages weigh
+    nothing. Row 0, for words that no item has, and the last row, for padding, are zero.
     """
-    def count(total, value):
-        ids = _ids(value, kind)
+    size = words + 2
+
+    def count(total, ids):
         half = np.arange(len(ids)) // HALF_PASSAGE
-        pairs = np.unique(half * (words + 1) + ids)
-        total[0] += np.bincount(pairs % (words + 1), minlength=words + 1)
-        total[0, 0] += half[-1] + 1 - (pairs % (words + 1) == 0).sum() if len(ids) else 0
+        total[0] += np.bincount(np.unique(half * size + ids) % size, minlength=size)
+        total[1, 0] += len(ids) / HALF_PASSAGE
 
-    seen = _sum_over_tasks(texts, (1, words + 1), count)[0]
-    passages = max(1.0, seen[0])
+    seen, passages = _sum_over_tasks(texts, kind, (2, size), count)
+    passages = max(1.0, passages[0])
     weight = np.log((1 + passages) / (1 + seen)).astype(np.float32)
-    weight[seen > max(3, COMMON_SHARE * passages)] = 0
-    weight[0] = 0
-    width = min(words + 1, DIMENSIONS + EXTRA_DIMENSIONS)
+    weight[(seen > max(3, COMMON_SHARE * passages)) | (seen == 0)] = 0
+    weight[[0, -1]] = 0
+    width = min(size, DIMENSIONS + EXTRA_DIMENSIONS)
+    directions = weight[:, None] * np.random.default_rng(seed).standard_normal((size, width)).astype(np.float32)
 
-    def project(ids, vectors):
-        at, half = _half_passages(ids, weight)
-        return at, half, _passage_sums(half, vectors[ids[at]], len(ids) // HALF_PASSAGE + 1)
-
-    directions = weight[:, None] * np.random.default_rng(seed).standard_normal((words + 1, width)).astype(np.float32)
-
-    def there_and_back(total, value):
-        ids = _ids(value, kind)
-        at, half, sums = project(ids, directions)
+    def there_and_back(total, ids):
+        at, half, sums = _passages(ids, directions, weight)
         if len(at):
-            rows = weight[ids[at], None] * (sums[half] + np.where(half[:, None] > 0, sums[half - 1], 0))
-            np.add.at(total, ids[at], rows)
+            order = np.argsort(ids[at], kind="stable")
+            word = ids[at[order]]
+            first = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
+            both = sums + np.r_[np.zeros((1, width), np.float32), sums[:-1]]  # a word lies in two passages
+            total[word[first]] += weight[word[first], None] * np.add.reduceat(both[half[order]], first, axis=0)
 
-    basis = np.linalg.qr(_sum_over_tasks(texts, (words + 1, width), there_and_back))[0]
+    basis = np.linalg.qr(_sum_over_tasks(texts, kind, (size, width), there_and_back))[0]
     weighted_basis = (weight[:, None] * basis).astype(np.float32)
 
-    def spread(total, value):
-        sums = project(_ids(value, kind), weighted_basis)[2]
+    def spread(total, ids):
+        sums = _passages(ids, weighted_basis, weight)[2]
         total += sums.T @ sums
 
-    _, turn = np.linalg.eigh(_sum_over_tasks(texts, (basis.shape[1],) * 2, spread))
-    vectors = (weighted_basis @ turn[:, ::-1][:, :DIMENSIONS]).astype(np.float32)
-    return vectors, float(weight[weight > 0].mean()) if weight.any() else 0.0
+    _, turn = np.linalg.eigh(_sum_over_tasks(texts, kind, (basis.shape[1],) * 2, spread))
+    return (weighted_basis @ turn[:, ::-1][:, :DIMENSIONS]).astype(np.float32)
 
 
 def _query_vectors(items: list[Item], vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -146,39 +141,33 @@ def _query_vectors(items: list[Item], vectors: np.ndarray) -> tuple[np.ndarray,
     return np.array(rows, np.float32).reshape(-1, vectors.shape[1]), np.array(owner, int)
 
 
-def leaks_in_text(ids: np.ndarray, vectors: np.ndarray, unknown_weight: float, items: list[Item], queries: np.ndarray,
-                  owner: np.ndarray) -> dict[int, tuple[float, bool]]:
-    """Items found in one text: share of the item's words in order, and whether its answer is there.
+def candidates(ids: np.ndarray, vectors: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(middle of the passage, query) for passages and queries with a cosine of ``MIN_COSINE`` or more.
 
-    A passage's length counts the words that no item has, so sharing one rare word
-    with an item is not enough.
+    A word that no item has adds to the length of a passage like an average item
+    word, so sharing one rare word with an item is not enough.
     """
     weighted = vectors.any(axis=1)
-    at, half = _half_passages(ids, weighted)
+    at, half, sums = _passages(ids, vectors, weighted)
     if not len(at) or not len(queries):
-        return {}
+        return np.zeros(0, int), np.zeros(0, int)
     busy = np.unique(np.r_[half, np.maximum(half - 1, 0)])
-    sums = _passage_sums(half, vectors[ids[at]], len(ids) // HALF_PASSAGE + 1)[busy]
-    unknown = np.r_[np.add.reduceat(ids == 0, np.arange(0, len(ids), HALF_PASSAGE), dtype=np.int64), 0, 0]
-    unknown = (unknown[busy] + unknown[busy + 1])[:, None]
-    length = np.sqrt((sums ** 2).sum(axis=1, keepdims=True) + unknown * unknown_weight ** 2)
-    near = (sums / np.maximum(length, 1e-9)).astype(np.float32) @ queries.T >= MIN_COSINE
-    found: dict[int, tuple[float, bool]] = {}
-    for passage, query in zip(*np.nonzero(near)):
-        k = owner[query]
-        item = items[k]
-        if found.get(k, (0, False))[0] == 1:
-            continue
-        middle, reach = (busy[passage] + 1) * HALF_PASSAGE, len(item.words) + HALF_PASSAGE
-        part = ids[max(0, middle - reach):middle + reach].tolist()
-        there = set(part)
-        if sum(w in there for w in item.words) < ANSWERED_SHARE * len(item.words):
-            continue
-        share = common_subsequence(item.words, part) / len(item.words)
-        answered = common_subsequence(item.answer, part) == len(item.answer)
-        if share >= SURE_SHARE or answered and share >= ANSWERED_SHARE:
-            found[k] = max(found.get(k, (0, False)), (share, answered))
-    return found
+    unknown = np.zeros(len(sums) + 1)
+    unknown[:-(-len(ids) // HALF_PASSAGE)] = np.add.reduceat(ids == 0, np.arange(0, len(ids), HALF_PASSAGE), dtype=np.int64)
+    average = (vectors[weighted] ** 2).sum(axis=1).mean()
+    length = np.sqrt((sums[busy] ** 2).sum(axis=1) + (unknown[busy] + unknown[busy + 1]) * average)
+    passage, query = np.nonzero(sums[busy] @ queries.T >= MIN_COSINE * length[:, None])
+    return (busy[passage] + 1) * HALF_PASSAGE, query
+
+
+def check_item(item: Item, part: list[int]) -> tuple[float, bool] | None:
+    """Share of the item's words that ``part`` has in order, and whether the answer is there; None if too little is."""
+    there = set(part)
+    if sum(w in there for w in item.words) < ANSWERED_SHARE * len(item.words):
+        return None
+    share = common_subsequence(item.words, part) / len(item.words)
+    answered = common_subsequence(item.answer, part) == len(item.answer)
+    return (share, answered) if share >= SURE_SHARE or answered and share >= ANSWERED_SHARE else None
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -204,29 +193,43 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def _find_block(docs: DataFrame, rows: list) -> DataFrame:
     vocabulary: dict[bytes, int] = {}
     items = [i for i in (Item(r["item_id"], r["text"], vocabulary) for r in rows) if i.words]
-    kind = np.dtype("<u2" if len(vocabulary) < 65536 else "<u4")
+    kind = np.dtype("<u2" if len(vocabulary) < 65534 else "<u4")
 
     def number(batches):
         for batch in batches:
-            ids = [np.fromiter((vocabulary.get(w, 0) for w in words_of(t.as_py())), kind).tobytes() for t in batch["text"]]
+            ids = []
+            for text in batch["text"]:
+                own = [vocabulary.get(w, 0) for w in words_of(text.as_py())]
+                own += [len(vocabulary) + 1] * (HALF_PASSAGE + -len(own) % HALF_PASSAGE)  # passages stay in one text
+                ids.append(np.array(own, kind).tobytes())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["mark"], pa.array(ids, pa.binary())],
                                              ["doc_id", "text_mark", "ids"])
 
     marked = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("mark"))
     texts = stored(marked.mapInArrow(number, "doc_id long, text_mark long, ids binary"), "word-numbers")
-    vectors, unknown_weight = latent_space(texts, kind, len(vocabulary))
+    vectors = latent_space(texts, kind, len(vocabulary))
     queries, owner = _query_vectors(items, vectors)
 
     def search(batches):
         for batch in batches:
-            found = [(k, items[i].item_id, *hit) for k, ids in enumerate(batch["ids"])
-                     for i, hit in leaks_in_text(
-                         _ids(ids, kind), vectors, unknown_weight, items, queries, owner).items()]
+            ends = np.cumsum([len(i.as_buffer()) // kind.itemsize for i in batch["ids"]])
+            found: dict[tuple[int, int], tuple[float, bool]] = {}
+            for ids, first in _slices(batch, kind):
+                middles, query = candidates(ids, vectors, queries)
+                for k, middle, i in zip(np.searchsorted(ends, middles + first - 1, "right").tolist(), (middles + first).tolist(),
+                                        owner[query].tolist()):
+                    if found.get((k, i), (0,))[0] < 1:
+                        own = np.frombuffer(batch["ids"][k].as_buffer(), kind)
+                        at, reach = middle - int(ends[k]) + len(own), len(items[i].words) + HALF_PASSAGE
+                        if hit := check_item(items[i], own[max(0, at - reach):at + reach].tolist()):
+                            found[k, i] = max(found.get((k, i), hit), hit)
             if found:
-                k, item, share, answered = zip(*found)
+                k, i = zip(*found)
+                share, answered = zip(*found.values())
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].take(pa.array(k)), batch["text_mark"].take(pa.array(k)), pa.array(item, pa.int64()),
-                     pa.array(share, pa.float64()), pa.array(answered)], ["doc_id", "text_mark", "item_id", "share", "answered"])
+                    [batch["doc_id"].take(pa.array(k)), batch["text_mark"].take(pa.array(k)),
+                     pa.array([items[x].item_id for x in i], pa.int64()), pa.array(share, pa.float64()), pa.array(answered)],
+                    ["doc_id", "text_mark", "item_id", "share", "answered"])
 
     return texts.mapInArrow(search, "doc_id long, text_mark long, item_id long, share double, answered boolean")
 
