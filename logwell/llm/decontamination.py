@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from logwell.llm.common import free_name, read_documents, stored
 from logwell.llm.licenses import words_of
 
-ITEMS_AT_ONCE = 2000
+ITEMS_AT_ONCE = 500
 HALF_PASSAGE = 16
-DIMENSIONS = 64
+DIMENSIONS = 88
 EXTRA_DIMENSIONS = 8
 COMMON_SHARE = 0.05
-MIN_COSINE = 0.35
+MIN_COSINE = 0.36
 SURE_SHARE = 0.8
 ANSWERED_SHARE = 0.6
 PARTS = 16
@@ -141,8 +141,20 @@ def _query_vectors(items: list[Item], vectors: np.ndarray) -> tuple[np.ndarray,
     return np.array(rows, np.float32).reshape(-1, vectors.shape[1]), np.array(owner, int)
 
 
-def candidates(ids: np.ndarray, vectors: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(middle of the passage, query) for passages and queries with a cosine of ``MIN_COSINE`` or more.
+def word_use(items: list[Item], size: int) -> np.ndarray:
+    """Whether item i uses word w, at [i * size + w]."""
+    uses = np.zeros((len(items), size), bool)
+    for k, item in enumerate(items):
+        uses[k, item.words] = True
+    return uses.ravel()
+
+
+def candidates(ids: np.ndarray, vectors: np.ndarray, queries: np.ndarray, owner: np.ndarray, uses: np.ndarray,
+               needed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(middle of the passage, item) for passages and items with a cosine of ``MIN_COSINE`` or more.
+
+    Of these, passages with fewer than ``needed`` words of the item cannot pass the
+    later check and are left out.
 
     A word that no item has adds to the length of a passage like an average item
     word, so sharing one rare word with an item is not enough.
@@ -156,8 +168,18 @@ def candidates(ids: np.ndarray, vectors: np.ndarray, queries: np.ndarray) -> tup
     unknown[:-(-len(ids) // HALF_PASSAGE)] = np.add.reduceat(ids == 0, np.arange(0, len(ids), HALF_PASSAGE), dtype=np.int64)
     average = (vectors[weighted] ** 2).sum(axis=1).mean()
     length = np.sqrt((sums[busy] ** 2).sum(axis=1) + (unknown[busy] + unknown[busy + 1]) * average)
-    passage, query = np.nonzero(sums[busy] @ queries.T >= MIN_COSINE * length[:, None])
-    return (busy[passage] + 1) * HALF_PASSAGE, query
+    passage, query = np.nonzero(sums[busy] @ queries.T >= np.float32(MIN_COSINE) * length[:, None].astype(np.float32))
+    passage, item = busy[passage], owner[query]
+    padded = np.r_[ids, np.zeros(2 * HALF_PASSAGE, ids.dtype)]
+    enough = np.zeros(len(item), bool)
+    for k in range(0, len(item), 1 << 16):
+        part = slice(k, k + (1 << 16))
+        shared = np.zeros(len(item[part]), np.int16)
+        at, row = passage[part] * HALF_PASSAGE, item[part] * len(vectors)
+        for word in range(2 * HALF_PASSAGE):
+            shared += uses[row + padded[at + word]]
+        enough[part] = shared >= needed[item[part]]
+    return (passage[enough] + 1) * HALF_PASSAGE, item[enough]
 
 
 def check_item(item: Item, part: list[int]) -> tuple[float, bool] | None:
@@ -210,14 +232,18 @@ def _find_block(docs: DataFrame, rows: list) -> DataFrame:
     vectors = latent_space(texts, kind, len(vocabulary))
     queries, owner = _query_vectors(items, vectors)
 
+    # A passage that starts at most half a half before or behind the item holds this many of its words at least.
+    needed = np.array([ANSWERED_SHARE * min(len(i.words), 3 * HALF_PASSAGE // 2) for i in items])
+
     def search(batches):
+        uses = word_use(items, len(vectors))
         for batch in batches:
             ends = np.cumsum([len(i.as_buffer()) // kind.itemsize for i in batch["ids"]])
             found: dict[tuple[int, int], tuple[float, bool]] = {}
             for ids, first in _slices(batch, kind):
-                middles, query = candidates(ids, vectors, queries)
+                middles, item = candidates(ids, vectors, queries, owner, uses, needed)
                 for k, middle, i in zip(np.searchsorted(ends, middles + first - 1, "right").tolist(), (middles + first).tolist(),
-                                        owner[query].tolist()):
+                                        item.tolist()):
                     if found.get((k, i), (0,))[0] < 1:
                         own = np.frombuffer(batch["ids"][k].as_buffer(), kind)
                         at, reach = middle - int(ends[k]) + len(own), len(items[i].words) + HALF_PASSAGE

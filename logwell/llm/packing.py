@@ -19,7 +19,7 @@ SEQUENCE_TOKENS = 2048
 OPEN_WINDOWS = 64
 END_ID = 1
 PIECES = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "window", "offset", "ids", "left_open"]
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 700_000
 ENCODED_AT_ONCE = 4_000_000
 
 _tokenizers: dict[str, WordEncoder] = {}

@@ -27,7 +27,7 @@ ANCHOR_BYTES = 16
 BLOCK_BYTES = 8 << 20
 RANGE_BYTES = 16 << 20
 SLICE = 1 << 17
-SORTED_AT_ONCE = 1 << 21
+SORTED_AT_ONCE = 1 << 20
 NO_RUNS = bytes(4)
 RUN_BYTES = 2 * REPEAT_BYTES - ANCHOR_BYTES
 
@@ -371,8 +371,10 @@ def _cut(batches):
         text, ends, ids = _open(row)
         spans = [np.frombuffer(zstandard.decompress(d), "<i8").reshape(2, -1) for d in row["spans"].as_py() or ()]
         first, upto = np.concatenate(spans, axis=1) if spans else np.zeros((2, 0), np.int64)
-        covered = np.bincount(first, minlength=len(text) + 1) - np.bincount(upto, minlength=len(text) + 1)
-        gone = np.cumsum(covered[:-1]) > 0
+        covered = np.zeros(len(text) + 1, np.int32)
+        np.add.at(covered, first, 1)
+        np.add.at(covered, upto, -1)
+        gone = np.cumsum(covered[:-1], dtype=np.int32) > 0
         out = []
         for begin, end in zip(np.r_[0, ends[:-1]].tolist(), ends.tolist()):
             own = gone[begin:end]

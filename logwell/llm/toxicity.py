@@ -17,7 +17,7 @@ REJECT_FROM = 0.7
 TRAINING_ROWS = 10_000
 STEM_LETTERS = (4, 5, 6, 7, 8)
 FUZZY_LETTERS = 5
-CACHED_WORDS = 500_000
+CACHED_WORDS = 150_000
 WORD = re.compile(r"[^\W\d_]+")
 QUOTED_WEIGHT = 0.25
 CONTEXT_WORDS = 6
