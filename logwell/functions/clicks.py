@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from logwell.functions.text import split_tokens
 
 # Exactly ``yyyy-MM-dd HH:mm:ss`` with ASCII digits.
-LOG_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+LOG_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # An optional sign and digits; the 32-bit range is checked by the cast.
-SIGNED_DIGITS_PATTERN = r"^[+-]?[0-9]+$"
+SIGNED_DIGITS_PATTERN = r"^[+-]?[0-9]+\z"
 # Third '/'-piece of a course path: signed digits, a dot, then dot-free text.
-COURSE_PIECE_PATTERN = r"^([+-]?[0-9]+)[.][^.]*$"
+COURSE_PIECE_PATTERN = r"^([+-]?[0-9]+)[.][^.]*\z"
 # Course pages are the paths that start with this prefix (case matters).
 COURSE_PATH_PREFIX = "/class"
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logwell.functions.clicks import referer_host
+from logwell.functions.clicks import COURSE_PATH_PREFIX, referer_host
 from logwell.functions.time import floor_time, seconds_between, utc_date, whole_seconds_between
 from logwell.operators.clicks import (
     PARSED_COLUMNS,
@@ -34,10 +34,16 @@ KEY_FIELDS = ("course_id",)
 
 
 def parsed_access_log(
-    spark: SparkSession, tables_dir: str, *keep: str, fields: tuple[str, ...] = KEY_FIELDS, keep_line: bool = False
+    spark: SparkSession, tables_dir: str, *keep: str, fields: tuple[str, ...] = KEY_FIELDS, keep_line: bool = False,
+    containing: str = "",
 ) -> DataFrame:
-    """The access-log messages parsed into click ``fields``, keeping message columns ``keep``."""
+    """The access-log messages parsed into click ``fields``, keeping message columns ``keep``.
+
+    Only lines with the text ``containing`` are parsed.
+    """
     messages = read_table(spark, tables_dir, "access_messages", *keep, "value")
+    if containing:
+        messages = messages.where(F.contains("value", F.lit(containing.encode())))
     return parse_click_log(decode_lines(messages).drop("value"), fields=fields, keep_line=keep_line)
 
 
@@ -45,7 +51,8 @@ def counted_clicks(
     spark: SparkSession, tables_dir: str, *keep: str, fields: tuple[str, ...] = KEY_FIELDS, keep_line: bool = False
 ) -> DataFrame:
     """Counted course clicks with their ``day_course`` key."""
-    return course_clicks(parsed_access_log(spark, tables_dir, *keep, fields=fields, keep_line=keep_line))
+    lines = parsed_access_log(spark, tables_dir, *keep, fields=fields, keep_line=keep_line, containing=COURSE_PATH_PREFIX)
+    return course_clicks(lines)
 
 
 # --- flagship -------------------------------------------------------------

@@ -19,7 +19,7 @@ from logwell.plans.clicks import PARSED_ACCESS_LOG_CTE, counted_clicks
 from logwell.sources.tables import read_table
 
 # Row keys of daily course counters: eight date digits, '_', an optional minus and digits.
-DAY_COURSE_KEY_PATTERN = r"^[0-9]{8}_-?[0-9]+$"
+DAY_COURSE_KEY_PATTERN = r"^[0-9]{8}_-?[0-9]+\z"
 
 
 def _cells(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:

@@ -26,6 +26,8 @@ def build_session(master: str = "local[*]", app_name: str = "logwell", **conf: s
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Sketches and quantiles stay hashed for as many groups as a task meets.
+        "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # Checkpoint files of merged batches are removed once nothing references them.

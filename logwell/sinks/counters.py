@@ -25,7 +25,8 @@ CELL_COLUMNS = [*CELL_KEY, "value", "version"]
 
 
 def _with_day(cells: DataFrame) -> DataFrame:
-    return cells.withColumn("day", F.substring("row_key", 1, 8))
+    # An empty key needs a folder name of its own: an empty partition value would be read back as null.
+    return cells.withColumn("day", F.when(F.col("row_key") == "", "none").otherwise(F.substring("row_key", 1, 8)))
 
 
 def upsert_cell_table(writes: DataFrame, path: str) -> None:
@@ -60,10 +61,18 @@ def increment_writes(cells: DataFrame, deltas: DataFrame, version: int, key_col:
 
 
 def increment_counters(cells_path: str, deltas: DataFrame, version: int) -> None:
-    """Add ``deltas`` to the counters stored in the cell table at ``cells_path`` as a batch of ``version``."""
+    """Add ``deltas`` to the counters stored in the cell table at ``cells_path`` as a batch of ``version``.
+
+    Versions are microseconds and must be the same when a batch runs again. A key
+    with a newer write would keep its old value, so that is refused.
+    """
     spark = deltas.sparkSession
     use_checkpoint_root(spark)
     cells = spark.read.parquet(cells_path)
+    newer = cells.where(
+        (F.col("version") > int(version)) & (F.col("family") == COUNTER_FAMILY) & (F.col("qualifier") == COUNTER_QUALIFIER))
+    if not newer.join(deltas.select(F.col("day_course").alias("row_key")), "row_key", "left_semi").isEmpty():
+        raise ValueError(f"version {version} is older than stored writes of the same counters")
     upsert_cell_table(increment_writes(cells, deltas, version).checkpoint(eager=True), cells_path)
 
 

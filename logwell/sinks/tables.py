@@ -7,8 +7,9 @@ Two layouts make a micro-batch job exact across failures and restarts:
   readers sum over all batch folders.
 * **partition merges**: a table partitioned by a column (a day, usually) is
   updated by re-writing only the partitions a batch touches, each merged with
-  its old rows. The merged rows are checkpointed into the shared checkpoint
-  folder before the overwrite, so the write never reads the files it replaces.
+  its old rows. The merged rows are first written beside the table and marked
+  as pending. Should the job stop while it replaces partitions, the next merge
+  finds the mark and replaces them again, so no rows are lost.
 """
 
 from __future__ import annotations
@@ -20,8 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
-from logwell.session import use_checkpoint_root
-
 BATCH_COL = "batch_id"
 
 
@@ -82,20 +81,40 @@ def merge_partitions(
     ``merge(old_rows, updates)`` returns the new rows of the touched partitions
     (``old_rows`` is None for a new table). Old rows are read only from the
     touched partitions (a semi join on the partition column, which the scan
-    prunes), and the result is checkpointed before the dynamic overwrite.
+    prunes), and the result is staged before the dynamic overwrite.
     """
     spark = updates.sparkSession
-    use_checkpoint_root(spark)
+    finish_merge(spark, path, partition_col)
     old = read_partitioned(spark, path, partition_col, updates.schema[partition_col].dataType)
-    if old is not None:
-        old = old.join(updates.select(partition_col).distinct(), partition_col, "left_semi")
-    merged = merge(old, updates).checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+    updates = updates.persist()
+    try:
+        if old is not None:
+            old = old.join(updates.select(partition_col).distinct(), partition_col, "left_semi")
+        merge(old, updates).write.mode("overwrite").parquet(_staged(path, "rows"))
+    finally:
+        updates.unpersist()
+    _mark(spark, path, "pending")
+    finish_merge(spark, path, partition_col)
+
+
+def _staged(path: str, part: str) -> str:
+    return f"{path.rstrip('/')}_staged/{part}"
+
+
+def _mark(spark: SparkSession, path: str, state: str) -> None:
+    spark.createDataFrame([(state,)], "value STRING").coalesce(1).write.mode("overwrite").text(_staged(path, "state"))
+
+
+def finish_merge(spark: SparkSession, path: str, partition_col: str) -> None:
+    """Put the staged rows of a merge in place, if one is pending; doing so twice changes nothing."""
+    try:
+        state = spark.read.text(_staged(path, "state")).first()
+    except AnalysisException:
+        return
+    if state and state[0] == "pending":
+        rows = spark.read.parquet(_staged(path, "rows"))
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
+        _mark(spark, path, "done")
 
 
 def upsert_latest(updates: DataFrame, path: str, partition_col: str, keys: list[str]) -> None:

@@ -75,7 +75,6 @@ def kafka_options(
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": topics if isinstance(topics, str) else ",".join(topics),
         "startingOffsets": starting_offsets,
-        "failOnDataLoss": "false",
     }
     if group_id:
         opts["kafka.group.id"] = group_id

@@ -27,7 +27,7 @@ from logwell.operators.clicks import (
 )
 from logwell.plans.messages import MESSAGE_ID
 from logwell.sinks.external import kafka_writer_options
-from logwell.sinks.tables import merge_partitions, read_batches, upsert_latest, write_batch
+from logwell.sinks.tables import merge_partitions, read_batches, table_exists, upsert_latest, write_batch
 from logwell.streaming.runs import current_run_dir, run_dir, start_batches
 
 REJECT_COLUMNS = ["topic", "kafka_partition", "kafka_offset", "msg_time", "line", "error"]
@@ -159,50 +159,55 @@ def click_deltas(spark: SparkSession, root: str) -> DataFrame:
     return read_batches(spark, f"{current_run_dir(spark, root)}/deltas")
 
 
-def landed_stream(messages: DataFrame, dedupe_within: str = "2 days") -> DataFrame:
-    """Landed rows of a message stream, repeated deliveries removed with bounded state.
+def unseen_messages(batch: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """The messages of a batch, each once, without those that other batches below ``path`` hold.
 
-    Copies of a message are identical, including the broker time, so keeping
-    message ids for ``dedupe_within`` of broker time drops every copy that
-    arrives within that span; older ids leave the state.
+    Looks only at the broker dates of the batch, however old they are. The batch's
+    own earlier output does not count, so a batch that runs again gives the same rows.
     """
-    return (
-        messages.withWatermark("msg_time", dedupe_within)
-        .dropDuplicatesWithinWatermark(MESSAGE_ID)
-        .select(*MESSAGE_ID, "msg_time", utc_date("msg_time").alias("msg_date"), decode_utf8("value").alias("line"))
-    )
+    unique = batch.dropDuplicates(MESSAGE_ID).withColumn("msg_date", utc_date("msg_time"))
+    if not table_exists(batch.sparkSession, path):
+        return unique
+    landed = read_batches(batch.sparkSession, path).where(F.col("batch_id") != batch_id)
+    landed = landed.join(unique.select("msg_date").distinct(), "msg_date", "left_semi")
+    return unique.join(landed.select(*MESSAGE_ID), MESSAGE_ID, "left_anti")
 
 
-def landing_job(
-    messages: DataFrame, path: str, checkpoint: str, *, dedupe_within: str = "2 days", available_now: bool = False
-) -> StreamingQuery:
-    """Land messages into a Parquet table partitioned by ``msg_date``.
+def landing_job(messages: DataFrame, path: str, checkpoint: str, *, available_now: bool = False) -> StreamingQuery:
+    """Land every message once, late ones too, in a folder per batch partitioned by ``msg_date``.
 
-    The file sink commits each batch's files in its log, so a restart from the
-    checkpoint neither loses nor repeats rows. The table is the run folder of
-    the checkpoint under ``path`` (see :func:`landed_table`).
+    A restart from the checkpoint neither loses nor repeats rows. The table is the
+    run folder of the checkpoint under ``path`` (see :func:`landed_table`).
     """
     target = run_dir(messages.sparkSession, path, checkpoint)
-    writer = (
-        landed_stream(messages, dedupe_within).writeStream.format("parquet")
-        .option("path", target).option("checkpointLocation", checkpoint).partitionBy("msg_date")
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        rows = unseen_messages(batch, target, batch_id).select(
+            *MESSAGE_ID, "msg_time", "msg_date", decode_utf8("value").alias("line"))
+        rows.write.mode("overwrite").partitionBy("msg_date").parquet(f"{target}/batch_id={int(batch_id)}")
+
+    return start_batches(messages, run, checkpoint, available_now=available_now)
 
 
 def dedup_click_counter_job(
-    messages: DataFrame, root: str, checkpoint: str, *, dedupe_within: str = "2 days", available_now: bool = False
+    messages: DataFrame, root: str, checkpoint: str, *, available_now: bool = False
 ) -> StreamingQuery:
-    """Click counter deltas counting each message id once, written per batch under ``root/deltas``."""
-    unique = messages.withWatermark("msg_time", dedupe_within).dropDuplicatesWithinWatermark(MESSAGE_ID)
+    """Click counter deltas counting each message id once, written per batch under ``root/deltas``.
+
+    The ids counted so far are kept under ``root/seen``.
+    """
     target = run_dir(messages.sparkSession, root, checkpoint)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        write_batch(count_by_day_course(course_clicks(parse_messages(batch))), f"{target}/deltas", batch_id)
+        fresh = unseen_messages(batch, f"{target}/seen", batch_id).persist()
+        try:
+            write_batch(count_by_day_course(course_clicks(parse_messages(fresh))), f"{target}/deltas", batch_id)
+            fresh.select(*MESSAGE_ID, "msg_date").write.mode("overwrite").partitionBy("msg_date").parquet(
+                f"{target}/seen/batch_id={int(batch_id)}")
+        finally:
+            fresh.unpersist()
 
-    return start_batches(unique, run, checkpoint, available_now=available_now)
+    return start_batches(messages, run, checkpoint, available_now=available_now)
 
 
 def windowed_click_job(
@@ -255,7 +260,7 @@ def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def landed_table(spark: SparkSession, path: str) -> DataFrame:
     """The landed messages of the current run under ``path``."""
-    return spark.read.parquet(current_run_dir(spark, path))
+    return spark.read.parquet(current_run_dir(spark, path)).drop("batch_id")
 
 
 def batch_metrics(spark: SparkSession, root: str) -> DataFrame:

@@ -25,20 +25,26 @@ def has_checkpoint(spark: SparkSession, checkpoint: str) -> bool:
 
 
 def current_run(spark: SparkSession, root: str, checkpoint: str) -> str:
-    """The run id of the outputs under ``root``.
+    """The run id of the outputs that ``checkpoint`` writes under ``root``.
 
-    A start without a checkpoint begins a new run (a new id, recorded under
-    ``root``); a restart from the checkpoint continues the recorded run. Outputs
-    of earlier runs are left in place and are no longer current.
+    The id is kept in the checkpoint folder. A start without a checkpoint begins a
+    new run; a restart continues the run of its own checkpoint, whichever other
+    runs have started since. The run started last is the current one for readers.
     """
-    marker = f"{root.rstrip('/')}/current_run"
-    if has_checkpoint(spark, checkpoint) and path_exists(spark, marker):
-        return spark.read.text(marker).first()[0]
-    run = uuid.uuid4().hex
-    spark.createDataFrame([(run,)], "value STRING").coalesce(1).write.mode("overwrite").text(marker)
+    own, marker = f"{checkpoint.rstrip('/')}/run", f"{root.rstrip('/')}/current_run"
+    run = spark.read.text(own).first()[0] if has_checkpoint(spark, checkpoint) and path_exists(spark, own) else None
+    if run is None:
+        run = uuid.uuid4().hex
+        _write_line(spark, run, own)
+    if not path_exists(spark, marker) or spark.read.text(marker).first()[0] != run:
+        _write_line(spark, run, marker)
     return run
 
 
+def _write_line(spark: SparkSession, line: str, path: str) -> None:
+    spark.createDataFrame([(line,)], "value STRING").coalesce(1).write.mode("overwrite").text(path)
+
+
 def run_dir(spark: SparkSession, root: str, checkpoint: str) -> str:
     """The output folder of the run that ``checkpoint`` belongs to, under ``root``.
 

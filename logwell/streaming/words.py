@@ -335,15 +335,18 @@ def report_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def sliding_counts_stream(
     lines: DataFrame, *, time_col: str = "received_at", length: str = "10 seconds", slide: str = "4 seconds",
-    offset: str = "2 seconds", watermark: str = "30 seconds",
+    offset: str = "2 seconds", watermark: str | None = None,
 ) -> DataFrame:
     """True word counts per sliding window of ``time_col`` as a stateful streaming aggregate.
 
     Windows are ``[end - length, end)`` with ends on multiples of ``slide``
-    (``offset`` shifts the starts so the ends align). The watermark bounds the
-    state: windows older than it are final and dropped from the state.
+    (``offset`` shifts the starts so the ends align). Late lines count in their
+    windows whenever they come. A ``watermark`` bounds the state, at the price that
+    lines later than it are dropped.
     """
-    windows = sliding_windows(lines.withWatermark(time_col, watermark), time_col, length, slide, offset)
+    if watermark:
+        lines = lines.withWatermark(time_col, watermark)
+    windows = sliding_windows(lines, time_col, length, slide, offset)
     tokens = explode_tokens(windows, ["window"])
     return tokens.groupBy("window", "word").agg(F.count(F.lit(1)).alias("total")).select(
         F.col("window.end").alias("window_end"), "word", "total"

@@ -118,3 +118,9 @@ def test_time_buckets_ignore_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert row.h == (1_700_000_123_456_789 // 3_600_000_000) * 3_600_000_000
     assert str(row.d) == "2023-11-14"
+
+
+def test_a_status_with_a_line_break_is_not_a_number(spark):
+    from logwell.functions.clicks import strict_int
+    df = spark.createDataFrame([("200",), ("200\r",), ("200\n",)], "s string")
+    assert [r[0] for r in df.select(strict_int("s")).collect()] == [200, None, None]

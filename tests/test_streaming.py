@@ -81,7 +81,7 @@ def test_landing_keeps_one_row_per_message_across_restart(spark, scratch):
     stage_files(src, parts[:1])
     job = lambda: sclicks.landing_job(
         file_stream(spark, src, "access_messages", max_files_per_trigger=1), out, cp,
-        dedupe_within="3 days", available_now=True,
+        available_now=True,
     )
     job().awaitTermination()
     # The second file also repeats the first one's messages (a replayed delivery).
@@ -95,6 +95,52 @@ def test_landing_keeps_one_row_per_message_across_restart(spark, scratch):
     )
 
 
+def test_landing_keeps_late_messages(spark, scratch):
+    src, out = f"{scratch}/src", f"{scratch}/landed"
+    parts = split_table(f"{tables_dir(SF)}/access_messages.parquet", 3, "msg_time")
+    stage_files(src, parts[::-1])  # the oldest messages come last
+    sclicks.landing_job(
+        file_stream(spark, src, "access_messages", max_files_per_trigger=1), out, f"{scratch}/cp", available_now=True,
+    ).awaitTermination()
+    from logwell.plans.messages import landed_messages
+    assert sclicks.landed_table(spark, out).count() == landed_messages(
+        read_table(spark, tables_dir(SF), "access_messages")).count()
+
+
+def test_a_restart_continues_the_run_of_its_own_checkpoint(spark, scratch):
+    from logwell.streaming.runs import run_dir
+    parts = split_table(f"{tables_dir(SF)}/access_messages.parquet", 2, "msg_time")
+    stage_files(f"{scratch}/src", parts[:1])
+
+    def start(cp):
+        sclicks.click_counter_job(file_stream(spark, f"{scratch}/src", "access_messages"), f"{scratch}/out",
+                                  f"{scratch}/{cp}", available_now=True).awaitTermination()
+        return run_dir(spark, f"{scratch}/out", f"{scratch}/{cp}")
+
+    first, second = start("a"), start("b")
+    before = {r.day_course: r.click_count for r in spark.read.parquet(f"{second}/totals").collect()}
+    stage_files(f"{scratch}/src", parts[1:], start_index=1)
+    assert start("a") == first != second
+    assert {r.day_course: r.click_count for r in spark.read.parquet(f"{second}/totals").collect()} == before
+
+
+def test_a_merge_that_stopped_half_way_is_finished(spark, scratch):
+    import shutil
+
+    from logwell.sinks import tables
+    path = f"{scratch}/table"
+    add = lambda rows: sclicks.fold_into_totals(
+        spark.createDataFrame(rows, "day_course string, click_count long"), path, len(rows))
+    add([("20260301_1", 5)])
+    add([("20260301_1", 2), ("20260302_1", 1)])
+    # As if the job had stopped after the old day folder went and before the new one came.
+    tables._mark(spark, path, "pending")
+    shutil.rmtree(f"{path}/day=20260301")
+    add([("20260302_1", 1), ("20260302_2", 1), ("20260302_3", 1)])
+    assert {r.day_course: r.click_count for r in spark.read.parquet(path).collect()} == {
+        "20260301_1": 7, "20260302_1": 2, "20260302_2": 1, "20260302_3": 1}
+
+
 def test_windowed_click_jobs_match_tables(spark, scratch):
     src = f"{scratch}/src"
     stage_files(src, split_table(f"{tables_dir(SF)}/access_messages.parquet", 2, "msg_time"))
@@ -246,7 +292,7 @@ def test_replay_counts_dedup_and_update_jobs_match_tables(spark, scratch):
 
     sclicks.dedup_click_counter_job(
         file_stream(spark, src_a, "access_messages", max_files_per_trigger=1), f"{scratch}/dd", f"{scratch}/cp-dd",
-        dedupe_within="3 days", available_now=True,
+        available_now=True,
     ).awaitTermination()
     from logwell.sinks.tables import sum_batches
     got = sum_batches(spark, current_run_dir(spark, f"{scratch}/dd") + "/deltas", ["day_course"], ["click_count"])
