@@ -4,11 +4,24 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+_kept: dict[Any, Any] = {}
+
+
+def kept_in_worker(key: Any, make: Callable[[], Any]) -> Any:
+    """What ``make`` returns, kept between the tasks of a worker process until another key needs the memory."""
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make()
+    return _kept[key]
+
+
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
 

@@ -13,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwell.llm.common import read_documents, stored
+from logwell.llm.common import kept_in_worker, read_documents, stored
 
 SEQUENCE_TOKENS = 2048
 OPEN_WINDOWS = 64
@@ -22,9 +22,6 @@ PIECES = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "window", "off
 CACHED_WORDS = 700_000
 ENCODED_AT_ONCE = 4_000_000
 
-_tokenizers: dict[str, WordEncoder] = {}
-
-
 class WordEncoder:
     """Token ids of words, each encoded once, for a tokenizer that drops white space and marks word ends."""
 
@@ -80,9 +77,7 @@ def encode_words(texts: list[str | None], path: str) -> list[bytes]:
     between blanks then has ids of its own, and repeated words are encoded once per
     worker process.
     """
-    if path not in _tokenizers:
-        _tokenizers[path] = WordEncoder(path)
-    return _tokenizers[path].encode(texts)
+    return kept_in_worker(("words", path), lambda: WordEncoder(path)).encode(texts)
 
 
 class OpenWindows:

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from functools import lru_cache
 from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwell.llm.common import read_documents, stored, whole_text
+from logwell.llm.common import kept_in_worker, read_documents, stored, whole_text
 
 REJECT_FROM = 0.7
 TRAINING_ROWS = 10_000
@@ -132,16 +131,11 @@ class ToxicityScorer:
         return 1 - clean
 
 
-@lru_cache(2)
-def _scorer(lexicon: Lexicon) -> ToxicityScorer:
-    return ToxicityScorer(lexicon)
-
-
 def toxicity_column(text: str, lexicon: Lexicon):
     """The toxicity score of a text column: a double from 0 to 1, 0 for null and empty texts."""
     @F.pandas_udf("double")
     def column(texts: pd.Series) -> pd.Series:
-        scorer = _scorer(lexicon)
+        scorer = kept_in_worker(lexicon, lambda: ToxicityScorer(lexicon))
         return pd.Series([scorer.score(t) for t in texts], dtype="float64")
 
     return column(F.col(text))
