@@ -9,6 +9,7 @@ from bisect import bisect_left, insort
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +20,8 @@ SEQUENCE_TOKENS = 2048
 OPEN_WINDOWS = 64
 END_ID = 1
 PIECES = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "window", "offset", "ids", "left_open"]
-CACHED_WORDS = 700_000
-ENCODED_AT_ONCE = 4_000_000
+CACHED_WORDS = 500_000
+ENCODED_AT_ONCE = 2_000_000
 
 class WordEncoder:
     """Token ids of words, each encoded once, for a tokenizer that drops white space and marks word ends."""
@@ -116,17 +117,18 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_
     def pack(batches):
         windows = OpenWindows(TaskContext.get().partitionId() << 33, length, open_windows)
         for batch in batches:
-            texts = batch["text"].to_pylist()
-            groups = np.cumsum([len(t or "") for t in texts]) // ENCODED_AT_ONCE
-            for group in np.unique(groups):
-                rows, at = [], np.flatnonzero(groups == group).tolist()
-                for k, coded in zip(at, encode_words([texts[i] for i in at], tokenizer_path)):
+            size = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy().astype(np.int64))
+            for at in np.split(np.arange(batch.num_rows), np.flatnonzero(np.diff(size // ENCODED_AT_ONCE)) + 1):
+                rows, texts = [], batch["text"].slice(at[0], len(at)).to_pylist() if len(at) else []
+                for k, coded in zip(at.tolist(), encode_words(texts, tokenizer_path)):
                     coded += END_ID.to_bytes(4, "little")
                     total = len(coded) // 4
                     for start in range(0, total, length):
                         piece = coded[4 * start:4 * (start + length)]
                         rows.append((k, start, len(piece) // 4, zlib.crc32(piece), total,
                                      *windows.place(len(piece) // 4), piece))
+                if not rows:
+                    continue
                 k, *columns = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].take(pa.array(k)), *map(pa.array, columns[:-1]), pa.array(columns[-1], pa.binary()),
