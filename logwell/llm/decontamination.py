@@ -16,7 +16,7 @@ from logwell.llm.licenses import words_of
 
 ITEMS_AT_ONCE = 500
 HALF_PASSAGE = 16
-DIMENSIONS = 88
+DIMENSIONS = 64
 EXTRA_DIMENSIONS = 8
 COMMON_SHARE = 0.05
 MIN_COSINE = 0.36

@@ -20,18 +20,19 @@ SEQUENCE_TOKENS = 2048
 OPEN_WINDOWS = 64
 END_ID = 1
 PIECES = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "window", "offset", "ids", "left_open"]
-CACHED_WORDS = 500_000
-ENCODED_AT_ONCE = 2_000_000
+CACHED_WORDS = 1_000_000
+ENCODED_AT_ONCE = 4_000_000
 
 class WordEncoder:
     """Token ids of words, each encoded once, for a tokenizer that drops white space and marks word ends."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, cached_words: int):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        self.cached_words = cached_words
         suffix = self.tokenizer.model.end_of_word_suffix or "\0"
         self.is_end = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.is_end[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
@@ -60,7 +61,7 @@ class WordEncoder:
             self.known[word] = self.known[stem] + self.known[word[-1]]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        if len(self.known) > CACHED_WORDS:
+        if len(self.known) > self.cached_words:
             self.known.clear()
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
         new: set[str] = set()
@@ -71,14 +72,14 @@ class WordEncoder:
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
-def encode_words(texts: list[str | None], path: str) -> list[bytes]:
+def encode_words(texts: list[str | None], path: str, cached_words: int = CACHED_WORDS) -> list[bytes]:
     """Token ids of each text as little-endian unsigned 32-bit values.
 
     Only for tokenizers that drop white space and never join across it: each word
     between blanks then has ids of its own, and repeated words are encoded once per
     worker process.
     """
-    return kept_in_worker(("words", path), lambda: WordEncoder(path)).encode(texts)
+    return kept_in_worker(("words", path, cached_words), lambda: WordEncoder(path, cached_words)).encode(texts)
 
 
 class OpenWindows:
@@ -104,7 +105,7 @@ class OpenWindows:
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_TOKENS,
-                   open_windows: int = OPEN_WINDOWS) -> DataFrame:
+                   open_windows: int = OPEN_WINDOWS, cached_words: int = CACHED_WORDS) -> DataFrame:
     """One row per piece: doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset, ids.
 
     A document is its token ids and an end id. It is cut into full sequences and a
@@ -113,6 +114,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_
     leaves open is merged the same way across partitions, whole windows at a time.
     Null and empty texts are one end id. Repeated rows are packed each on its own,
     null ids too; other columns are not read; an empty table gives an empty result.
+    ``cached_words`` bounds the encoded words a worker remembers: fewer take less
+    memory and more time, with the same result.
     """
     def pack(batches):
         windows = OpenWindows(TaskContext.get().partitionId() << 33, length, open_windows)
@@ -120,7 +123,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_
             size = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy().astype(np.int64))
             for at in np.split(np.arange(batch.num_rows), np.flatnonzero(np.diff(size // ENCODED_AT_ONCE)) + 1):
                 rows, texts = [], batch["text"].slice(at[0], len(at)).to_pylist() if len(at) else []
-                for k, coded in zip(at.tolist(), encode_words(texts, tokenizer_path)):
+                for k, coded in zip(at.tolist(), encode_words(texts, tokenizer_path, cached_words)):
                     coded += END_ID.to_bytes(4, "little")
                     total = len(coded) // 4
                     for start in range(0, total, length):
