@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logwell.operators.counters import (
@@ -15,7 +15,9 @@ from logwell.operators.counters import (
     recent_versions,
     row_exists,
 )
-from logwell.plans.clicks import PARSED_ACCESS_LOG_CTE, counted_clicks
+from logwell.plans.clicks import PARSED_ACCESS_LOG_CTE, counted_clicks, course_click_deltas_per_batch
+from logwell.plans.duckdb_sql import floor_seconds_sql
+from logwell.sinks.rollup import TOTALS_SCHEMA, fold_deltas
 from logwell.sources.tables import read_table
 
 # Row keys of daily course counters: eight date digits, '_', an optional minus and digits.
@@ -155,3 +157,58 @@ j AS (SELECT coalesce(st.row_key, dl.day_course) AS day_course, coalesce(st.stor
 SELECT day_course, stored_clicks, log_clicks, (stored_clicks - log_clicks)::BIGINT AS difference FROM j
 WHERE regexp_full_match(substr(day_course, 1, 8), '[0-9]{{8}}') AND substr(day_course, 1, 8) BETWEEN '20260302' AND '20260315'
   AND stored_clicks <> log_clicks""".replace("{{", "{").replace("}}", "}")
+
+
+MICROS_PER_HOUR = 3_600_000_000
+
+
+def counter_drop_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes that lowered a stored click counter; increments never do, so each one means lost clicks.
+
+    Versions are write times in microseconds. Each row key's versions are followed
+    hour by hour, and each hour's first version is then compared with the last one
+    of the hour before it, so a key with very many writes is spread over tasks.
+    """
+    cells = counter_writes(_cells(spark, tables_dir, "row_key", "family", "qualifier", "value", "version"))
+    versions = per_version(cells, ["row_key"]).select(
+        "row_key", "version", F.coalesce("value", F.lit(0)).cast("long").alias("clicks"),
+        F.floor(F.col("version") / MICROS_PER_HOUR).alias("hour"),
+    )
+    in_hour = Window.partitionBy("row_key", "hour").orderBy("version")
+    within = versions.withColumn("previous_clicks", F.lag("clicks").over(in_hour))
+    at = F.struct("version", "clicks")
+    hours = versions.groupBy("row_key", "hour").agg(F.min(at).alias("first"), F.max(at).alias("last"))
+    by_hour = Window.partitionBy("row_key").orderBy("hour")
+    between = hours.select(
+        "row_key", "first.version", "first.clicks", F.lag("last.clicks").over(by_hour).alias("previous_clicks")
+    )
+    steps = within.drop("hour").unionByName(between).where("clicks < previous_clicks")
+    return steps.select(
+        "row_key", "version", "previous_clicks", "clicks", (F.col("previous_clicks") - F.col("clicks")).alias("lost_clicks")
+    )
+
+
+COUNTER_DROP_AUDIT_SQL = """WITH v AS (SELECT row_key, version, coalesce(max(value), 0)::BIGINT AS clicks FROM counter_cells
+    WHERE family = 'info' AND qualifier = 'click_count' GROUP BY 1, 2),
+l AS (SELECT *, lag(clicks) OVER (PARTITION BY row_key ORDER BY version) AS previous_clicks FROM v)
+SELECT row_key, version, previous_clicks, clicks, previous_clicks - clicks AS lost_clicks FROM l WHERE clicks < previous_clicks"""
+
+
+def click_counter_rollup_compaction(
+    spark: SparkSession, tables_dir: str, cut_off: str = "2026-03-15 00:00:00"
+) -> DataFrame:
+    """What folding the per-batch click deltas before ``cut_off`` into empty totals gives per ``day_course``.
+
+    ``logwell.sinks.rollup`` keeps the store that applies it.
+    """
+    return fold_deltas(spark.createDataFrame([], TOTALS_SCHEMA), course_click_deltas_per_batch(spark, tables_dir), cut_off)
+
+
+CLICK_COUNTER_ROLLUP_COMPACTION_SQL = f"""WITH {PARSED_ACCESS_LOG_CTE},
+d AS (SELECT {floor_seconds_sql('msg_time', 60)} AS batch_start, day_course, count(*) AS n FROM counted GROUP BY 1, 2),
+o AS (SELECT *, batch_start < TIMESTAMP '2026-03-15 00:00:00' AS folded FROM d)
+SELECT day_course, count(*) FILTER (WHERE folded)::BIGINT AS folded_rows,
+  coalesce(sum(n) FILTER (WHERE folded), 0)::BIGINT AS total_clicks,
+  count(*) FILTER (WHERE NOT folded)::BIGINT AS open_rows,
+  coalesce(sum(n) FILTER (WHERE NOT folded), 0)::BIGINT AS open_clicks
+FROM o GROUP BY 1"""

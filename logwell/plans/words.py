@@ -97,6 +97,20 @@ r AS (SELECT *, CAST(row_number() OVER (PARTITION BY batch_start ORDER BY total
 SELECT batch_start, rank, word, total FROM r WHERE rank <= 10"""
 
 
+def batch_count_preview(spark: SparkSession, tables_dir: str, rows: int = 10) -> DataFrame:
+    """Up to ``rows`` word counts of each five-second batch, as a job prints them; the first words in code point order.
+
+    ``operators.preview.console_preview`` prints them for a stream.
+    """
+    shown = top_k_per_group(socket_batch_word_counts(spark, tables_dir), ["batch_start"], [F.col("word").asc()], rows)
+    return shown.select("batch_start", "word", "total")
+
+
+BATCH_COUNT_PREVIEW_SQL = f"""WITH {SOCKET_TOKENS_CTE},
+c AS (SELECT batch_start, word, count(*)::BIGINT AS total FROM t GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY batch_start ORDER BY word) AS place FROM c)
+SELECT batch_start, word, total FROM r WHERE place <= 10"""
+
 def distinct_words_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines, tokens and distinct words per five-second batch.
 

@@ -1,0 +1,87 @@
+"""A counter store that folds old per-batch deltas into totals without a moment of wrong counts.
+
+Every change writes a complete new snapshot (``totals`` and ``deltas``) into a
+folder of its own and then appends one row to the ``log`` table. That row is
+the commit: readers use the snapshot logged last, so a stop at any earlier
+point changes nothing and the step can be run again. Nothing is overwritten;
+folders that the log no longer ends with can be removed once no reader uses them.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from logwell.sinks.tables import table_exists
+
+TOTALS_SCHEMA = "day_course STRING, total_clicks BIGINT"
+DELTAS_SCHEMA = "batch_start TIMESTAMP, day_course STRING, click_count BIGINT"
+
+
+def fold_deltas(totals: DataFrame, deltas: DataFrame, cut_off: str) -> DataFrame:
+    """Per ``day_course``, its total once deltas before ``cut_off`` (UTC) are added, and what stays open.
+
+    Columns: day_course, folded_rows, total_clicks, open_rows, open_clicks. Totals
+    and deltas go through one aggregation, so a busy course costs one row per task.
+    """
+    old = F.col("batch_start") < F.lit(f"{cut_off}Z").cast("timestamp")
+    rows = deltas.select(
+        "day_course", F.when(old, 1).otherwise(0).alias("folded"), F.when(old, 0).otherwise(1).alias("open"), "click_count"
+    ).unionByName(totals.select(
+        "day_course", F.lit(0).alias("folded"), F.lit(0).alias("open"), F.col("total_clicks").alias("click_count")
+    ))
+    still_open = F.col("open") == 1
+    return rows.groupBy("day_course").agg(
+        F.sum("folded").alias("folded_rows"),
+        F.sum(F.when(still_open, 0).otherwise(F.col("click_count"))).alias("total_clicks"),
+        F.sum("open").alias("open_rows"),
+        F.sum(F.when(still_open, F.col("click_count")).otherwise(0)).alias("open_clicks"),
+    )
+
+
+def _read(spark: SparkSession, root: str) -> tuple[int, DataFrame, DataFrame]:
+    """Number, totals and deltas of the snapshot logged last; empty tables for a new store."""
+    if not table_exists(spark, f"{root}/log"):
+        return 0, spark.createDataFrame([], TOTALS_SCHEMA), spark.createDataFrame([], DELTAS_SCHEMA)
+    number, folder = spark.read.parquet(f"{root}/log").agg(F.max(F.struct("number", "folder")).alias("last")).first()["last"]
+    return (number, spark.read.schema(TOTALS_SCHEMA).parquet(f"{root}/{folder}/totals"),
+            spark.read.schema(DELTAS_SCHEMA).parquet(f"{root}/{folder}/deltas"))
+
+
+def _commit(root: str, number: int, totals: DataFrame, deltas: DataFrame) -> None:
+    folder = f"snapshot-{uuid.uuid4().hex}"
+    totals.select("day_course", "total_clicks").write.parquet(f"{root}/{folder}/totals")
+    deltas.select("batch_start", "day_course", "click_count").write.parquet(f"{root}/{folder}/deltas")
+    log = totals.sparkSession.createDataFrame([(number, folder)], "number BIGINT, folder STRING")
+    log.coalesce(1).write.mode("append").parquet(f"{root}/log")
+
+
+def add_deltas(spark: SparkSession, root: str, deltas: DataFrame) -> None:
+    """Add per-batch ``deltas`` to the store at ``root``; batches that it already holds open are not added again.
+
+    One writer at a time. Add a batch before its interval is rolled up.
+    """
+    number, totals, held = _read(spark, root)
+    new = deltas.join(held.select("batch_start").distinct(), "batch_start", "left_anti")
+    _commit(root, number + 1, totals, held.unionByName(new.select(*held.columns)))
+
+
+def roll_up(spark: SparkSession, root: str, cut_off: str) -> None:
+    """Fold the deltas of batches before ``cut_off`` into the totals; doing so twice changes nothing."""
+    number, totals, deltas = _read(spark, root)
+    folded = fold_deltas(totals, deltas, cut_off).where("total_clicks <> 0")
+    _commit(root, number + 1, folded, deltas.where(F.col("batch_start") >= F.lit(f"{cut_off}Z").cast("timestamp")))
+
+
+def click_counters(spark: SparkSession, root: str) -> DataFrame:
+    """Clicks per ``day_course`` over totals and open deltas; the same before and after a roll-up."""
+    _, totals, deltas = _read(spark, root)
+    rows = totals.withColumnRenamed("total_clicks", "click_count").unionByName(deltas.drop("batch_start"))
+    return rows.groupBy("day_course").agg(F.sum("click_count").alias("click_count"))
+
+
+def open_deltas(spark: SparkSession, root: str) -> DataFrame:
+    """Deltas that no roll-up has folded yet."""
+    return _read(spark, root)[2]

@@ -10,9 +10,9 @@ import pytest
 
 from comparison import diff, duckdb_views
 from conftest import tables_dir
-from logwell.plans import agents, blocklist, clicks, counters, messages, words
+from logwell.plans import agents, blocklist, clicks, counters, messages, visits, words
 
-MODULES = [agents, blocklist, clicks, counters, messages, words]
+MODULES = [agents, blocklist, clicks, counters, messages, visits, words]
 
 
 def _pairs():

@@ -3,7 +3,7 @@
 import pytest
 
 from conftest import tables_dir
-from logwell.plans import agents, blocklist, clicks, counters, messages, words
+from logwell.plans import agents, blocklist, clicks, counters, messages, visits, words
 
 SCHEMAS = [
     (clicks.daily_course_click_counters, "day_course string, click_count bigint"),
@@ -30,6 +30,14 @@ SCHEMAS = [
     (clicks.hourly_reject_rate, "hour_start timestamp, lines bigint, rejects bigint, reject_rate double"),
     (clicks.course_click_day_over_day, "course_id int, day date, clicks bigint, previous_day_clicks bigint, change bigint"),
     (clicks.daily_search_clicks, "day_search string, click_count bigint"),
+    (visits.session_clicks_per_ip, "day date, ip string, session_start timestamp, session_end timestamp, clicks bigint, length_s bigint"),
+    (visits.stream_batch_lateness, "minute_start timestamp, lines bigint, late_lines bigint, max_overdue_s bigint"),
+    (visits.daily_new_and_returning_visitors, "day date, visitors bigint, new_visitors bigint, returning_visitors bigint"),
+    (visits.course_search_terms, "course_id int, term string, clicks bigint"),
+    (visits.access_log_load_balance, "day date, delivered_rows bigint, repeated_rows bigint, rejects bigint, other_pages bigint, course_clicks bigint"),
+    (counters.counter_drop_audit, "row_key string, version bigint, previous_clicks bigint, clicks bigint, lost_clicks bigint"),
+    (counters.click_counter_rollup_compaction, "day_course string, folded_rows bigint, total_clicks bigint, open_rows bigint, open_clicks bigint"),
+    (words.batch_count_preview, "batch_start timestamp, word string, total bigint"),
     (counters.merge_click_deltas_into_counters, "day_course string, click_count bigint"),
     (counters.counter_lookup, "request_id bigint, row_key string, click_count bigint"),
     (counters.counter_cell_latest, "row_key string, family string, qualifier string, value bigint, version bigint"),
