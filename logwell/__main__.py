@@ -12,13 +12,38 @@ import argparse
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
-
-from logwell.plans import agents, blocklist, clicks, counters, messages, words
-
-PLAN_MODULES = (clicks, counters, messages, words, blocklist, agents)
-STREAM_JOBS = (
-    "click-counters", "landing", "recoverable-word-count", "blocklist-filter", "agent-bodies", "seeded-running",
-)
+from pyspark.sql import functions as F
+
+from logwell.plans import agents, blocklist, clicks, counters, messages, visits, words
+from logwell.sources.streams import file_stream, kafka_messages, kafka_options, socket_lines
+from logwell.sources.tables import read_table
+from logwell.streaming import clicks as click_jobs
+from logwell.streaming import feeds
+from logwell.streaming import words as word_jobs
+
+PLAN_MODULES = (clicks, visits, counters, messages, words, blocklist, agents)
+
+# Job name: the table whose rows it streams, its lookup table if any, the job and its options.
+STREAM_JOBS = {
+    "click-counters": ("access_messages", None, click_jobs.click_counter_job, {}),
+    "deduplicated-click-counters": ("access_messages", None, click_jobs.dedup_click_counter_job, {}),
+    "hourly-clicks": ("access_messages", None, click_jobs.windowed_click_job, {"window": "hour"}),
+    "course-totals": ("access_messages", None, click_jobs.windowed_click_job, {"window": "all"}),
+    "landing": ("access_messages", None, click_jobs.landing_job, {}),
+    "word-counts": ("text_lines", None, word_jobs.batch_count_job, {}),
+    "sql-word-counts": ("text_lines", None, word_jobs.batch_sql_job, {}),
+    "running-word-counts": ("text_lines", None, word_jobs.running_total_job, {}),
+    "seeded-running": ("text_lines", "initial_counts", word_jobs.seeded_running_table_job, {}),
+    "sliding-word-counts": ("text_lines", None, word_jobs.sliding_count_job, {}),
+    "daily-word-counts": ("text_lines", None, word_jobs.daily_word_count_job, {}),
+    "message-word-counts": ("word_messages", None, word_jobs.batch_count_job, {"time_col": "msg_time", "decode": True}),
+    "message-field-counts": ("word_messages", None, word_jobs.batch_count_job,
+                             {"time_col": "msg_time", "decode": True, "sep": ",", "token_col": "field"}),
+    "recoverable-word-count": ("word_messages", "stop_words", word_jobs.recoverable_word_count_job, {}),
+    "running-filtered-word-counts": ("word_messages", "stop_words", word_jobs.running_filtered_count_job, {}),
+    "blocklist-filter": ("keyed_lines", "blocked_keys", feeds.blocklist_filter_job, {}),
+    "agent-bodies": ("agent_events", None, feeds.agent_body_count_job, {}),
+}
 
 
 def find_query(name: str):
@@ -37,45 +62,29 @@ def run_query(spark: SparkSession, name: str, tables: str, out: str, fmt: str =
     return df
 
 
-def start_stream(spark: SparkSession, job: str, args: argparse.Namespace):
-    """Start streaming job ``job`` with the locations in ``args``; returns the query."""
-    from logwell.sources.streams import file_stream
-    from logwell.sources.tables import read_table
-
-    def source(name: str):
-        return file_stream(spark, args.source, name, max_files_per_trigger=args.max_files)
-
-    if job == "click-counters":
-        from logwell.streaming.clicks import click_counter_job
+def open_source(spark: SparkSession, table: str, args: argparse.Namespace) -> DataFrame:
+    """The stream that ``args`` names: landed files, a Kafka topic (messages) or a socket (lines)."""
+    if args.kafka:
+        if not table.endswith("_messages") or not args.topic:
+            raise SystemExit("--kafka needs --topic and a job that reads messages")
+        return kafka_messages(spark, kafka_options(args.kafka, args.topic, starting_offsets=args.starting_offsets,
+                                                   group_id=args.group))
+    if args.socket:
+        if not table.endswith("_lines"):
+            raise SystemExit("--socket needs a job that reads lines")
+        host, _, port = args.socket.rpartition(":")
+        return socket_lines(spark, host, int(port)).withColumn("line_id", F.lit(None).cast("long"))
+    return file_stream(spark, args.source, table, max_files_per_trigger=args.max_files)
 
-        return click_counter_job(source("access_messages"), args.root, args.checkpoint, available_now=args.available_now)
-    if job == "landing":
-        from logwell.streaming.clicks import landing_job
 
-        return landing_job(source("access_messages"), args.root, args.checkpoint, available_now=args.available_now)
-    if job == "recoverable-word-count":
-        from logwell.streaming.words import recoverable_word_count_job
-
-        stop = read_table(spark, args.tables, "stop_words")
-        return recoverable_word_count_job(source("word_messages"), stop, args.root, args.checkpoint,
-                                          available_now=args.available_now)
-    if job == "blocklist-filter":
-        from logwell.streaming.feeds import blocklist_filter_job
-
-        blocked = read_table(spark, args.tables, "blocked_keys")
-        return blocklist_filter_job(source("keyed_lines"), blocked, args.root, args.checkpoint,
-                                    available_now=args.available_now)
-    if job == "agent-bodies":
-        from logwell.streaming.feeds import agent_body_count_job
-
-        return agent_body_count_job(source("agent_events"), args.root, args.checkpoint, available_now=args.available_now)
-    if job == "seeded-running":
-        from logwell.streaming.words import seeded_running_table_job
-
-        seeds = read_table(spark, args.tables, "initial_counts")
-        return seeded_running_table_job(source("text_lines"), seeds, args.root, args.checkpoint,
-                                        available_now=args.available_now)
-    raise SystemExit(f"unknown job {job!r}")
+def start_stream(spark: SparkSession, job: str, args: argparse.Namespace):
+    """Start streaming job ``job`` with the locations in ``args``; returns the query."""
+    table, lookup, start, options = STREAM_JOBS[job]
+    if lookup and not args.tables:
+        raise SystemExit(f"{job} needs --tables, the folder of {lookup}")
+    lookups = [read_table(spark, args.tables, lookup)] if lookup else []
+    stream = open_source(spark, table, args)
+    return start(stream, *lookups, args.root, args.checkpoint, available_now=args.available_now, **options)
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -88,8 +97,14 @@ def main(argv: list[str] | None = None) -> None:
     q.add_argument("--format", default="parquet")
     s = sub.add_parser("stream", help="start a streaming job")
     s.add_argument("job", choices=STREAM_JOBS)
-    s.add_argument("--source", required=True, help="folder where the stream's files land")
-    s.add_argument("--tables", help="folder of lookup tables (stop words, blocklist)")
+    live = s.add_mutually_exclusive_group(required=True)
+    live.add_argument("--source", help="folder where the stream's files land")
+    live.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers of the topic to read")
+    live.add_argument("--socket", metavar="HOST:PORT", help="server that sends lines")
+    s.add_argument("--topic", help="Kafka topic, or several separated by commas")
+    s.add_argument("--group", help="Kafka consumer group")
+    s.add_argument("--starting-offsets", default="latest", help="where a new checkpoint starts in the topic")
+    s.add_argument("--tables", help="folder of lookup tables (stop words, blocklist, seed totals)")
     s.add_argument("--root", required=True, help="output folder of the job")
     s.add_argument("--checkpoint", required=True, help="checkpoint folder (on shared storage)")
     s.add_argument("--max-files", type=int, default=None, help="files per micro-batch")

@@ -409,6 +409,18 @@ def daily_word_count_job(
     return _upsert_job(counts, path, checkpoint, ("part", F.col("day")), ["day", "word"], f"{seconds} seconds", available_now)
 
 
+def running_total_job(
+    lines: DataFrame, path: str, checkpoint: str, *, seconds: int = 5, available_now: bool = False, buckets: int = 64
+) -> StreamingQuery:
+    """Cumulative count per word, kept as a table: after each batch :func:`current_table` has every word seen so far.
+
+    Nothing is gathered on the driver. Each batch re-writes only the buckets of the words it changed.
+    """
+    bucket = F.pmod(F.xxhash64("word"), F.lit(int(buckets)))
+    counts = count_tokens(explode_tokens(lines, []), [])
+    return _upsert_job(counts, path, checkpoint, ("bucket", bucket), ["word"], f"{seconds} seconds", available_now)
+
+
 def running_filtered_count_job(
     messages: DataFrame, stop_words: DataFrame, path: str, checkpoint: str, *, seconds: int = 1,
     available_now: bool = False, buckets: int = 64,

@@ -4,8 +4,8 @@ import pytest
 
 from comparison import normalize
 from conftest import tables_dir
-from logwell.__main__ import find_query, main
-from logwell.plans import clicks
+from logwell.__main__ import STREAM_JOBS, find_query, main
+from logwell.plans import clicks, words
 from logwell.sinks.external import as_messages, kafka_writer_options
 from logwell.sources.streams import kafka_options
 from staging import split_table, stage_files
@@ -54,3 +54,30 @@ def test_click_line_messages_are_the_counted_lines(spark):
     assert msgs.columns == ["key", "value"]
     expected = clicks.publish_course_click_lines(spark, d).select("key", "value")
     assert normalize(msgs.collect()) == normalize(expected.collect())
+
+
+def test_running_totals_can_be_read_as_a_table(spark, scratch):
+    from logwell.streaming.words import current_table
+
+    src = f"{scratch}/src"
+    stage_files(src, split_table(f"{tables_dir('sf0.001')}/text_lines.parquet", 2, "received_at"))
+    main(["stream", "running-word-counts", "--source", src, "--root", f"{scratch}/out", "--checkpoint", f"{scratch}/cp",
+          "--max-files", "1", "--available-now"])
+    got = current_table(spark, f"{scratch}/out").select("word", "total")
+    assert normalize(got.collect()) == normalize(words.running_word_counts(spark, tables_dir("sf0.001")).collect())
+
+
+@pytest.mark.parametrize("job", sorted(set(STREAM_JOBS) - {"click-counters", "running-word-counts"}))
+def test_every_job_starts_by_name(spark, scratch, job):
+    d = tables_dir("sf0.001")
+    src = f"{scratch}/src"
+    spark.read.parquet(f"{d}/{STREAM_JOBS[job][0]}.parquet").limit(50).coalesce(1).write.parquet(src)
+    main(["stream", job, "--source", src, "--tables", d, "--root", f"{scratch}/out", "--checkpoint", f"{scratch}/cp",
+          "--available-now"])
+
+
+@pytest.mark.parametrize("options", [["landing", "--socket", "h:1"], ["word-counts", "--kafka", "b:1", "--topic", "t"],
+                                     ["landing", "--kafka", "b:1"]])
+def test_live_sources_must_suit_the_job(spark, scratch, options):
+    with pytest.raises(SystemExit):
+        main(["stream", *options, "--root", f"{scratch}/out", "--checkpoint", f"{scratch}/cp"])
