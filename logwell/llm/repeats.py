@@ -28,6 +28,7 @@ BLOCK_BYTES = 8 << 20
 RANGE_BYTES = 16 << 20
 SLICE = 1 << 17
 SORTED_AT_ONCE = 1 << 20
+RUNS_AT_ONCE = 1 << 14
 NO_RUNS = bytes(4)
 RUN_BYTES = 2 * REPEAT_BYTES - ANCHOR_BYTES
 
@@ -163,9 +164,12 @@ def _answer(asked: pa.Table) -> pa.Table:
 
 def _run_texts(text: np.ndarray, start: np.ndarray, last: np.ndarray) -> np.ndarray:
     """The bytes of each run as one row, padded with zeros."""
-    at = start[:, None] + np.arange(RUN_BYTES + 4)
-    out = text[np.minimum(at, len(text) - 1)]
-    out[at >= (last + REPEAT_BYTES)[:, None]] = 0
+    out = np.empty((len(start), RUN_BYTES + 4), np.uint8)
+    for k in range(0, len(start), RUNS_AT_ONCE):
+        part = slice(k, k + RUNS_AT_ONCE)
+        at = start[part, None] + np.arange(RUN_BYTES + 4)
+        out[part] = text[np.minimum(at, len(text) - 1)]
+        out[part][at >= (last[part] + REPEAT_BYTES)[:, None]] = 0
     return out
 
 
@@ -179,7 +183,10 @@ def _first_copies(rows: np.ndarray, length: np.ndarray, owner: np.ndarray) -> np
     first = np.flatnonzero(np.r_[True, mark[order][1:] != mark[order][:-1]])
     lead = np.repeat(order[first], np.diff(np.r_[first, len(order)]))
     copied = np.zeros(len(mark), bool)
-    copied[order] = (owner[order] > owner[lead]) & (length[order] == length[lead]) & (words[order] == words[lead]).all(axis=1)
+    same = (owner[order] > owner[lead]) & (length[order] == length[lead])
+    for k in range(words.shape[1]):
+        same &= words[order, k] == words[lead, k]
+    copied[order] = same
     return copied
 
 
