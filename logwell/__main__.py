@@ -18,7 +18,7 @@ from logwell.plans import agents, blocklist, clicks, counters, messages, visits,
 from logwell.sources.streams import file_stream, kafka_messages, kafka_options, socket_lines
 from logwell.sources.tables import read_table
 from logwell.streaming import clicks as click_jobs
-from logwell.streaming import feeds
+from logwell.streaming import feeds, store
 from logwell.streaming import words as word_jobs
 
 PLAN_MODULES = (clicks, visits, counters, messages, words, blocklist, agents)
@@ -29,6 +29,7 @@ STREAM_JOBS = {
     "deduplicated-click-counters": ("access_messages", None, click_jobs.dedup_click_counter_job, {}),
     "hourly-clicks": ("access_messages", None, click_jobs.windowed_click_job, {"window": "hour"}),
     "course-totals": ("access_messages", None, click_jobs.windowed_click_job, {"window": "all"}),
+    "counter-store": ("access_messages", None, store.counter_store_job, {}),
     "landing": ("access_messages", None, click_jobs.landing_job, {}),
     "word-counts": ("text_lines", None, word_jobs.batch_count_job, {}),
     "sql-word-counts": ("text_lines", None, word_jobs.batch_sql_job, {}),

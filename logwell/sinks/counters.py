@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwell.operators.counters import (
@@ -19,9 +19,10 @@ from logwell.operators.counters import (
     upsert_cells,
 )
 from logwell.session import use_checkpoint_root
-from logwell.sinks.tables import merge_partitions
+from logwell.sinks.tables import finish_merge, merge_partitions, table_exists
 
 CELL_COLUMNS = [*CELL_KEY, "value", "version"]
+CELL_SCHEMA = "row_key STRING, family STRING, qualifier STRING, value BIGINT, version BIGINT"
 
 
 def _with_day(cells: DataFrame) -> DataFrame:
@@ -29,6 +30,13 @@ def _with_day(cells: DataFrame) -> DataFrame:
     return cells.withColumn("day", F.when(F.col("row_key") == "", "none").otherwise(F.substring("row_key", 1, 8)))
 
 
+def read_cells(spark: SparkSession, path: str) -> DataFrame:
+    """The cells stored at ``path``; none for a store that does not exist yet."""
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], CELL_SCHEMA)
+    return spark.read.parquet(path).select(*CELL_COLUMNS)
+
+
 def upsert_cell_table(writes: DataFrame, path: str) -> None:
     """Apply cell ``writes`` to the cell table at ``path`` (newest version wins, ties by value).
 
@@ -68,7 +76,8 @@ def increment_counters(cells_path: str, deltas: DataFrame, version: int) -> None
     """
     spark = deltas.sparkSession
     use_checkpoint_root(spark)
-    cells = spark.read.parquet(cells_path)
+    finish_merge(spark, cells_path, "day")
+    cells = read_cells(spark, cells_path)
     newer = cells.where(
         (F.col("version") > int(version)) & (F.col("family") == COUNTER_FAMILY) & (F.col("qualifier") == COUNTER_QUALIFIER))
     if not newer.join(deltas.select(F.col("day_course").alias("row_key")), "row_key", "left_semi").isEmpty():
