@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -21,19 +23,35 @@ FURNITURE = frozenset("head nav footer aside form script style noscript template
 ROLES = frozenset("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies
 disclaimer footer menu nav navbar navigation newsletter notice notices popup promo promoted related share sharing sidebar
 social sponsor sponsored subscribe toolbar widget""".split())
+# Elements of which a page has one or few, known by their tag alone, and those that make up the frame of a page.
+LANDMARKS = frozenset(("html", "body", "main", "article"))
+FRAME_LEVELS = 3
+FRAME_PARTS = re.compile(r"<!--|-->|<(/?)(div|section|main|article|script|style)\b([^>]*)", re.I)
+NAMES = re.compile(r"""(?<![\w-])(?:class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 CLOSED_BY = {"p": BLOCKS - {"br"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
              "th": {"td", "th", "tr"}}
 
 
+def element_key(tag: str, names: str) -> str:
+    """Tag with the class and id names; names with digits often number the page and are left out."""
+    known = () if tag in LANDMARKS else sorted({n for n in names.lower().split() if not re.search(r"\d", n)})
+    return ".".join((tag, *known))
+
+
 class Node:
-    __slots__ = ("tag", "roles", "children")
+    __slots__ = ("tag", "roles", "key", "children")
 
-    def __init__(self, tag: str, roles: frozenset = frozenset()):
-        self.tag, self.roles, self.children = tag, roles, []
+    def __init__(self, tag: str, roles: frozenset = frozenset(), names: str = ""):
+        self.tag, self.roles, self.key, self.children = tag, roles, element_key(tag, names), []
 
-    @property
-    def key(self) -> tuple:
-        return self.tag, tuple(sorted(self.roles))
+    def steps(self) -> list[tuple[str, Node]]:
+        """Child elements, each with its key and, from the second of a key on, its number."""
+        seen, out = Counter(), []
+        for child in self.children:
+            if isinstance(child, Node):
+                out.append((f"{child.key}[{seen[child.key]}]" if seen[child.key] else child.key, child))
+                seen[child.key] += 1
+        return out
 
     def is_furniture(self, inside: bool) -> bool:
         return self.tag in FURNITURE or bool(self.roles & ROLES) or self.tag == "header" and not inside
@@ -54,7 +72,8 @@ class TreeBuilder(HTMLParser):
             while self.open.pop().tag != "p":
                 pass
         words = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        node = Node(tag, frozenset(re.findall(r"[a-z]+", words.lower())))
+        names = " ".join(v or "" for k, v in attrs if k in ("class", "id"))
+        node = Node(tag, frozenset(re.findall(r"[a-z]+", words.lower())), names)
         self.open[-1].children.append(node)
         if tag not in VOID:
             self.open.append(node)
@@ -78,6 +97,27 @@ def parse_page(html: str | None) -> Node:
     return builder.root
 
 
+def page_frame(html: str | None) -> str:
+    """Mark of a page's layout: its outer containers, each with the names of those around it."""
+    frame, around, skipped = set(), [], None
+    for part in FRAME_PARTS.finditer(html or ""):
+        tag = (part[2] or part[0]).lower()
+        if skipped:
+            skipped = None if tag == skipped and (part[1] or tag == "-->") else skipped
+        elif tag in ("<!--", "script", "style"):
+            skipped = None if part[1] else "-->" if tag == "<!--" else tag
+        elif tag == "-->":
+            continue
+        elif not part[1]:
+            around.append((tag, element_key(tag, " ".join("".join(n) for n in NAMES.findall(part[3])))))
+            if len(around) <= FRAME_LEVELS and not any(t in LANDMARKS for t, _ in around[:-1]):
+                frame.add(" ".join(key for _, key in around))
+        elif any(t == tag for t, _ in around):
+            while around.pop()[0] != tag:
+                pass
+    return hashlib.blake2b("\n".join(sorted(frame)).encode("utf-8", "replace"), digest_size=16).hexdigest()
+
+
 def match_trees(a: Node, b: Node) -> list[tuple[Node, Node]]:
     """Children of two elements paired by simple tree matching: most equal elements, in order."""
     left, right = ([c for c in n.children if isinstance(c, Node)] for n in (a, b))
@@ -113,38 +153,46 @@ def varying_text(a: Node, b: Node) -> int:
 
 
 def content_slot(pages: list[Node]) -> list[str]:
-    """Path of tags from the page to the element that holds nearly all varying text of a host."""
+    """Steps from the page to the smallest element that holds all varying text of pages with one layout.
+
+    The path ends where text varies outside a child too, or where the child's
+    place differs between the pages.
+    """
     path, group = [], pages
-    while True:
-        first, others = group[0], group[1:] or [Node("")]
-        total = sum(varying_text(first, o) for o in others)
-        best = None
-        for child in first.children:
-            if isinstance(child, Node) and child.tag in BLOCKS and not child.is_furniture(bool(path)):
-                partners = [next((y for x, y in match_trees(first, o) if x is child), None) for o in others]
-                varying = sum(varying_text(child, p or Node("")) for p in partners)
-                if total and varying >= 0.9 * total:
-                    best = child, [p for p in partners if p]
-        if best is None or best[0].tag == "p":
-            return path
-        path.append(best[0].tag)
-        group = [best[0], *best[1]]
+    while len(group) > 1:
+        first, others = group[0], group[1:]
+        total = sum(varying_text(first, o) + varying_text(o, first) for o in others)
+        pairs = [{id(x): y for x, y in match_trees(first, o)} for o in others]
+        for step, child in first.steps():
+            partners = [p[id(child)] for p in pairs if id(child) in p]
+            if (total and child.tag in BLOCKS - {"p"} and not child.is_furniture(bool(path)) and len(partners) == len(others)
+                    and sum(varying_text(child, p) + varying_text(p, child) for p in partners) == total
+                    and all(any(s == step and c is p for s, c in o.steps()) for o, p in zip(others, partners))):
+                path.append(step)
+                group = [child, *partners]
+                break
+        else:
+            break
+    return path
 
 
 def main_text(html: str | None, slot: list[str] | None = None) -> str:
     """The article's text: blocks in page order joined by one space, white space inside a block made one space.
 
-    Reads the host's content slot if the page has it; else the first article or
-    main element, else the whole body. Null and empty pages have no text.
+    Reads the layout's content slot, or as far towards it as the page has its
+    elements. Without a slot it reads the only article, else the main element, else
+    the whole page. Null and empty pages have no text.
     """
     root = parse_page(html)
     place = root
-    for tag in slot or ():
-        place = next((c for c in place.children if isinstance(c, Node) and c.tag == tag and not c.is_furniture(False)), None)
-        if place is None:
+    for step in slot or ():
+        found = dict(place.steps()).get(step)
+        if found is None:
             break
-    if place is None or place is root or place.tag in ("html", "body"):
-        place = _first(root, ("article",)) or _first(root, ("main",)) or root
+        place = found
+    if not slot:
+        articles = _outermost(root, "article")
+        place = articles[0] if len(articles) == 1 else next(iter(_outermost(root, "main")), root)
     parts: list[str] = []
 
     def walk(node: Node, inside: bool) -> None:
@@ -161,39 +209,44 @@ def main_text(html: str | None, slot: list[str] | None = None) -> str:
     return " ".join("".join(parts).split())
 
 
-def _first(node: Node, tags: tuple[str, ...]) -> Node | None:
-    for child in node.children:
-        if isinstance(child, Node) and not child.is_furniture(True):
-            found = child if child.tag in tags else _first(child, tags)
-            if found:
-                return found
-    return None
+def _outermost(node: Node, tag: str) -> list[Node]:
+    inner = [c for c in node.children if isinstance(c, Node) and not c.is_furniture(True)]
+    return [found for c in inner for found in ([c] if c.tag == tag else _outermost(c, tag))]
 
 
 def host_column(url: str = "url"):
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[A-Za-z]+://([^/?#]*)", 1)), F.lit(""))
 
 
+def layout_column(html: str = "html"):
+    def frames(pages: pd.Series) -> pd.Series:
+        return pages.map(page_frame)
+
+    return F.pandas_udf(frames, "string")(html)
+
+
 def learn_wrappers(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> DataFrame:
-    """(host, slot) per host, from up to ``sample_pages`` of its pages with different html."""
-    order = Window.partitionBy("host").orderBy("mark")
-    sample = pages.where("html IS NOT NULL").select(host_column().alias("host"), "html", F.xxhash64("html").alias("mark"))
-    ranks = sample.select("host", "mark").distinct().withColumn("rank", F.row_number().over(order))
-    chosen = sample.join(ranks.where(F.col("rank") <= sample_pages), ["host", "mark"]).dropDuplicates(["host", "mark"])
+    """(host, layout, slot) per layout of a host, from up to ``sample_pages`` of its pages with different html."""
+    keys = ["host", "layout"]
+    order = Window.partitionBy(*keys).orderBy("mark")
+    sample = pages.where("html IS NOT NULL").select(
+        host_column().alias("host"), layout_column("html").alias("layout"), "html", F.xxhash64("html").alias("mark"))
+    ranks = sample.select(*keys, "mark").distinct().withColumn("rank", F.row_number().over(order))
+    chosen = sample.join(ranks.where(F.col("rank") <= sample_pages), [*keys, "mark"]).dropDuplicates([*keys, "mark"])
 
     def induce(group: pd.DataFrame) -> pd.DataFrame:
         trees = [parse_page(h) for h in group.sort_values("mark")["html"]]
-        return pd.DataFrame({"host": group["host"].iloc[:1], "slot": [content_slot(trees)]})
+        return group[keys].iloc[:1].assign(slot=[content_slot(trees)])
 
-    return chosen.groupBy("host").applyInPandas(induce, "host string, slot array<string>")
+    return chosen.groupBy(*keys).applyInPandas(induce, "host string, layout string, slot array<string>")
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
     """One row per page: page_id, url, text, n_chars.
 
-    A host's pages are aligned as trees: what stays the same is its template, the
-    element whose text varies is where its articles stand, and every page is read
-    from there. Menus, adverts, notices, forms and comments inside it are left
+    A host's pages of one layout are aligned as trees: what stays the same is the
+    template, the element that holds all varying text is where the articles stand,
+    and every page of the layout is read from there. Menus, adverts, notices, forms and comments inside it are left
     out. Null urls share one host; repeated rows each give a row; other columns are
     not read; an empty table gives an empty result.
     """
@@ -202,7 +255,8 @@ def extract_pages(pages: DataFrame) -> DataFrame:
         return pd.Series([main_text(h, None if s is None else list(s)) for h, s in zip(html, slot)], dtype=object)
 
     wrappers = stored(learn_wrappers(pages), "wrappers")
-    joined = pages.select("page_id", "url", "html", host_column().alias("host")).join(wrappers, "host", "left")
+    joined = pages.select("page_id", "url", "html", host_column().alias("host"), layout_column("html").alias("layout")).join(
+        wrappers, ["host", "layout"], "left")
     return joined.select("page_id", "url", text("html", "slot").alias("text")).withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -23,6 +23,16 @@ def test_the_varying_element_is_the_content_slot():
     assert pages.content_slot(trees) == ["body", "section"]
 
 
+def test_no_article_text_is_lost_on_any_layout(spark):
+    # Made-up pages of one host with two layouts; each body is far longer than its headline.
+    news = '<body><article><h1>Head {n}</h1><div>{body}</div></article></body>'
+    blog = '<body><div class="logo">The blog</div><div class="content"><h2>Post {n}</h2><p>{body}</p></div></body>'
+    rows = [(n, f"http://b.example/{n}", (news if n < 8 else blog).format(n=n, body=f"word{n} " * 90)) for n in range(16)]
+    got = {r.page_id: r.text for r in pages.extract_pages(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {n: " ".join([f"{'Head' if n < 8 else 'Post'} {n}"] + [f"word{n}"] * 90) for n in range(16)}
+
+
 def test_links_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     centres = rng.standard_normal((30, 16))
