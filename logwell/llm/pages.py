@@ -7,7 +7,6 @@ import re
 from collections import Counter
 from html.parser import HTMLParser
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,8 +17,10 @@ SAMPLE_PAGES = 6
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 BLOCKS = frozenset("""address article aside blockquote body br dd div dl dt fieldset figcaption figure footer form h1 h2
 h3 h4 h5 h6 header hr html li main nav ol p pre section table tbody td tfoot th thead tr ul""".split())
-# Elements and class, id or role words that never belong to an article.
-FURNITURE = frozenset("head nav footer aside form script style noscript template iframe button select textarea svg".split())
+# Elements that never belong to an article.
+UNSEEN = frozenset("head script style noscript template iframe button select textarea svg".split())
+ASIDES = frozenset("nav footer aside".split())
+# Class, id or role words that tell what a section beside or below an article is for, and words that turn them around.
 ROLES = frozenset("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies
 disclaimer footer menu nav navbar navigation newsletter notice notices popup promo promoted related share sharing sidebar
 social sponsor sponsored subscribe toolbar widget""".split())
@@ -28,6 +29,12 @@ LANDMARKS = frozenset(("html", "body", "main", "article"))
 FRAME_LEVELS = 3
 FRAME_PARTS = re.compile(r"<!--|-->|<(/?)(div|section|main|article|script|style)\b([^>]*)", re.I)
 NAMES = re.compile(r"""(?<![\w-])(?:class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+SECTIONS = frozenset("div section ul ol".split())
+TURNED = ("no", "not", "has", "with", "without")
+# Lists and tables are read whole: their constant rows and headings give the others their meaning.
+WHOLE = frozenset("p table ul ol dl".split())
+# Text counts as template if so many different articles have it; pages that differ less than this share hold one article.
+TEMPLATE_PAGES, SAME_ARTICLE = 3, 0.1
 CLOSED_BY = {"p": BLOCKS - {"br"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
              "th": {"td", "th", "tr"}}
 
@@ -39,10 +46,28 @@ def element_key(tag: str, names: str) -> str:
 
 
 class Node:
-    __slots__ = ("tag", "roles", "key", "children")
+    __slots__ = ("tag", "roles", "key", "children", "holds", "_text")
 
     def __init__(self, tag: str, roles: frozenset = frozenset(), names: str = ""):
         self.tag, self.roles, self.key, self.children = tag, roles, element_key(tag, names), []
+        self.holds, self._text = set(), None
+
+    @property
+    def text(self) -> str:
+        if self._text is None:
+            parts = (c if isinstance(c, str) else "" if c.tag in UNSEEN else f" {c.text} " if c.tag in BLOCKS else c.text
+                     for c in self.children)
+            self._text = " ".join("".join(parts).split()) if self.tag in BLOCKS else "".join(parts)
+        return self._text
+
+    @property
+    def mark(self) -> int:
+        """Stands for the element's key and text."""
+        data = f"{self.key}\n{' '.join(self.text.split())}".encode("utf-8", "replace")
+        return int.from_bytes(hashlib.blake2b(data, digest_size=8).digest(), "little", signed=True)
+
+    def has_blocks(self) -> bool:
+        return self.tag not in WHOLE and any(isinstance(c, Node) and c.tag in BLOCKS and c.tag != "br" for c in self.children)
 
     def steps(self) -> list[tuple[str, Node]]:
         """Child elements, each with its key and, from the second of a key on, its number."""
@@ -54,7 +79,11 @@ class Node:
         return out
 
     def is_furniture(self, inside: bool) -> bool:
-        return self.tag in FURNITURE or bool(self.roles & ROLES) or self.tag == "header" and not inside
+        return (self.tag in UNSEEN or self.tag in ASIDES or self.tag == "form" and not self.holds
+                or self.tag == "header" and not inside and "h1" not in self.holds)
+
+    def is_named_part(self) -> bool:
+        return self.tag in SECTIONS and bool(self.roles & ROLES) and not self.holds & {"h1", "main"}
 
 
 class TreeBuilder(HTMLParser):
@@ -71,9 +100,12 @@ class TreeBuilder(HTMLParser):
         if tag in BLOCKS and any(n.tag == "p" for n in self.open) and tag != "br":
             while self.open.pop().tag != "p":
                 pass
-        words = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
+        words = [re.findall(r"[a-z]+", w) for k, v in attrs if k in ("class", "id", "role") for w in (v or "").lower().split()]
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id"))
-        node = Node(tag, frozenset(re.findall(r"[a-z]+", words.lower())), names)
+        node = Node(tag, frozenset(w for name in words if name and name[0] not in TURNED for w in name), names)
+        if tag in LANDMARKS or tag == "h1":
+            for around in self.open:
+                around.holds.add(tag)
         self.open[-1].children.append(node)
         if tag not in VOID:
             self.open.append(node)
@@ -119,18 +151,19 @@ def page_frame(html: str | None) -> str:
 
 
 def match_trees(a: Node, b: Node) -> list[tuple[Node, Node]]:
-    """Children of two elements paired by simple tree matching: most equal elements, in order."""
+    """Children of two elements paired by simple tree matching: most equal elements, in order; equal texts count double."""
     left, right = ([c for c in n.children if isinstance(c, Node)] for n in (a, b))
-    best = np.zeros((len(left) + 1, len(right) + 1), int)
-    for i, x in enumerate(left):
-        for j, y in enumerate(right):
-            best[i + 1, j + 1] = max(best[i, j + 1], best[i + 1, j], best[i, j] + (x.key == y.key))
+    gain = [[(x.key == y.key) * (1 + (x.text == y.text)) for y in right] for x in left]
+    best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
+    for i in range(len(left)):
+        for j in range(len(right)):
+            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + gain[i][j])
     pairs, i, j = [], len(left), len(right)
     while i and j:
-        if left[i - 1].key == right[j - 1].key and best[i, j] == best[i - 1, j - 1] + 1:
+        if gain[i - 1][j - 1] and best[i][j] == best[i - 1][j - 1] + gain[i - 1][j - 1]:
             pairs.append((left[i - 1], right[j - 1]))
             i, j = i - 1, j - 1
-        elif best[i - 1, j] >= best[i, j - 1]:
+        elif best[i - 1][j] >= best[i][j - 1]:
             i -= 1
         else:
             j -= 1
@@ -176,14 +209,79 @@ def content_slot(pages: list[Node]) -> list[str]:
     return path
 
 
-def main_text(html: str | None, slot: list[str] | None = None) -> str:
+def _named_parts(node: Node, inside: bool) -> list[tuple[Node, bool]]:
+    """Outermost elements with a telling name, and whether each stands where articles do."""
+    out = []
+    for child in node.children:
+        if isinstance(child, Node) and not child.is_furniture(True):
+            out += [(child, inside)] if child.is_named_part() else _named_parts(child, inside or child.tag in ("article", "main"))
+    return out
+
+
+def side_parts(pages: list[Node]) -> set[str]:
+    """Keys of named sections that the pages repeat, such as adverts and comments.
+
+    A section that stands where articles do and holds most of the text is the
+    article, whatever its name.
+    """
+    on, size = Counter(), Counter()
+    for page in pages:
+        parts = _named_parts(page, not page.holds & {"article", "main"})
+        on.update({part.key for part, _ in parts})
+        for part, inside in parts:
+            size[part.key] += _size(part) if inside else 0
+    total = sum(map(_size, pages))
+    return {key for key, n in on.items() if n >= min(2, len(pages)) and 2 * size[key] <= total}
+
+
+def without_parts(node: Node, parts: set[str] | None) -> Node:
+    """The element without the named sections in ``parts``, or without any if that is None."""
+    node.children = [c if isinstance(c, str) else without_parts(c, parts) for c in node.children
+                     if isinstance(c, str) or not (c.is_named_part() and (parts is None or c.key in parts))]
+    return node
+
+
+def template_marks(pages: list[Node]) -> set[int]:
+    """Marks of the blocks whose text is the same at the aligned place of every page."""
+    different: list[Node] = []
+    for page in pages:
+        if all(varying_text(page, d) > SAME_ARTICLE * _size(page) for d in different):
+            different.append(page)
+    marks: set[int] = set()
+
+    def compare(first: Node, others: list[Node]) -> None:
+        pairs = [{id(x): y for x, y in match_trees(first, o)} for o in others]
+        for _, child in first.steps() if first.has_blocks() else ():
+            partners = [p[id(child)] for p in pairs if id(child) in p]
+            if len(partners) == len(others):
+                if all(p.text == child.text for p in partners):
+                    marks.add(child.mark)
+                else:
+                    compare(child, partners)
+
+    if len(different) >= TEMPLATE_PAGES:
+        compare(different[0], different[1:])
+    return marks
+
+
+def learn(pages: list[Node]) -> tuple[list[str], list[str], list[int]]:
+    """Content slot, named side parts and template blocks of pages with one layout."""
+    parts = side_parts(pages)
+    pages = [without_parts(page, parts) for page in pages]
+    return content_slot(pages), sorted(parts), sorted(template_marks(pages))
+
+
+def main_text(html: str | None, slot: list[str] | None = None, parts: list[str] | None = None,
+              template: list[int] | None = None) -> str:
     """The article's text: blocks in page order joined by one space, white space inside a block made one space.
 
     Reads the layout's content slot, or as far towards it as the page has its
     elements. Without a slot it reads the only article, else the main element, else
-    the whole page. Null and empty pages have no text.
+    the whole page. Named sections in ``parts`` and blocks in ``template`` are left
+    out. Null and empty pages have no text.
     """
-    root = parse_page(html)
+    root = without_parts(parse_page(html), None if parts is None else set(parts))
+    known = frozenset(template or ())
     place = root
     for step in slot or ():
         found = dict(place.steps()).get(step)
@@ -193,20 +291,21 @@ def main_text(html: str | None, slot: list[str] | None = None) -> str:
     if not slot:
         articles = _outermost(root, "article")
         place = articles[0] if len(articles) == 1 else next(iter(_outermost(root, "main")), root)
-    parts: list[str] = []
+    out: list[str] = []
 
     def walk(node: Node, inside: bool) -> None:
+        blocks = bool(known) and node.has_blocks()
         for child in node.children:
             if isinstance(child, str):
-                parts.append(child)
-            elif not child.is_furniture(inside):
+                out.append(child)
+            elif not child.is_furniture(inside) and not (blocks and child.mark in known):
                 edge = "\n" if child.tag in BLOCKS else ""
-                parts.append(edge)
+                out.append(edge)
                 walk(child, inside or child.tag in ("article", "main"))
-                parts.append(edge)
+                out.append(edge)
 
     walk(place, place.tag in ("article", "main"))
-    return " ".join("".join(parts).split())
+    return " ".join("".join(out).split())
 
 
 def _outermost(node: Node, tag: str) -> list[Node]:
@@ -226,7 +325,7 @@ def layout_column(html: str = "html"):
 
 
 def learn_wrappers(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> DataFrame:
-    """(host, layout, slot) per layout of a host, from up to ``sample_pages`` of its pages with different html."""
+    """(host, layout, slot, parts, template) per layout of a host, from up to ``sample_pages`` of its pages with different html."""
     keys = ["host", "layout"]
     order = Window.partitionBy(*keys).orderBy("mark")
     sample = pages.where("html IS NOT NULL").select(
@@ -236,9 +335,11 @@ def learn_wrappers(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> DataFr
 
     def induce(group: pd.DataFrame) -> pd.DataFrame:
         trees = [parse_page(h) for h in group.sort_values("mark")["html"]]
-        return group[keys].iloc[:1].assign(slot=[content_slot(trees)])
+        slot, parts, template = learn(trees)
+        return group[keys].iloc[:1].assign(slot=[slot], parts=[parts], template=[template])
 
-    return chosen.groupBy(*keys).applyInPandas(induce, "host string, layout string, slot array<string>")
+    return chosen.groupBy(*keys).applyInPandas(
+        induce, "host string, layout string, slot array<string>, parts array<string>, template array<long>")
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
@@ -246,18 +347,20 @@ def extract_pages(pages: DataFrame) -> DataFrame:
 
     A host's pages of one layout are aligned as trees: what stays the same is the
     template, the element that holds all varying text is where the articles stand,
-    and every page of the layout is read from there. Menus, adverts, notices, forms and comments inside it are left
-    out. Null urls share one host; repeated rows each give a row; other columns are
+    and every page of the layout is read from there. Blocks inside it that all aligned
+    pages repeat are left out, as are menus, forms, and sections named as adverts or
+    comments that other pages have too. Null urls share one host; repeated rows each give a row; other columns are
     not read; an empty table gives an empty result.
     """
     @F.pandas_udf("string")
-    def text(html: pd.Series, slot: pd.Series) -> pd.Series:
-        return pd.Series([main_text(h, None if s is None else list(s)) for h, s in zip(html, slot)], dtype=object)
+    def text(html: pd.Series, slot: pd.Series, parts: pd.Series, template: pd.Series) -> pd.Series:
+        learned = ([None if x is None else list(x) for x in row] for row in zip(slot, parts, template))
+        return pd.Series([main_text(h, *row) for h, row in zip(html, learned)], dtype=object)
 
     wrappers = stored(learn_wrappers(pages), "wrappers")
     joined = pages.select("page_id", "url", "html", host_column().alias("host"), layout_column("html").alias("layout")).join(
         wrappers, ["host", "layout"], "left")
-    return joined.select("page_id", "url", text("html", "slot").alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+    return joined.select("page_id", "url", text("html", "slot", "parts", "template").alias("text")).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

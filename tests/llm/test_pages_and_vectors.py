@@ -33,6 +33,18 @@ def test_no_article_text_is_lost_on_any_layout(spark):
     assert got == {n: " ".join([f"{'Head' if n < 8 else 'Post'} {n}"] + [f"word{n}"] * 90) for n in range(16)}
 
 
+def test_template_is_what_pages_repeat_whatever_its_name():
+    # Made-up pages; only the letter offer and the comments are the same part of every page.
+    page = """<body class="no-sidebar"><article><h1>Head {n}</h1><div>Read our letter</div><p class="notice">Note {n}</p>
+        <div class="notice">{body}</div><div class="comments">so true {n}</div></article></body>"""
+    html = [page.format(n=n, body=f"word{n} " * 30) for n in range(4)]
+    learned = pages.learn([pages.parse_page(h) for h in html])
+    assert [pages.main_text(h, *learned) for h in html] == [
+        " ".join([f"Head {n} Note {n}"] + [f"word{n}"] * 30) for n in range(4)]
+    copies = [pages.parse_page(html[0] + f"<script>{n}</script>") for n in range(4)]
+    assert pages.main_text(html[0], *pages.learn(copies)).startswith("Head 0 Read our letter Note 0 word0")
+
+
 def test_links_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     centres = rng.standard_normal((30, 16))
