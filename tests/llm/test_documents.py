@@ -146,6 +146,21 @@ def test_license_notices():
     assert scan(None) == scan("") == (0, 0, None, None, "", "", 0.0)
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("Licensed under CC BY-NC 4.0.", "cc-by-nc"),
+    ("Text: CC BY 4.0. No warranty.", "cc-by"),
+    ("Creative Commons Attribution No Derivatives", "cc-by-nd"),
+    ("under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License", "cc-by-nc-sa"),
+    ("https://creativecommons.org/licenses/by-nd/4.0/", "cc-by-nd"),
+    ("released under the CC0 1.0 dedication", "cc0"),
+    ("under the terms of the Mozilla Public License, v. 2.0.", "mpl-2.0"),
+    ("under the BSD 3-Clause License", "bsd-notice"),
+    ("Send it to me and cc by noon.", ""),
+])
+def test_common_licenses_are_known(text, labels):
+    assert licenses.scan_text(text)[5:] == (labels, 1.0 if labels else 0.0)
+
+
 def test_toxicity_learns_words_and_stems(spark, docs):
     # Made-up labelled texts; "grobnar..." stands for an inflected insult.
     rng = random.Random(1)
