@@ -189,6 +189,27 @@ def test_token_files_are_counted_across_blocks(spark, tmp_path, monkeypatch):
     assert sum(not r.ended for r in got) == int(ends[-1] != 4999)
 
 
+@pytest.mark.parametrize("width, end_id", [(1, 10), (2, 0), (2, 10), (2, 0xBBEF), (4, 0x0A0A)])
+def test_a_token_file_is_read_in_splits(spark, tmp_path, width, end_id):
+    rng = np.random.default_rng(width + end_id)
+    tokens = rng.choice([end_id, 10, 0, 1, 200, 10 << 8 * (width - 1)], 3000).astype(f"<u{width}")
+    data = b"\xef\xbb\xbf\x00" + tokens.tobytes()
+    (tmp_path / "a b.bin").write_bytes(data)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "701")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        counted = token_counts.count_document_tokens(spark, str(tmp_path), end_id, width)
+        got = [(r.start, r.tokens, r.ended) for r in counted.orderBy("start").collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    tokens = np.frombuffer(data, f"<u{width}")
+    ends = np.flatnonzero(tokens == end_id).tolist()
+    starts = [0, *(e + 1 for e in ends)]
+    want = [(a, e - a + 1, True) for a, e in zip(starts, ends)]
+    assert got == want + [(starts[-1], len(tokens) - starts[-1], False)] * (starts[-1] < len(tokens))
+
+
 def test_benchmark_items_are_found(spark, docs, nothing):
     rng = random.Random(4)
     words = ["".join(rng.choice("abcdefghij") for _ in range(5)) for _ in range(3000)]
