@@ -18,7 +18,7 @@ from logwell.plans import agents, blocklist, clicks, counters, messages, visits,
 from logwell.sources.streams import file_stream, kafka_messages, kafka_options, socket_lines
 from logwell.sources.tables import read_table
 from logwell.streaming import clicks as click_jobs
-from logwell.streaming import feeds, store
+from logwell.streaming import feeds, state, store
 from logwell.streaming import words as word_jobs
 
 PLAN_MODULES = (clicks, visits, counters, messages, words, blocklist, agents)
@@ -27,25 +27,30 @@ PLAN_MODULES = (clicks, visits, counters, messages, words, blocklist, agents)
 STREAM_JOBS = {
     "click-counters": ("access_messages", None, click_jobs.click_counter_job, {}),
     "deduplicated-click-counters": ("access_messages", None, click_jobs.dedup_click_counter_job, {}),
-    "hourly-clicks": ("access_messages", None, click_jobs.windowed_click_job, {"window": "hour"}),
-    "course-totals": ("access_messages", None, click_jobs.windowed_click_job, {"window": "all"}),
+    "hourly-clicks": ("access_messages", None, click_jobs.hourly_click_job, {}),
+    "course-totals": ("access_messages", None, click_jobs.course_total_job, {}),
     "counter-store": ("access_messages", None, store.counter_store_job, {}),
     "landing": ("access_messages", None, click_jobs.landing_job, {}),
     "word-counts": ("text_lines", None, word_jobs.batch_count_job, {}),
     "sql-word-counts": ("text_lines", None, word_jobs.batch_sql_job, {}),
-    "running-word-counts": ("text_lines", None, word_jobs.running_total_job, {}),
-    "seeded-running": ("text_lines", "initial_counts", word_jobs.seeded_running_table_job, {}),
+    "running-word-counts": ("text_lines", None, state.running_total_job, {}),
+    "seeded-running": ("text_lines", "initial_counts", state.seeded_running_job, {}),
     "sliding-word-counts": ("text_lines", None, word_jobs.sliding_count_job, {}),
-    "daily-word-counts": ("text_lines", None, word_jobs.daily_word_count_job, {}),
+    "daily-word-counts": ("text_lines", None, state.daily_word_count_job, {}),
     "message-word-counts": ("word_messages", None, word_jobs.batch_count_job, {"time_col": "msg_time", "decode": True}),
     "message-field-counts": ("word_messages", None, word_jobs.batch_count_job,
                              {"time_col": "msg_time", "decode": True, "sep": ",", "token_col": "field"}),
     "recoverable-word-count": ("word_messages", "stop_words", word_jobs.recoverable_word_count_job, {}),
-    "running-filtered-word-counts": ("word_messages", "stop_words", word_jobs.running_filtered_count_job, {}),
+    "running-filtered-word-counts": ("word_messages", "stop_words", state.running_filtered_count_job, {}),
     "blocklist-filter": ("keyed_lines", "blocked_keys", feeds.blocklist_filter_job, {}),
     "agent-bodies": ("agent_events", None, feeds.agent_body_count_job, {}),
+    "word-preview": ("text_lines", None, word_jobs.preview_job, {}),
 }
 
+# These jobs write no tables: their results are in the checkpoint or on the console.
+WITHOUT_ROOT = {"hourly-clicks", "course-totals", "running-word-counts", "daily-word-counts",
+                "running-filtered-word-counts", "word-preview"}
+
 
 def find_query(name: str):
     """The query function called ``name`` in one of the plan modules."""
@@ -85,6 +90,10 @@ def start_stream(spark: SparkSession, job: str, args: argparse.Namespace):
         raise SystemExit(f"{job} needs --tables, the folder of {lookup}")
     lookups = [read_table(spark, args.tables, lookup)] if lookup else []
     stream = open_source(spark, table, args)
+    if job in WITHOUT_ROOT:
+        return start(stream, *lookups, args.checkpoint, available_now=args.available_now, **options)
+    if not args.root:
+        raise SystemExit(f"{job} needs --root, the folder it writes to")
     return start(stream, *lookups, args.root, args.checkpoint, available_now=args.available_now, **options)
 
 
@@ -106,7 +115,7 @@ def main(argv: list[str] | None = None) -> None:
     s.add_argument("--group", help="Kafka consumer group")
     s.add_argument("--starting-offsets", default="latest", help="where a new checkpoint starts in the topic")
     s.add_argument("--tables", help="folder of lookup tables (stop words, blocklist, seed totals)")
-    s.add_argument("--root", required=True, help="output folder of the job")
+    s.add_argument("--root", help="output folder of the job; not needed if its results stay in the checkpoint")
     s.add_argument("--checkpoint", required=True, help="checkpoint folder (on shared storage)")
     s.add_argument("--max-files", type=int, default=None, help="files per micro-batch")
     s.add_argument("--available-now", action="store_true", help="process what has landed, then stop")

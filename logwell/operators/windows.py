@@ -39,13 +39,32 @@ def sliding_counts(
     us = F.unix_micros(F.col(time_col))
     secs = ((us - F.pmod(us, F.lit(MICROS_PER_SECOND))) / F.lit(MICROS_PER_SECOND)).cast("long")
     pane_start = secs - F.pmod(secs - F.lit(offset_s), F.lit(pane))
-    panes = df.groupBy(pane_start.alias("_pane"), *keys).agg(F.count(F.lit(1)).alias("_n"))
+    panes = df.groupBy(F.timestamp_seconds(pane_start).alias("_pane"), *keys).agg(F.count(F.lit(1)).alias("_n"))
+    return add_panes(panes, "_pane", "_n", keys, length_s, slide_s, offset_s, out_col)
+
+
+def add_panes(
+    panes: DataFrame,
+    pane_col: str,
+    count_col: str,
+    keys: list[str],
+    length_s: int,
+    slide_s: int,
+    offset_s: int = 0,
+    out_col: str = "total",
+) -> DataFrame:
+    """Counts per sliding window from counts per pane of ``gcd(length_s, slide_s)`` seconds starting at ``pane_col``.
+
+    A pane may come in several rows, such as one per batch that met it.
+    """
+    pane = math.gcd(int(length_s), int(slide_s))
+    start = F.unix_seconds(pane_col)
     # Window starts s on the slide grid with s <= pane and pane + pane_len <= s + length.
-    lowest = F.col("_pane") + F.lit(pane - length_s)
+    lowest = start + F.lit(pane - length_s)
     first = lowest + F.pmod(F.lit(offset_s) - lowest, F.lit(slide_s))
-    last = F.col("_pane") - F.pmod(F.col("_pane") - F.lit(offset_s), F.lit(slide_s))
+    last = start - F.pmod(start - F.lit(offset_s), F.lit(slide_s))
     starts = panes.select(
-        *keys, "_n", F.explode(F.sequence(first, last, F.lit(slide_s).cast("long"))).alias("_start")
+        *keys, F.col(count_col).alias("_n"), F.explode(F.sequence(first, last, F.lit(slide_s).cast("long"))).alias("_start")
     )
     window_end = F.timestamp_seconds(F.col("_start") + F.lit(length_s))
     return starts.groupBy(window_end.alias("window_end"), *keys).agg(F.sum("_n").cast("long").alias(out_col))

@@ -100,7 +100,7 @@ SELECT batch_start, rank, word, total FROM r WHERE rank <= 10"""
 def batch_count_preview(spark: SparkSession, tables_dir: str, rows: int = 10) -> DataFrame:
     """Up to ``rows`` word counts of each five-second batch, as a job prints them; the first words in code point order.
 
-    ``operators.preview.console_preview`` prints them for a stream.
+    ``streaming.words.preview_job`` prints them for a stream.
     """
     shown = top_k_per_group(socket_batch_word_counts(spark, tables_dir), ["batch_start"], [F.col("word").asc()], rows)
     return shown.select("batch_start", "word", "total")

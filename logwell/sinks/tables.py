@@ -115,18 +115,3 @@ def finish_merge(spark: SparkSession, path: str, partition_col: str) -> None:
         rows = spark.read.parquet(_staged(path, "rows"))
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
         _mark(spark, path, "done")
-
-
-def upsert_latest(updates: DataFrame, path: str, partition_col: str, keys: list[str]) -> None:
-    """Replace the rows of ``keys`` in the table at ``path`` by their new values in ``updates``.
-
-    Used with streaming aggregates in update mode: each batch carries the new
-    totals of the keys it changed.
-    """
-    def merge(old: DataFrame | None, new: DataFrame) -> DataFrame:
-        if old is None:
-            return new
-        kept = old.join(new.select(*keys), keys, "left_anti")
-        return kept.unionByName(new.select(*old.columns))
-
-    merge_partitions(updates, path, partition_col, merge)

@@ -6,8 +6,8 @@
 * :func:`landing_job` - land the topic into a date-partitioned table of
   decoded lines, one row per message.
 * :func:`dedup_click_counter_job` - counters that count each message once.
-* :func:`windowed_click_job` - hourly windows and all-time per-course totals
-  as stateful aggregates updated each batch, with no watermark.
+* :func:`hourly_click_job` and :func:`course_total_job` - clicks per hour and
+  all-time clicks per course, kept in the checkpoint, with no watermark.
 """
 
 from __future__ import annotations
@@ -27,8 +27,9 @@ from logwell.operators.clicks import (
 )
 from logwell.plans.messages import MESSAGE_ID
 from logwell.sinks.external import kafka_writer_options
-from logwell.sinks.tables import merge_partitions, read_batches, table_exists, upsert_latest, write_batch
+from logwell.sinks.tables import merge_partitions, read_batches, table_exists, write_batch
 from logwell.streaming.runs import current_run_dir, run_dir, start_batches
+from logwell.streaming.state import keep_rows, kept_rows
 
 REJECT_COLUMNS = ["topic", "kafka_partition", "kafka_offset", "msg_time", "line", "error"]
 
@@ -210,44 +211,33 @@ def dedup_click_counter_job(
     return start_batches(messages, run, checkpoint, available_now=available_now)
 
 
-def windowed_click_job(
-    messages: DataFrame, path: str, checkpoint: str, *, window: str = "hour", available_now: bool = False
-) -> StreamingQuery:
-    """Stateful click aggregates updated after every batch, kept across restarts in the checkpoint.
-
-    ``window="hour"`` keeps clicks per course and one-hour window of log time;
-    ``window="all"`` keeps all-time clicks per course with first and last day.
-    There is no watermark: late lines update their window whenever they come,
-    so the state keeps one row per course and hour (or per course) for good;
-    it grows with time, not with traffic. Each batch's changed rows replace the
-    old ones in the table at ``path``.
+def hourly_click_job(messages: DataFrame, checkpoint: str, *, available_now: bool = False) -> StreamingQuery:
+    """Clicks per course and one-hour window of log time, kept in the checkpoint and read with :func:`hourly_clicks`.
+
+    There is no watermark: late lines update their window whenever they come, so
+    the state has one row per course and hour for good; it grows with time, not with traffic.
     """
-    clicks = course_clicks(parse_messages(messages))
-    if window == "hour":
-        agg = clicks.groupBy(floor_time("ts", 3600).alias("window_start"), "course_id").agg(
-            F.count(F.lit(1)).alias("clicks")
-        )
-        keys, part, part_value = ["window_start", "course_id"], "day", utc_date("window_start")
-    elif window == "all":
-        agg = clicks.groupBy("course_id").agg(
-            F.count(F.lit(1)).alias("clicks"), F.min("log_day").alias("_first"), F.max("log_day").alias("_last")
-        ).select(
-            "course_id", "clicks",
-            F.to_date("_first", "yyyyMMdd").alias("first_day"), F.to_date("_last", "yyyyMMdd").alias("last_day"),
-        )
-        keys, part, part_value = ["course_id"], "bucket", F.pmod(F.col("course_id"), F.lit(64))
-    else:
-        raise ValueError(f"unknown window {window!r}")
+    clicks = course_clicks(parse_messages(messages)).withColumn("window_start", floor_time("ts", 3600))
+    counts = clicks.groupBy("window_start", "course_id").agg(F.count(F.lit(1)).alias("clicks"))
+    return keep_rows(counts, checkpoint, available_now=available_now)
 
-    target = run_dir(messages.sparkSession, path, checkpoint)
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(batch.withColumn(part, part_value), target, part, keys)
+def hourly_clicks(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """``window_start, course_id, clicks`` of every hour that :func:`hourly_click_job` has counted."""
+    return kept_rows(spark, checkpoint, ["clicks"])
 
-    writer = agg.writeStream.outputMode("update").foreachBatch(run).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+
+def course_total_job(messages: DataFrame, checkpoint: str, *, available_now: bool = False) -> StreamingQuery:
+    """All-time clicks per course with first and last log day, kept in the checkpoint and read with :func:`course_totals`."""
+    clicks = course_clicks(parse_messages(messages)).withColumn("day", F.col("log_day").cast("int"))
+    totals = clicks.groupBy("course_id").agg(F.count(F.lit(1)).alias("clicks"), F.min("day"), F.max("day"))
+    return keep_rows(totals, checkpoint, available_now=available_now)
+
+
+def course_totals(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """``course_id, clicks, first_day, last_day`` of every course that :func:`course_total_job` has counted."""
+    kept = kept_rows(spark, checkpoint, ["clicks", "first_day", "last_day"])
+    return kept.withColumns({c: F.to_date(F.col(c).cast("string"), "yyyyMMdd") for c in ("first_day", "last_day")})
 
 
 def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:

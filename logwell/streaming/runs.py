@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 
@@ -83,6 +83,13 @@ def start_batches(
     writer = stream.writeStream.foreachBatch(batch_fn).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
+    return start_writer(writer, processing_time=processing_time, available_now=available_now)
+
+
+def start_writer(
+    writer: DataStreamWriter, *, processing_time: str | None = None, available_now: bool = False
+) -> StreamingQuery:
+    """Start a stream's writer: for what is there now, or a batch every ``processing_time``."""
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:

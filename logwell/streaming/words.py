@@ -1,15 +1,8 @@
-"""Streaming word counts over socket lines and text messages.
+"""Streaming word counts over socket lines and text messages, each batch by itself.
 
-Three kinds of count, each its own job:
-
-* per batch (:func:`batch_count_job`, :func:`batch_sql_job`,
-  :func:`jdbc_word_count_job`, :func:`recoverable_word_count_job`): counts
-  within one batch interval; nothing carries over, so no state is kept and
-  each micro-batch writes its rows under its batch id;
-* running (:func:`running_count_job`): one total per word kept in the state
-  store, every word emitted after each batch;
-* per occurrence from seed totals (:func:`seeded_running_job`): every token
-  emits the running total it reaches, through ``applyInPandasWithState``.
+No counts carry over between batches here, so no state is kept and each
+micro-batch writes its rows under its batch id. Totals that run on over all
+batches are in :mod:`logwell.streaming.state`.
 
 Batch intervals are epoch-aligned cuts of an arrival column, so the rows of
 one interval may be spread over several micro-batches; per-interval counts
@@ -19,40 +12,27 @@ are then the sum of the micro-batch rows of that interval, which
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from logwell.functions.text import split_tokens
 from logwell.functions.time import utc_date
-from logwell.operators.joins import broadcast_if_small
-from logwell.operators.running import occurrence_totals, running_sum
+from logwell.operators.preview import print_batches
+from logwell.operators.running import running_sum
 from logwell.operators.tokens import (
     count_tokens,
     decode_values,
     distinct_words,
-    drop_listed_words,
     explode_tokens,
     flag_listed_words,
-    sliding_windows,
     with_batch,
 )
+from logwell.operators.windows import add_panes
 from logwell.plans.words import BATCH_WORD_COUNT_SQL, WORDS_VIEW, report_line
-from logwell.session import fresh_subdir, use_checkpoint_root
-from logwell.sinks.external import jdbc_append, write_text_batch
-from logwell.sinks.tables import (
-    merge_partitions,
-    read_batches,
-    sum_batches,
-    table_exists,
-    upsert_latest,
-    write_batch,
-)
+from logwell.session import fresh_subdir
+from logwell.sinks.external import jdbc_append
+from logwell.sinks.tables import read_batches, sum_batches, write_batch
 from logwell.streaming.runs import current_run_dir, query_run_id, run_dir, start_batches
 
 
@@ -110,16 +90,32 @@ def batch_sql_job(
     return start_batches(lines, run, checkpoint, processing_time=f"{seconds} seconds", available_now=available_now)
 
 
+def preview_job(
+    lines: DataFrame, checkpoint: str, *, time_col: str = "received_at", seconds: int = 5, rows: int = 10,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Print up to ``rows`` word counts of every batch interval to the console, and write nothing."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        print_batches(count_tokens(interval_tokens(batch, time_col, seconds), ["batch_start"]), rows)
+
+    return start_batches(lines, run, checkpoint, processing_time=f"{seconds} seconds", available_now=available_now)
+
+
+JDBC_COLUMN_TYPES = "run_id VARCHAR(64)"
+
+
 def jdbc_word_count_job(
     lines: DataFrame, url: str, checkpoint: str, *, table: str = "word_count", properties: dict | None = None,
-    time_col: str = "received_at", seconds: int = 5, available_now: bool = False,
+    time_col: str = "received_at", seconds: int = 5, connections: int = 16, available_now: bool = False,
 ) -> StreamingQuery:
     """Append each micro-batch's word counts to the relational table ``word_count``.
 
     Rows carry ``run_id`` (the streaming query id kept in the checkpoint),
     ``batch_id`` and ``batch_start``: the append is at least once, and readers
     drop the rows of a replayed batch by keeping one copy per
-    ``(run_id, batch_id)``.
+    ``(run_id, batch_id)``. A table that is not there yet is created with the
+    database's own text type for words, as they can be longer than a row of
+    fixed-width columns allows. At most ``connections`` tasks write at a time.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
         run_id = query_run_id(batch.sparkSession, checkpoint)
@@ -128,148 +124,36 @@ def jdbc_word_count_job(
             "word", "count", F.lit(run_id).alias("run_id"), F.lit(int(batch_id)).cast("long").alias("batch_id"),
             "batch_start",
         )
-        jdbc_append(
-            rows, url, table, properties,
-            column_types="word VARCHAR(32000), count BIGINT, run_id VARCHAR(64), batch_id BIGINT, batch_start TIMESTAMP",
-        )
+        jdbc_append(rows, url, table, properties, column_types=JDBC_COLUMN_TYPES, partitions=connections)
 
     return start_batches(lines, run, checkpoint, processing_time=f"{seconds} seconds", available_now=available_now)
 
 
-def running_count_job(
-    lines: DataFrame, query_name: str, checkpoint: str, *, seconds: int = 5, sep: str = " ",
-    available_now: bool = False, sink: str = "memory", output_mode: str = "complete",
-) -> StreamingQuery:
-    """Cumulative count per word; after each batch every word seen so far is emitted.
+def _replace_partitions(rows: DataFrame, path: str, *columns: str, fmt: str = "parquet") -> None:
+    """Write ``rows`` into folders named by ``columns``, one file each, replacing those that they belong to and no others."""
+    rows.repartition(*columns).write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).save(path)
 
-    Totals live in the state store and survive restarts through the checkpoint.
-    ``output_mode="update"`` emits only the words a batch changed, which keeps
-    each batch's output small when the vocabulary is large.
-    """
-    counts = count_tokens(explode_tokens(lines, [], sep=sep), [])
-    writer = (
-        counts.writeStream.outputMode(output_mode).format(sink).queryName(query_name)
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{seconds} seconds")
-    return writer.start()
-
-
-def _running_totals(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """For one word: emit prev+1 .. prev+n for its n new occurrences, prev being the state or the seed."""
-    (word,) = key
-    n = 0
-    seed = 0
-    for pdf in frames:
-        n += len(pdf)
-        if len(pdf) and not pd.isna(pdf["seed"].iloc[0]):
-            seed = int(pdf["seed"].iloc[0])
-    prev = int(state.get[0]) if state.exists else seed
-    state.update((prev + n,))
-    chunk = 100_000
-    for lo in range(prev + 1, prev + n + 1, chunk):
-        hi = min(lo + chunk, prev + n + 1)
-        yield pd.DataFrame({"word": word, "running_total": np.arange(lo, hi, dtype="int64")})
-
-
-def seeded_running_stream(tokens: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Running totals per occurrence from seed totals, for a stream of ``word`` rows.
-
-    Seeds (``word, total``; repeated words add up) are joined to the stream by
-    broadcast after a size check; a word's state starts at its seed the first
-    time the word is seen. Words never seen emit nothing.
-    """
-    seed_totals = broadcast_if_small(seeds.groupBy("word").agg(F.sum("total").cast("long").alias("seed")))
-    joined = tokens.select("word").join(seed_totals, "word", "left")
-    return joined.groupBy("word").applyInPandasWithState(
-        _running_totals, "word STRING, running_total BIGINT", "total BIGINT", "append", GroupStateTimeout.NoTimeout
-    )
 
+def _restate_report(counts: DataFrame, out: str, batch_id: int) -> None:
+    """Add a batch's ``counts`` to those stored, and write the report lines of its intervals over all batches so far.
 
-def seeded_running_job(
-    lines: DataFrame, seeds: DataFrame, path: str, checkpoint: str, *, seconds: int = 5, available_now: bool = False
-) -> StreamingQuery:
-    """Emit each batch's per-occurrence running totals (state store variant) under its batch id at ``path``.
-
-    Low latency for modest batches: all of one word's rows in a micro-batch
-    pass through one Python worker. For inputs with very frequent words use
-    :func:`seeded_running_table_job`, which aggregates before it expands.
-    """
-    out = seeded_running_stream(explode_tokens(lines, []), seeds)
-    target = run_dir(lines.sparkSession, path, checkpoint)
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, target, batch_id)
-
-    writer = out.writeStream.outputMode("append").foreachBatch(run).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{seconds} seconds")
-    return writer.start()
-
-
-STATE_BUCKETS = 64
-
-
-def seeded_running_table_batch(seeds: DataFrame, root: str, buckets: int = STATE_BUCKETS):
-    """Batch function of :func:`seeded_running_table_job` writing under ``root``.
-
-    ``root/state`` holds one row per word seen (``word, total, batch_id`` of its
-    last change), partitioned by a hash bucket of the word; ``root/out`` holds
-    each batch's occurrence rows under its batch id.
+    Each interval's lines are a folder of their own, replaced as a whole. Of the
+    stored counts only those of the same hours are read.
     """
-    root = root.rstrip("/")
-    seed_totals = broadcast_if_small(seeds.groupBy("word").agg(F.sum("total").cast("long").alias("seed")))
-    bucket = F.pmod(F.xxhash64("word"), F.lit(int(buckets))).alias("bucket")
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        counts = count_tokens(explode_tokens(batch, []), [], out_col="n").select("word", "n", bucket)
-        state_path = f"{root}/state"
-        if table_exists(spark, state_path):
-            state = spark.read.parquet(state_path).join(counts.select("bucket").distinct(), "bucket", "left_semi")
-        else:
-            state = spark.createDataFrame([], "word STRING, total BIGINT, batch_id BIGINT, bucket INT")
-        # A replayed batch finds its own earlier update: step back by its count.
-        prev = (
-            counts.join(state.select("word", "total", F.col("batch_id").alias("_last")), "word", "left")
-            .join(seed_totals, "word", "left")
-            .select(
-                "word", "n", "bucket",
-                F.when(F.col("_last") == batch_id, F.col("total") - F.col("n"))
-                .otherwise(F.coalesce(F.col("total"), F.col("seed"), F.lit(0))).cast("long").alias("prev"),
-            )
-        ).checkpoint(eager=True)
-        write_batch(occurrence_totals(prev, "word", "n", "prev", "running_total"), f"{root}/out", batch_id)
-        updates = prev.select(
-            "word", (F.col("prev") + F.col("n")).alias("total"), F.lit(int(batch_id)).cast("long").alias("batch_id"), "bucket"
-        )
-
-        def merge(old: DataFrame | None, new: DataFrame) -> DataFrame:
-            if old is None:
-                return new
-            return old.join(new.select("word"), "word", "left_anti").unionByName(new.select(*old.columns))
-
-        merge_partitions(updates, state_path, "bucket", merge)
-
-    return run
-
-
-def seeded_running_table_job(
-    lines: DataFrame, seeds: DataFrame, root: str, checkpoint: str, *, seconds: int = 5, available_now: bool = False
-) -> StreamingQuery:
-    """Per-occurrence running totals from seed totals, with the state kept in a table.
-
-    Each batch counts its words first (one row per word, however frequent),
-    reads the state of only the touched buckets, expands the running totals in
-    chunks spread over tasks, and writes the new totals back. Restarts resume
-    from the checkpoint and the state table; a replayed batch rewrites the same
-    rows.
-    """
-    use_checkpoint_root(lines.sparkSession)
-    target = run_dir(lines.sparkSession, root, checkpoint)
-    return start_batches(
-        lines, seeded_running_table_batch(seeds, target), checkpoint,
-        processing_time=f"{seconds} seconds", available_now=available_now,
-    )
+    spark = counts.sparkSession
+    counts = counts.withColumn("hour", F.floor(F.unix_seconds("batch_start") / 3600)).persist()
+    try:
+        _replace_partitions(counts.withColumn("batch_id", F.lit(int(batch_id))), f"{out}/counts", "hour", "batch_id")
+        hours = [r.hour for r in counts.select("hour").distinct().collect()]
+        if hours:
+            stored = spark.read.option("basePath", f"{out}/counts").parquet(*(f"{out}/counts/hour={h}" for h in hours))
+            totals = stored.join(counts.select("batch_start").distinct(), "batch_start", "left_semi").groupBy(
+                "batch_start", "word").agg(F.sum("total").alias("total"))
+            lines = totals.select(report_line("batch_start", "word", "total").alias("line"),
+                                  F.unix_millis("batch_start").alias("interval"))
+            _replace_partitions(lines, f"{out}/report", "interval", fmt="text")
+    finally:
+        counts.unpersist()
 
 
 def recoverable_word_count_job(
@@ -278,10 +162,12 @@ def recoverable_word_count_job(
 ) -> StreamingQuery:
     """Word counts per interval without stop words, with a text report and a dropped tally.
 
-    Under ``root/run=<id>``: ``counts/`` and ``tally/`` (Parquet, per batch id)
-    and ``report/`` (text, one folder per batch id). A restart from the
-    checkpoint continues the current run, so the tally keeps growing; a start
-    without a checkpoint begins a new run whose report replaces the old one.
+    Under ``root/run=<id>``: ``counts/`` (Parquet, by hour and batch id),
+    ``tally/`` (Parquet, per batch id) and ``report/`` (text, one folder per
+    interval with one line per word). When later messages add to an interval, its
+    lines are written anew. A restart from the checkpoint continues the current
+    run, so the tally keeps growing; a start without a checkpoint begins a new run
+    whose report replaces the old one.
     """
     spark = messages.sparkSession
     out = run_dir(spark, root, checkpoint)
@@ -293,13 +179,11 @@ def recoverable_word_count_job(
         flagged = flag_listed_words(tokens, stop).persist()
         try:
             counts = count_tokens(flagged.where(~F.col("is_stop") & F.col("word").isNotNull()), ["batch_start"])
-            write_batch(counts, f"{out}/counts", batch_id)
+            _restate_report(counts, out, batch_id)
             tally = flagged.groupBy("batch_start").agg(F.count_if("is_stop").alias("dropped"))
             write_batch(tally, f"{out}/tally", batch_id)
         finally:
             flagged.unpersist()
-        written = batch.sparkSession.read.parquet(f"{out}/counts/batch_id={int(batch_id)}")
-        write_text_batch(written.select(report_line("batch_start", "word", "total").alias("line")), f"{out}/report", batch_id)
 
     return start_batches(messages, run, checkpoint, processing_time=f"{seconds} seconds", available_now=available_now)
 
@@ -309,16 +193,6 @@ def recoverable_counts(spark: SparkSession, root: str) -> DataFrame:
     return sum_batches(spark, f"{current_run_dir(spark, root)}/counts", ["batch_start", "word"], ["total"])
 
 
-def interval_report(spark: SparkSession, root: str) -> DataFrame:
-    """Report lines per one-second interval and kept word of the current run, exact per interval.
-
-    The written report has one line per micro-batch and word; an interval whose
-    messages were split over two micro-batches gets its counts added up here.
-    """
-    counts = recoverable_counts(spark, root)
-    return counts.select("batch_start", "word", report_line("batch_start", "word", "total").alias("line"))
-
-
 def dropped_tally(spark: SparkSession, root: str) -> DataFrame:
     """``batch_start, dropped, dropped_total`` of the current run."""
     tally = read_batches(spark, f"{current_run_dir(spark, root)}/tally")
@@ -329,44 +203,33 @@ def dropped_tally(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The report lines of the current run."""
-    return spark.read.text(f"{current_run_dir(spark, root)}/report")
-
+    """The written report of the current run: ``value`` (the line) and ``interval`` (its start in epoch milliseconds).
 
-def sliding_counts_stream(
-    lines: DataFrame, *, time_col: str = "received_at", length: str = "10 seconds", slide: str = "4 seconds",
-    offset: str = "2 seconds", watermark: str | None = None,
-) -> DataFrame:
-    """True word counts per sliding window of ``time_col`` as a stateful streaming aggregate.
-
-    Windows are ``[end - length, end)`` with ends on multiples of ``slide``
-    (``offset`` shifts the starts so the ends align). Late lines count in their
-    windows whenever they come. A ``watermark`` bounds the state, at the price that
-    lines later than it are dropped.
+    Lines end at line feeds only, as words may hold carriage returns.
     """
-    if watermark:
-        lines = lines.withWatermark(time_col, watermark)
-    windows = sliding_windows(lines, time_col, length, slide, offset)
-    tokens = explode_tokens(windows, ["window"])
-    return tokens.groupBy("window", "word").agg(F.count(F.lit(1)).alias("total")).select(
-        F.col("window.end").alias("window_end"), "word", "total"
-    )
+    return spark.read.option("lineSep", "\n").text(f"{current_run_dir(spark, root)}/report")
 
 
 def sliding_count_job(
-    lines: DataFrame, path: str, checkpoint: str, *, batch: str = "2 seconds", available_now: bool = False, **window
+    lines: DataFrame, path: str, checkpoint: str, *, pane_seconds: int = 2, available_now: bool = False
 ) -> StreamingQuery:
-    """Sliding-window word counts on 2-second batches; changed windows replace their rows at ``path``."""
-    counts = sliding_counts_stream(lines, **window)
+    """Word counts per pane of 2 seconds, which :func:`sliding_totals` adds into sliding windows.
 
-    target = run_dir(lines.sparkSession, path, checkpoint)
+    Each batch writes only the panes of its own lines. Late lines count in their
+    windows whenever they come, and no window has to be kept open for them.
+    """
+    return batch_count_job(lines, path, checkpoint, seconds=pane_seconds, available_now=available_now)
 
-    def run(b: DataFrame, batch_id: int) -> None:
-        upsert_latest(b.withColumn("day", utc_date("window_end")), target, "day", ["window_end", "word"])
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(run).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=batch)
-    return writer.start()
+def sliding_totals(
+    spark: SparkSession, root: str, *, length_s: int = 10, slide_s: int = 4, offset_s: int = 2
+) -> DataFrame:
+    """``window_end, word, total`` of sliding windows from the panes under ``root``.
+
+    Windows may have any length and slide whose greatest common divisor is the
+    job's pane length; ``offset_s`` shifts their starts.
+    """
+    return add_panes(batch_rows(spark, root), "batch_start", "total", ["word"], length_s, slide_s, offset_s)
 
 
 def replay_record_count_job(messages: DataFrame, path: str, *, seconds: int = 5) -> tuple[StreamingQuery, str]:
@@ -386,57 +249,3 @@ def replay_record_count_job(messages: DataFrame, path: str, *, seconds: int = 5)
         write_batch(counts, run_path, batch_id)
 
     return start_batches(messages, run, checkpoint, available_now=True), run_path
-
-
-def _upsert_job(agg: DataFrame, path: str, checkpoint: str, partition: tuple[str, object], keys: list[str],
-                trigger: str, available_now: bool) -> StreamingQuery:
-    part_col, part_expr = partition
-    target = run_dir(agg.sparkSession, path, checkpoint)
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(batch.withColumn(part_col, part_expr), target, part_col, keys)
-
-    writer = agg.writeStream.outputMode("update").foreachBatch(run).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
-    return writer.start()
-
-
-def daily_word_count_job(
-    lines: DataFrame, path: str, checkpoint: str, *, seconds: int = 5, available_now: bool = False
-) -> StreamingQuery:
-    """Word counts per UTC arrival day; each batch replaces the changed (day, word) rows at ``path``."""
-    counts = count_tokens(explode_tokens(lines.withColumn("day", utc_date("received_at")), ["day"]), ["day"])
-    return _upsert_job(counts, path, checkpoint, ("part", F.col("day")), ["day", "word"], f"{seconds} seconds", available_now)
-
-
-def running_total_job(
-    lines: DataFrame, path: str, checkpoint: str, *, seconds: int = 5, available_now: bool = False, buckets: int = 64
-) -> StreamingQuery:
-    """Cumulative count per word, kept as a table: after each batch :func:`current_table` has every word seen so far.
-
-    Nothing is gathered on the driver. Each batch re-writes only the buckets of the words it changed.
-    """
-    bucket = F.pmod(F.xxhash64("word"), F.lit(int(buckets)))
-    counts = count_tokens(explode_tokens(lines, []), [])
-    return _upsert_job(counts, path, checkpoint, ("bucket", bucket), ["word"], f"{seconds} seconds", available_now)
-
-
-def running_filtered_count_job(
-    messages: DataFrame, stop_words: DataFrame, path: str, checkpoint: str, *, seconds: int = 1,
-    available_now: bool = False, buckets: int = 64,
-) -> StreamingQuery:
-    """Cumulative counts of message words without stop words; changed words are re-written after each batch.
-
-    Totals live in the state store; the table at ``path`` is bucketed by a hash
-    of the word so each batch re-writes only the buckets of the words it
-    changed.
-    """
-    tokens = explode_tokens(decode_values(messages), [])
-    counts = count_tokens(drop_listed_words(tokens, distinct_words(stop_words)), [])
-    bucket = F.pmod(F.xxhash64("word"), F.lit(int(buckets)))
-    return _upsert_job(counts, path, checkpoint, ("bucket", bucket), ["word"], f"{seconds} seconds", available_now)
-
-
-def current_table(spark: SparkSession, root: str) -> DataFrame:
-    """The table an update-mode job keeps under ``root``, in its current run."""
-    return spark.read.parquet(current_run_dir(spark, root))

@@ -57,13 +57,13 @@ def test_click_line_messages_are_the_counted_lines(spark):
 
 
 def test_running_totals_can_be_read_as_a_table(spark, scratch):
-    from logwell.streaming.words import current_table
+    from logwell.streaming.state import word_totals
 
     src = f"{scratch}/src"
     stage_files(src, split_table(f"{tables_dir('sf0.001')}/text_lines.parquet", 2, "received_at"))
-    main(["stream", "running-word-counts", "--source", src, "--root", f"{scratch}/out", "--checkpoint", f"{scratch}/cp",
-          "--max-files", "1", "--available-now"])
-    got = current_table(spark, f"{scratch}/out").select("word", "total")
+    main(["stream", "running-word-counts", "--source", src, "--checkpoint", f"{scratch}/cp", "--max-files", "1",
+          "--available-now"])
+    got = word_totals(spark, f"{scratch}/cp")
     assert normalize(got.collect()) == normalize(words.running_word_counts(spark, tables_dir("sf0.001")).collect())
 
 

@@ -13,7 +13,7 @@ from logwell.plans import agents, blocklist, clicks, words
 from logwell.sources.streams import file_stream
 from logwell.sources.tables import read_table
 from logwell.streaming import clicks as sclicks
-from logwell.streaming import feeds
+from logwell.streaming import feeds, state
 from logwell.streaming import words as swords
 from logwell.streaming.runs import current_run_dir
 from staging import split_table, stage_files
@@ -144,21 +144,19 @@ def test_a_merge_that_stopped_half_way_is_finished(spark, scratch):
 def test_windowed_click_jobs_match_tables(spark, scratch):
     src = f"{scratch}/src"
     stage_files(src, split_table(f"{tables_dir(SF)}/access_messages.parquet", 2, "msg_time"))
-    for window, table_query, cols in [
-        ("hour", clicks.hourly_course_clicks, ["window_start", "course_id", "clicks"]),
-        ("all", clicks.course_click_totals_all_days, ["course_id", "clicks", "first_day", "last_day"]),
+    for job, read, table_query in [
+        (sclicks.hourly_click_job, sclicks.hourly_clicks, clicks.hourly_course_clicks),
+        (sclicks.course_total_job, sclicks.course_totals, clicks.course_click_totals_all_days),
     ]:
-        out, cp = f"{scratch}/{window}", f"{scratch}/cp-{window}"
-        stream = file_stream(spark, src, "access_messages", max_files_per_trigger=1)
-        sclicks.windowed_click_job(stream, out, cp, window=window, available_now=True).awaitTermination()
-        got = spark.read.parquet(current_run_dir(spark, out)).select(*cols)
-        assert _rows(got) == _rows(table_query(spark, tables_dir(SF)).select(*cols))
+        cp = f"{scratch}/cp-{job.__name__}"
+        job(file_stream(spark, src, "access_messages", max_files_per_trigger=1), cp, available_now=True).awaitTermination()
+        got = read(spark, cp)
+        assert _rows(got) == _rows(table_query(spark, tables_dir(SF)).select(*got.columns))
 
 
-def test_per_batch_counts_running_counts_and_seeded_counts(spark, scratch):
+def test_per_batch_counts_and_running_counts(spark, scratch):
     src = f"{scratch}/src"
     stage_files(src, [_lines_table(["hello a hello"]), _lines_table(["world a"], start=100)])
-    seeds = spark.createDataFrame([("hello", 1), ("world", 1)], "word string, total long")
     stream = lambda: file_stream(spark, src, "text_lines", max_files_per_trigger=1)
 
     swords.batch_count_job(stream(), f"{scratch}/a1", f"{scratch}/cp-a1", available_now=True).awaitTermination()
@@ -168,19 +166,14 @@ def test_per_batch_counts_running_counts_and_seeded_counts(spark, scratch):
         got = {(r.batch_id, r.word, r.total) for r in per.collect()}
         assert got == {(0, "hello", 2), (0, "a", 1), (1, "world", 1), (1, "a", 1)}
 
-    swords.seeded_running_job(stream(), seeds, f"{scratch}/t4", f"{scratch}/cp-t4", available_now=True).awaitTermination()
-    t4 = swords.batch_rows(spark, f"{scratch}/t4")
-    got = sorted((r.batch_id, r.word, r.running_total) for r in t4.collect())
-    assert got == [(0, "a", 1), (0, "hello", 2), (0, "hello", 3), (1, "a", 2), (1, "world", 2)]
-
-    q = swords.running_count_job(stream(), "running_t3", f"{scratch}/cp-t3", available_now=True)
-    q.awaitTermination()
-    assert {(r.word, r.total) for r in spark.sql("SELECT * FROM running_t3").collect()} == {("hello", 2), ("a", 2), ("world", 1)}
+    cp = f"{scratch}/cp-t3"
+    state.running_total_job(stream(), cp, available_now=True).awaitTermination()
+    totals = lambda batch=None: {(r.word, r.total) for r in state.word_totals(spark, cp, batch).collect()}
+    assert totals(0) == {("hello", 2), ("a", 1)} and totals() == {("hello", 2), ("a", 2), ("world", 1)}
     # Restart on the same checkpoint after one more line: totals continue.
     stage_files(src, [_lines_table(["hello"], start=200)], start_index=2)
-    q = swords.running_count_job(stream(), "running_t3b", f"{scratch}/cp-t3", available_now=True)
-    q.awaitTermination()
-    assert {(r.word, r.total) for r in spark.sql("SELECT * FROM running_t3b").collect()} == {("hello", 3), ("a", 2), ("world", 1)}
+    state.running_total_job(stream(), cp, available_now=True).awaitTermination()
+    assert totals() == {("hello", 3), ("a", 2), ("world", 1)}
 
 
 def test_sliding_window_gives_true_window_counts(spark, scratch):
@@ -198,10 +191,15 @@ def test_sliding_window_gives_true_window_counts(spark, scratch):
     stream = file_stream(spark, src, "text_lines", max_files_per_trigger=1)
     swords.sliding_count_job(stream, f"{scratch}/t2", f"{scratch}/cp", available_now=True).awaitTermination()
     got = {(int(r.window_end.replace(tzinfo=dt.timezone.utc).timestamp()), r.word, r.total)
-           for r in spark.read.parquet(current_run_dir(spark, f"{scratch}/t2")).collect()}
+           for r in swords.sliding_totals(spark, f"{scratch}/t2").collect()}
     assert got == {(4, "x", 1), (8, "x", 2), (8, "y", 1), (12, "x", 1), (12, "y", 1), (16, "x", 1), (20, "x", 1)}
 
 
+def _assert_report_is_exact(spark, root, sf=SF):
+    written = swords.report_lines(spark, root).select((F.col("interval") / 1000).cast("timestamp").alias("at"), "value")
+    assert _rows(written) == _rows(words.stopword_batch_report(spark, tables_dir(sf)).select("batch_start", "line"))
+
+
 def test_recoverable_word_count_keeps_tally_across_restart(spark, scratch):
     src, root, cp = f"{scratch}/src", f"{scratch}/out", f"{scratch}/cp"
     parts = split_table(f"{tables_dir(SF)}/word_messages.parquet", 3, "msg_time")
@@ -220,10 +218,11 @@ def test_recoverable_word_count_keeps_tally_across_restart(spark, scratch):
     assert _rows(swords.dropped_tally(spark, root).select("batch_start", "dropped", "dropped_total")) == _rows(expected_tally)
     counts = swords.recoverable_counts(spark, root)
     assert _rows(counts) == _rows(words.stopword_word_counts_recoverable(spark, tables_dir(SF)))
-    assert swords.report_lines(spark, root).count() >= counts.count()
-    assert _rows(swords.interval_report(spark, root)) == _rows(words.stopword_batch_report(spark, tables_dir(SF)))
+    _assert_report_is_exact(spark, root)
 
     # A start without a checkpoint begins a new run; the old report is no longer current.
+    src = f"{scratch}/fresh"
+    stage_files(src, [parts[0].slice(0, 20)])
     job(f"{scratch}/cp-fresh").awaitTermination()
     assert swords.current_run_dir(spark, root) != run_before
 
@@ -281,13 +280,13 @@ def test_replay_counts_dedup_and_update_jobs_match_tables(spark, scratch):
     assert runs[0] == runs[1] == _rows(words.replay_batch_record_counts(spark, d))
 
     stop = read_table(spark, d, "stop_words")
-    swords.running_filtered_count_job(msgs(), stop, f"{scratch}/rf", f"{scratch}/cp-rf", available_now=True).awaitTermination()
-    got_rf = swords.current_table(spark, f"{scratch}/rf").select("word", "total")
+    state.running_filtered_count_job(msgs(), stop, f"{scratch}/cp-rf", available_now=True).awaitTermination()
+    got_rf = state.word_totals(spark, f"{scratch}/cp-rf")
     assert _rows(got_rf) == _rows(words.running_filtered_word_counts(spark, d))
 
     lines = file_stream(spark, src_t, "text_lines", max_files_per_trigger=1)
-    swords.daily_word_count_job(lines, f"{scratch}/dw", f"{scratch}/cp-dw", available_now=True).awaitTermination()
-    got_dw = swords.current_table(spark, f"{scratch}/dw").select("day", "word", "total")
+    state.daily_word_count_job(lines, f"{scratch}/cp-dw", available_now=True).awaitTermination()
+    got_dw = state.word_totals(spark, f"{scratch}/cp-dw")
     assert _rows(got_dw) == _rows(words.daily_word_counts(spark, d))
 
     sclicks.dedup_click_counter_job(
@@ -299,36 +298,73 @@ def test_replay_counts_dedup_and_update_jobs_match_tables(spark, scratch):
     assert _rows(got) == _rows(clicks.deduplicated_daily_course_clicks(spark, d))
 
 
-def test_seeded_running_table_job_replays_and_restarts(spark, scratch):
+def _uncommit(checkpoint, batch_id):
+    """Leave the checkpoint as if the job had stopped after the batch's writes and before its commit."""
+    for name in (f"{batch_id}", f".{batch_id}.crc"):
+        if os.path.exists(f"{checkpoint}/commits/{name}"):
+            os.remove(f"{checkpoint}/commits/{name}")
+
+
+def test_seeded_running_job_replays_and_restarts(spark, scratch):
     src, root, cp = f"{scratch}/src", f"{scratch}/out", f"{scratch}/cp"
     stage_files(src, [_lines_table(["hello a hello"]), _lines_table(["world a"], start=100)])
-    seeds = spark.createDataFrame([("hello", 1), ("world", 1), ("hello", 0)], "word string, total long")
-    stream = lambda: file_stream(spark, src, "text_lines", max_files_per_trigger=1)
-    swords.seeded_running_table_job(stream(), seeds, root, cp, available_now=True).awaitTermination()
-    read = lambda: sorted((r.batch_id, r.word, r.running_total) for r in swords.batch_rows(spark, root, "out").collect())
-    assert read() == [(0, "a", 1), (0, "hello", 2), (0, "hello", 3), (1, "a", 2), (1, "world", 2)]
+    seeds = spark.createDataFrame([("hello", 1), ("world", 1), ("hello", 0), ("unseen", 7)], "word string, total long")
 
-    # Re-running batch 1 (as after a failure before its commit) gives the same rows and state.
-    batch1 = spark.read.parquet(f"{src}/batch-0001.parquet")
-    swords.seeded_running_table_batch(seeds, current_run_dir(spark, root))(batch1, 1)
-    assert read() == [(0, "a", 1), (0, "hello", 2), (0, "hello", 3), (1, "a", 2), (1, "world", 2)]
+    def run():
+        state.seeded_running_job(file_stream(spark, src, "text_lines", max_files_per_trigger=1), seeds, root, cp,
+                                 available_now=True).awaitTermination()
+        return sorted((r.batch_id, r.word, r.running_total) for r in swords.batch_rows(spark, root).collect())
 
+    first = [(0, "a", 1), (0, "hello", 2), (0, "hello", 3), (1, "a", 2), (1, "world", 2)]
+    assert run() == first
+    _uncommit(cp, 1)
+    assert run() == first
     stage_files(src, [_lines_table(["hello a"], start=200)], start_index=2)
-    swords.seeded_running_table_job(stream(), seeds, root, cp, available_now=True).awaitTermination()
-    assert [r for r in read() if r[0] == 2] == [(2, "a", 3), (2, "hello", 4)]
-    state = {r.word: r.total for r in spark.read.parquet(current_run_dir(spark, root) + "/state").collect()}
-    assert state == {"hello": 4, "a": 3, "world": 2}
+    assert run() == [*first, (2, "a", 3), (2, "hello", 4)]
+    assert {tuple(r) for r in state.seeded_totals(spark, cp).collect()} == {
+        ("hello", 4), ("a", 3), ("world", 2), ("unseen", 7)}
 
 
-def test_seeded_running_table_job_matches_table_query(spark, scratch):
+def test_seeded_running_job_matches_table_queries(spark, scratch):
     d = tables_dir(SF)
     src = f"{scratch}/src"
     stage_files(src, split_table(f"{d}/text_lines.parquet", 3, "received_at"))
     seeds = read_table(spark, d, "initial_counts")
     stream = file_stream(spark, src, "text_lines", max_files_per_trigger=1)
-    swords.seeded_running_table_job(stream, seeds, f"{scratch}/job", f"{scratch}/cp", available_now=True).awaitTermination()
-    got = swords.batch_rows(spark, f"{scratch}/job", "out").select("word", "running_total")
+    state.seeded_running_job(stream, seeds, f"{scratch}/job", f"{scratch}/cp", available_now=True).awaitTermination()
+    got = swords.batch_rows(spark, f"{scratch}/job").select("word", "running_total")
     assert _rows(got) == _rows(words.seeded_running_word_counts(spark, d))
+    reached = words.seeded_word_state(spark, d)
+    assert _rows(state.seeded_totals(spark, f"{scratch}/cp")) == _rows(reached.select("word", reached.columns[-1]))
+
+
+def test_sliding_job_matches_table_query_in_any_file_order(spark, scratch):
+    d = tables_dir(SF)
+    stage_files(f"{scratch}/src", split_table(f"{d}/text_lines.parquet", 3, "received_at")[::-1])
+    stream = file_stream(spark, f"{scratch}/src", "text_lines", max_files_per_trigger=1)
+    swords.sliding_count_job(stream, f"{scratch}/out", f"{scratch}/cp", available_now=True).awaitTermination()
+    got = swords.sliding_totals(spark, f"{scratch}/out").select("window_end", "word", "total")
+    assert _rows(got) == _rows(words.sliding_window_word_counts(spark, d))
+
+
+def test_each_batch_prints_its_own_counts(spark, scratch, capsys):
+    stage_files(f"{scratch}/src", [_lines_table([" ".join(f"w{n:02}" for n in range(12)) + " w00"]),
+                                   _lines_table(["w00 it's"], start=100)])
+    swords.preview_job(file_stream(spark, f"{scratch}/src", "text_lines", max_files_per_trigger=1), f"{scratch}/cp",
+                       available_now=True).awaitTermination()
+    ms = int(dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc).timestamp() * 1000)
+    assert capsys.readouterr().out.splitlines() == [
+        f"Time: {ms} ms", "(w00,2)", *(f"(w{n:02},1)" for n in range(1, 10)), f"Time: {ms + 100_000} ms", "(it's,1)",
+        "(w00,1)"]
+
+
+def test_mysql_accepts_the_word_table(spark):
+    jvm = spark._jvm
+    rows = spark.createDataFrame([], "word string, count long, run_id string, batch_id long, batch_start timestamp")
+    columns = jvm.org.apache.spark.sql.execution.datasources.jdbc.JdbcUtils.schemaString(
+        jvm.org.apache.spark.sql.jdbc.JdbcDialects.get("jdbc:mysql://host/db"), rows._jdf.schema(), False,
+        jvm.scala.Option.apply(swords.JDBC_COLUMN_TYPES))
+    assert columns.split(" , ")[0].split()[1] == "LONGTEXT" and "VARCHAR(64)" in columns
 
 
 def test_topic_word_and_field_counts_match_tables(spark, scratch):
@@ -430,6 +466,22 @@ def test_recoverable_report_lines_and_tally_for_two_batches(spark, scratch):
     assert tally == [(1, 1), (1, 2)]
 
 
+def test_an_interval_met_twice_has_one_report_line_per_word(spark, scratch):
+    src, root, cp = f"{scratch}/src", f"{scratch}/out", f"{scratch}/cp"
+    stage_files(src, [_messages_table(["hello, x"], 1), _messages_table(["y"], 2), _messages_table(["x x"], 1)])
+    stop = spark.createDataFrame([("a",)], "word string")
+    run = lambda: swords.recoverable_word_count_job(
+        file_stream(spark, src, "word_messages", max_files_per_trigger=1), stop, root, cp, available_now=True
+    ).awaitTermination()
+    run()
+    ms = int(dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc).timestamp() * 1000)
+    expected = [f"Counts at time {ms + at} ms ({word})" for at, word in ((1000, "hello,,1"), (1000, "x,3"), (2000, "y,1"))]
+    assert sorted(r.value for r in swords.report_lines(spark, root).collect()) == expected
+    _uncommit(cp, 2)
+    run()
+    assert sorted(r.value for r in swords.report_lines(spark, root).collect()) == expected
+
+
 def test_fresh_checkpoint_starts_a_new_run_without_touching_the_old_one(spark, scratch):
     src1, src2, root = f"{scratch}/src1", f"{scratch}/src2", f"{scratch}/out"
     parts = split_table(f"{tables_dir(SF)}/access_messages.parquet", 2, "msg_time")
