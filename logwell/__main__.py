@@ -18,7 +18,7 @@ from logwell.plans import agents, blocklist, clicks, counters, messages, visits,
 from logwell.sources.streams import file_stream, kafka_messages, kafka_options, socket_lines
 from logwell.sources.tables import read_table
 from logwell.streaming import clicks as click_jobs
-from logwell.streaming import feeds, state, store
+from logwell.streaming import feeds, load, state, store
 from logwell.streaming import words as word_jobs
 
 PLAN_MODULES = (clicks, visits, counters, messages, words, blocklist, agents)
@@ -30,6 +30,7 @@ STREAM_JOBS = {
     "hourly-clicks": ("access_messages", None, click_jobs.hourly_click_job, {}),
     "course-totals": ("access_messages", None, click_jobs.course_total_job, {}),
     "counter-store": ("access_messages", None, store.counter_store_job, {}),
+    "access-log-load": ("access_messages", None, load.load_job, {}),
     "landing": ("access_messages", None, click_jobs.landing_job, {}),
     "word-counts": ("text_lines", None, word_jobs.batch_count_job, {}),
     "sql-word-counts": ("text_lines", None, word_jobs.batch_sql_job, {}),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from logwell.operators.counters import (
     add_deltas,
     counter_writes,
+    fold_deltas,
     latest_cells,
     per_version,
     stored_counters,
@@ -17,7 +18,6 @@ from logwell.operators.counters import (
 )
 from logwell.plans.clicks import PARSED_ACCESS_LOG_CTE, counted_clicks, course_click_deltas_per_batch
 from logwell.plans.duckdb_sql import floor_seconds_sql
-from logwell.sinks.rollup import TOTALS_SCHEMA, fold_deltas
 from logwell.sources.tables import read_table
 
 # Row keys of daily course counters: eight date digits, '_', an optional minus and digits.
@@ -199,9 +199,9 @@ def click_counter_rollup_compaction(
 ) -> DataFrame:
     """What folding the per-batch click deltas before ``cut_off`` into empty totals gives per ``day_course``.
 
-    ``logwell.sinks.rollup`` keeps the store that applies it.
+    ``logwell.streaming.load.roll_up`` applies it to the counters of a stream.
     """
-    return fold_deltas(spark.createDataFrame([], TOTALS_SCHEMA), course_click_deltas_per_batch(spark, tables_dir), cut_off)
+    return fold_deltas(spark.createDataFrame([], "day_course STRING, total_clicks BIGINT"), course_click_deltas_per_batch(spark, tables_dir), cut_off)
 
 
 CLICK_COUNTER_ROLLUP_COMPACTION_SQL = f"""WITH {PARSED_ACCESS_LOG_CTE},

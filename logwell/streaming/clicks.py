@@ -27,8 +27,9 @@ from logwell.operators.clicks import (
 )
 from logwell.plans.messages import MESSAGE_ID
 from logwell.sinks.external import kafka_writer_options
-from logwell.sinks.tables import merge_partitions, read_batches, table_exists, write_batch
+from logwell.sinks.tables import merge_partitions, read_batches, write_batch
 from logwell.streaming.runs import current_run_dir, run_dir, start_batches
+from logwell.streaming.seen import SeenMessages
 from logwell.streaming.state import keep_rows, kept_rows
 
 REJECT_COLUMNS = ["topic", "kafka_partition", "kafka_offset", "msg_time", "line", "error"]
@@ -160,32 +161,20 @@ def click_deltas(spark: SparkSession, root: str) -> DataFrame:
     return read_batches(spark, f"{current_run_dir(spark, root)}/deltas")
 
 
-def unseen_messages(batch: DataFrame, path: str, batch_id: int) -> DataFrame:
-    """The messages of a batch, each once, without those that other batches below ``path`` hold.
-
-    Looks only at the broker dates of the batch, however old they are. The batch's
-    own earlier output does not count, so a batch that runs again gives the same rows.
-    """
-    unique = batch.dropDuplicates(MESSAGE_ID).withColumn("msg_date", utc_date("msg_time"))
-    if not table_exists(batch.sparkSession, path):
-        return unique
-    landed = read_batches(batch.sparkSession, path).where(F.col("batch_id") != batch_id)
-    landed = landed.join(unique.select("msg_date").distinct(), "msg_date", "left_semi")
-    return unique.join(landed.select(*MESSAGE_ID), MESSAGE_ID, "left_anti")
-
-
 def landing_job(messages: DataFrame, path: str, checkpoint: str, *, available_now: bool = False) -> StreamingQuery:
     """Land every message once, late ones too, in a folder per batch partitioned by ``msg_date``.
 
-    A restart from the checkpoint neither loses nor repeats rows. The table is the
+    A restart from the checkpoint neither loses nor repeats rows. The table is in the
     run folder of the checkpoint under ``path`` (see :func:`landed_table`).
     """
     target = run_dir(messages.sparkSession, path, checkpoint)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        rows = unseen_messages(batch, target, batch_id).select(
-            *MESSAGE_ID, "msg_time", "msg_date", decode_utf8("value").alias("line"))
-        rows.write.mode("overwrite").partitionBy("msg_date").parquet(f"{target}/batch_id={int(batch_id)}")
+        seen = SeenMessages(batch.sparkSession, f"{target}/seen", batch_id)
+        fresh = seen.fresh(batch).withColumn("msg_date", utc_date("msg_time"))
+        rows = fresh.select(*MESSAGE_ID, "msg_time", "msg_date", decode_utf8("value").alias("line"))
+        rows.write.mode("overwrite").partitionBy("msg_date").parquet(f"{target}/rows/batch_id={int(batch_id)}")
+        seen.add(batch)
 
     return start_batches(messages, run, checkpoint, available_now=available_now)
 
@@ -195,18 +184,14 @@ def dedup_click_counter_job(
 ) -> StreamingQuery:
     """Click counter deltas counting each message id once, written per batch under ``root/deltas``.
 
-    The ids counted so far are kept under ``root/seen``.
+    What has been counted is kept as ranges of offsets, so the state stays small without forgetting anything.
     """
     target = run_dir(messages.sparkSession, root, checkpoint)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        fresh = unseen_messages(batch, f"{target}/seen", batch_id).persist()
-        try:
-            write_batch(count_by_day_course(course_clicks(parse_messages(fresh))), f"{target}/deltas", batch_id)
-            fresh.select(*MESSAGE_ID, "msg_date").write.mode("overwrite").partitionBy("msg_date").parquet(
-                f"{target}/seen/batch_id={int(batch_id)}")
-        finally:
-            fresh.unpersist()
+        seen = SeenMessages(batch.sparkSession, f"{target}/seen", batch_id)
+        write_batch(count_by_day_course(course_clicks(parse_messages(seen.fresh(batch)))), f"{target}/deltas", batch_id)
+        seen.add(batch)
 
     return start_batches(messages, run, checkpoint, available_now=available_now)
 
@@ -250,7 +235,7 @@ def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def landed_table(spark: SparkSession, path: str) -> DataFrame:
     """The landed messages of the current run under ``path``."""
-    return spark.read.parquet(current_run_dir(spark, path)).drop("batch_id")
+    return spark.read.parquet(f"{current_run_dir(spark, path)}/rows").drop("batch_id")
 
 
 def batch_metrics(spark: SparkSession, root: str) -> DataFrame:

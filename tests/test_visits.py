@@ -1,12 +1,10 @@
-"""Visits, searches and the rolled-up counter store on small made-up rows with hand-worked results."""
+"""Visits, searches and counter drops on small made-up rows with hand-worked results."""
 
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from logwell.plans import counters, visits
-from logwell.sinks import rollup
 
 MESSAGE = "topic string, kafka_partition int, kafka_offset long, msg_time timestamp, msg_key binary, value binary"
 
@@ -50,28 +48,3 @@ def test_counter_drops_are_found_within_and_between_hours(spark, scratch):
     spark.createDataFrame(cells, "row_key string, family string, qualifier string, value long, version long").write.parquet(
         f"{scratch}/counter_cells.parquet")
     assert sorted(map(tuple, counters.counter_drop_audit(spark, scratch).collect())) == [("a", 2, 5, 3, 2), ("a", hour, 9, 0, 9)]
-
-
-def test_roll_up_keeps_every_count(spark, scratch, monkeypatch):
-    day = [dt.datetime(2026, 3, d) for d in (14, 15)]
-    deltas = spark.createDataFrame(
-        [(day[0], "20260314_1", 2), (day[0], "20260314_2", 1), (day[1], "20260314_1", 4)], rollup.DELTAS_SCHEMA)
-    root = f"{scratch}/store"
-    rollup.add_deltas(spark, root, deltas)
-    rollup.add_deltas(spark, root, deltas)
-    want = [("20260314_1", 6), ("20260314_2", 1)]
-
-    def counts():
-        return sorted(map(tuple, rollup.click_counters(spark, root).collect()))
-
-    assert counts() == want
-    write = rollup._commit
-    monkeypatch.setattr(rollup, "_commit", lambda *a: 1 / 0)  # stopped before the snapshot is logged
-    with pytest.raises(ZeroDivisionError):
-        rollup.roll_up(spark, root, "2026-03-15 00:00:00")
-    assert counts() == want
-    monkeypatch.setattr(rollup, "_commit", write)
-    for _ in range(2):
-        rollup.roll_up(spark, root, "2026-03-15 00:00:00")
-        assert counts() == want
-        assert rollup.open_deltas(spark, root).agg(F.sum("click_count")).first()[0] == 4
