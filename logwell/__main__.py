@@ -45,6 +45,7 @@ STREAM_JOBS = {
     "running-filtered-word-counts": ("word_messages", "stop_words", state.running_filtered_count_job, {}),
     "blocklist-filter": ("keyed_lines", "blocked_keys", feeds.blocklist_filter_job, {}),
     "agent-bodies": ("agent_events", None, feeds.agent_body_count_job, {}),
+    "word-summaries": ("text_lines", None, word_jobs.word_summary_job, {}),
     "word-preview": ("text_lines", None, word_jobs.preview_job, {}),
 }
 

@@ -15,6 +15,7 @@ from logwell.functions.time import utc_date
 from logwell.operators.ranking import top_k_per_group
 from logwell.operators.running import occurrence_totals, running_sum
 from logwell.operators.windows import sliding_counts
+from logwell.operators.summaries import frequent_words, summarise_words
 from logwell.operators.tokens import (
     count_tokens,
     decode_values,
@@ -399,3 +400,17 @@ def heavy_hitter_words(spark: SparkSession, tables_dir: str, min_share: float =
 HEAVY_HITTER_WORDS_SQL = f"""WITH {MESSAGE_TOKENS_CTE},
 c AS (SELECT word, count(*) AS n FROM t GROUP BY 1), s AS (SELECT count(*) AS total FROM t)
 SELECT word, n::DOUBLE AS occurrences_est, (n / total)::DOUBLE AS share_est FROM c, s WHERE n >= 0.005 * total"""
+
+
+def heavy_words_trailing_week(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    """Words that make up half a percent of the last seven days' tokens, for every day with lines.
+
+    Lines are summarised per hour; days are answered from the merged summaries.
+    The threshold lies between the half percent that must be found and the 0.4
+    percent below which no word may appear, with room for the summaries' error on both sides.
+    """
+    lines = with_batch(socket_lines(spark, tables_dir, "received_at", "value"), "received_at", 3600, "hour")
+    hours = summarise_words(explode_tokens(lines, ["hour"]), ["hour"]).withColumn("day", utc_date("hour"))
+    dates = hours.select(F.col("day").alias("last_day")).distinct()
+    ranges = hours.withColumn("last_day", F.explode(F.sequence("day", F.date_add("day", days - 1))))
+    return frequent_words(ranges.join(dates, "last_day", "left_semi"), ["last_day"], 0.0045)

@@ -20,6 +20,7 @@ from logwell.functions.text import split_tokens
 from logwell.functions.time import utc_date
 from logwell.operators.preview import print_batches
 from logwell.operators.running import running_sum
+from logwell.operators.summaries import frequent_words, summarise_words
 from logwell.operators.tokens import (
     count_tokens,
     decode_values,
@@ -232,6 +233,28 @@ def sliding_totals(
     return add_panes(batch_rows(spark, root), "batch_start", "total", ["word"], length_s, slide_s, offset_s)
 
 
+def word_summary_job(
+    lines: DataFrame, path: str, checkpoint: str, *, seconds: int = 5, available_now: bool = False
+) -> StreamingQuery:
+    """Keep a small summary of each hour's words, from which :func:`heavy_words` answers any range of hours.
+
+    Each batch writes the summaries of its own lines; one that runs again replaces them.
+    """
+    out = run_dir(lines.sparkSession, path, checkpoint)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        tokens = explode_tokens(with_batch(batch, "received_at", 3600, "hour"), ["hour"])
+        write_batch(summarise_words(tokens, ["hour"]), out, batch_id)
+
+    return start_batches(lines, run, checkpoint, processing_time=f"{seconds} seconds", available_now=available_now)
+
+
+def heavy_words(spark: SparkSession, root: str, start: str, end: str, share: float = 0.005) -> DataFrame:
+    """``word, range_tokens, occurrences_est`` of the words with about ``share`` of the tokens from ``start`` to ``end`` (UTC)."""
+    inside = (F.col("hour") >= F.lit(f"{start}Z").cast("timestamp")) & (F.col("hour") < F.lit(f"{end}Z").cast("timestamp"))
+    return frequent_words(batch_rows(spark, root).where(inside), [], share)
+
+
 def replay_record_count_job(messages: DataFrame, path: str, *, seconds: int = 5) -> tuple[StreamingQuery, str]:
     """Count messages per interval, reading the whole source again on every run.
 

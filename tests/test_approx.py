@@ -1,6 +1,7 @@
 """Estimated results against exact brute-force answers from the same tables."""
 
 import collections
+import datetime as dt
 import math
 
 import pytest
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 
 from conftest import tables_dir
 from logwell.plans import clicks, words
+from logwell.sources.streams import file_stream
+from logwell.streaming import words as swords
+from staging import split_table, stage_files
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
@@ -80,3 +84,43 @@ def test_heavy_hitters_are_exactly_the_frequent_words(spark):
         assert counts[w] >= 0.004 * total
         assert abs(r.occurrences_est - counts[w]) <= 0.01 * counts[w]
         assert abs(r.share_est - r.occurrences_est / total) < 1e-12
+
+
+def _words_by_hour(spark, d):
+    counts = collections.defaultdict(collections.Counter)
+    for r in spark.read.parquet(f"{d}/text_lines.parquet").select("received_at", "value").collect():
+        toks = r.value.split(" ")
+        while len(toks) > 1 and toks[-1] == "" or r.value and toks == [""]:
+            toks.pop()
+        counts[r.received_at.replace(minute=0, second=0, microsecond=0)].update(toks)
+    return counts
+
+
+def _assert_frequent(counts, found):
+    total = sum(counts.values())
+    assert {w for w, n in counts.items() if n >= 0.005 * total} <= {r.word for r in found}
+    for r in found:
+        assert r.range_tokens == total and counts[r.word] >= 0.004 * total
+        assert abs(r.occurrences_est - counts[r.word]) <= 0.001 * total
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_heavy_words_of_each_week_within_bounds(spark, dataset):
+    d = tables_dir(dataset)
+    hours = _words_by_hour(spark, d)
+    got = collections.defaultdict(list)
+    for r in words.heavy_words_trailing_week(spark, d).collect():
+        got[r.last_day].append(r)
+    assert set(got) == {h.date() for h, n in hours.items() if n}
+    for day, found in got.items():
+        _assert_frequent(sum((n for h, n in hours.items() if 0 <= (day - h.date()).days < 7), collections.Counter()), found)
+
+
+def test_streamed_summaries_answer_any_hours(spark, scratch):
+    d = tables_dir("sf0.01")
+    stage_files(f"{scratch}/src", split_table(f"{d}/text_lines.parquet", 3, "received_at")[::-1])
+    swords.word_summary_job(file_stream(spark, f"{scratch}/src", "text_lines", max_files_per_trigger=1), f"{scratch}/out",
+                            f"{scratch}/cp", available_now=True).awaitTermination()
+    start, end = dt.datetime(2026, 3, 4, 7), dt.datetime(2026, 3, 9, 19)
+    counts = sum((n for h, n in _words_by_hour(spark, d).items() if start <= h < end), collections.Counter())
+    _assert_frequent(counts, swords.heavy_words(spark, f"{scratch}/out", str(start), str(end), 0.0045).collect())

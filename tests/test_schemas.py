@@ -36,6 +36,7 @@ SCHEMAS = [
     (visits.course_search_terms, "course_id int, term string, clicks bigint"),
     (visits.access_log_load_balance, "day date, delivered_rows bigint, repeated_rows bigint, rejects bigint, other_pages bigint, course_clicks bigint"),
     (counters.counter_drop_audit, "row_key string, version bigint, previous_clicks bigint, clicks bigint, lost_clicks bigint"),
+    (words.heavy_words_trailing_week, "last_day date, word string, range_tokens bigint, occurrences_est double"),
     (counters.click_counter_rollup_compaction, "day_course string, folded_rows bigint, total_clicks bigint, open_rows bigint, open_clicks bigint"),
     (words.batch_count_preview, "batch_start timestamp, word string, total bigint"),
     (counters.merge_click_deltas_into_counters, "day_course string, click_count bigint"),
