@@ -147,7 +147,8 @@ def _restate_report(counts: DataFrame, out: str, batch_id: int) -> None:
         _replace_partitions(counts.withColumn("batch_id", F.lit(int(batch_id))), f"{out}/counts", "hour", "batch_id")
         hours = [r.hour for r in counts.select("hour").distinct().collect()]
         if hours:
-            stored = spark.read.option("basePath", f"{out}/counts").parquet(*(f"{out}/counts/hour={h}" for h in hours))
+            fields = "word STRING, total BIGINT, batch_start TIMESTAMP, hour BIGINT, batch_id BIGINT"
+            stored = spark.read.schema(fields).option("basePath", f"{out}/counts").parquet(*(f"{out}/counts/hour={h}" for h in hours))
             totals = stored.join(counts.select("batch_start").distinct(), "batch_start", "left_semi").groupBy(
                 "batch_start", "word").agg(F.sum("total").alias("total"))
             lines = totals.select(report_line("batch_start", "word", "total").alias("line"),
