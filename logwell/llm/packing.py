@@ -21,7 +21,7 @@ OPEN_WINDOWS = 64
 END_ID = 1
 PIECES = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "window", "offset", "ids", "left_open"]
 CACHED_WORDS = 1_000_000
-ENCODED_AT_ONCE = 4_000_000
+ENCODED_AT_ONCE = 8_000_000
 
 class WordEncoder:
     """Token ids of words, each encoded once, for a tokenizer that drops white space and marks word ends."""
@@ -46,9 +46,9 @@ class WordEncoder:
         stems = {w: w[:-1] for w in words if w[-1:] in (".", ",") and w[:-1].isalpha()}
         letters = [w for w in {*words, *stems.values()} if w.isalpha() and w not in self.known]
         self._encode_each([w for w in {*words, ".", ","} if not w.isalpha() and w not in stems and w not in self.known])
-        for k in range(0, len(letters), 10_000):
-            part = letters[k:k + 10_000]
-            ids = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, "<u4")
+        parts = [letters[k:k + 500] for k in range(0, len(letters), 500)]
+        for part, coded in zip(parts, self.tokenizer.encode_batch_fast([" ".join(p) for p in parts], add_special_tokens=False)):
+            ids = np.array(coded.ids, "<u4")
             ends = np.flatnonzero(self.is_end[ids]) + 1
             if len(ends) != len(part):
                 self._encode_each(part)
@@ -60,19 +60,29 @@ class WordEncoder:
         for word, stem in stems.items():
             self.known[word] = self.known[stem] + self.known[word[-1]]
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Ids of each text: its words are numbered by Arrow, only different ones looked up, and their ids gathered."""
         if len(self.known) > self.cached_words:
             self.known.clear()
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        new: set[str] = set()
-        for words in split:
-            new.update(words)
-        new -= self.known.keys()
-        self.learn(new)
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
-
-
-def encode_words(texts: list[str | None], path: str, cached_words: int = CACHED_WORDS) -> list[bytes]:
+        split = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        numbered = split.flatten().dictionary_encode()
+        words = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
+        coded = list(map(self.known.get, words))
+        new = [k for k, ids in enumerate(coded) if ids is None]
+        self.learn({words[k] for k in new})
+        for k in new:
+            coded[k] = self.known[words[k]]
+        size = np.fromiter(map(len, coded), np.int32, len(coded)) // 4
+        first, ids = np.cumsum(size, dtype=np.int32) - size, np.frombuffer(b"".join(coded), "<u4")
+        word = numbered.indices.to_numpy()
+        length = size[word]
+        upto = np.cumsum(length, dtype=np.int32)
+        data = ids[np.arange(len(word) and upto[-1], dtype=np.int32) + np.repeat(first[word] - (upto - length), length)].tobytes()
+        ends = 4 * np.r_[0, upto].astype(np.int64)[np.cumsum(pc.list_value_length(split).to_numpy())]
+        return [data[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
+
+
+def encode_words(texts: pa.Array, path: str, cached_words: int = CACHED_WORDS) -> list[bytes]:
     """Token ids of each text as little-endian unsigned 32-bit values.
 
     Only for tokenizers that drop white space and never join across it: each word
@@ -122,7 +132,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_
         for batch in batches:
             size = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy().astype(np.int64))
             for at in np.split(np.arange(batch.num_rows), np.flatnonzero(np.diff(size // ENCODED_AT_ONCE)) + 1):
-                rows, texts = [], batch["text"].slice(at[0], len(at)).to_pylist() if len(at) else []
+                if not len(at):
+                    continue
+                rows, texts = [], batch["text"].slice(at[0], len(at))
                 for k, coded in zip(at.tolist(), encode_words(texts, tokenizer_path, cached_words)):
                     coded += END_ID.to_bytes(4, "little")
                     total = len(coded) // 4
@@ -130,8 +142,6 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_
                         piece = coded[4 * start:4 * (start + length)]
                         rows.append((k, start, len(piece) // 4, zlib.crc32(piece), total,
                                      *windows.place(len(piece) // 4), piece))
-                if not rows:
-                    continue
                 k, *columns = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].take(pa.array(k)), *map(pa.array, columns[:-1]), pa.array(columns[-1], pa.binary()),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from logwell.llm.common import stored
 
 SAMPLE_PAGES = 6
+DEEPEST = 200
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 BLOCKS = frozenset("""address article aside blockquote body br dd div dl dt fieldset figcaption figure footer form h1 h2
 h3 h4 h5 h6 header hr html li main nav ol p pre section table tbody td tfoot th thead tr ul""".split())
@@ -87,14 +88,34 @@ class Node:
 
 
 class TreeBuilder(HTMLParser):
-    """Builds the element tree of a page, forgiving what is left open or closed twice."""
+    """Builds the element tree of a page, forgiving what is left open or closed twice.
+
+    Elements below ``DEEPEST`` levels have no nodes of their own: their text
+    stands in the element at that level, with their edges as white space.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = Node("page")
         self.open = [self.root]
+        self.deeper: list[str] = []
+        self.tags_deeper: Counter = Counter()
+
+    def parse_marked_section(self, i, report=1):
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:  # no known section: a comment up to the next bracket
+            end = self.rawdata.find(">", i)
+            return end + 1 if end >= 0 else -1
 
     def handle_starttag(self, tag, attrs):
+        if len(self.open) >= DEEPEST and tag not in UNSEEN:
+            if tag in BLOCKS:
+                self.handle_data("\n")
+            if tag not in VOID:
+                self.deeper.append(tag)
+                self.tags_deeper[tag] += 1
+            return
         while tag in CLOSED_BY.get(self.open[-1].tag, ()):
             self.open.pop()
         if tag in BLOCKS and any(n.tag == "p" for n in self.open) and tag != "br":
@@ -114,7 +135,14 @@ class TreeBuilder(HTMLParser):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
-        if any(n.tag == tag for n in self.open[1:]):
+        if self.tags_deeper[tag]:
+            closed = None
+            while closed != tag:
+                closed = self.deeper.pop()
+                self.tags_deeper[closed] -= 1
+            if tag in BLOCKS:
+                self.handle_data("\n")
+        elif any(n.tag == tag for n in self.open[1:]):
             while self.open.pop().tag != tag:
                 pass
 

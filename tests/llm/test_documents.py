@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -123,7 +124,7 @@ def test_words_have_the_tokenizers_own_ids():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = ["Don't stop, é é \x1c x", "<|endoftext|> a. b... C,", "\t\r\n", "ΑΣ İ 12a"]
     want = [np.array(Tokenizer.from_file(path).encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
-    assert packing.encode_words(texts, path) == want
+    assert packing.encode_words(pa.array(texts, pa.string()), path) == want
 
 
 def test_shards_are_even_and_gapless(docs, nothing, rows):

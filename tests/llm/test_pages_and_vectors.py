@@ -45,6 +45,20 @@ def test_template_is_what_pages_repeat_whatever_its_name():
     assert pages.main_text(html[0], *pages.learn(copies)).startswith("Head 0 Read our letter Note 0 word0")
 
 
+def test_odd_markup_loses_no_text(spark):
+    # Made-up pages that real sites send too: very deep, left open, or with sections no browser knows.
+    deep = "<body>" + "".join(f"<div>a{n}<b>!</b>" for n in range(50_000)) + "<script>no</script>" + "</div>z" * 50_000
+    unclosed = "<body>" + "<i><div>x" * 5_000
+    rows = [(1, "u", deep), (2, "u", unclosed), (3, "u", "<p>one<![foo]>two</p><![ <p>three"), (4, "u", "<p>one"), (4, "u", "<p>one")]
+    table = spark.createDataFrame([(*r, "x") for r in rows], "page_id long, url string, html string, slot string")
+    got = [(r.page_id, r.text) for r in pages.extract_pages(table).collect()]
+    text = dict(got)
+    assert text[1] == " ".join([f"a{n}!" for n in range(50_000)] + ["z"] * 50_000)
+    assert text[2] == " ".join(["x"] * 5_000)
+    assert text[3].startswith("onetwo") and got.count((4, "one")) == 2
+    assert pages.extract_pages(table.limit(0)).count() == 0
+
+
 def test_links_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     centres = rng.standard_normal((30, 16))
