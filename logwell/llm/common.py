@@ -22,6 +22,11 @@ def kept_in_worker(key: Any, make: Callable[[], Any]) -> Any:
     return _kept[key]
 
 
+def forget_in_worker() -> None:
+    """Free what earlier operators keep in this worker process, for steps that need the memory themselves."""
+    _kept.clear()
+
+
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
 

@@ -85,13 +85,14 @@ def _sum_over_tasks(texts: DataFrame, kind: np.dtype, shape: tuple[int, int], ad
     return sum((np.frombuffer(r["data"]) for r in sums.toLocalIterator()), np.zeros(shape[0] * shape[1])).reshape(shape)
 
 
-def latent_space(texts: DataFrame, kind: np.dtype, words: int, seed: int = 5) -> np.ndarray:
+def latent_space(texts: DataFrame, kind: np.dtype, words: int, items: list[Item] | None = None, seed: int = 5) -> np.ndarray:
     """Word vectors in the leading singular directions of the TF-IDF passages of all texts.
 
     Three passes over the word numbers: passages per word, the product of the
     passage matrix with random directions and back, and the exact singular values
     within the space found. Words in over a twentieth of all passages weigh
-    nothing. Row 0, for words that no item has, and the last row, for padding, are zero.
+    nothing, but the rarer half of each item's words always counts: a leak in a large
+    share of all texts makes its own words common. Row 0, for words that no item has, and the last row, for padding, are zero.
     """
     size = words + 2
 
@@ -103,7 +104,11 @@ def latent_space(texts: DataFrame, kind: np.dtype, words: int, seed: int = 5) ->
     seen, passages = _sum_over_tasks(texts, kind, (2, size), count)
     passages = max(1.0, passages[0])
     weight = np.log((1 + passages) / (1 + seen)).astype(np.float32)
-    weight[(seen > max(3, COMMON_SHARE * passages)) | (seen == 0)] = 0
+    common = seen > max(3, COMMON_SHARE * passages)
+    for item in items or ():
+        own = np.unique(item.words)
+        common[own[np.argsort(seen[own], kind="stable")][:(len(own) + 1) // 2]] = False
+    weight[common | (seen == 0)] = 0
     weight[[0, -1]] = 0
     width = min(size, DIMENSIONS + EXTRA_DIMENSIONS)
     directions = weight[:, None] * np.random.default_rng(seed).standard_normal((size, width)).astype(np.float32)
@@ -141,20 +146,43 @@ def _query_vectors(items: list[Item], vectors: np.ndarray) -> tuple[np.ndarray,
     return np.array(rows, np.float32).reshape(-1, vectors.shape[1]), np.array(owner, int)
 
 
-def word_use(items: list[Item], size: int) -> np.ndarray:
-    """Whether item i uses word w, at [i * size + w]."""
-    uses = np.zeros((len(items), size), bool)
-    for k, item in enumerate(items):
-        uses[k, item.words] = True
-    return uses.ravel()
+class Needed:
+    """What the words around a passage must hold before an item can be found there.
 
+    A match has ``ANSWERED_SHARE`` of the item's words in order, at different
+    places of the stretch that is checked. So of the words with a weight at least as
+    many stand there as are left when all others of the item match.
+    """
 
-def candidates(ids: np.ndarray, vectors: np.ndarray, queries: np.ndarray, owner: np.ndarray, uses: np.ndarray,
-               needed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def __init__(self, items: list[Item], weighted: np.ndarray):
+        self.uses = np.zeros((len(items), len(weighted)), bool)
+        for k, item in enumerate(items):
+            self.uses[k, item.words] = weighted[item.words]
+        others = np.array([len(i.words) - weighted[i.words].sum() for i in items])
+        size = np.array([len(i.words) for i in items])
+        self.words, self.reach = ANSWERED_SHARE * size - others, size + HALF_PASSAGE
+
+    def met(self, ids: np.ndarray, middle: np.ndarray, item: np.ndarray) -> np.ndarray:
+        """For each place and item; places whose stretch leaves ``ids`` always count."""
+        out = (middle < self.reach[item]) | (middle + self.reach[item] > len(ids)) | (self.words[item] <= 0)
+        rest = np.flatnonzero(~out)
+        rest = rest[np.argsort(self.reach[item[rest]], kind="stable")]
+        for k in range(0, len(rest), 1 << 14):
+            part = rest[k:k + (1 << 14)]
+            own, at, row = item[part], middle[part], item[part] * self.uses.shape[1]
+            found, flat = np.zeros(len(part), np.int32), self.uses.ravel()
+            reach = int(self.reach[own].max())
+            for step in range(-reach, reach):  # a longer stretch than an item needs can only keep more
+                found += flat[row + ids[np.clip(at + step, 0, len(ids) - 1)]]
+            out[part] = found >= self.words[own]
+        return out
+
+
+def candidates(ids: np.ndarray, vectors: np.ndarray, queries: np.ndarray, owner: np.ndarray,
+               needed: Needed) -> tuple[np.ndarray, np.ndarray]:
     """(middle of the passage, item) for passages and items with a cosine of ``MIN_COSINE`` or more.
 
-    Of these, passages with fewer than ``needed`` words of the item cannot pass the
-    later check and are left out.
+    Those that cannot pass the later check, for want of the item's words, are left out.
 
     A word that no item has adds to the length of a passage like an average item
     word, so sharing one rare word with an item is not enough.
@@ -169,17 +197,9 @@ def candidates(ids: np.ndarray, vectors: np.ndarray, queries: np.ndarray, owner:
     average = (vectors[weighted] ** 2).sum(axis=1).mean()
     length = np.sqrt((sums[busy] ** 2).sum(axis=1) + (unknown[busy] + unknown[busy + 1]) * average)
     passage, query = np.nonzero(sums[busy] @ queries.T >= np.float32(MIN_COSINE) * length[:, None].astype(np.float32))
-    passage, item = busy[passage], owner[query]
-    padded = np.r_[ids, np.zeros(2 * HALF_PASSAGE, ids.dtype)]
-    enough = np.zeros(len(item), bool)
-    for k in range(0, len(item), 1 << 16):
-        part = slice(k, k + (1 << 16))
-        shared = np.zeros(len(item[part]), np.int16)
-        at, row = passage[part] * HALF_PASSAGE, item[part] * len(vectors)
-        for word in range(2 * HALF_PASSAGE):
-            shared += uses[row + padded[at + word]]
-        enough[part] = shared >= needed[item[part]]
-    return (passage[enough] + 1) * HALF_PASSAGE, item[enough]
+    middle, item = (busy[passage] + 1) * HALF_PASSAGE, owner[query]
+    enough = needed.met(ids, middle, item)
+    return middle[enough], item[enough]
 
 
 def check_item(item: Item, part: list[int]) -> tuple[float, bool] | None:
@@ -229,19 +249,16 @@ def _find_block(docs: DataFrame, rows: list) -> DataFrame:
 
     marked = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("mark"))
     texts = stored(marked.mapInArrow(number, "doc_id long, text_mark long, ids binary"), "word-numbers")
-    vectors = latent_space(texts, kind, len(vocabulary))
+    vectors = latent_space(texts, kind, len(vocabulary), items)
     queries, owner = _query_vectors(items, vectors)
 
-    # A passage that starts at most half a half before or behind the item holds this many of its words at least.
-    needed = np.array([ANSWERED_SHARE * min(len(i.words), 3 * HALF_PASSAGE // 2) for i in items])
-
     def search(batches):
-        uses = word_use(items, len(vectors))
+        needed = Needed(items, vectors.any(axis=1))
         for batch in batches:
             ends = np.cumsum([len(i.as_buffer()) // kind.itemsize for i in batch["ids"]])
             found: dict[tuple[int, int], tuple[float, bool]] = {}
             for ids, first in _slices(batch, kind):
-                middles, item = candidates(ids, vectors, queries, owner, uses, needed)
+                middles, item = candidates(ids, vectors, queries, owner, needed)
                 for k, middle, i in zip(np.searchsorted(ends, middles + first - 1, "right").tolist(), (middles + first).tolist(),
                                         item.tolist()):
                     if found.get((k, i), (0,))[0] < 1:

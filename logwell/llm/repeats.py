@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwell.llm.common import free_name, read_documents, stored, whole_text
+from logwell.llm.common import forget_in_worker, free_name, read_documents, stored, whole_text
 
 REPEAT_BYTES = 50
 ANCHOR_BYTES = 16
@@ -119,6 +119,7 @@ def _open(row) -> tuple[np.ndarray, np.ndarray, list]:
 
 
 def _rows(batches):
+    forget_in_worker()
     for batch in batches:
         for k in range(batch.num_rows):
             yield {name: batch[name][k] for name in batch.schema.names}
