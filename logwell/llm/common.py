@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import tempfile
 import uuid
 from collections.abc import Callable
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +26,13 @@ def kept_in_worker(key: Any, make: Callable[[], Any]) -> Any:
 
 
 def forget_in_worker() -> None:
-    """Free what earlier operators keep in this worker process, for steps that need the memory themselves."""
+    """Free what operators keep in this worker process, and give the memory back to the system for other processes."""
     _kept.clear()
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the C library of Linux keeps freed memory otherwise
+    if trim:
+        trim(0)
 
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,14 +14,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwell.llm.common import kept_in_worker, read_documents, stored
+from logwell.llm.common import forget_in_worker, kept_in_worker, read_documents, stored
 
 SEQUENCE_TOKENS = 2048
 OPEN_WINDOWS = 64
 END_ID = 1
 PIECES = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "window", "offset", "ids", "left_open"]
 CACHED_WORDS = 1_000_000
-ENCODED_AT_ONCE = 8_000_000
+ENCODED_AT_ONCE = 4_000_000
 
 class WordEncoder:
     """Token ids of words, each encoded once, for a tokenizer that drops white space and marks word ends."""
@@ -115,7 +115,8 @@ class OpenWindows:
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_TOKENS,
-                   open_windows: int = OPEN_WINDOWS, cached_words: int = CACHED_WORDS) -> DataFrame:
+                   open_windows: int = OPEN_WINDOWS, cached_words: int = CACHED_WORDS,
+                   keep_words: bool = True) -> DataFrame:
     """One row per piece: doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset, ids.
 
     A document is its token ids and an end id. It is cut into full sequences and a
@@ -125,7 +126,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_
     Null and empty texts are one end id. Repeated rows are packed each on its own,
     null ids too; other columns are not read; an empty table gives an empty result.
     ``cached_words`` bounds the encoded words a worker remembers: fewer take less
-    memory and more time, with the same result.
+    memory and more time, with the same result. Without ``keep_words`` it forgets them
+    after each task, which leaves the memory to other operators.
     """
     def pack(batches):
         windows = OpenWindows(TaskContext.get().partitionId() << 33, length, open_windows)
@@ -151,6 +153,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_
         kinds = {"ids": pa.binary(), "left_open": pa.bool_()}
         yield pa.RecordBatch.from_arrays(
             [pa.array(left.get(c, [None] * len(windows.gaps)), kinds.get(c, pa.int64())) for c in PIECES], PIECES)
+        if not keep_words:
+            forget_in_worker()
 
     schema = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, window long, offset long, "
               "ids binary, left_open boolean")

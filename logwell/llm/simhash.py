@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwell.llm.common import free_name, read_documents, stored
+from logwell.llm.common import forget_in_worker, free_name, read_documents, stored
 from logwell.llm.components import connected_components
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -111,6 +111,7 @@ def linked_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFram
     ``prints`` has one long column ``fingerprint`` of distinct values.
     """
     def visit(batches):
+        forget_in_worker()
         for batch in batches:
             values = batch["fingerprint"].to_numpy(np.int64)
             for k in range(0, len(values), 4096):
