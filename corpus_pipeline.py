@@ -34,9 +34,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    # The other stages' memory is still held by the workers, so this one remembers fewer words.
+    # Workers go on to other stages, so this one leaves none of its memory taken.
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack_documents(docs, path, cached_words=300_000)
+    return packing.pack_documents(docs, path, cached_words=300_000, keep_words=False)
 
 
 STAGES = [
