@@ -1,4 +1,4 @@
-"""Writers to systems outside the file store: JDBC tables, message topics, text reports."""
+"""Writers to systems outside the file store: JDBC tables and message topics."""
 
 from __future__ import annotations
 
@@ -47,8 +47,3 @@ def as_messages(df: DataFrame, value_col: str, key_col: str | None = None) -> Da
 def publish_messages(df: DataFrame, bootstrap_servers: str, topic: str, value_col: str = "value") -> None:
     """Send each row of ``df`` as one unkeyed message to ``topic`` (needs the Kafka connector)."""
     as_messages(df, value_col).write.format("kafka").options(**kafka_writer_options(bootstrap_servers, topic)).save()
-
-
-def write_text_batch(lines: DataFrame, path: str, batch_id: int, line_col: str = "line") -> None:
-    """Write the text lines of one batch into their own folder ``batch_id=N``; a replay replaces them."""
-    lines.select(line_col).write.mode("overwrite").text(f"{path.rstrip('/')}/batch_id={int(batch_id)}")
