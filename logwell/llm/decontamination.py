@@ -88,17 +88,19 @@ def _sum_over_tasks(texts: DataFrame, kind: np.dtype, shape: tuple[int, int], ad
 def latent_space(texts: DataFrame, kind: np.dtype, words: int, items: list[Item] | None = None, seed: int = 5) -> np.ndarray:
     """Word vectors in the leading singular directions of the TF-IDF passages of all texts.
 
-    Three passes over the word numbers: passages per word, the product of the
-    passage matrix with random directions and back, and the exact singular values
-    within the space found. Words in over a twentieth of all passages weigh
+    Two passes over the word numbers: passages per word, and the product of the
+    passage matrix with random directions and back. The singular directions follow
+    from that product alone (Nyström's method). Words in over a twentieth of all passages weigh
     nothing, but the rarer half of each item's words always counts: a leak in a large
     share of all texts makes its own words common. Row 0, for words that no item has, and the last row, for padding, are zero.
     """
     size = words + 2
 
     def count(total, ids):
-        half = np.arange(len(ids)) // HALF_PASSAGE
-        total[0] += np.bincount(np.unique(half * size + ids) % size, minlength=size)
+        halves = np.sort(ids.reshape(-1, HALF_PASSAGE), axis=1)
+        again = np.zeros(halves.shape, bool)
+        again[:, 1:] = halves[:, 1:] == halves[:, :-1]
+        total[0] += np.bincount(halves[~again], minlength=size)
         total[1, 0] += len(ids) / HALF_PASSAGE
 
     seen, passages = _sum_over_tasks(texts, kind, (2, size), count)
@@ -111,7 +113,8 @@ def latent_space(texts: DataFrame, kind: np.dtype, words: int, items: list[Item]
     weight[common | (seen == 0)] = 0
     weight[[0, -1]] = 0
     width = min(size, DIMENSIONS + EXTRA_DIMENSIONS)
-    directions = weight[:, None] * np.random.default_rng(seed).standard_normal((size, width)).astype(np.float32)
+    drawn = np.random.default_rng(seed).standard_normal((size, width)).astype(np.float32)
+    directions = weight[:, None] * drawn
 
     def there_and_back(total, ids):
         at, half, sums = _passages(ids, directions, weight)
@@ -122,15 +125,13 @@ def latent_space(texts: DataFrame, kind: np.dtype, words: int, items: list[Item]
             both = sums + np.r_[np.zeros((1, width), np.float32), sums[:-1]]  # a word lies in two passages
             total[word[first]] += weight[word[first], None] * np.add.reduceat(both[half[order]], first, axis=0)
 
-    basis = np.linalg.qr(_sum_over_tasks(texts, kind, (size, width), there_and_back))[0]
-    weighted_basis = (weight[:, None] * basis).astype(np.float32)
-
-    def spread(total, ids):
-        sums = _passages(ids, weighted_basis, weight)[2]
-        total += sums.T @ sums
-
-    _, turn = np.linalg.eigh(_sum_over_tasks(texts, kind, (basis.shape[1],) * 2, spread))
-    return (weighted_basis @ turn[:, ::-1][:, :DIMENSIONS]).astype(np.float32)
+    product = _sum_over_tasks(texts, kind, (size, width), there_and_back)
+    both = drawn.T @ product
+    values, turn = np.linalg.eigh((both + both.T) / 2)
+    kept = values > 1e-9 * max(values[-1], 1e-300)
+    root = np.where(kept, 1 / np.sqrt(np.where(kept, values, 1)), 0)
+    leading = np.linalg.svd(product @ turn * root, full_matrices=False)[0][:, :DIMENSIONS]
+    return (weight[:, None] * leading).astype(np.float32)
 
 
 def _query_vectors(items: list[Item], vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -161,14 +162,28 @@ class Needed:
         others = np.array([len(i.words) - weighted[i.words].sum() for i in items])
         size = np.array([len(i.words) for i in items])
         self.words, self.reach = ANSWERED_SHARE * size - others, size + HALF_PASSAGE
+        self.users = np.ascontiguousarray(self.uses.T).view(np.uint8)
+
+    def _held(self, ids: np.ndarray) -> np.ndarray:
+        """How many words of each item (column) stand before each half passage (row)."""
+        held = np.zeros((len(ids) // HALF_PASSAGE + 1, self.users.shape[1]), np.int32)
+        for at in range(0, len(ids), 1 << 14):
+            part = self.users[ids[at:at + (1 << 14)]].reshape(-1, HALF_PASSAGE, self.users.shape[1])
+            held[at // HALF_PASSAGE + 1:][:len(part)] = part.sum(axis=1, dtype=np.uint8)
+        return np.cumsum(held, axis=0, out=held)
 
     def met(self, ids: np.ndarray, middle: np.ndarray, item: np.ndarray) -> np.ndarray:
         """For each place and item; places whose stretch leaves ``ids`` always count."""
-        out = (middle < self.reach[item]) | (middle + self.reach[item] > len(ids)) | (self.words[item] <= 0)
-        rest = np.flatnonzero(~out)
+        reach, words = self.reach[item], self.words[item]
+        out = (middle < reach) | (middle + reach > len(ids)) | (words <= 0)
+        # Whole half passages around the stretch rule most places out; the rest are counted word by word.
+        held, halves = self._held(ids), -(-reach // HALF_PASSAGE)
+        middles = middle // HALF_PASSAGE
+        upto, first = np.minimum(middles + halves, len(held) - 1), np.maximum(middles - halves, 0)
+        rest = np.flatnonzero(~out & (held[upto, item] - held[first, item] >= words))
         rest = rest[np.argsort(self.reach[item[rest]], kind="stable")]
-        for k in range(0, len(rest), 1 << 14):
-            part = rest[k:k + (1 << 14)]
+        for k in range(0, len(rest), 1 << 11):
+            part = rest[k:k + (1 << 11)]
             own, at, row = item[part], middle[part], item[part] * self.uses.shape[1]
             found, flat = np.zeros(len(part), np.int32), self.uses.ravel()
             reach = int(self.reach[own].max())
