@@ -164,23 +164,27 @@ class Needed:
         self.words, self.reach = ANSWERED_SHARE * size - others, size + HALF_PASSAGE
         self.users = np.ascontiguousarray(self.uses.T).view(np.uint8)
 
-    def _held(self, ids: np.ndarray) -> np.ndarray:
-        """How many words of each item (column) stand before each half passage (row)."""
-        held = np.zeros((len(ids) // HALF_PASSAGE + 1, self.users.shape[1]), np.int32)
+    def possible(self, ids: np.ndarray) -> np.ndarray:
+        """For each item (row) and start of a half passage (column), whether the half passages around hold enough words.
+
+        They reach as far as ``met`` looks or further, so this rules out no match. Places whose stretch leaves ``ids`` always count.
+        """
+        size = len(ids) // HALF_PASSAGE
+        held = np.zeros((size + 1, self.users.shape[1]), np.uint8)
         for at in range(0, len(ids), 1 << 14):
             part = self.users[ids[at:at + (1 << 14)]].reshape(-1, HALF_PASSAGE, self.users.shape[1])
             held[at // HALF_PASSAGE + 1:][:len(part)] = part.sum(axis=1, dtype=np.uint8)
-        return np.cumsum(held, axis=0, out=held)
+        held = np.cumsum(held.T, axis=1, dtype=np.int32)
+        out = np.ones(held.shape, bool)
+        for k, (h, least) in enumerate(zip((-(-self.reach // HALF_PASSAGE)).tolist(), np.ceil(self.words).astype(np.int32))):
+            if size >= 2 * h:
+                np.greater_equal(held[k, 2 * h:] - held[k, :size + 1 - 2 * h], least, out=out[k, h:size + 1 - h])
+        return out
 
     def met(self, ids: np.ndarray, middle: np.ndarray, item: np.ndarray) -> np.ndarray:
         """For each place and item; places whose stretch leaves ``ids`` always count."""
-        reach, words = self.reach[item], self.words[item]
-        out = (middle < reach) | (middle + reach > len(ids)) | (words <= 0)
-        # Whole half passages around the stretch rule most places out; the rest are counted word by word.
-        held, halves = self._held(ids), -(-reach // HALF_PASSAGE)
-        middles = middle // HALF_PASSAGE
-        upto, first = np.minimum(middles + halves, len(held) - 1), np.maximum(middles - halves, 0)
-        rest = np.flatnonzero(~out & (held[upto, item] - held[first, item] >= words))
+        out = (middle < self.reach[item]) | (middle + self.reach[item] > len(ids)) | (self.words[item] <= 0)
+        rest = np.flatnonzero(~out)
         rest = rest[np.argsort(self.reach[item[rest]], kind="stable")]
         for k in range(0, len(rest), 1 << 11):
             part = rest[k:k + (1 << 11)]
@@ -211,7 +215,8 @@ def candidates(ids: np.ndarray, vectors: np.ndarray, queries: np.ndarray, owner:
     unknown[:-(-len(ids) // HALF_PASSAGE)] = np.add.reduceat(ids == 0, np.arange(0, len(ids), HALF_PASSAGE), dtype=np.int64)
     average = (vectors[weighted] ** 2).sum(axis=1).mean()
     length = np.sqrt((sums[busy] ** 2).sum(axis=1) + (unknown[busy] + unknown[busy + 1]) * average)
-    passage, query = np.nonzero(sums[busy] @ queries.T >= np.float32(MIN_COSINE) * length[:, None].astype(np.float32))
+    close = queries @ sums[busy].T >= (MIN_COSINE * length).astype(np.float32)
+    query, passage = np.nonzero(close & needed.possible(ids)[:, busy + 1][owner])
     middle, item = (busy[passage] + 1) * HALF_PASSAGE, owner[query]
     enough = needed.met(ids, middle, item)
     return middle[enough], item[enough]
