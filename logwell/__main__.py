@@ -14,14 +14,14 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwell.plans import agents, blocklist, clicks, counters, messages, visits, words
+from logwell.plans import agents, blocklist, clicks, counters, messages, reports, visits, words
 from logwell.sources.streams import file_stream, kafka_messages, kafka_options, socket_lines
 from logwell.sources.tables import read_table
 from logwell.streaming import clicks as click_jobs
 from logwell.streaming import feeds, load, state, store
 from logwell.streaming import words as word_jobs
 
-PLAN_MODULES = (clicks, visits, counters, messages, words, blocklist, agents)
+PLAN_MODULES = (clicks, visits, reports, counters, messages, words, blocklist, agents)
 
 # Job name: the table whose rows it streams, its lookup table if any, the job and its options.
 STREAM_JOBS = {

@@ -72,3 +72,45 @@ TOP_AGENT_LINES_DAILY_SQL = f"""WITH e AS (SELECT {utc_date_sql('received_at')}
 c AS (SELECT day, line, count(*)::BIGINT AS events, count(DISTINCT agent_host)::BIGINT AS hosts FROM e GROUP BY 1, 2),
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY day ORDER BY events DESC, line) AS INTEGER) AS rank FROM c)
 SELECT day, rank, line, events, hosts FROM r WHERE rank <= 20"""
+
+
+def agent_log_patterns(spark: SparkSession, tables_dir: str, max_words: int = 20) -> DataFrame:
+    """The agents' lines grouped into patterns, with when each first and last appeared, so that new errors stand out.
+
+    Each run of digits becomes ``#``. A word becomes ``*`` when more than ``max_words``
+    different words stand in its place among lines that are otherwise equal. Events are
+    added up per distinct masked line first, so a heartbeat sent a billion times is
+    judged once. The rest of a line is compared by its SHA-256, which keeps long stack
+    traces from being copied once per word.
+    """
+    events = event_lines(_events(spark, tables_dir, "received_at", "agent_host", "body"))
+    per_host = events.groupBy(F.regexp_replace("line", "[0-9]+", "#").alias("masked"), "agent_host").agg(
+        F.min("received_at").alias("first_seen"), F.max("received_at").alias("last_seen"), F.count(F.lit(1)).alias("events")
+    )
+    words = per_host.select("masked").distinct().withColumn("words", F.split("masked", " ", -1))
+    places = words.select("masked", F.posexplode("words").alias("place", "word"), "words")
+    before, after = F.slice("words", 1, F.col("place")), F.slice("words", F.col("place") + 2, F.size("words"))
+    # The place is part of what is hashed, as different lines can leave the same words.
+    rest = F.sha2(F.concat_ws(" ", F.col("place").cast("string"), F.concat(before, after)), 256)
+    places = places.select("masked", "place", "word", rest.alias("rest"))
+    variable = places.groupBy("rest").agg(F.count_distinct("word").alias("kinds")).where(F.col("kinds") > max_words).select("rest")
+    starred = places.join(variable, "rest", "left_semi").groupBy("masked").agg(F.collect_set("place").alias("starred"))
+    pattern = F.array_join(F.transform(
+        F.split("masked", " ", -1), lambda w, i: F.when(F.array_contains("starred", i), "*").otherwise(w)), " ")
+    named = per_host.join(starred, "masked", "left").withColumn(
+        "pattern", F.when(F.col("starred").isNull(), F.col("masked")).otherwise(pattern))
+    return named.groupBy("pattern").agg(
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
+        F.sum("events").alias("events"), F.count_distinct("agent_host").alias("hosts"))
+
+
+AGENT_LOG_PATTERNS_SQL = f"""WITH e AS (SELECT received_at, agent_host,
+    string_split(regexp_replace({AGENT_LINE_SQL}, '[0-9]+', '#', 'g'), ' ') AS w FROM agent_events),
+d AS (SELECT DISTINCT w FROM e),
+p AS (SELECT w, unnest(range(1, len(w) + 1)) AS i FROM d),
+o AS (SELECT w, i, w[i] AS word, list_concat(w[1:i-1], w[i+1:]) AS others FROM p),
+v AS (SELECT i, others FROM o GROUP BY 1, 2 HAVING count(DISTINCT word) > 20),
+n AS (SELECT w, array_to_string(list(CASE WHEN v.i IS NULL THEN word ELSE '*' END ORDER BY o.i), ' ') AS pattern
+      FROM o LEFT JOIN v ON v.i = o.i AND v.others = o.others GROUP BY 1)
+SELECT pattern, min(received_at) AS first_seen, max(received_at) AS last_seen, count(*)::BIGINT AS events,
+  count(DISTINCT agent_host)::BIGINT AS hosts FROM e JOIN n USING (w) GROUP BY 1"""

@@ -10,14 +10,24 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logwell.functions.text import decode_utf8
-from logwell.functions.time import floor_time, utc_date, whole_seconds_between
+from logwell.functions.time import MICROS_PER_DAY, floor_time, utc_date, whole_seconds_between
 from logwell.operators.clicks import log_date
+from logwell.operators.ranking import top_k_per_group
 from logwell.plans.clicks import counted_clicks, parsed_access_log
 from logwell.plans.duckdb_sql import PARSED_ACCESS_LOG_CTE, decode_utf8_sql, floor_seconds_sql, utc_date_sql
+from logwell.sources.tables import read_table
 
 SESSION_GAP_SECONDS = 1800
 
 
+def number_sessions(blocks: DataFrame) -> DataFrame:
+    """Add each client's ``session`` number to its half hours with their ``first`` and ``last`` line."""
+    in_order = Window.partitionBy("ip").orderBy("block")
+    gap = whole_seconds_between("first", F.lag("last").over(in_order))
+    starts = blocks.withColumn("starts", F.when(gap < SESSION_GAP_SECONDS, 0).otherwise(1))
+    return starts.withColumn("session", F.sum("starts").over(in_order))
+
+
 def session_clicks_per_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clicks per client session; a gap of 30 minutes of log time or more starts a new one.
 
@@ -29,10 +39,7 @@ def session_clicks_per_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
     blocks = clicks.groupBy("ip", floor_time("ts", SESSION_GAP_SECONDS).alias("block")).agg(
         F.min("ts").alias("first"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("clicks")
     )
-    in_order = Window.partitionBy("ip").orderBy("block")
-    gap = whole_seconds_between("first", F.lag("last").over(in_order))
-    starts = blocks.withColumn("starts", F.when(gap < SESSION_GAP_SECONDS, 0).otherwise(1))
-    sessions = starts.withColumn("session", F.sum("starts").over(in_order)).groupBy("ip", "session").agg(
+    sessions = number_sessions(blocks).groupBy("ip", "session").agg(
         F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("clicks").alias("clicks")
     )
     return sessions.select(
@@ -171,3 +178,88 @@ SELECT day, any_value(delivered)::BIGINT AS delivered_rows, (any_value(delivered
   count(*) FILTER (WHERE error IS NULL AND f_course = 0)::BIGINT AS other_pages,
   count(*) FILTER (WHERE error IS NULL AND f_course <> 0)::BIGINT AS course_clicks
 FROM d JOIN n USING (day) GROUP BY day"""
+
+
+def related_courses(spark: SparkSession, tables_dir: str, min_sessions: int = 2, k: int = 10) -> DataFrame:
+    """For each course, the ``k`` courses most closely tied to it by visits: what to recommend on its page.
+
+    Similarity is the share of sessions with both courses among those with either.
+    Sessions with the same courses are counted once with their number, and pairs are
+    counted one way round before they are shuffled.
+    """
+    clicks = counted_clicks(spark, tables_dir, fields=("course_id", "ip", "ts"))
+    blocks = clicks.groupBy("ip", floor_time("ts", SESSION_GAP_SECONDS).alias("block")).agg(
+        F.min("ts").alias("first"), F.max("ts").alias("last"), F.collect_set("course_id").alias("courses")
+    )
+    sessions = number_sessions(blocks).groupBy("ip", "session").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("courses")))).alias("courses")
+    )
+    visits = sessions.groupBy("courses").agg(F.count(F.lit(1)).alias("sessions"))
+    per_course = visits.select(F.explode("courses").alias("course"), "sessions").groupBy("course").agg(
+        F.sum("sessions").alias("sessions"))
+    ways = visits.where(F.size("courses") > 1).select(F.posexplode("courses").alias("at", "a"), "courses", "sessions")
+    partners = F.slice("courses", F.col("at") + 2, F.size("courses"))
+    together = ways.select("a", F.explode(partners).alias("b"), "sessions").groupBy("a", "b").agg(
+        F.sum("sessions").alias("sessions_together")).where(F.col("sessions_together") >= min_sessions)
+    for course in ("a", "b"):
+        together = together.join(per_course.select(F.col("course").alias(course), F.col("sessions").alias(f"{course}_sessions")), course)
+    either = F.col("a_sessions") + F.col("b_sessions") - F.col("sessions_together")
+    both_ways = F.explode(F.array(F.struct(F.col("a").alias("course_id"), F.col("b").alias("related_course_id")),
+                                  F.struct(F.col("b").alias("course_id"), F.col("a").alias("related_course_id"))))
+    pairs = together.select(both_ways.alias("pair"), "sessions_together", (F.col("sessions_together") / either).alias("similarity"))
+    order = [F.col("similarity").desc(), F.col("sessions_together").desc(), F.col("related_course_id").asc()]
+    return top_k_per_group(pairs.select("pair.*", "sessions_together", "similarity"), ["course_id"], order, k).select(
+        "course_id", "rank", "related_course_id", "sessions_together", "similarity")
+
+
+RELATED_COURSES_SQL = f"""WITH {PARSED_ACCESS_LOG_CTE},
+o AS (SELECT f_ip AS ip, f_ts, f_course, lag(f_ts) OVER (PARTITION BY f_ip ORDER BY f_ts) AS before FROM counted),
+n AS (SELECT *, sum(CASE WHEN epoch(f_ts) - epoch(before) < 1800 THEN 0 ELSE 1 END)
+        OVER (PARTITION BY ip ORDER BY f_ts) AS session FROM o),
+v AS (SELECT DISTINCT ip, session, f_course AS c FROM n),
+t AS (SELECT c, count(*) AS sessions FROM v GROUP BY 1),
+pairs AS (SELECT x.c AS a, y.c AS b, count(*)::BIGINT AS together FROM v x JOIN v y ON x.ip = y.ip AND x.session = y.session AND x.c <> y.c
+      GROUP BY 1, 2 HAVING count(*) >= 2),
+near AS (SELECT a, b, together, together / (ta.sessions + tb.sessions - together) AS similarity
+      FROM pairs JOIN t ta ON ta.c = a JOIN t tb ON tb.c = b),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY a ORDER BY similarity DESC, together DESC, b)::INTEGER AS rank FROM near)
+SELECT a AS course_id, rank, b AS related_course_id, together AS sessions_together, similarity FROM ranked WHERE rank <= 10"""
+
+
+def hourly_click_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours of broker time whose clicks are under half or over double of what that hour usually brings.
+
+    Usual is the median of the same hour on the seven days before. Every hour with a
+    usual number above 0 has a row, also one in which nothing arrived. Each
+    message counts once. Clicks are added up per hour first; each sum then goes to
+    the hours that look back at it, so nothing depends on an unbroken series.
+    """
+    ids = ["topic", "kafka_partition", "kafka_offset"]
+    hour = floor_time("msg_time", 3600)
+    clicks = counted_clicks(spark, tables_dir, *ids, "msg_time").select(*ids, hour.alias("hour")).distinct()
+    per_hour = clicks.groupBy("hour").agg(F.count(F.lit(1)).alias("clicks"))
+    seen = per_hour.select(F.explode(F.sequence(F.lit(0), F.lit(7))).alias("days"), "hour", "clicks")
+    later = F.timestamp_micros(F.unix_micros("hour") + F.col("days") * MICROS_PER_DAY)
+    hours = seen.groupBy(later.alias("hour_start")).agg(
+        F.coalesce(F.sum(F.when(F.col("days") == 0, F.col("clicks"))), F.lit(0)).alias("clicks"),
+        F.sort_array(F.collect_list(F.when(F.col("days") > 0, F.col("clicks"))), asc=False).alias("before"),
+    )
+    # Hours without clicks are missing from the list and would stand at its end as 0, so the median is its fourth number.
+    usual = hours.select("hour_start", "clicks", F.get("before", 3).alias("usual_clicks")).where("usual_clicks > 0")
+    span = read_table(spark, tables_dir, "access_messages", "msg_time").agg(
+        F.struct(F.min(hour).alias("first"), F.max(hour).alias("last"))).scalar()
+    from_hour = F.timestamp_micros(F.unix_micros(span["first"]) + 7 * MICROS_PER_DAY)
+    alert = F.when(F.col("clicks") * 2 < F.col("usual_clicks"), "low").when(F.col("clicks") > F.col("usual_clicks") * 2, "high")
+    return usual.where(F.col("hour_start").between(from_hour, span["last"])).withColumn("alert", alert)
+
+
+HOURLY_CLICK_ALERTS_SQL = f"""WITH {PARSED_ACCESS_LOG_CTE},
+d AS (SELECT DISTINCT topic, kafka_partition, kafka_offset, {floor_seconds_sql('msg_time', 3600)} AS h FROM counted),
+c AS (SELECT h, count(*) AS n FROM d GROUP BY 1),
+span AS (SELECT min({floor_seconds_sql('msg_time', 3600)}) AS first, max({floor_seconds_sql('msg_time', 3600)}) AS last FROM access_messages),
+g AS (SELECT unnest(generate_series(first + INTERVAL 168 HOUR, last, INTERVAL 1 HOUR)) AS h FROM span),
+u AS (SELECT g.h, k, coalesce(c.n, 0) AS n FROM g CROSS JOIN range(1, 8) r(k) LEFT JOIN c ON c.h = g.h - k * INTERVAL 24 HOUR),
+usually AS (SELECT h, median(n)::BIGINT AS usual FROM u GROUP BY 1)
+SELECT h AS hour_start, coalesce(c.n, 0)::BIGINT AS clicks, usual AS usual_clicks,
+  CASE WHEN coalesce(c.n, 0) < usual / 2 THEN 'low' WHEN coalesce(c.n, 0) > usual * 2 THEN 'high' END AS alert
+FROM usually LEFT JOIN c USING (h) WHERE usual > 0"""

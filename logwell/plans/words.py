@@ -7,7 +7,7 @@ equals what a stream cut into the same intervals reports batch by batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logwell.functions.text import split_tokens
@@ -414,3 +414,45 @@ def heavy_words_trailing_week(spark: SparkSession, tables_dir: str, days: int =
     dates = hours.select(F.col("day").alias("last_day")).distinct()
     ranges = hours.withColumn("last_day", F.explode(F.sequence("day", F.date_add("day", days - 1))))
     return frequent_words(ranges.join(dates, "last_day", "left_semi"), ["last_day"], 0.0045)
+
+
+def trending_words_hourly(
+    spark: SparkSession, tables_dir: str, min_total: int = 5, min_growth: float = 2, k: int = 10
+) -> DataFrame:
+    """Up to ``k`` words per hour of socket lines that are suddenly more frequent than in the 24 hours before.
+
+    Growth compares a word's share of the hour's tokens with its share of the day
+    before, one occurrence added there, so more lines with the same words
+    make nothing trend. Tokens are counted per hour and word first; a word then has at
+    most one row an hour to look back over.
+    """
+    lines = with_batch(socket_lines(spark, tables_dir, "received_at", "value"), "received_at", 3600, "hour_start")
+    counts = count_tokens(explode_tokens(lines, ["hour_start"]), ["hour_start"])
+    day_before = Window.partitionBy("word").orderBy(F.unix_seconds("hour_start")).rangeBetween(-86_400, -3_600)
+    words = counts.withColumn("before", F.coalesce(F.sum("total").over(day_before), F.lit(0))).where(F.col("total") >= min_total)
+    per_hour = counts.groupBy("hour_start").agg(F.sum("total").alias("tokens"))
+    seen = per_hour.select(F.explode(F.sequence(F.lit(0), F.lit(24))).alias("hours"), "hour_start", "tokens")
+    later = F.timestamp_seconds(F.unix_seconds("hour_start") + F.col("hours") * 3_600)
+    spans = seen.groupBy(later.alias("hour_start")).agg(
+        F.sum(F.when(F.col("hours") == 0, F.col("tokens"))).alias("tokens"),
+        F.coalesce(F.sum(F.when(F.col("hours") > 0, F.col("tokens"))), F.lit(0)).alias("tokens_before"),
+    )
+    total, before, tokens, tokens_before = (F.col(c).cast("double") for c in ("total", "before", "tokens", "tokens_before"))
+    grown = words.join(spans, "hour_start").where(total * (tokens_before + 1) >= min_growth * tokens * (before + 1))
+    grown = grown.withColumn("growth", (total / tokens) / ((before + 1) / (tokens_before + 1)))
+    order = [(total / (before + 1)).desc(), F.col("total").desc(), F.col("word").asc()]
+    return top_k_per_group(grown, ["hour_start"], order, k).select("hour_start", "rank", "word", "total", "before", "growth")
+
+
+TRENDING_WORDS_HOURLY_SQL = f"""WITH t AS (SELECT {floor_seconds_sql('received_at', 3600)} AS h,
+    unnest({java_split_sql('value', SPACE_SQL)}) AS word FROM text_lines),
+c AS (SELECT h, word, count(*) AS total FROM t GROUP BY 1, 2),
+n AS (SELECT h, sum(total) AS tokens FROM c GROUP BY 1),
+s AS (SELECT n.h, n.tokens, coalesce(sum(o.tokens), 0) AS tokens_before
+      FROM n LEFT JOIN n o ON o.h < n.h AND o.h >= n.h - INTERVAL 24 HOUR GROUP BY 1, 2),
+b AS (SELECT c.h, c.word, c.total, coalesce(sum(o.total), 0) AS before
+      FROM c LEFT JOIN c o ON o.word = c.word AND o.h < c.h AND o.h >= c.h - INTERVAL 24 HOUR WHERE c.total >= 5 GROUP BY 1, 2, 3),
+g AS (SELECT *, (total / tokens) / ((before + 1) / (tokens_before + 1)) AS growth FROM b JOIN s USING (h)
+      WHERE total * (tokens_before + 1) >= 2 * tokens * (before + 1)),
+r AS (SELECT *, row_number() OVER (PARTITION BY h ORDER BY total / (before + 1) DESC, total DESC, word)::INTEGER AS rank FROM g)
+SELECT h AS hour_start, rank, word, total::BIGINT AS total, before::BIGINT AS before, growth FROM r WHERE rank <= 10"""

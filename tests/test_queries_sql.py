@@ -10,9 +10,9 @@ import pytest
 
 from comparison import diff, duckdb_views
 from conftest import tables_dir
-from logwell.plans import agents, blocklist, clicks, counters, messages, visits, words
+from logwell.plans import agents, blocklist, clicks, counters, messages, reports, visits, words
 
-MODULES = [agents, blocklist, clicks, counters, messages, visits, words]
+MODULES = [agents, blocklist, clicks, counters, messages, reports, visits, words]
 
 
 def _pairs():
@@ -46,6 +46,7 @@ ZONE_SENSITIVE = {
     "hourly_course_clicks", "click_log_reject_counts", "daily_word_counts", "dropped_stopword_tally",
     "top_courses_per_day", "sliding_window_word_counts", "course_click_deltas_per_batch", "late_click_counts",
     "land_access_messages", "blocklist_drop_counts", "top_agent_lines_daily", "counter_day_totals",
+    "hourly_click_alerts", "trending_words_hourly", "daily_course_report",
 }
 
 

@@ -3,7 +3,7 @@
 import pytest
 
 from conftest import tables_dir
-from logwell.plans import agents, blocklist, clicks, counters, messages, visits, words
+from logwell.plans import agents, blocklist, clicks, counters, messages, reports, visits, words
 
 SCHEMAS = [
     (clicks.daily_course_click_counters, "day_course string, click_count bigint"),
@@ -35,6 +35,11 @@ SCHEMAS = [
     (visits.daily_new_and_returning_visitors, "day date, visitors bigint, new_visitors bigint, returning_visitors bigint"),
     (visits.course_search_terms, "course_id int, term string, clicks bigint"),
     (visits.access_log_load_balance, "day date, delivered_rows bigint, repeated_rows bigint, rejects bigint, other_pages bigint, course_clicks bigint"),
+    (visits.related_courses, "course_id int, rank int, related_course_id int, sessions_together bigint, similarity double"),
+    (visits.hourly_click_alerts, "hour_start timestamp, clicks bigint, usual_clicks bigint, alert string"),
+    (reports.daily_course_report, "day_course string, day date, course_id int, clicks bigint, visitors bigint, sessions bigint, failed_clicks bigint, search_clicks bigint, rank int"),
+    (words.trending_words_hourly, "hour_start timestamp, rank int, word string, total bigint, before bigint, growth double"),
+    (agents.agent_log_patterns, "pattern string, first_seen timestamp, last_seen timestamp, events bigint, hosts bigint"),
     (counters.counter_drop_audit, "row_key string, version bigint, previous_clicks bigint, clicks bigint, lost_clicks bigint"),
     (words.heavy_words_trailing_week, "last_day date, word string, range_tokens bigint, occurrences_est double"),
     (counters.click_counter_rollup_compaction, "day_course string, folded_rows bigint, total_clicks bigint, open_rows bigint, open_clicks bigint"),
