@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwell.functions.time import MICROS_PER_SECOND
@@ -68,3 +68,26 @@ def add_panes(
     )
     window_end = F.timestamp_seconds(F.col("_start") + F.lit(length_s))
     return starts.groupBy(window_end.alias("window_end"), *keys).agg(F.sum("_n").cast("long").alias(out_col))
+
+
+def _span_start(seconds: Column, span_s: int) -> Column:
+    return seconds - F.pmod(seconds, F.lit(span_s))
+
+
+def deal_by_time(df: DataFrame, time_col: str, length_s: int, span_s: int, tasks: int, span_col: str = "span") -> DataFrame:
+    """Deal rows over ``tasks`` by the spans of ``span_s`` seconds in which a window of ``length_s`` that holds them can end.
+
+    A row near the end of a span comes in the next one too. Windows counted per
+    ``span_col`` are whole in the span where they end, so all later steps
+    stay in their task; ``in_own_span`` leaves out the others. Rows without a time go.
+    """
+    second = F.unix_seconds(time_col)
+    spans = F.sequence(
+        _span_start(second + 1, span_s), _span_start(second + F.lit(length_s), span_s), F.lit(span_s).cast("long")
+    )
+    return df.withColumn(span_col, F.explode(spans)).repartition(tasks, span_col)
+
+
+def in_own_span(windows: DataFrame, span_s: int, span_col: str = "span") -> DataFrame:
+    """The windows that end in the span they were counted in."""
+    return windows.where(_span_start(F.unix_seconds("window_end"), span_s) == F.col(span_col))

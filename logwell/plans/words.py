@@ -14,7 +14,7 @@ from logwell.functions.text import split_tokens
 from logwell.functions.time import utc_date
 from logwell.operators.ranking import top_k_per_group
 from logwell.operators.running import occurrence_totals, running_sum
-from logwell.operators.windows import sliding_counts
+from logwell.operators.windows import deal_by_time, in_own_span, sliding_counts
 from logwell.operators.summaries import frequent_words, summarise_words
 from logwell.operators.tokens import (
     count_tokens,
@@ -221,15 +221,27 @@ SELECT word, coalesce(seed, 0)::BIGINT AS seed, coalesce(n, 0)::BIGINT AS occurr
 FROM c FULL OUTER JOIN s USING (word)"""
 
 
+# Text that one task counts in sliding windows, and the seconds of arrival time that stay together.
+WINDOW_TASK_BYTES = 2 << 20
+WINDOW_SPAN_S = 60
+
+
 def _sliding_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Word counts per 10-second window of arrival time, ends on multiples of 4 seconds (pane-based)."""
-    tokens = explode_tokens(socket_lines(spark, tables_dir, "received_at", "value"), ["received_at"])
-    return sliding_counts(tokens, "received_at", ["word"], 10, 4, offset_s=2)
+    """Word counts per ``span`` and 10-second window of arrival time, ends on multiples of 4 seconds (pane-based).
+
+    Nearly every word of a pane is a group of its own, so the number of tasks
+    follows the text, and a task's memory does not grow with the table.
+    """
+    lines = socket_lines(spark, tables_dir, "received_at", "value")
+    size = lines.agg(F.sum(F.octet_length("value"))).first()[0] or 0
+    dealt = deal_by_time(lines, "received_at", 10, WINDOW_SPAN_S, 1 + size // WINDOW_TASK_BYTES)
+    tokens = explode_tokens(dealt, ["received_at", "span"])
+    return in_own_span(sliding_counts(tokens, "received_at", ["span", "word"], 10, 4, offset_s=2), WINDOW_SPAN_S)
 
 
 def sliding_window_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """True word counts over 10-second windows of arrival time ending on multiples of 4 seconds."""
-    return _sliding_counts(spark, tables_dir)
+    return _sliding_counts(spark, tables_dir).select("window_end", "word", "total")
 
 
 SLIDING_TOKENS_CTE = f"""t AS (SELECT epoch_us(received_at) // 1000000 AS s, epoch_us(received_at) AS us,

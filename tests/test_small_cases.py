@@ -175,3 +175,22 @@ def test_broadcast_only_below_row_and_byte_limits(spark):
     assert hinted(broadcast_if_small(words))
     assert not hinted(broadcast_if_small(words, max_rows=2))
     assert not hinted(broadcast_if_small(words, max_bytes=50))
+
+
+def test_sliding_windows_take_more_tasks_for_more_text(spark, scratch):
+    from logwell.plans import words
+
+    # Made-up lines, one a second over a quarter of an hour, so that windows reach over every span's end; one has no time.
+    seconds = F.when(F.col("id") < 900, F.col("id"))
+    lines = spark.range(901).select(
+        F.timestamp_seconds(seconds).alias("received_at"), F.concat(F.lit("a "), F.repeat(F.lit("b"), 20_000)).alias("value")
+    )
+    lines.write.parquet(f"{scratch}/text_lines.parquet")
+    want = {}
+    for second in range(900):
+        for end in range(second // 4 * 4 + 4, second + 11, 4):
+            want[end] = want.get(end, 0) + 1
+    counts = words.sliding_window_word_counts(spark, scratch)
+    assert counts.rdd.getNumPartitions() == 9  # 18 MB of text
+    got = [(int(r.window_end.timestamp()), r.word[0], r.total) for r in counts.collect()]
+    assert sorted(got) == sorted((end, word, n) for end, n in want.items() for word in "ab")
