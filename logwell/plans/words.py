@@ -256,7 +256,7 @@ SELECT window_end, word, count(*)::BIGINT AS total FROM w GROUP BY 1, 2"""
 def sliding_window_top_words(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """The ``k`` most frequent words of each sliding 10-second window."""
     ranked = top_k_per_group(
-        _sliding_counts(spark, tables_dir), ["window_end"], [F.col("total").desc(), F.col("word").asc()], k
+        _sliding_counts(spark, tables_dir), ["span", "window_end"], [F.col("total").desc(), F.col("word").asc()], k
     )
     return ranked.select("window_end", "rank", "word", "total")
 

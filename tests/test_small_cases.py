@@ -194,3 +194,7 @@ def test_sliding_windows_take_more_tasks_for_more_text(spark, scratch):
     assert counts.rdd.getNumPartitions() == 9  # 18 MB of text
     got = [(int(r.window_end.timestamp()), r.word[0], r.total) for r in counts.collect()]
     assert sorted(got) == sorted((end, word, n) for end, n in want.items() for word in "ab")
+    top = words.sliding_window_top_words(spark, scratch)
+    assert top.rdd.getNumPartitions() == 9
+    assert sorted((int(r.window_end.timestamp()), r.rank, r.word[0], r.total) for r in top.collect()) == sorted(
+        (end, rank, word, n) for end, n in want.items() for rank, word in ((1, "a"), (2, "b")))
