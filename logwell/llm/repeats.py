@@ -19,8 +19,9 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from logwell.llm.common import forget_in_worker, free_name, read_documents, stored, whole_text
+from logwell.llm.common import forget_in_worker, read_documents, stored, whole_text
 
 REPEAT_BYTES = 50
 ANCHOR_BYTES = 16
@@ -38,31 +39,37 @@ def _pack(*arrays: np.ndarray) -> bytes:
 
 
 def _text_blocks(batches):
-    """Concatenate documents into blocks with the id, text hash and end of each."""
+    """Concatenate documents into blocks with the id, text hash, end and other columns of each."""
     task, made = TaskContext.get().partitionId() << 33, 0
-    ids, marks, data, size = [], [], [], 0
+    ids, marks, data, rest, size = [], [], [], [], 0
 
     def block():
         return pa.RecordBatch.from_arrays(
             [pa.array([task + made]), pa.array([ids], pa.list_(pa.int64())), pa.array([marks], pa.list_(pa.int64())),
              pa.array([np.cumsum([len(d) for d in data])], pa.list_(pa.int64())),
-             pa.array([zstandard.compress(b"".join(data), 1)], pa.binary())], ["block", "ids", "marks", "ends", "data"])
+             pa.array([zstandard.compress(b"".join(data), 1)], pa.binary()),
+             pa.ListArray.from_arrays(pa.array([0, len(data)], pa.int32()), pa.concat_arrays(rest))],
+            ["block", "ids", "marks", "ends", "data", "rest"])
 
     for batch in batches:
-        for doc_id, mark, text in zip(*(batch[c] for c in ("doc_id", "mark", "text"))):
+        taken = 0
+        for k, (doc_id, mark, text) in enumerate(zip(*(batch[c] for c in ("doc_id", "mark", "text")))):
             text = text.as_buffer().to_pybytes()
             if data and size + len(text) > BLOCK_BYTES:
+                rest.append(batch["rest"].slice(taken, k - taken))
                 yield block()
-                made, ids, marks, data, size = made + 1, [], [], [], 0
+                taken, made, ids, marks, data, rest, size = k, made + 1, [], [], [], [], 0
             ids.append(doc_id.as_py())
             marks.append(mark.as_py())
             data.append(text)
             size += len(text)
+        rest.append(batch["rest"].slice(taken))
     if data:
         yield block()
 
 
 BLOCK_SCHEMA = "block long, ids array<long>, marks array<long>, ends array<long>, data binary"
+CUT_SCHEMA = "doc_id long, text_mark long, n_bytes long, n_removed long, n_spans long, kept binary"
 
 
 def _mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -393,8 +400,9 @@ def _cut(batches):
             n_bytes, removed, runs, kept = zip(*out[k:k + 2000])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids[k:k + 2000], pa.int64()), pa.array(row["marks"].as_py()[k:k + 2000], pa.int64()),
-                 pa.array(n_bytes), pa.array(removed), pa.array(runs), pa.array(kept, pa.binary())],
-                ["doc_id", "text_mark", "n_bytes", "n_removed", "n_spans", "kept"])
+                 pa.array(n_bytes), pa.array(removed), pa.array(runs), pa.array(kept, pa.binary()),
+                 row["rest"].values.slice(k, 2000)],
+                ["doc_id", "text_mark", "n_bytes", "n_removed", "n_spans", "kept", "rest"])
 
 
 def cut_repeats(docs: DataFrame) -> DataFrame:
@@ -408,20 +416,31 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     repeat an id do not affect each other. Other columns are not read; an empty
     table gives an empty result.
     """
+    return _cut_documents(docs, []).drop("rest")
+
+
+def _cut_documents(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """``cut_repeats`` with ``rest``: whether the text is null, then ``columns``.
+
+    They travel with the blocks of text, so nobody has to join texts to them. Both
+    joins read the same columns of the blocks, which lets Spark shuffle the text once.
+    """
+    rest = F.struct(F.col("text").isNull().alias("no_text"), *(F.col(f"`{c}`").alias(f"c{k}") for k, c in enumerate(columns)))
     rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("mark"),
-                       F.encode(whole_text(), "UTF-8").alias("text"))
-    blocks = stored(rows.mapInArrow(_text_blocks, BLOCK_SCHEMA), "text-blocks")
+                       F.encode(whole_text(), "UTF-8").alias("text"), rest.alias("rest"))
+    kind = rows.schema["rest"].dataType
+    blocks = stored(rows.mapInArrow(
+        _text_blocks, StructType.fromDDL(BLOCK_SCHEMA).add("rest", ArrayType(kind))), "text-blocks")
     total = blocks.agg(F.sum(F.element_at("ends", -1))).first()[0] or 0
     ranges = 1 + total // RANGE_BYTES
     asked = blocks.select("block", "ids", "ends", "data").mapInArrow(_ask(ranges), "range long, block long, data binary")
     replies = asked.groupBy("range").applyInArrow(_answer, "block long, range long, data binary")
     replies = replies.groupBy("block").agg(F.collect_list(F.struct("range", "data")).alias("replies"))
-    sent = blocks.select("block", "ids", "ends", "data").join(replies, "block", "left").mapInArrow(
+    sent = blocks.join(replies, "block", "left").mapInArrow(
         _send(ranges), "range long, block long, data binary")
     spans = sent.groupBy("range").applyInArrow(_sort_range, "block long, data binary").groupBy("block").agg(
         F.collect_list("data").alias("spans"))
-    return blocks.join(spans, "block", "left").mapInArrow(
-        _cut, "doc_id long, text_mark long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return blocks.join(spans, "block", "left").mapInArrow(_cut, StructType.fromDDL(CUT_SCHEMA).add("rest", kind))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -430,21 +449,21 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     Characters that a cut splits are dropped with it, and ``n_chars``, where
     there is one, follows the new text. Documents left without text go.
     """
-    own, mark, kept = (free_name(docs, n) for n in ("cut_id", "text_mark", "kept"))
-    cut = cut_repeats(docs).where("n_removed > 0").groupBy(F.col("doc_id").alias(own), F.col("text_mark").alias(mark)).agg(
-        F.first("kept").alias(kept))
+    others = [c for c in docs.columns if c.lower() != "text"]
 
     @F.pandas_udf("string")
     def decoded(data):
         return data.map(lambda b: None if b is None else bytes(b).decode("utf-8", "ignore"))
 
-    joined = docs.join(cut, (docs["doc_id"] == cut[own]) & (F.xxhash64(docs["text"]) == cut[mark]), "left")
-    text = F.coalesce(decoded(kept), docs["text"])
-    out = joined.withColumn("text", text).where(F.col(kept).isNull() | (F.trim("text") != ""))
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.col(kept).isNull(), F.col("n_chars")).otherwise(
-            F.length("text")).cast(docs.schema["n_chars"].dataType))
-    return out.select(docs.columns)
+    changed = F.col("n_removed") > 0
+    text = F.when(changed, decoded(F.when(changed, F.col("kept")))).when(~F.col("rest.no_text"), F.col("kept").cast("string"))
+    cut = _cut_documents(docs, others).select(changed.alias("changed"), text.alias("new_text"), "rest")
+    cut = cut.where(~F.col("changed") | (F.trim("new_text") != ""))
+    columns = {c: F.col(f"rest.c{k}") for k, c in enumerate(others)}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(F.col("changed"), F.length("new_text")).otherwise(columns["n_chars"]).cast(
+            docs.schema["n_chars"].dataType)
+    return cut.select(*(columns.get(c, F.col("new_text")).alias(c) for c in docs.columns))
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

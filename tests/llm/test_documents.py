@@ -66,6 +66,20 @@ def test_repeats_equal_brute_force(docs, nothing, rows):
     assert left.columns == docs.columns and left.count() <= docs.count()
 
 
+def test_passages_are_cut_with_one_shuffle_of_the_texts(spark, docs):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        left = repeats.without_repeats(docs.withColumn("n_chars", F.length("text")))
+        got = left.collect()
+        plan = left._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("SortMergeJoin") == 2 and "ReusedExchange" in plan
+    assert {(None, None), (None, "no id here"), (7, ""), (8, None), (9, "one")} <= {(r.doc_id, r.text) for r in got}
+    assert all(r.bucket == "other" and r.n_chars == (None if r.text is None else len(r.text)) for r in got)
+
+
 def test_near_duplicates_equal_brute_force(docs, nothing, rows):
     prints = [simhash.fingerprint(t) for _, t in rows]
     group = list(range(len(rows)))
