@@ -40,6 +40,7 @@ def _pack(*arrays: np.ndarray) -> bytes:
 
 def _text_blocks(batches):
     """Concatenate documents into blocks with the id, text hash, end and other columns of each."""
+    forget_in_worker()
     task, made = TaskContext.get().partitionId() << 33, 0
     ids, marks, data, rest, size = [], [], [], [], 0
 
@@ -51,21 +52,28 @@ def _text_blocks(batches):
              pa.ListArray.from_arrays(pa.array([0, len(data)], pa.int32()), pa.concat_arrays(rest))],
             ["block", "ids", "marks", "ends", "data", "rest"])
 
+    def others(upto: int) -> pa.Array:
+        # A copy: a slice would keep the texts of the whole batch in memory.
+        return batch["rest"].take(pa.array(np.arange(taken, upto)))
+
     for batch in batches:
         taken = 0
         for k, (doc_id, mark, text) in enumerate(zip(*(batch[c] for c in ("doc_id", "mark", "text")))):
             text = text.as_buffer().to_pybytes()
             if data and size + len(text) > BLOCK_BYTES:
-                rest.append(batch["rest"].slice(taken, k - taken))
+                rest.append(others(k))
                 yield block()
                 taken, made, ids, marks, data, rest, size = k, made + 1, [], [], [], [], 0
             ids.append(doc_id.as_py())
             marks.append(mark.as_py())
             data.append(text)
             size += len(text)
-        rest.append(batch["rest"].slice(taken))
+        rest.append(others(batch.num_rows))
     if data:
         yield block()
+    batch = text = None
+    ids, marks, data, rest = [], [], [], []
+    forget_in_worker()
 
 
 BLOCK_SCHEMA = "block long, ids array<long>, marks array<long>, ends array<long>, data binary"
