@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import ctypes
+import functools
 import gc
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import Any
 
 import pyarrow as pa
@@ -35,6 +36,21 @@ def forget_in_worker() -> None:
         trim(0)
 
 
+def leaves_no_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``task`` over the batches of a partition, by a worker that keeps no memory from before and leaves none taken.
+
+    An executor has more worker processes than running tasks. Idle ones would
+    otherwise hold what their last task needed while others need it.
+    """
+    @functools.wraps(task)
+    def run(batches):
+        forget_in_worker()
+        yield from task(batches)
+        forget_in_worker()
+
+    return run
+
+
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
 

@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwell.llm.common import forget_in_worker, kept_in_worker, read_documents, stored
+from logwell.llm.common import kept_in_worker, leaves_no_memory, read_documents, stored
 
 SEQUENCE_TOKENS = 2048
 OPEN_WINDOWS = 64
@@ -153,12 +153,11 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_
         kinds = {"ids": pa.binary(), "left_open": pa.bool_()}
         yield pa.RecordBatch.from_arrays(
             [pa.array(left.get(c, [None] * len(windows.gaps)), kinds.get(c, pa.int64())) for c in PIECES], PIECES)
-        if not keep_words:
-            forget_in_worker()
 
     schema = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, window long, offset long, "
               "ids binary, left_open boolean")
-    packed = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, schema), "pieces")
+    packed = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        pack if keep_words else leaves_no_memory(pack), schema), "pieces")
     left = packed.where("left_open").select("window", F.col("length").alias("filled"))
     return _merge_open(packed.where("NOT left_open"), left, length, open_windows)
 

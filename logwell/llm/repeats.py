@@ -12,8 +12,10 @@ suffixes are merged in, and neighbours with 50 equal bytes are the repeats.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
@@ -21,14 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from logwell.llm.common import forget_in_worker, read_documents, stored, whole_text
+from logwell.llm.common import forget_in_worker, leaves_no_memory, read_documents, stored, whole_text
 
 REPEAT_BYTES = 50
 ANCHOR_BYTES = 16
 BLOCK_BYTES = 8 << 20
 RANGE_BYTES = 16 << 20
 SLICE = 1 << 17
-SORTED_AT_ONCE = 1 << 20
+SORTED_AT_ONCE = 1 << 19
 RUNS_AT_ONCE = 1 << 14
 NO_RUNS = bytes(4)
 RUN_BYTES = 2 * REPEAT_BYTES - ANCHOR_BYTES
@@ -38,9 +40,9 @@ def _pack(*arrays: np.ndarray) -> bytes:
     return zstandard.compress(b"".join(a.tobytes() for a in arrays), 1)
 
 
+@leaves_no_memory
 def _text_blocks(batches):
     """Concatenate documents into blocks with the id, text hash, end and other columns of each."""
-    forget_in_worker()
     task, made = TaskContext.get().partitionId() << 33, 0
     ids, marks, data, rest, size = [], [], [], [], 0
 
@@ -71,9 +73,6 @@ def _text_blocks(batches):
         rest.append(others(batch.num_rows))
     if data:
         yield block()
-    batch = text = None
-    ids, marks, data, rest = [], [], [], []
-    forget_in_worker()
 
 
 BLOCK_SCHEMA = "block long, ids array<long>, marks array<long>, ends array<long>, data binary"
@@ -133,11 +132,25 @@ def _open(row) -> tuple[np.ndarray, np.ndarray, list]:
             np.array(row["ends"].as_py(), np.int64), row["ids"].as_py())
 
 
-def _rows(batches):
-    forget_in_worker()
-    for batch in batches:
-        for k in range(batch.num_rows):
-            yield {name: batch[name][k] for name in batch.schema.names}
+def _block_by_block(step):
+    """A task that takes its blocks through ``step`` and keeps nothing of one while it works on the next."""
+    @leaves_no_memory
+    def run(batches):
+        for batch in batches:
+            for k in range(batch.num_rows):
+                yield from step({name: batch[name][k] for name in batch.schema.names})
+
+    return run
+
+
+def _group_by_group(work):
+    """``work`` on one group, after which the worker gives its memory back."""
+    def run(group: pa.Table) -> pa.Table:
+        done = work(group)
+        forget_in_worker()
+        return done
+
+    return run
 
 
 def _block_anchors(row, ranges: int):
@@ -159,14 +172,13 @@ def _block_anchors(row, ranges: int):
 
 
 def _ask(ranges: int):
-    def ask(batches):
-        for row in _rows(batches):
-            distinct = _block_anchors(row, ranges)[4]
-            cut = np.searchsorted(distinct >> np.uint64(32), np.arange(ranges + 1, dtype=np.uint64))
-            parts = [_pack(distinct[a:b].astype("<u4")) for a, b in zip(cut, cut[1:])]
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(ranges)), pa.array([row["block"].as_py()] * ranges),
-                                              pa.array(parts, pa.binary())], ["range", "block", "data"])
-    return ask
+    def ask(row):
+        distinct = _block_anchors(row, ranges)[4]
+        cut = np.searchsorted(distinct >> np.uint64(32), np.arange(ranges + 1, dtype=np.uint64))
+        parts = [_pack(distinct[a:b].astype("<u4")) for a, b in zip(cut, cut[1:])]
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(ranges)), pa.array([row["block"].as_py()] * ranges),
+                                          pa.array(parts, pa.binary())], ["range", "block", "data"])
+    return _block_by_block(ask)
 
 
 def _answer(asked: pa.Table) -> pa.Table:
@@ -208,39 +220,38 @@ def _first_copies(rows: np.ndarray, length: np.ndarray, owner: np.ndarray) -> np
 
 def _send(ranges: int):
     """Runs whose anchor other documents share, to the range of the anchor, and spans already known, marked by no runs."""
-    def send(batches):
-        for row in _rows(batches):
-            text, ends, ids, (start, last, key, doc), distinct, several = _block_anchors(row, ranges)
-            if not len(start):
-                continue
-            shared = several.copy()
-            cut = np.searchsorted(distinct >> np.uint64(32), np.arange(ranges + 1, dtype=np.uint64))
-            for reply in row["replies"].as_py() or ():
-                a, b = cut[reply["range"]], cut[reply["range"] + 1]
-                shared[a:b] |= np.unpackbits(np.frombuffer(reply["data"], np.uint8), count=b - a).astype(bool)
-            pick = shared[np.searchsorted(distinct, key)]
-            start, last, key, doc = (a[pick] for a in (start, last, key, doc))
-            if not len(start):
-                continue
-            owner = np.array([0 if i is None else i for i in ids], np.int64)[doc]
-            length = last + REPEAT_BYTES - start
-            runs = _run_texts(text, start, last)
-            copied = _first_copies(runs, length, owner)
-            out = [(row["block"].as_py() % ranges, NO_RUNS + _pack(start[copied], start[copied] + length[copied]))]
-            order = np.flatnonzero(~copied)
-            order = order[np.argsort(key[order] >> np.uint64(32), kind="stable")]  # in text order within a range
-            cut = np.searchsorted(key[order] >> np.uint64(32), np.arange(ranges + 1, dtype=np.uint64))
-            inside = np.arange(runs.shape[1]) < length[:, None]
-            for r, (a, b) in enumerate(zip(cut, cut[1:])):
-                if b > a:
-                    own = order[a:b]
-                    out.append((r, np.uint32(b - a).tobytes() + _pack(
-                        np.diff(owner[own], prepend=0), np.diff(start[own], prepend=0), key[own].astype("<u4"),
-                        length[own].astype("u1"), runs[own][inside[own]])))
-            numbers, data = zip(*out)
-            yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int64()), pa.array([row["block"].as_py()] * len(out)),
-                                              pa.array(data, pa.binary())], ["range", "block", "data"])
-    return send
+    def send(row):
+        text, ends, ids, (start, last, key, doc), distinct, several = _block_anchors(row, ranges)
+        if not len(start):
+            return
+        shared = several.copy()
+        cut = np.searchsorted(distinct >> np.uint64(32), np.arange(ranges + 1, dtype=np.uint64))
+        for reply in row["replies"].as_py() or ():
+            a, b = cut[reply["range"]], cut[reply["range"] + 1]
+            shared[a:b] |= np.unpackbits(np.frombuffer(reply["data"], np.uint8), count=b - a).astype(bool)
+        pick = shared[np.searchsorted(distinct, key)]
+        start, last, key, doc = (a[pick] for a in (start, last, key, doc))
+        if not len(start):
+            return
+        owner = np.array([0 if i is None else i for i in ids], np.int64)[doc]
+        length = last + REPEAT_BYTES - start
+        runs = _run_texts(text, start, last)
+        copied = _first_copies(runs, length, owner)
+        out = [(row["block"].as_py() % ranges, NO_RUNS + _pack(start[copied], start[copied] + length[copied]))]
+        order = np.flatnonzero(~copied)
+        order = order[np.argsort(key[order] >> np.uint64(32), kind="stable")]  # in text order within a range
+        cut = np.searchsorted(key[order] >> np.uint64(32), np.arange(ranges + 1, dtype=np.uint64))
+        inside = np.arange(runs.shape[1]) < length[:, None]
+        for r, (a, b) in enumerate(zip(cut, cut[1:])):
+            if b > a:
+                own = order[a:b]
+                out.append((r, np.uint32(b - a).tobytes() + _pack(
+                    np.diff(owner[own], prepend=0), np.diff(start[own], prepend=0), key[own].astype("<u4"),
+                    length[own].astype("u1"), runs[own][inside[own]])))
+        numbers, data = zip(*out)
+        yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int64()), pa.array([row["block"].as_py()] * len(out)),
+                                          pa.array(data, pa.binary())], ["range", "block", "data"])
+    return _block_by_block(send)
 
 
 def _names(s: np.ndarray, at: np.ndarray, symbols: int) -> tuple[np.ndarray, int]:
@@ -340,26 +351,31 @@ def repeated_strings(text: np.ndarray, length: np.ndarray, owner: np.ndarray) ->
 
 def _sort_range(sent: pa.Table) -> pa.Table:
     """Spans to remove in each block, from all runs of one range."""
-    parts, rows = [], []
-    for k, data in enumerate(sent["data"].to_pylist()):
+    parts, text, rows = [], bytearray(), []
+    for k, data in enumerate(sent["data"]):
+        data = data.as_py()
         if data[:4] == NO_RUNS:
             rows.append((sent["block"][k].as_py(), data[4:]))
             continue
         n, raw = int(np.frombuffer(data[:4], np.uint32)[0]), zstandard.decompress(data[4:])
         parts.append((np.cumsum(np.frombuffer(raw, "<i8", n)), np.cumsum(np.frombuffer(raw, "<i8", n, 8 * n)),
-                      np.frombuffer(raw, "<u4", n, 16 * n), np.frombuffer(raw, "u1", n, 20 * n).astype(np.int64), np.frombuffer(raw, "u1", -1, 21 * n), np.full(n, k)))
-    for k, first, upto in _sorted_spans(parts) if parts else ():
+                      np.frombuffer(raw, "<u4", n, 16 * n).copy(), np.frombuffer(raw, "u1", n, 20 * n).astype(np.int64), np.full(n, k)))
+        text += memoryview(raw)[21 * n:]
+        del data, raw
+    for k, first, upto in _sorted_spans(parts, np.frombuffer(text, np.uint8)) if parts else ():
         rows.append((sent["block"][k].as_py(), _pack(first, upto)))
     blocks, data = zip(*rows) if rows else ((), ())
     return pa.table({"block": pa.array(blocks, pa.int64()), "data": pa.array(data, pa.binary())})
 
 
-def _sorted_spans(parts: list[tuple[np.ndarray, ...]]):
+def _sorted_spans(parts: list[tuple[np.ndarray, ...]], text: np.ndarray):
     """(part, first, upto) of the spans that repeat a smaller document, sorting whole anchors at a time.
 
-    A run that equals one of a smaller document is a repeat throughout; only different runs need sorting.
+    ``parts`` describe runs that stand end to end in ``text``. A run that equals
+    one of a smaller document is a repeat throughout; only different runs need sorting.
     """
-    owner, start, key, length, text, block = (np.concatenate(c) for c in zip(*parts))
+    owner, start, key, length, block = (np.concatenate(c) for c in zip(*parts))
+    parts.clear()
     begin = np.cumsum(length) - length
     order = np.argsort(key, kind="stable")
     new = np.flatnonzero(np.r_[True, key[order][1:] != key[order][:-1]])
@@ -388,29 +404,29 @@ def _sorted_spans(parts: list[tuple[np.ndarray, ...]]):
         yield k, first[block == k], upto[block == k]
 
 
-def _cut(batches):
+def _cut(row):
     """Each document of a block without the bytes that any span covers."""
-    for row in _rows(batches):
-        text, ends, ids = _open(row)
-        spans = [np.frombuffer(zstandard.decompress(d), "<i8").reshape(2, -1) for d in row["spans"].as_py() or ()]
-        first, upto = np.concatenate(spans, axis=1) if spans else np.zeros((2, 0), np.int64)
-        covered = np.zeros(len(text) + 1, np.int32)
-        np.add.at(covered, first, 1)
-        np.add.at(covered, upto, -1)
-        gone = np.cumsum(covered[:-1], dtype=np.int32) > 0
-        out = []
-        for begin, end in zip(np.r_[0, ends[:-1]].tolist(), ends.tolist()):
-            own = gone[begin:end]
-            removed = int(own.sum())
-            runs = int(own[:1].sum() + (own[1:] & ~own[:-1]).sum()) if removed else 0
-            out.append((end - begin, removed, runs, (text[begin:end][~own] if removed else text[begin:end]).tobytes()))
-        for k in range(0, len(out), 2000):
-            n_bytes, removed, runs, kept = zip(*out[k:k + 2000])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[k:k + 2000], pa.int64()), pa.array(row["marks"].as_py()[k:k + 2000], pa.int64()),
-                 pa.array(n_bytes), pa.array(removed), pa.array(runs), pa.array(kept, pa.binary()),
-                 row["rest"].values.slice(k, 2000)],
-                ["doc_id", "text_mark", "n_bytes", "n_removed", "n_spans", "kept", "rest"])
+    text, ends, ids = _open(row)
+    spans = [np.frombuffer(zstandard.decompress(d), "<i8").reshape(2, -1) for d in row["spans"].as_py() or ()]
+    first, upto = np.concatenate(spans, axis=1) if spans else np.zeros((2, 0), np.int64)
+    covered = np.zeros(len(text) + 1, np.int32)
+    np.add.at(covered, first, 1)
+    np.add.at(covered, upto, -1)
+    gone = np.cumsum(covered, out=covered)[:-1] > 0
+    del covered
+    out = []
+    for begin, end in zip(np.r_[0, ends[:-1]].tolist(), ends.tolist()):
+        own = gone[begin:end]
+        removed = int(own.sum())
+        runs = int(own[:1].sum() + (own[1:] & ~own[:-1]).sum()) if removed else 0
+        out.append((end - begin, removed, runs, (text[begin:end][~own] if removed else text[begin:end]).tobytes()))
+    for k in range(0, len(out), 2000):
+        n_bytes, removed, runs, kept = zip(*out[k:k + 2000])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(ids[k:k + 2000], pa.int64()), pa.array(row["marks"].as_py()[k:k + 2000], pa.int64()),
+             pa.array(n_bytes), pa.array(removed), pa.array(runs), pa.array(kept, pa.binary()),
+             row["rest"].values.slice(k, 2000)],
+            ["doc_id", "text_mark", "n_bytes", "n_removed", "n_spans", "kept", "rest"])
 
 
 def cut_repeats(docs: DataFrame) -> DataFrame:
@@ -442,13 +458,13 @@ def _cut_documents(docs: DataFrame, columns: list[str]) -> DataFrame:
     total = blocks.agg(F.sum(F.element_at("ends", -1))).first()[0] or 0
     ranges = 1 + total // RANGE_BYTES
     asked = blocks.select("block", "ids", "ends", "data").mapInArrow(_ask(ranges), "range long, block long, data binary")
-    replies = asked.groupBy("range").applyInArrow(_answer, "block long, range long, data binary")
+    replies = asked.groupBy("range").applyInArrow(_group_by_group(_answer), "block long, range long, data binary")
     replies = replies.groupBy("block").agg(F.collect_list(F.struct("range", "data")).alias("replies"))
     sent = blocks.join(replies, "block", "left").mapInArrow(
         _send(ranges), "range long, block long, data binary")
-    spans = sent.groupBy("range").applyInArrow(_sort_range, "block long, data binary").groupBy("block").agg(
+    spans = sent.groupBy("range").applyInArrow(_group_by_group(_sort_range), "block long, data binary").groupBy("block").agg(
         F.collect_list("data").alias("spans"))
-    return blocks.join(spans, "block", "left").mapInArrow(_cut, StructType.fromDDL(CUT_SCHEMA).add("rest", kind))
+    return blocks.join(spans, "block", "left").mapInArrow(_block_by_block(_cut), StructType.fromDDL(CUT_SCHEMA).add("rest", kind))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -460,8 +476,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     others = [c for c in docs.columns if c.lower() != "text"]
 
     @F.pandas_udf("string")
-    def decoded(data):
-        return data.map(lambda b: None if b is None else bytes(b).decode("utf-8", "ignore"))
+    @leaves_no_memory
+    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for data in batches:
+            yield data.map(lambda b: None if b is None else bytes(b).decode("utf-8", "ignore"))
 
     changed = F.col("n_removed") > 0
     text = F.when(changed, decoded(F.when(changed, F.col("kept")))).when(~F.col("rest.no_text"), F.col("kept").cast("string"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import combinations
 
@@ -11,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwell.llm.common import forget_in_worker, free_name, read_documents, stored
+from logwell.llm.common import free_name, leaves_no_memory, read_documents, stored
 from logwell.llm.components import connected_components
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -45,9 +46,11 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 def fingerprint_column(text: str, shingle_words: int = SHINGLE_WORDS):
     """The fingerprint of a text column as a signed long."""
     @F.pandas_udf("long")
-    def column(texts: pd.Series) -> pd.Series:
-        values = np.array([fingerprint(t, shingle_words) for t in texts], np.uint64)
-        return pd.Series(values.view(np.int64))
+    @leaves_no_memory
+    def column(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            values = np.array([fingerprint(t, shingle_words) for t in texts], np.uint64)
+            yield pd.Series(values.view(np.int64))
 
     return column(F.col(text))
 
@@ -110,8 +113,8 @@ def linked_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFram
 
     ``prints`` has one long column ``fingerprint`` of distinct values.
     """
+    @leaves_no_memory
     def visit(batches):
-        forget_in_worker()
         for batch in batches:
             values = batch["fingerprint"].to_numpy(np.int64)
             for k in range(0, len(values), 4096):

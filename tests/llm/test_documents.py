@@ -8,9 +8,11 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from logwell.llm import decontamination, licenses, packing, repeats, sharding, simhash, token_counts, toxicity
+from logwell.llm.common import forget_in_worker
 
 DOCS = "doc_id long, text string, bucket string"
 ODD = [(None, "no id here"), (None, None), (7, ""), (7, ""), (8, None), (9, "one"), (10, "x " * 30000)]
@@ -239,3 +241,19 @@ def test_benchmark_items_are_found(spark, docs, nothing):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(base + k, k) for k, _ in items for base in (1000, 2000)}
     assert decontamination.drop_leaks(docs, bench).count() == docs.count()
     assert decontamination.find_leaks(nothing, bench).count() == 0
+
+
+def own_megabytes() -> float:
+    with open("/proc/self/smaps_rollup") as f:
+        return next(int(line.split()[1]) for line in f if line.startswith("Anonymous:")) / 1024
+
+
+def test_repeats_leave_no_memory_taken_in_workers():
+    # Random bytes made up for the test stand for a block of two documents.
+    text = np.random.default_rng(1).integers(0, 256, 8 << 20, np.uint8).tobytes()
+    block = pa.RecordBatch.from_pydict({"block": [0], "ids": [[1, 2]], "ends": [[4 << 20, 8 << 20]], "data": [zstandard.compress(text)]})
+    forget_in_worker()
+    before = own_megabytes()
+    for _ in repeats._ask(2)(iter([block])):
+        pass
+    assert own_megabytes() - before < 8
